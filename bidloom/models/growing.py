@@ -1,0 +1,130 @@
+"""Growing boosted trees from a histogram of the training rows.
+
+The histogram has one cell per combination of input bins, with its clicks and its rows. All rows of
+a cell fall into the same leaf of every tree, so boosting the cells gives exactly the model that
+boosting the binned rows would. Splits follow the second-order gain of Chen and Guestrin (2016).
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Tasks carry this module's code with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MISSING_BIN = -1
+_MIN_GAIN = 1e-6
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """How many trees to grow, how deep and how cautiously.
+
+    `l2` shrinks leaf values, and a leaf needs a summed `p * (1 - p)` of `min_child_weight`.
+    """
+
+    trees: int = 100
+    max_depth: int = 6
+    learning_rate: float = 0.1
+    l2: float = 1.0
+    min_child_weight: float = 1.0
+
+
+@dataclass(frozen=True)
+class BinnedInput:
+    """An input whose bin is the number of `cuts` at or below it, and its gaps' `fill` if any."""
+
+    name: str
+    cuts: Sequence[float]
+    fill: float | None = None
+
+    def split(self, last_bin_below: int, below: int, above: int, missing_below: bool) -> dict:
+        """The node for a split after a bin. A filled input's gaps go the way of the fill value."""
+        threshold = -np.inf if last_bin_below == MISSING_BIN else self.cuts[last_bin_below]
+        if self.fill is not None:
+            missing_below = self.fill < threshold
+        branches = {"below": below, "above": above, "missing": below if missing_below else above}
+        return {"feature": self.name, "threshold": threshold, **branches}
+
+
+def boost(
+    bins: np.ndarray,
+    clicks: np.ndarray,
+    rows: np.ndarray,
+    inputs: Sequence[BinnedInput],
+    settings: BoostingSettings,
+) -> Iterator[list[dict]]:
+    """Yield each tree's nodes. The first tree's leaves include the overall log odds."""
+    prior = np.log((clicks.sum() + 0.5) / (rows.sum() - clicks.sum() + 0.5))
+    margin = np.full(len(rows), prior)
+    for number in range(settings.trees):
+        proba = 1 / (1 + np.exp(-margin))
+        slopes = np.stack([rows * proba - clicks, rows * proba * (1 - proba)])
+        nodes, steps = _grow_tree(bins, slopes, inputs, settings, prior if number == 0 else 0.0)
+        margin += steps
+        yield nodes
+
+
+def _grow_tree(
+    bins: np.ndarray,
+    slopes: np.ndarray,
+    inputs: Sequence[BinnedInput],
+    settings: BoostingSettings,
+    offset: float,
+) -> tuple[list[dict], np.ndarray]:
+    """Grow one tree level by level from the cells' gradients and Hessians, the two `slopes`."""
+    cut_counts = np.array([len(binned.cuts) for binned in inputs])
+    width = cut_counts.max() + 2
+    slots = bins - MISSING_BIN + np.arange(len(inputs)) * width
+    nodes, steps = [], np.zeros(len(bins))
+    cells, node_of, level_size = np.arange(len(bins)), np.zeros(len(bins), dtype=int), 1
+
+    for depth in range(settings.max_depth + 1):
+        shape = (level_size, len(inputs), width)
+        slot = (slots[cells] + node_of[:, None] * len(inputs) * width).ravel()
+        sums = [np.bincount(slot, s.repeat(len(inputs)), np.prod(shape)) for s in slopes[:, cells]]
+        histogram = np.reshape(sums, (2, *shape))
+        gradient, hessian = histogram[:, :, 0].sum(axis=-1)
+        values = -settings.learning_rate * gradient / (hessian + settings.l2)
+        gain, missing_below, feature, cut = _best_splits(histogram, cut_counts, settings)
+        splits = (gain > _MIN_GAIN) & (depth < settings.max_depth)
+        first_child = 2 * (np.cumsum(splits) - 1)
+
+        next_level = len(nodes) + level_size
+        for at in range(level_size):
+            if splits[at]:
+                below = next_level + int(first_child[at])
+                nodes.append(inputs[feature[at]].split(cut[at], below, below + 1, missing_below[at]))
+            else:
+                nodes.append({"leaf": values[at] + offset})
+
+        steps[cells] = values[node_of]
+        cells, node_of = cells[splits[node_of]], node_of[splits[node_of]]
+        if len(cells) == 0:
+            break
+        own_bin = bins[cells, feature[node_of]]
+        goes_below = np.where(own_bin == MISSING_BIN, missing_below[node_of], own_bin <= cut[node_of])
+        node_of, level_size = first_child[node_of] + 1 - goes_below, 2 * splits.sum()
+    return nodes, steps
+
+
+def _best_splits(
+    histogram: np.ndarray, cut_counts: np.ndarray, settings: BoostingSettings
+) -> tuple[np.ndarray, ...]:
+    """Per node of a level: the best gain, whether gaps go below, the input and its cut."""
+
+    def fit(sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / np.maximum(sums[1] + settings.l2, _MIN_GAIN)
+
+    gaps, known = histogram[..., :1], histogram[..., 1:].cumsum(axis=-1)
+    below = np.stack([known, known + gaps], axis=2)
+    total = below[:, :, 1:, :, -1:]
+    above = total - below
+    allowed = np.minimum(below[1], above[1]) >= settings.min_child_weight
+    allowed &= np.arange(known.shape[-1]) < cut_counts[:, None]
+    gains = np.where(allowed, fit(below) + fit(above) - fit(total), 0.0)
+    flat = gains.reshape(len(gains), -1)
+    return flat.max(axis=1), *np.unravel_index(flat.argmax(axis=1), gains.shape[1:])
