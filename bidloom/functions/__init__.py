@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions and work on tables and streams alike."""
+"""Column expressions, which work on tables and streams alike."""

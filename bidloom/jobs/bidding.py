@@ -2,16 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidloom.functions.payloads import ERROR
 from bidloom.jobs.defaults import DECISIONS_PATH, REGISTRY_PATH, quarantine_beside
 from bidloom.models.registry import CLICK_EXPERIMENT, Registry
 from bidloom.operators.bidding import BidPolicy, score_bids
-from bidloom.operators.requests import (
-    ERROR,
-    accepted,
-    check_requests,
-    parse_bid_requests,
-    rejected,
-)
+from bidloom.operators.requests import accepted, check_requests, parse_bid_requests, rejected
 from bidloom.session import cached
 from bidloom.sources.schemas import BID_PAYLOADS, BID_REQUESTS
 from bidloom.sources.tables import read_table, write_table

@@ -3,7 +3,7 @@
 Level-by-level training reads the rows once for each level of each tree, some 600 times. The click
 model has few inputs, so Spark instead reduces the rows to a histogram over all combinations of
 their bins. Its size is fixed by the bins, whatever the number of rows, and it holds everything that
-the trees can see. Training then costs three scans and no shuffle of rows.
+the trees can see. Training then costs two scans and no shuffle of rows.
 
 The histogram's greatest size is checked beforehand. Within the bound, one task grows each model
 from it. With many inputs it can exceed the bound, and MLlib grows the trees across the cluster.
@@ -12,7 +12,6 @@ from it. With many inputs it can exceed the bound, and MLlib grows the trees acr
 import math
 from bisect import bisect_right
 from collections.abc import Collection, Sequence
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +23,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from bidloom.functions.impressions import FLAG_INPUTS, LABEL, MODEL_INPUTS, PRICE
-from bidloom.functions.numeric import DEFAULT_SEED
+from bidloom.functions.numeric import DEFAULT_SEED, present
 from bidloom.models.growing import MISSING_BIN, BinnedInput, BoostingSettings, boost
 from bidloom.models.trees import Node, TreeModel
 from bidloom.operators.binning import distinct_cuts, with_bins
-from bidloom.operators.quantiles import MEDIAN, exact_quantiles
+from bidloom.operators.distributions import VALUE, stack
 from bidloom.sources.schemas import INT, TREE_NODE, columns
 from bidloom.sources.storage import checkpointed, child, new_workspace
 
 DEFAULT_BINS = 32
 MAX_CELLS_PER_TASK = 2_000_000
 
+_STEPS_PER_DOUBLING = 256
 _GROWN_TREES = columns(setting=INT, tree_no=INT, nodes=ArrayType(TREE_NODE))
 _Trees = dict[int, list[Node]]
 
@@ -60,8 +60,8 @@ def train_ctr_models(
     """Fit one model per setting from a single histogram of the rows.
 
     No row is dropped for a missing input. A missing price takes the rows' median, which the model
-    remembers, and for other gaps each split learns a side. Bins come from exact quantiles, so the
-    same rows give the same models however they are partitioned.
+    remembers, and for other gaps each split learns a side. The same rows give the same models
+    however they are partitioned.
     """
     binned = choose_bins(rows, inputs, bins)
     cells = histogram(rows, binned, label)
@@ -84,17 +84,40 @@ def choose_bins(
     median_filled: Collection[str] = (PRICE,),
 ) -> list[BinnedInput]:
     """Cut each flag between 0 and 1, and each other input at its quantiles."""
-    shares = [MEDIAN, *(Fraction(part, bins) for part in range(1, bins + 1))]
-    numeric = {name: name for name in inputs if name not in flags}
-    quantiles = exact_quantiles(rows, numeric, shares) if numeric else {}
+    counts = _coarse_value_counts(rows, [name for name in inputs if name not in flags])
     binned = []
     for name in inputs:
-        found = quantiles.get(name, [0.5])
-        fill = found[0] if found and name in median_filled else None
-        binned.append(BinnedInput(name, distinct_cuts(found), fill))
+        if name not in counts:
+            binned.append(BinnedInput(name, [0.5]))
+            continue
+        values, weights = np.array(sorted(counts[name])).T
+        reached = weights.cumsum()
+        median, *quantiles = values[
+            np.searchsorted(reached, reached[-1] * np.array([0.5, *np.arange(1, bins + 1) / bins]))
+        ].tolist()
+        fill = median if name in median_filled else None
+        binned.append(BinnedInput(name, distinct_cuts(quantiles), fill))
     return binned
 
 
+def _coarse_value_counts(rows: DataFrame, inputs: Sequence[str]) -> dict[str, list[tuple]]:
+    """Per input, the least value and the count of each occupied step of a logarithmic scale.
+
+    Unlike a quantile sketch, this doesn't depend on the order of the rows. The doubles have about a
+    million steps in all, and real inputs a few thousand. Since cuts fall only between steps, a
+    step's least value stands in exactly for a median that lies in it.
+    """
+    if not inputs:
+        return {}
+    values = stack(rows, {name: present(F.col(name).cast("double")) for name in inputs}).dropna()
+    step = F.floor(F.log2(F.abs(VALUE)) * _STEPS_PER_DOUBLING)
+    steps = values.groupBy("feature", F.signum(VALUE), step).agg(F.min(VALUE), F.count("*"))
+    counts = {}
+    for name, _, _, least, count in steps.collect():
+        counts.setdefault(name, []).append((least, count))
+    return counts
+
+
 def histogram(rows: DataFrame, binned: Sequence[BinnedInput], label: str) -> DataFrame:
     """The `clicks` and `rows` of each occurring combination of bins, named `bin_0` and so on."""
     names = [f"bin_{at}" for at in range(len(binned))]

@@ -15,7 +15,7 @@ from bidloom.functions.impressions import LABEL
 from bidloom.functions.statistics import logistic
 from bidloom.models.trees import TreeModel
 from bidloom.operators.binning import distinct_cuts, with_bins
-from bidloom.operators.distributions import VALUE
+from bidloom.operators.distributions import MAX_UNCUT_VALUES, VALUE
 from bidloom.operators.metrics import (
     CLASS_THRESHOLD,
     NEGATIVES,
@@ -26,7 +26,6 @@ from bidloom.operators.metrics import (
     roc_auc,
     with_class_metrics,
 )
-from bidloom.operators.quantiles import MAX_VALUES_PER_TASK
 from bidloom.sources.storage import checkpointed
 
 
@@ -77,7 +76,7 @@ def evaluate(
         log_loss(proba).alias("log_loss"),
         *confusion_counts(proba > CLASS_THRESHOLD),
     )
-    few_cells = math.prod(len(cuts) + 2 for cuts in points.values()) <= MAX_VALUES_PER_TASK
+    few_cells = math.prod(len(cuts) + 2 for cuts in points.values()) <= MAX_UNCUT_VALUES
     ranked = scored.withColumn(VALUE, rank_by(F.col("margin")))
     areas = roc_auc(ranked, ["model"], cuts=[] if few_cells else None)
     return (

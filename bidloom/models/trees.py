@@ -9,7 +9,7 @@ import math
 import sys
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _WORD = 64
 _WORDS_PER_BLOCK = 128
-_ROWS_IN_CACHE = 512
+_MAX_REMEMBERED_CELLS = 2**21
 
 
 class Node(NamedTuple):
@@ -60,17 +60,14 @@ def _leaves(nodes: Sequence[Node], at: int, box: Mapping[str, _Range]) -> Iterat
         return
     low, high, missing = box.get(node.feature, _ANY)
     cut = -math.inf if node.threshold is None or math.isnan(node.threshold) else node.threshold
-    if node.missing == node.below:
-        branches = [(node.below, low, min(cut, high), missing), (node.above, max(low, cut), high, False)]
-    else:
-        joins_above = node.missing == node.above
-        branches = [
-            (node.below, low, min(cut, high), False),
-            (node.above, max(low, cut), high, missing and joins_above),
-            (node.missing, low, -math.inf, missing and not joins_above),
-        ]
-    for child, *ends in branches:
-        narrowed = _Range(*ends)
+    gaps_below = missing and node.missing == node.below
+    gaps_above = missing and node.missing == node.above and not gaps_below
+    gaps_apart = missing and not gaps_below and not gaps_above
+    for child, narrowed in (
+        (node.below, _Range(low, min(cut, high), gaps_below)),
+        (node.above, _Range(max(low, cut), high, gaps_above)),
+        (node.missing, _NONE._replace(missing=gaps_apart)),
+    ):
         if narrowed.missing or not narrowed.low >= narrowed.high:
             yield from _leaves(nodes, child, {**box, node.feature: narrowed})
 
@@ -90,27 +87,40 @@ class _LeafMasks:
         # A word without a bit set selects the extra zero.
         self.values = np.pad(values, ((0, 0), (0, 1))).ravel()
         self.offsets = np.arange(len(words)) * (_WORD + 1)
-        self.tables = []
+        self.edges, self.masks = [], []
         for name in inputs:
             low, high, missing = np.array([box.get(name, _ANY) for _, box in slots]).T
-            edges = np.unique([-math.inf, *low, *high, math.nan])
+            # NaN sorts last, which gives gaps an interval of their own.
+            edges = np.unique(np.concatenate([[-np.inf, np.nan], low, high]))
             allowed = (edges[:, None] >= low) & ~(edges[:, None] >= high)
             allowed[-1] = missing
-            self.tables.append((edges, np.packbits(allowed, axis=1, bitorder="little").view("<u8")))
+            self.edges.append(edges)
+            self.masks.append(np.packbits(allowed, axis=1, bitorder="little").view("<u8"))
+        self.grid = tuple(len(edges) for edges in self.edges)
 
-    def lookup(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+    def intervals(self, batch: Sequence[pa.Array]) -> np.ndarray:
+        """For each input and row, the interval in which the value lies."""
+        columns = (column.to_numpy(zero_copy_only=False) for column in batch)
+        return np.array([np.searchsorted(e, c, "right") - 1 for e, c in zip(self.edges, columns)])
+
+    def leaves(self, intervals: np.ndarray) -> np.ndarray:
         """For each row and word, the value of the leaf reached, or 0 if it is in another word."""
-        alive = ~np.uint64(0)
-        for (edges, masks), column in zip(self.tables, columns):
-            alive = alive & masks[np.searchsorted(edges, column, side="right") - 1]
+        alive = reduce(np.bitwise_and, (masks[at] for masks, at in zip(self.masks, intervals)))
         return self.values[self.offsets + np.bitwise_count(alive - np.uint64(1))]
 
+    def total(self, batch: Sequence[pa.Array]) -> np.ndarray:
+        """Each row's sum of leaves. On a small grid, a task works out each cell's only once."""
+        intervals = self.intervals(batch)
+        if math.prod(self.grid) > _MAX_REMEMBERED_CELLS:
+            return self.leaves(intervals).sum(axis=1)
+        cells = np.ravel_multi_index(intervals, self.grid)
+        new = np.isnan(self._totals[cells])
+        self._totals[cells[new]] = self.leaves(intervals[:, new]).sum(axis=1)
+        return self._totals[cells]
 
-def _leaf_values(blocks: Sequence[_LeafMasks], batch: Sequence[pa.Array]) -> Iterator[np.ndarray]:
-    columns = np.array([column.to_numpy(zero_copy_only=False) for column in batch])
-    for start in range(0, max(columns.shape[1], 1), _ROWS_IN_CACHE):
-        part = columns[:, start : start + _ROWS_IN_CACHE]
-        yield np.hstack([block.lookup(part) for block in blocks])
+    @cached_property
+    def _totals(self) -> np.ndarray:
+        return np.full(math.prod(self.grid), np.nan)
 
 
 @dataclass(frozen=True)
@@ -142,7 +152,7 @@ class TreeModel:
 
         @F.arrow_udf("double")
         def leaf_sum(*batch: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([v.sum(axis=1) for v in _leaf_values(blocks, batch)]))
+            return pa.array(sum(block.total(batch) for block in blocks))
 
         return leaf_sum(*self._inputs())
 
@@ -152,9 +162,9 @@ class TreeModel:
 
         @F.arrow_udf("array<double>")
         def leaf_sums(*batch: pa.Array) -> pa.Array:
-            parts = [v.cumsum(axis=1)[:, last_words].ravel() for v in _leaf_values(blocks, batch)]
-            offsets = np.arange(len(batch[0]) + 1, dtype=np.int32) * len(last_words)
-            return pa.ListArray.from_arrays(offsets, np.concatenate(parts))
+            leaves = np.hstack([block.leaves(block.intervals(batch)) for block in blocks])
+            offsets = np.arange(len(leaves) + 1, dtype=np.int32) * len(last_words)
+            return pa.ListArray.from_arrays(offsets, leaves.cumsum(axis=1)[:, last_words].ravel())
 
         return leaf_sums(*self._inputs())
 

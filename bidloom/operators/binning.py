@@ -16,8 +16,9 @@ def distinct_cuts(values: Iterable[float | None]) -> list[float]:
 
 
 def double_array(values: Iterable[float]) -> Column:
-    """An array literal of finite numbers, built in one call however long it is."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+    """A constant, non-empty array of numbers. As one text it is quick to build however long."""
+    text = ",".join(repr(float(value)) for value in values)
+    return F.split(F.lit(text), ",").cast("array<double>")
 
 
 def with_bins(rows: DataFrame, bins: Mapping[str, tuple[ColumnLike, Sequence[float]]]) -> DataFrame:

@@ -13,6 +13,8 @@ from bidloom.functions.numeric import ColumnLike, as_column
 from bidloom.operators.binning import double_array, with_bins
 
 VALUE = "value"
+# A group that is known to have no more distinct values than this needs no slicing.
+MAX_UNCUT_VALUES = 300_000
 
 # A sketch of this size misplaces a rank by under 0.001, and so does a summary of these points.
 SKETCH_SIZE = 4096

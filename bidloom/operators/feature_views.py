@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StructType
 from bidloom.functions.numeric import ColumnLike, as_column, present
 from bidloom.functions.times import duration, epoch_micros, moment
 from bidloom.operators.features import conform_schema
-from bidloom.operators.timelines import as_of_join, running
+from bidloom.operators.timelines import Timelines, as_of_join
 from bidloom.sources.schemas import DOUBLE, FLOAT, LONG, TIME, columns
 from bidloom.sources.tables import require_columns
 
@@ -98,19 +98,11 @@ def with_earlier_features(rows: DataFrame, view: FeatureView, name: str = "earli
 
     Rows of the same moment don't see each other, so nothing leaks into its own training example.
     """
-    timeline = rows.withColumns(
-        {
-            "_at": epoch_micros(view.time),
-            name: F.when(F.col(view.entity).isNotNull(), view.version()),
-        }
+    version = F.when(F.col(view.entity).isNotNull(), view.version())
+    timeline = rows.withColumns({"_at": epoch_micros(view.time), name: version})
+    joined = Timelines.of(timeline, view.entity, "_at", view.row_id).running(
+        timeline, {name: F.max}, strictly_before=True, drop_copies=True
     )
-    distinct = rows.dropDuplicates([view.entity, view.row_id]).withColumns(
-        {
-            "_at": epoch_micros(view.time),
-            name: F.when(F.col(view.entity).isNotNull(), view.version()),
-        }
-    )
-    joined = running(distinct, view.entity, "_at", view.row_id, {name: F.max}, True, timeline)
     live = F.when(view.is_live(f"{name}.{view.time}", view.time), F.col(name))
     return joined.withColumn(name, live).drop("_at")
 

@@ -19,7 +19,7 @@ from bidloom.functions.numeric import ColumnLike, present
 from bidloom.functions.times import day_of
 from bidloom.operators.quantiles import approx_median, exact_medians
 from bidloom.sources.schemas import EVENT_FEATURES, FEATURES
-from bidloom.sources.storage import checkpointed
+from bidloom.sources.storage import staged
 from bidloom.sources.tables import require_columns
 
 IMPRESSION_ID = "impression_id"
@@ -96,7 +96,7 @@ def input_vectors(impressions: DataFrame, inputs: Sequence[str] = MODEL_INPUTS)
     The medians come from all distinct impressions. The array's metadata lists the inputs in
     order, and is stored with it in Parquet.
     """
-    rows = checkpointed(drop_copies(impressions, *inputs, LABEL))
+    rows = staged(drop_copies(impressions, *inputs, LABEL))
     filled = impute_median(rows, [name for name in inputs if name in NUMERIC_INPUTS])
     vector = F.array(*inputs).cast("array<double>")
     return drop_unlabeled(filled).select(

@@ -7,7 +7,7 @@ from bidloom.functions.impressions import is_click, is_labelled
 from bidloom.functions.numeric import flag
 from bidloom.functions.times import epoch_micros
 from bidloom.operators.features import IMPRESSION_ID
-from bidloom.operators.timelines import running
+from bidloom.operators.timelines import Timelines
 
 COLD_START_CTR = 0.001
 
@@ -26,14 +26,8 @@ def prior_click_rates(impressions: DataFrame, default: float = COLD_START_CTR) -
         epoch_micros("event_timestamp").alias("_at"),
         *(flag(known & counted).cast("long").alias(name) for name, counted in counts.items()),
     )
-    summed = running(
-        timeline.distinct(),
-        key="user_id",
-        position="_at",
-        tiebreak=IMPRESSION_ID,
-        folds=dict.fromkeys(counts, F.sum),
-        strictly_before=True,
-        spread_like=timeline,
+    summed = Timelines.of(timeline, "user_id", "_at", IMPRESSION_ID).running(
+        timeline, dict.fromkeys(counts, F.sum), strictly_before=True, drop_copies=True
     )
     rate = F.coalesce(F.try_divide("prior_clicks", "prior_impressions"), F.lit(default))
     return summed.drop("_at").fillna(0, list(counts)).withColumn("prior_ctr", rate)

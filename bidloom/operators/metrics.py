@@ -20,7 +20,7 @@ from bidloom.operators.distributions import (
     summary_points,
 )
 from bidloom.operators.skew import range_cuts
-from bidloom.operators.timelines import running
+from bidloom.operators.timelines import Timelines
 
 CLASS_THRESHOLD = 0.5
 POSITIVES, NEGATIVES = OUTCOMES = ("positives", "negatives")
@@ -156,14 +156,12 @@ def calibration_table(rows: DataFrame, key: str, row_id: str, groups: int = 10)
     """
     timeline = rows.withColumns({"_at": -F.col(VALUE), "_rank": F.lit(1).cast("long")})
     sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
-    ranked = running(
-        timeline.unionByName(sizes, allowMissingColumns=True),
-        key,
-        position="_at",
-        tiebreak=row_id,
-        folds={"_rank": F.sum, "_size": F.max},
-        spread_like=timeline,
-    ).where(F.col(VALUE).isNotNull())
+    opened = timeline.unionByName(sizes, allowMissingColumns=True)
+    ranked = (
+        Timelines.of(timeline, key, "_at", row_id)
+        .running(opened, {"_rank": F.sum, "_size": F.max})
+        .where(F.col(VALUE).isNotNull())
+    )
     table = ranked.groupBy(key, F.expr(f"int(1 + {groups} * (_rank - 1) div _size) AS group")).agg(
         F.count("*").alias("scored"),
         F.sum(POSITIVES).alias("clicks"),

@@ -21,7 +21,7 @@ from bidloom.functions.intent import (
 from bidloom.functions.numeric import flag
 from bidloom.functions.times import day_of, epoch_micros
 from bidloom.operators.skew import salted_left_join
-from bidloom.operators.timelines import running
+from bidloom.operators.timelines import Timelines
 
 # Per category, the columns that hold a count of requests and the score to count from.
 COUNTS = {category: f"{category}_requests" for category in CATEGORIES}
@@ -82,7 +82,8 @@ def with_running_profile(
     starts = [name for name in STARTS.values() if name in timeline.columns]
     folds = dict.fromkeys(steps, F.sum) | dict.fromkeys(starts, F.max)
     return (
-        running(timeline, "uid", "_at", request_id, folds, spread_like=timed)
+        Timelines.of(timed, "uid", "_at", request_id)
+        .running(timeline, folds)
         .where(F.col(request_id).isNotNull())
         .withColumns(_continued_scores() if starts else _scores())
         .withColumn("category", dominant_category())

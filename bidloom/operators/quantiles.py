@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.numeric import ColumnLike, as_column, present
 from bidloom.operators.binning import distinct_cuts, double_array, with_bins
-from bidloom.operators.distributions import VALUE, cumulate, stack
+from bidloom.operators.distributions import MAX_UNCUT_VALUES, VALUE, cumulate, stack
 from bidloom.operators.skew import range_cuts
 
 MEDIAN = Fraction(1, 2)
-MAX_VALUES_PER_TASK = 1_000_000
 _BRACKET_ACCURACY = 2000
 
 
@@ -82,7 +81,7 @@ def exact_quantiles(
         F.min(VALUE).alias(VALUE), F.count("*").alias("rows")
     )
     most_bracketed = total * len(shares) * 3 * margin
-    cuts = range_cuts(tallies, "exact") if most_bracketed > MAX_VALUES_PER_TASK else []
+    cuts = range_cuts(tallies, "exact") if most_bracketed > MAX_UNCUT_VALUES else []
     picked = (
         cumulate(counts, ["feature"], ["rows"], cuts)
         .groupBy("feature")

@@ -1,67 +1,16 @@
 """Validating bid requests. Nothing is dropped: a rejected row carries its reason in `error`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.intent import GENERAL, KEYWORDS, classify_intent, contains_any, hash_identity
-from bidloom.functions.numeric import holds
-
-ERROR = "error"
-REQUIRED_FIELDS = ("email", "query")
-
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
-_MARKED_MEMBERS = "items array<struct<` email`: string, ` query`: string>>, malformed string"
-_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
+from bidloom.functions.payloads import ERROR, REQUIRED_FIELDS, decode_body
 
 
 def parse_bid_requests(payloads: DataFrame, body: str = "body") -> DataFrame:
-    """Add `email`, `query` and `error` to raw bodies, on a table or a stream.
-
-    A body must be exactly one strict JSON object whose `email` and `query` are strings; of a
-    repeated name the last counts. The error is the first of `not_json`, `not_object`, `bad_email`
-    and `bad_query` that applies.
-
-    Spark's JSON reader is lenient in two ways, and both are closed without leaving the JVM:
-
-    * It ignores text after the first value. So the body is read as the first of exactly two array
-      items, the second being the body's own hash, which the body cannot forge.
-    * It reads any value as a string. So a space is put after every double quote, which keeps valid
-      JSON valid and invalid JSON invalid, and makes true strings, and only them, start with one.
-    """
-    text = F.col(body)
-    seal = F.xxhash64(text).cast("string")
-    is_object = text.rlike(_OPENS_OBJECT)
-
-    marked = F.replace(text, F.lit('"'), F.lit('" '))
-    sealed_object = F.concat(F.lit('{"items":['), marked, F.lit(',{" email":'), seal, F.lit("}]}"))
-    sealed_value = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    probed = payloads.withColumns(
-        {
-            "_object": F.when(is_object, F.from_json(sealed_object, _MARKED_MEMBERS, _STRICT_JSON)),
-            "_value": F.when(~is_object, F.from_json(sealed_value, "array<string>", _STRICT_JSON)),
-        }
-    )
-
-    def is_sealed(items: Column) -> Column:
-        return holds((F.size(items) == 2) & (F.get(items, 1) == seal))
-
-    def is_string(field: str) -> Column:
-        return holds(F.get("_object.items", 0)[f" {field}"].startswith(" "))
-
-    one_object = F.col("_object.malformed").isNull() & is_sealed(F.col("_object.items")[" email"])
-    error = F.when(is_sealed(F.col("_value")), "not_object").when(~one_object, "not_json")
-    for field in REQUIRED_FIELDS:
-        error = error.when(~is_string(field), f"bad_{field}")
-    members = F.when(F.col(ERROR).isNull(), F.from_json(text, "email string, query string", _STRICT_JSON))
-    return (
-        probed.withColumn(ERROR, error)
-        .withColumn("_members", members)
-        .select(*payloads.columns, "_members.*", ERROR)
-    )
+    """Add `email`, `query` and `error` to raw bodies, on a table or a stream."""
+    # Filters can't move below a generator, which keeps them from decoding each body again.
+    return payloads.select("*", F.inline(F.array(decode_body(F.col(body)))))
 
 
 def check_requests(requests: DataFrame) -> DataFrame:

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from bidloom.functions.numeric import DEFAULT_SEED, ColumnLike, as_column, finite
 from bidloom.operators.binning import distinct_cuts, double_array
 
-MIN_SLICES, MAX_SLICES = 32, 20_000
 MAX_BROADCAST_ROWS = 100_000
-_SAMPLED_ROWS_PER_SLICE = 64
+# Slices are hashed to tasks, and it takes this many per task to even out the collisions.
+_SLICES_PER_TASK = 32
+_MAX_SLICES = 32_768
+_SAMPLED_ROWS_PER_SLICE = 32
+# A key is hot once it holds this much of an average task's rows.
+_HOT_TASK_SHARE = 0.25
 
 
-def slice_count(spark: SparkSession) -> int:
-    """Into how many slices to cut a table: two for each task of a shuffle."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    tasks = max(int(configured), spark.sparkContext.defaultParallelism)
-    return min(max(2 * tasks, MIN_SLICES), MAX_SLICES)
+def task_count(spark: SparkSession) -> int:
+    """Among how many tasks a shuffle should be able to divide its rows."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class Layout:
     quantiles: list[list[float]]
 
     def is_hot(self) -> Column:
-        """Whether a row's key holds more than a slice's worth of rows."""
+        """Whether a row's key has enough rows to hold a task up."""
         if not self.hot_hashes:
             return F.lit(False)
         hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
@@ -49,24 +52,21 @@ def measure_layout(
     slices: int | None = None,
 ) -> Layout:
     """Find the hot values of `key`, and quantiles that cut each `ordered` column into slices."""
-    slices = slices or slice_count(rows.sparkSession)
+    tasks = task_count(rows.sparkSession)
+    slices = slices or min(_SLICES_PER_TASK * tasks, _MAX_SLICES)
+    most_hot_keys = min(int(tasks / _HOT_TASK_SHARE), _MAX_SLICES)
     names = [f"_ordered_{at}" for at in range(len(ordered))]
     narrow = rows.select(
         (F.xxhash64(key) if key else F.lit(0)).alias("_hash"),
         *(finite(as_column(c).cast("double")).alias(name) for c, name in zip(ordered, names)),
     )
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE * slices / max(narrow.count(), 1))
-    shares = double_array(part / slices for part in range(1, slices))
-    sampled, frequent, *quantiles = (
-        narrow.sample(fraction, DEFAULT_SEED)
-        .agg(
-            F.count("*"),
-            F.expr(f"approx_top_k(_hash, {slices}, {16 * slices})") if key else F.array(),
-            *(F.percentile_approx(name, shares, 8 * slices) for name in names),
-        )
-        .first()
-    )
-    hot = sorted(entry["item"] for entry in frequent if entry["count"] * slices > sampled)
+    shares = double_array([part / slices for part in range(1, slices)])
+    top_keys = f"approx_top_k(_hash, {most_hot_keys}, {16 * most_hot_keys})" if key else "array()"
+    sketches = [F.percentile_approx(name, shares, 8 * slices) for name in names]
+    summary = narrow.sample(fraction, DEFAULT_SEED).agg(F.count("*"), F.expr(top_keys), *sketches)
+    sampled, frequent, *quantiles = summary.first()
+    hot = sorted(item for item, count in frequent if count * most_hot_keys > sampled)
     return Layout(key, hot, [found or [] for found in quantiles])
 
 
@@ -88,7 +88,7 @@ def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str)
     layout = measure_layout(rows, key)
     if not layout.hot_hashes:
         return rows.join(lookup, key, "left")
-    salts = F.when(layout.is_hot(), slice_count(rows.sparkSession)).otherwise(1)
+    salts = F.when(layout.is_hot(), 4 * task_count(rows.sparkSession)).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [key, "_salt"], "left").drop("_salt")

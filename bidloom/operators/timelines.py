@@ -8,12 +8,13 @@ it, so the same window finishes the job with one shuffle of the rows and no join
 
 import math
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bidloom.functions.numeric import DEFAULT_SEED, uniform
+from bidloom.functions.numeric import DEFAULT_SEED, holds, uniform
 from bidloom.functions.times import epoch_micros
 from bidloom.operators.binning import distinct_cuts, with_bins
 from bidloom.operators.skew import Layout, measure_layout
@@ -24,72 +25,99 @@ Fold = Callable[[str], Column]
 _EXACT_INTEGERS = 2**53
 
 
-def running(
-    rows: DataFrame,
-    key: str,
-    position: str,
-    tiebreak: str,
-    folds: Mapping[str, Fold],
-    strictly_before: bool = False,
-    spread_like: DataFrame | None = None,
-) -> DataFrame:
-    """Replace each column named in `folds` by its aggregate over the key's rows so far.
-
-    Args:
-        rows: The rows. Null is a key like any other.
-        key: Whose timeline a row is on.
-        position: A number that orders the timeline. A null comes first, so such a row can supply
-            a key's opening values.
-        tiebreak: A number that orders rows of equal position.
-        folds: For each column an aggregate that can be applied to its own partial results, such
-            as `F.sum` or `F.max`.
-        strictly_before: Aggregate only rows of a smaller position, instead of all rows up to and
-            including the current one.
-        spread_like: A cheaper table to look for hot keys in, such as `rows` before a shuffle.
-    """
-    measured = rows if spread_like is None else spread_like
-    layout = measure_layout(measured, key, [position, tiebreak])
-
-    def fold(source: DataFrame, window: WindowSpec) -> DataFrame:
-        return source.withColumns({name: f(name).over(window) for name, f in folds.items()})
-
-    def so_far(partition: list[str], first: str, second: str, last_row: int) -> WindowSpec:
-        window = Window.partitionBy(*partition)
-        if strictly_before:
-            return window.orderBy(first).rangeBetween(Window.unboundedPreceding, -1)
-        return window.orderBy(first, second).rowsBetween(Window.unboundedPreceding, last_row)
-
-    if not layout.hot_hashes:
-        return fold(rows, so_far([key], position, tiebreak, Window.currentRow))
+@dataclass(frozen=True)
+class Timelines:
+    """The timelines of a table, and how to divide them among tasks.
 
-    sliced = _slice_hot_keys(rows, layout, position, tiebreak)
-    cell = [key, "_slice", "_part"]
-    totals = sliced.where(layout.is_hot()).groupBy(*cell)
-    totals = totals.agg(*(f(name).alias(name) for name, f in folds.items()))
-    carried = fold(totals, so_far([key], "_slice", "_part", -1)).withColumn("_carried", F.lit(True))
-    opened = sliced.unionByName(carried, allowMissingColumns=True)
-    folded = fold(opened, so_far(cell, position, tiebreak, Window.currentRow))
-    return folded.where(F.col("_carried").isNull()).select(*rows.columns)
-
-
-def _slice_hot_keys(rows: DataFrame, layout: Layout, position: str, tiebreak: str) -> DataFrame:
-    """Add `_slice` and `_part`, which rise along a hot key's timeline and are 0 for other keys.
-
-    A position so common that it fills a slice gets one to itself, divided into parts by tiebreak.
+    Attributes:
+        key: Whose timeline a row is on. Null is a key like any other.
+        position: A number that orders a timeline. A null comes first, so such a row can supply a
+            key's opening values.
+        tiebreak: A number that identifies a row, and orders those of equal position.
+        layout: The hot keys, and the quantiles of position and tiebreak.
     """
-    positions, tiebreaks = layout.quantiles
-    crowded = [at for at, n in Counter(positions).items() if n > 1 and abs(at) < _EXACT_INTEGERS]
-    cuts = distinct_cuts([*positions, *(math.nextafter(at, math.inf) for at in crowded)])
-    hot = layout.is_hot()
-    in_crowd = hot & F.col(position).cast("double").isin(crowded)
-    binned = with_bins(
-        rows,
-        {
-            "_slice": (F.when(hot, F.col(position)), cuts),
-            "_part": (F.when(in_crowd, F.col(tiebreak)), distinct_cuts(tiebreaks if crowded else [])),
-        },
-    )
-    return binned.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("_slice", "_part")})
+
+    key: str
+    position: str
+    tiebreak: str
+    layout: Layout
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, position: str, tiebreak: str) -> "Timelines":
+        """Measure the timelines in `rows`, with two scans of these three columns."""
+        return cls(key, position, tiebreak, measure_layout(rows, key, [position, tiebreak]))
+
+    @property
+    def has_crowd_of_copies(self) -> bool:
+        """Whether the copies of a single row fill a slice, so that no cut can divide them."""
+        return bool(_repeated(self.layout.quantiles[1]))
+
+    def running(
+        self,
+        rows: DataFrame,
+        folds: Mapping[str, Fold],
+        strictly_before: bool = False,
+        drop_copies: bool = False,
+    ) -> DataFrame:
+        """Replace each column named in `folds` by its aggregate over the key's rows so far.
+
+        Args:
+            rows: The measured rows, perhaps with opening rows added.
+            folds: For each column an aggregate that can be applied to its own partial results,
+                such as `F.sum` or `F.max`.
+            strictly_before: Aggregate only rows of a smaller whole-numbered position, instead of
+                all rows up to and including the current one.
+            drop_copies: Keep one of each set of equal rows. The window's sort puts copies side by
+                side, so this needs a shuffle of its own only for a crowd of them.
+        """
+        if drop_copies and self.has_crowd_of_copies:
+            rows, drop_copies = rows.dropDuplicates([self.key, self.tiebreak]), False
+
+        def fold(source: DataFrame, group: WindowSpec, order: list[str], last: int) -> DataFrame:
+            if strictly_before:
+                window = group.orderBy(order[0]).rangeBetween(Window.unboundedPreceding, -1)
+            else:
+                window = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+            return source.withColumns({name: f(name).over(window) for name, f in folds.items()})
+
+        cell, timeline = [self.key], rows.withColumn("_carried", F.lit(False))
+        if self.layout.hot_hashes:
+            cell, timeline = [self.key, "_slice", "_part"], self._slice_hot_keys(timeline)
+            hot = timeline.where(self.layout.is_hot())
+            hot = hot.dropDuplicates([*cell, self.tiebreak]) if drop_copies else hot
+            totals = hot.groupBy(*cell).agg(*(f(name).alias(name) for name, f in folds.items()))
+            carried = fold(totals, Window.partitionBy(self.key), cell[1:], last=-1)
+            timeline = timeline.unionByName(
+                carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True
+            )
+
+        within, order = Window.partitionBy(*cell), [self.position, self.tiebreak]
+        if drop_copies:
+            is_copy = F.lag(self.tiebreak).over(within.orderBy(*order)) == F.col(self.tiebreak)
+            timeline = timeline.withColumn("_copy", holds(is_copy)).where("NOT _copy")
+        folded = fold(timeline, within, order, last=Window.currentRow)
+        return folded.where("NOT _carried").select(*rows.columns)
+
+    def _slice_hot_keys(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice` and `_part`, which rise along a hot key's timeline and are otherwise 0.
+
+        A position so common that it fills a slice gets one to itself, parted by tiebreak.
+        """
+        positions, tiebreaks = self.layout.quantiles
+        crowded = [at for at in _repeated(positions) if abs(at) < _EXACT_INTEGERS]
+        cuts = distinct_cuts([*positions, *(math.nextafter(at, math.inf) for at in crowded)])
+        hot, position = self.layout.is_hot(), F.col(self.position)
+        in_crowd = hot & position.cast("double").isin(crowded)
+        part_cuts = distinct_cuts(tiebreaks) if crowded else []
+        bins = {
+            "_slice": (F.when(hot, position), cuts),
+            "_part": (F.when(in_crowd, F.col(self.tiebreak)), part_cuts),
+        }
+        return with_bins(rows, bins).fillna(0, list(bins))
+
+
+def _repeated(quantiles: Sequence[float]) -> list[float]:
+    return [value for value, times in Counter(quantiles).items() if times > 1]
 
 
 def as_of_join(
@@ -110,18 +138,20 @@ def as_of_join(
         {"_at": epoch_micros(probe_time), "_turn": uniform(DEFAULT_SEED, "turn", *probes.columns)}
     )
 
-    def timeline(known: DataFrame) -> DataFrame:
+    def interleave(known: DataFrame) -> DataFrame:
         # Negative turns put events before the probes of the same moment.
         telling = known.select(
             key,
             epoch_micros(event_time).alias("_at"),
-            (uniform(DEFAULT_SEED, "turn", *details) - 1).alias("_turn"),
+            (uniform(DEFAULT_SEED, "turn", *known.columns) - 1).alias("_turn"),
             F.struct(*details).alias(match),
         )
         return asking.unionByName(telling, allowMissingColumns=True)
 
     events = events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull())
-    answered = running(
-        timeline(events.distinct()), key, "_at", "_turn", {match: F.max}, False, timeline(events)
-    )
-    return answered.where(F.col("_turn") >= 0).select(*probes.columns, match)
+    rows = interleave(events)
+    timelines = Timelines.of(rows, key, "_at", "_turn")
+    if timelines.has_crowd_of_copies:
+        rows = interleave(events.distinct())
+    answered = timelines.running(rows, {match: F.max})
+    return answered.where("_turn >= 0").select(*probes.columns, match)

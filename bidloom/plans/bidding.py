@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.bids import decide_bid, total_spend, win_rate
 from bidloom.functions.impressions import MODEL_INPUTS, click_counts, click_rate, is_click
+from bidloom.functions.payloads import ERROR
 from bidloom.functions.times import day_of
 from bidloom.jobs.bidding import run_bidding, run_validation
 from bidloom.models.registry import Registry
@@ -19,7 +20,6 @@ from bidloom.operators.bidding import (
 )
 from bidloom.operators.binning import with_bins
 from bidloom.operators.profiles import as_starts
-from bidloom.operators.requests import ERROR
 from bidloom.operators.summaries import requests_and_users, subtotals, sums
 from bidloom.sources.storage import child, new_workspace
 from bidloom.sources.tables import load, table_path

@@ -18,7 +18,7 @@ from bidloom.operators.features import IMPRESSION_ID, drop_copies, drop_unlabele
 from bidloom.operators.history import prior_click_rates
 from bidloom.operators.quantiles import approx_median, exact_medians
 from bidloom.operators.sampling import is_held_out, sample_fraction, stored_row_keys
-from bidloom.sources.storage import checkpointed, new_workspace
+from bidloom.sources.storage import new_workspace, staged
 from bidloom.sources.synthetic import DEFAULT_ROWS
 from bidloom.sources.tables import load, table_path
 
@@ -62,7 +62,7 @@ def impute_from_training_period(
     spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
     """The numeric inputs with gaps filled by medians that later rows had no part in."""
-    rows = checkpointed(
+    rows = staged(
         drop_copies(
             load(spark, data_dir, "impressions"),
             (F.col("event_timestamp") < moment(training_ends)).alias("is_training"),

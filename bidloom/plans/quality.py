@@ -32,7 +32,7 @@ from bidloom.operators.metrics import (
 )
 from bidloom.operators.summaries import subtotals, sums
 from bidloom.sources.schemas import DOUBLE, INT, LONG, TEXT, columns
-from bidloom.sources.storage import new_workspace
+from bidloom.sources.storage import checkpointed, new_workspace
 from bidloom.sources.tables import from_records, load, table_path
 
 CUTOFFS = {"class": CLASS_THRESHOLD, "bid": BID_THRESHOLD}
@@ -120,7 +120,7 @@ def approx_daily_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live ROC AUC per day and, with a null day, overall, estimated in one pass."""
     predictions = outcomes(load(spark, data_dir, "serving_log"), day_of("ts").alias("day"))
     sketches = subtotals(
-        score_sketches(predictions, ["day"]),
+        checkpointed(score_sketches(predictions, ["day"])),
         [["day", "outcome"], ["outcome"]],
         [*sums("rows"), merged_sketch("sketch").alias("sketch")],
     )

@@ -22,7 +22,7 @@ from bidloom.sources.tables import load, read_table, table_path
 from bidloom.streaming import bidding, impressions, profiles
 
 ARRIVAL_ORDER = {
-    "impressions": "logged_at",
+    "impressions": "impression_id",
     "bid_payloads": "payload_id",
     "bid_requests": "request_id",
     "serving_log": "auction_id",

@@ -23,7 +23,7 @@ from bidloom.operators.bidding import score_bids
 from bidloom.operators.features import IMPRESSION_ID, drop_copies, drop_unlabeled
 from bidloom.session import cached, map_concurrently
 from bidloom.sources.schemas import DOUBLE, TEXT, columns
-from bidloom.sources.storage import checkpointed, child, new_workspace
+from bidloom.sources.storage import child, new_workspace, staged
 from bidloom.sources.tables import from_records, load, table_path
 
 # The click model's inputs in its three generations.
@@ -106,7 +106,7 @@ def backtest_weekly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
         week_of("event_timestamp").alias("week_start"),
         week_of(F.greatest("event_timestamp", "logged_at")).alias("known_in"),
     )
-    scored = walk_forward(checkpointed(examples), "week_start", "known_in")
+    scored = walk_forward(staged(examples, "week_start"), "week_start", "known_in")
     return scored.select(IMPRESSION_ID, "week_start", "training_rows", LABEL, "proba")
 
 

@@ -68,6 +68,14 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for a plan that reads them several times."""
+    """Compute a summary once into the shared folder, for a plan that reads it several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """`checkpointed` for a large table: as Parquet, so each pass reads only the part it needs."""
+    spark = rows.sparkSession
+    path = new_workspace(spark, "staged")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

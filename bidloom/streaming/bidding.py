@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from bidloom.functions.bids import decide_bid, win_rate
 from bidloom.functions.impressions import MODEL_INPUTS
+from bidloom.functions.payloads import ERROR
 from bidloom.jobs.defaults import quarantine_beside
 from bidloom.models.registry import CLICK_EXPERIMENT, Registry
 from bidloom.operators.bidding import (
@@ -18,7 +19,7 @@ from bidloom.operators.bidding import (
     with_response,
     with_serving_features,
 )
-from bidloom.operators.requests import ERROR, check_requests, parse_bid_requests, tag_requests
+from bidloom.operators.requests import check_requests, parse_bid_requests, tag_requests
 from bidloom.operators.summaries import subtotals, sums
 from bidloom.session import cached
 from bidloom.sources.keyed_table import KeyedTable
