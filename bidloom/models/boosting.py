@@ -31,7 +31,7 @@ from bidloom.operators.distributions import VALUE, stack
 from bidloom.sources.schemas import INT, TREE_NODE, columns
 from bidloom.sources.storage import checkpointed, child, new_workspace
 
-DEFAULT_BINS = 32
+DEFAULT_BINS = 64
 MAX_CELLS_PER_TASK = 2_000_000
 
 _STEPS_PER_DOUBLING = 256

@@ -76,7 +76,7 @@ def evaluate(
         log_loss(proba).alias("log_loss"),
         *confusion_counts(proba > CLASS_THRESHOLD),
     )
-    few_cells = math.prod(len(cuts) + 2 for cuts in points.values()) <= MAX_UNCUT_VALUES
+    few_cells = scored.count() <= MAX_UNCUT_VALUES * len(models)
     ranked = scored.withColumn(VALUE, rank_by(F.col("margin")))
     areas = roc_auc(ranked, ["model"], cuts=[] if few_cells else None)
     return (

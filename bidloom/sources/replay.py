@@ -13,22 +13,22 @@ DEFAULT_SLICES = 3
 def arrival_slices(
     log: DataFrame, arrival: str, slices: int = DEFAULT_SLICES
 ) -> dict[str, DataFrame]:
-    """Cut a log into successive ranges of its never-null `arrival` column, of similar sizes.
+    """Cut a log into equally long ranges of its never-null `arrival` column, an id or a time.
 
-    Each slice is named by its range, which excludes the lower end. The ranges reach the scan, so
-    a log that is stored in about that order is read about once in all.
+    Each slice is named by its range, so the same log always gives the same names.
     """
-    shares = [part / slices for part in range(1, slices)]
-    inner = F.percentile_approx(arrival, shares, 100 * slices) if shares else F.array()
-    found = log.agg(inner.cast("array<string>"), F.max(arrival).cast("string")).first()
-    edges = [None, *dict.fromkeys([*(found[0] or []), found[1]])]
+    first, last = log.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return {"nothing": log}
     position, kind = F.col(arrival), log.schema[arrival].dataType
+    ends = sorted({first + (last - first) * part // slices for part in range(1, slices + 1)})
     named = {}
-    for low, high in pairwise(edges):
-        rows = log.where(position <= F.lit(high).cast(kind))
-        if low is not None:
-            rows = rows.where(position > F.lit(low).cast(kind))
-        named[f"{low or 'start'} to {high}"] = rows
+    for after, until in pairwise([None, *ends]):
+        rows = log.where(position <= F.lit(str(until)).cast(kind))
+        if after is None:
+            named[f"from {first} until {until}"] = rows
+        else:
+            named[f"after {after} until {until}"] = rows.where(position > F.lit(str(after)).cast(kind))
     return named
 
 
