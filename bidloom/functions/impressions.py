@@ -17,6 +17,7 @@ FLAG_INPUTS = (
     "is_shopping_site",
 )
 MODEL_INPUTS = NUMERIC_INPUTS + FLAG_INPUTS
+CLICK_COUNTS = ("impressions", "labelled", "clicks")
 
 # The values that the raw text columns are meant to hold; devices after lower-casing.
 SEGMENTS = ("electronics", "automotive", "general")
@@ -52,11 +53,8 @@ def is_click(label: ColumnLike = LABEL) -> Column:
 
 def click_counts() -> list[Column]:
     """The aggregates `impressions`, `labelled` and `clicks`."""
-    return [
-        F.count("*").alias("impressions"),
-        F.count_if(is_labelled()).alias("labelled"),
-        F.count_if(is_click()).alias("clicks"),
-    ]
+    counts = (F.count("*"), F.count_if(is_labelled()), F.count_if(is_click()))
+    return [count.alias(name) for count, name in zip(counts, CLICK_COUNTS)]
 
 
 def click_rate() -> Column:

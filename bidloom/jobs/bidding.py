@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidloom.functions.impressions import MODEL_INPUTS
 from bidloom.functions.payloads import ERROR
 from bidloom.jobs.defaults import DECISIONS_PATH, REGISTRY_PATH, quarantine_beside
 from bidloom.models.registry import CLICK_EXPERIMENT, Registry
 from bidloom.operators.bidding import BidPolicy, score_bids
 from bidloom.operators.requests import accepted, check_requests, parse_bid_requests, rejected
-from bidloom.session import cached
 from bidloom.sources.schemas import BID_PAYLOADS, BID_REQUESTS
 from bidloom.sources.tables import read_table, write_table
 
@@ -21,13 +21,14 @@ def run_validation(
     Rejected bodies are kept unchanged, with their `error`.
     """
     quarantine_path = quarantine_path or quarantine_beside(output_path)
-    with cached(parse_bid_requests(read_table(spark, payloads_path, BID_PAYLOADS))) as parsed:
-        good = accepted(parsed).withColumnRenamed("payload_id", "request_id").to(BID_REQUESTS)
-        bad = rejected(parsed).select(*BID_PAYLOADS.names, ERROR)
-        return (
-            write_table(good, output_path, protect=[payloads_path, quarantine_path]),
-            write_table(bad, quarantine_path, protect=[payloads_path]),
-        )
+    # Each output decodes the bodies for itself, which costs about as much as caching them would.
+    parsed = parse_bid_requests(read_table(spark, payloads_path, BID_PAYLOADS))
+    good = accepted(parsed).withColumnRenamed("payload_id", "request_id").to(BID_REQUESTS)
+    bad = rejected(parsed).select(*BID_PAYLOADS.names, ERROR)
+    return (
+        write_table(good, output_path, protect=[payloads_path, quarantine_path]),
+        write_table(bad, quarantine_path, protect=[payloads_path]),
+    )
 
 
 def run_bidding(
@@ -46,6 +47,7 @@ def run_bidding(
     quarantine_path = quarantine_path or quarantine_beside(output_path)
     registry = Registry(spark, registry_path)
     model = registry.newest_model(experiment)
+    model.check_inputs(MODEL_INPUTS)
     requests = read_table(spark, requests_path, BID_REQUESTS)
     decisions = score_bids(requests, model.proba(), policy)
     inputs = [requests_path, *registry.table_paths]

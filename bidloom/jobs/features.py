@@ -43,7 +43,7 @@ def run_matrix_export(spark: SparkSession, impressions_path: str, output_path: s
 
 
 def baseline_price(spark: SparkSession, baseline_path: str) -> float | None:
-    """The baseline's median price. As a fill value it doesn't depend on how new rows are batched."""
+    """The baseline's median price: a fill value that doesn't depend on how rows are batched."""
     return exact_medians(read_table(spark, baseline_path, RAW_IMPRESSIONS), [PRICE])[PRICE]
 
 

@@ -14,7 +14,7 @@ from bidloom.models.registry import Registry
 from bidloom.models.training import TrainingSettings, input_example, run_metrics
 from bidloom.models.trees import TreeModel
 from bidloom.operators.drift import DRIFT_THRESHOLD, largest_ks
-from bidloom.operators.features import drop_unlabeled, with_flags
+from bidloom.operators.features import drop_unlabeled, select_features
 from bidloom.session import run_concurrently
 from bidloom.sources.schemas import (
     BOOLEAN,
@@ -25,6 +25,7 @@ from bidloom.sources.schemas import (
     TEXT,
     columns,
 )
+from bidloom.sources.storage import staged
 from bidloom.sources.tables import append_once, from_records, read_or_empty, read_table
 
 logger = logging.getLogger(__name__)
@@ -35,6 +36,51 @@ WEEKLY_REPORT = columns(
 )
 
 
+class _WeeklyExamples:
+    """Labelled rows by the Monday of their week, with the baseline's under None.
+
+    They are read several times each, so they are staged once as narrow rows in a folder per week.
+    """
+
+    def __init__(self, baseline: DataFrame, impressions: DataFrame, settings: TrainingSettings):
+        def examples(rows: DataFrame, *keep: str) -> DataFrame:
+            selected = select_features(rows, settings.inputs, settings.label, *keep)
+            return drop_unlabeled(selected, settings.label)
+
+        dated = impressions.withColumn("week", week_of("event_timestamp"))
+        self.baseline = examples(baseline)
+        self.weekly = staged(examples(dated, "week"), "week")
+        self.settings = settings
+
+    def of(self, week: date | None) -> DataFrame:
+        """One week's rows, or the baseline's."""
+        return self.baseline if week is None else self.weekly.where(F.col("week") == week)
+
+    def weeks(self) -> list[tuple[date, bool]]:
+        """The weeks in order, each with whether it has both labels."""
+        label = self.settings.label
+        return sorted(self.weekly.groupBy("week").agg(F.min(label) < F.max(label)).collect())
+
+    def learn(self, week: date | None, registry: Registry) -> TreeModel:
+        """Fit a model to all of a week's rows, and register it."""
+        rows, settings = self.of(week), self.settings
+        params = {f"learned from {week or 'the baseline'}": asdict(settings.boosting)}
+        with registry.start_runs(settings.experiment, params) as (run,):
+            run.model = train_ctr_model(rows, settings.inputs, settings.label, settings.boosting)
+            run.input_example = input_example(rows, settings.inputs)
+        return run.model
+
+    def check(self, week: date, model: TreeModel, trained_on: date | None) -> dict:
+        """How far a week lies from the model's training rows, and how well the model ranks it."""
+        rows, settings = self.of(week), self.settings
+        max_ks, (metrics,) = run_concurrently(
+            rows.sparkSession,
+            lambda: largest_ks(self.of(trained_on), rows, settings.inputs, FLAG_INPUTS),
+            lambda: run_metrics([model], rows, settings.label),
+        )
+        return {"trained_on": trained_on, "max_ks": max_ks, "roc_auc": metrics["roc_auc"]}
+
+
 def run_drift_retraining(
     spark: SparkSession,
     baseline_path: str,
@@ -48,48 +94,31 @@ def run_drift_retraining(
 
     The first model learns from the baseline. A week's report row gives the model's AUC on it and
     the greatest Kolmogorov-Smirnov statistic of any input. The report is also the job's memory: a
-    later run continues after the last week in it, with the model that was current then.
+    later run continues after the last week in it, with the model that was current then. So run the
+    job once a week is complete.
     """
-    label = settings.label
-    baseline = drop_unlabeled(with_flags(read_table(spark, baseline_path, RAW_IMPRESSIONS)), label)
-    labelled = drop_unlabeled(with_flags(read_table(spark, impressions_path, IMPRESSIONS)), label)
+    baseline = read_table(spark, baseline_path, RAW_IMPRESSIONS)
+    impressions = read_table(spark, impressions_path, IMPRESSIONS)
     registry = Registry(spark, registry_path)
 
-    def rows_of(week: date | None) -> DataFrame:
-        if week is None:
-            return baseline
-        time = F.col("event_timestamp")
-        return labelled.where((time >= moment(week)) & (time < moment(week + timedelta(weeks=1))))
-
-    def learn_from(week: date | None) -> TreeModel:
-        params = {f"learned from {week or 'the baseline'}": asdict(settings.boosting)}
-        with registry.start_runs(settings.experiment, params) as (run,):
-            run.model = train_ctr_model(rows_of(week), settings.inputs, label, settings.boosting)
-            run.input_example = input_example(rows_of(week), settings.inputs)
-        return run.model
-
-    def check(week: date, trained_on: date | None, model: TreeModel) -> dict:
-        max_ks, (metrics,) = run_concurrently(
-            spark,
-            lambda: largest_ks(rows_of(trained_on), rows_of(week), settings.inputs, FLAG_INPUTS),
-            lambda: run_metrics([model], rows_of(week), label),
-        )
-        return {"trained_on": trained_on, "max_ks": max_ks, "roc_auc": metrics["roc_auc"]}
-
+    done_until, trained_on, model = date.min, None, None
     last = read_or_empty(spark, output_path, WEEKLY_REPORT).orderBy(F.desc("week_start")).first()
-    if last is None:
-        done_until, trained_on, model = date.min, None, learn_from(None)
-    else:
+    if last:
         done_until, model = last.week_start, registry.model(last.run_id)
-        trained_on = last.week_start if last.retrained else last.trained_on
+        trained_on = done_until if last.retrained else last.trained_on
+        needed_from = trained_on or done_until + timedelta(weeks=1)
+        impressions = impressions.where(F.col("event_timestamp") >= moment(needed_from))
+    examples = _WeeklyExamples(baseline, impressions, settings)
+    model = model or examples.learn(None, registry)
 
-    weeks = labelled.groupBy(week_of("event_timestamp")).agg(F.min(label) < F.max(label))
-    for week, has_both_labels in sorted(row for row in weeks.collect() if row[0] > done_until):
-        found = check(week, trained_on, model)
+    for week, has_both_labels in examples.weeks():
+        if week <= done_until:
+            continue
+        found = examples.check(week, model, trained_on)
         retrained = has_both_labels and (found["max_ks"] or 0.0) >= threshold
         if retrained:
-            logger.info("Retraining on the week of %s, whose KS is %.3f", week, found["max_ks"])
-            trained_on, model = week, learn_from(week)
+            logger.info("Retraining on the week of %s, whose KS is %s", week, found["max_ks"])
+            trained_on, model = week, examples.learn(week, registry)
         record = {"week_start": week, "retrained": retrained, "run_id": model.run_id, **found}
         append_once(from_records(spark, [record], WEEKLY_REPORT), output_path, str(week))
     return read_or_empty(spark, output_path, WEEKLY_REPORT)

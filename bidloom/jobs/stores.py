@@ -1,4 +1,4 @@
-"""Jobs that keep the online feature store and the intent profile store up to date."""
+"""Jobs that serve feature views and keep the intent profile store up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +10,17 @@ from bidloom.operators.feature_views import (
     feature_view,
     newer_than_stored,
     newest_per_entity,
+    point_in_time_join,
 )
 from bidloom.operators.features import with_flags
-from bidloom.operators.profiles import advance_profiles, intent_counts
+from bidloom.operators.profiles import continued_profiles
 from bidloom.operators.requests import accepted, tag_requests
 from bidloom.sources.keyed_table import KeyedTable
 from bidloom.sources.schemas import BID_REQUESTS, PROFILES, TEXT, columns
-from bidloom.sources.tables import fingerprint, read_table
+from bidloom.sources.tables import fingerprint, read_table, write_table
 
-# A profile also names the batches of requests that created it and that last touched it.
-PROFILE_STORE = StructType([*PROFILES, *columns(created_by=TEXT, updated_by=TEXT)])
+# A profile also names the last batch of requests that touched it, and what that did.
+PROFILE_STORE = StructType([*PROFILES, *columns(batch=TEXT, action=TEXT)])
 
 
 def online_store(spark: SparkSession, path: str, view: FeatureView = USER_AD_CONTEXT) -> KeyedTable:
@@ -52,6 +53,20 @@ def run_materialization(
     return store.read()
 
 
+def run_feature_lookup(
+    spark: SparkSession,
+    lookups_path: str,
+    source_path: str,
+    output_path: str,
+    time: str = "ts",
+    view: FeatureView = USER_AD_CONTEXT,
+) -> DataFrame:
+    """Write each lookup with the view values that held for its entity at its time."""
+    rows = feature_view(with_flags(read_table(spark, source_path)), view)
+    joined = point_in_time_join(read_table(spark, lookups_path), rows, view, time)
+    return write_table(joined, output_path, protect=[lookups_path, source_path])
+
+
 def run_profile_upsert(
     spark: SparkSession,
     requests_path: str,
@@ -71,14 +86,9 @@ def run_profile_upsert(
     if seed_path:
         store.seed(read_table(spark, seed_path, PROFILES))
 
-    counts = intent_counts(tag_requests(accepted(requests)))
-    advanced = advance_profiles(counts, store.read().withColumn("_stored", F.lit(True)))
-    creator = F.when(F.col("_stored"), F.col("created_by")).otherwise(batch)
-    store.upsert(advanced.withColumns({"created_by": creator, "updated_by": F.lit(batch)}), batch)
-
-    action = (
-        F.when(F.col("created_by") == batch, "inserted")
-        .when(F.col("updated_by") == batch, "updated")
-        .otherwise("kept")
-    )
-    return store.read().select(*PROFILES.names, action.alias("action"))
+    profiles = continued_profiles(tag_requests(accepted(requests)), store.read())
+    action = F.when(F.col("known"), "updated").otherwise("inserted")
+    changes = profiles.where("requests > 0").withColumns({"batch": F.lit(batch), "action": action})
+    store.upsert(changes, batch)
+    own_action = F.when(F.col("batch") == batch, F.col("action")).otherwise("kept")
+    return store.read().select(*PROFILES.names, own_action.alias("action"))

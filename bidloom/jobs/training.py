@@ -105,8 +105,9 @@ def run_tuning(
     own, where serving never looks.
     """
     examples = training_examples(read_table(spark, impressions_path), settings)
+    base = settings.boosting
     candidates = {
-        f"depth {depth}, rate {rate}": replace(settings.boosting, max_depth=depth, learning_rate=rate)
+        f"depth {depth}, rate {rate}": replace(base, max_depth=depth, learning_rate=rate)
         for depth, rate in sorted(product(depths, learning_rates))
     }
     shared = {"folds": folds, "seed": settings.seed}

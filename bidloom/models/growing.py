@@ -96,8 +96,8 @@ def _grow_tree(
         next_level = len(nodes) + level_size
         for at in range(level_size):
             if splits[at]:
-                below = next_level + int(first_child[at])
-                nodes.append(inputs[feature[at]].split(cut[at], below, below + 1, missing_below[at]))
+                binned, below = inputs[feature[at]], next_level + int(first_child[at])
+                nodes.append(binned.split(cut[at], below, below + 1, missing_below[at]))
             else:
                 nodes.append({"leaf": values[at] + offset})
 
@@ -105,8 +105,8 @@ def _grow_tree(
         cells, node_of = cells[splits[node_of]], node_of[splits[node_of]]
         if len(cells) == 0:
             break
-        own_bin = bins[cells, feature[node_of]]
-        goes_below = np.where(own_bin == MISSING_BIN, missing_below[node_of], own_bin <= cut[node_of])
+        own = bins[cells, feature[node_of]]
+        goes_below = np.where(own == MISSING_BIN, missing_below[node_of], own <= cut[node_of])
         node_of, level_size = first_child[node_of] + 1 - goes_below, 2 * splits.sum()
     return nodes, steps
 

@@ -1,8 +1,7 @@
-"""Logistic models, fitted by Newton's method.
+"""A logistic click model, fitted by Newton's method.
 
-One aggregation yields the loss, its gradient and its Hessian, so a fit takes under ten passes
-without a shuffle of rows, where gradient methods need around a hundred for the same precision. A
-step that makes the loss worse is halved.
+One aggregation yields the loss, its gradient and its Hessian, so a fit usually takes under ten
+passes, none of which shuffles rows. A step that makes the loss worse is halved.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,23 +11,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.impressions import LABEL, MODEL_INPUTS, is_labelled
-from bidloom.functions.statistics import logistic, logit, margin_loss
-from bidloom.operators.skew import broadcast_if_small
+from bidloom.functions.impressions import LABEL, MODEL_INPUTS
+from bidloom.functions.statistics import logistic, margin_loss
 from bidloom.session import cached
-from bidloom.sources.storage import checkpointed
 
 DEFAULT_L2 = 1e-4
-_MAX_PASSES = 200
+MAX_PASSES = 200
 # Convergence is quadratic, so what remains after so short a step is about its square.
-_LAST_STEP = 1e-5
+LAST_STEP = 1e-6
 # Sums over many rows differ by this much with the order of adding.
-_LOSS_NOISE = 1e-10
+LOSS_NOISE = 1e-10
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A weight per input and an intercept. It scores in the JVM, with one multiply-add per input."""
+    """A weight per input and an intercept. Its predictions are plain Spark expressions."""
 
     weights: Mapping[str, float]
     intercept: float
@@ -44,7 +41,10 @@ class LogisticModel:
 
 
 def fit_logistic(
-    rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, label: str = LABEL, l2: float = DEFAULT_L2
+    rows: DataFrame,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    label: str = LABEL,
+    l2: float = DEFAULT_L2,
 ) -> LogisticModel | None:
     """Minimise the mean log loss plus `l2 / 2` times the squared weights, over finite inputs.
 
@@ -61,19 +61,19 @@ def fit_logistic(
             return None
         best, best_loss = np.zeros(len(penalty)), np.inf
         step = np.array([np.log(click_rate / (1 - click_rate)), *[0.0] * len(inputs)])
-        for _ in range(_MAX_PASSES):
+        for _ in range(MAX_PASSES):
             trial = best + step
             loss, gradient, hessian = _derivatives(examples, as_model(trial), label)
             loss += penalty @ trial**2 / 2
-            if not loss <= best_loss * (1 + _LOSS_NOISE):
+            if not loss <= best_loss * (1 + LOSS_NOISE):
                 step /= 2
                 continue
             best, best_loss = trial, loss
             step = -np.linalg.solve(hessian + np.diag(penalty), gradient + penalty * trial)
             input_sizes = np.sqrt(np.diag(hessian) / hessian[0, 0])
-            if np.abs(step * np.maximum(input_sizes, 1)).max() < _LAST_STEP:
+            if np.abs(step * np.maximum(input_sizes, 1)).max() < LAST_STEP:
                 return as_model(best + step)
-    raise ArithmeticError(f"The logistic fit did not converge in {_MAX_PASSES} passes")
+    raise ArithmeticError(f"The logistic fit did not converge in {MAX_PASSES} passes")
 
 
 def _derivatives(
@@ -99,86 +99,3 @@ def _derivatives(
     hessian = np.zeros((len(terms), len(terms)))
     hessian[upper] = hessian.T[upper] = triangle
     return loss / count, np.array(gradient) / count, hessian / count
-
-
-def fit_calibration(
-    predictions: DataFrame, key: str, proba: str = "proba", label: str = LABEL
-) -> DataFrame:
-    """Per key, the `slope` and `intercept` on the log odds that best match outcomes (Platt 1999).
-
-    The summed log loss is penalised by half the squared distance from leaving the probabilities
-    alone, so a key with little data, or one label only, still has a solution. The result also has
-    `scored`, `loss_before` and `loss_after`. All keys are fitted in the same passes, and their
-    coefficients stay in a table, so there may be any number of them.
-    """
-    usable = is_labelled(label) & (F.col(proba) > 0) & (F.col(proba) < 1)
-    examples = predictions.where(usable).select(key, logit(proba).alias("x"), F.col(label).alias("y"))
-    with cached(examples):
-        start = examples.selectExpr("*", "1D AS try_slope", "0D AS try_intercept")
-        first = _measure_trials(start, key, []).withColumns(
-            {"loss_before": F.col("loss") / F.col("scored"), "best": F.lit(None).cast(_BEST)}
-        )
-        fits = checkpointed(_next_trials(first, key))
-        for _ in range(_MAX_PASSES):
-            keys, moving = fits.agg(F.count("*"), F.count_if("moving")).first()
-            if not moving:
-                return fits.selectExpr(
-                    key,
-                    "scored",
-                    "try_slope AS slope",
-                    "try_intercept AS intercept",
-                    "loss_before",
-                    "least(best.loss / scored, loss_before) AS loss_after",
-                )
-            trials = examples.join(broadcast_if_small(fits, keys), key)
-            measured = _measure_trials(trials, key, ["loss_before", "best"])
-            fits = checkpointed(_next_trials(measured, key))
-    raise ArithmeticError(f"The calibration did not converge in {_MAX_PASSES} passes")
-
-
-_BEST = "struct<slope: double, intercept: double, loss: double, objective: double>"
-
-
-def _measure_trials(trials: DataFrame, key: str, carried: Sequence[str]) -> DataFrame:
-    """Per key: the loss at the trial coefficients, and the penalised gradient and Hessian."""
-    return (
-        trials.withColumn("margin", F.expr("try_slope * x + try_intercept"))
-        .withColumn("p", logistic("margin"))
-        .groupBy(key, "try_slope", "try_intercept", *carried)
-        .agg(
-            F.count("*").alias("scored"),
-            F.sum(margin_loss("margin", "y")).alias("loss"),
-            F.expr("sum((p - y) * x) + try_slope - 1 AS g_s"),
-            F.expr("sum(p - y) + try_intercept AS g_i"),
-            F.expr("sum(p * (1 - p) * x * x) + 1 AS h_ss"),
-            F.expr("sum(p * (1 - p) * x) AS h_si"),
-            F.expr("sum(p * (1 - p)) + 1 AS h_ii"),
-        )
-    )
-
-
-def _next_trials(measured: DataFrame, key: str) -> DataFrame:
-    """Take a Newton step from each trial that improved, and go half way back from the others."""
-    return (
-        measured.selectExpr(
-            "*",
-            "loss + (pow(try_slope - 1, 2) + pow(try_intercept, 2)) / 2 AS objective",
-            "(h_si * g_i - h_ii * g_s) / (h_ss * h_ii - h_si * h_si) AS step_s",
-            "(h_si * g_s - h_ss * g_i) / (h_ss * h_ii - h_si * h_si) AS step_i",
-        )
-        .selectExpr(
-            "*",
-            f"best IS NULL OR objective <= best.objective * (1 + {_LOSS_NOISE}) AS improved",
-            "struct(try_slope AS slope, try_intercept AS intercept, loss, objective) AS tried",
-        )
-        .selectExpr(
-            key,
-            "scored",
-            "loss_before",
-            "if(improved, tried, best) AS best",
-            "if(improved, try_slope + step_s, (try_slope + best.slope) / 2) AS try_slope",
-            "if(improved, try_intercept + step_i, (try_intercept + best.intercept) / 2)"
-            " AS try_intercept",
-            f"NOT improved OR greatest(abs(step_s), abs(step_i)) >= {_LAST_STEP} AS moving",
-        )
-    )

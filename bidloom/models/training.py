@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 from functools import reduce
 from statistics import fmean
 
@@ -15,11 +16,10 @@ from bidloom.models.boosting import train_ctr_model, train_ctr_models
 from bidloom.models.evaluation import evaluate
 from bidloom.models.growing import BoostingSettings
 from bidloom.models.registry import CLICK_EXPERIMENT, Registry, Run
-from bidloom.models.trees import TreeModel, predict_proba
-from bidloom.operators.features import IMPRESSION_ID, drop_copies, drop_unlabeled, with_flags
+from bidloom.models.trees import TreeModel
+from bidloom.operators.features import IMPRESSION_ID, drop_unlabeled, select_features
 from bidloom.operators.sampling import TEST_SHARE, fold_of, train_test_split
 from bidloom.session import cached, map_concurrently
-from bidloom.sources.tables import require_columns
 
 
 @dataclass(frozen=True)
@@ -44,12 +44,10 @@ def training_examples(table: DataFrame, settings: TrainingSettings) -> DataFrame
 
     Copies count once where an `impression_id` identifies them.
     """
-    rows = with_flags(table)
-    require_columns(rows, [*settings.inputs, settings.label], "The training table")
-    labelled = drop_unlabeled(rows, settings.label)
-    if IMPRESSION_ID in table.columns:
-        return drop_copies(labelled, *settings.inputs, settings.label)
-    return labelled.select(*{"user_id"}.intersection(table.columns), *settings.inputs, settings.label)
+    keys = [name for name in (IMPRESSION_ID, "user_id") if name in table.columns][:1]
+    selected = select_features(table, settings.inputs, settings.label, *keys)
+    examples = drop_unlabeled(selected, settings.label)
+    return examples.dropDuplicates(keys) if IMPRESSION_ID in keys else examples
 
 
 def split_examples(examples: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, DataFrame]:
@@ -119,29 +117,31 @@ def cross_validate(
 
 
 def walk_forward(
-    examples: DataFrame, period: str, known_from: str, settings: TrainingSettings = TrainingSettings()
+    examples: DataFrame, period: str, known_in: str, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
     """Score each period with a model fitted only to the examples known before it began.
 
-    `period` is the first day of an example's period, and `known_from` the day on which the example
-    had both happened and arrived. Periods whose past lacks a label are left out. The result adds
-    `training_rows`, `proba` and `predicted`. `examples` is read several times per period, so it is
+    `period` is the first day of the period in which an example happened, and `known_in` that of
+    the period by which it had also arrived. Periods whose past lacks a label are left out. The
+    result adds `proba` and `training_rows`. `examples` is read several times per period, so it is
     best a stored table that is partitioned by `period`.
     """
-    label = settings.label
-    calendar = examples.groupBy(period, known_from).agg(F.count("*"), F.sum(label)).collect()
-    sizes = {}
+    calendar = examples.groupBy(period, known_in).agg(F.count("*"), F.sum(settings.label)).collect()
+    training_rows = {}
     for start in sorted({row[period] for row in calendar}):
         past = [(rows, clicks) for _, known, rows, clicks in calendar if known < start]
         rows, clicks = sum(n for n, _ in past), sum(n for _, n in past)
         if 0 < clicks < rows:
-            sizes[start] = rows
-
-    def score(start) -> DataFrame:
-        past = examples.where(F.col(known_from) < start)
-        model = train_ctr_model(past, settings.inputs, label, settings.boosting)
-        scored = predict_proba(model, examples.where(F.col(period) == start))
-        return scored.withColumn("training_rows", F.lit(sizes[start]).cast("long"))
-
-    nothing = examples.limit(0).selectExpr("*", "0D AS proba", "0 AS predicted", "0L AS training_rows")
-    return reduce(DataFrame.unionByName, map_concurrently(examples.sparkSession, score, sizes), nothing)
+            training_rows[start] = rows
+    if not training_rows:
+        return examples.where("false").selectExpr("*", "0D AS proba", "0L AS training_rows")
+
+    def score(start: date) -> DataFrame:
+        past = examples.where((F.col(period) < start) & (F.col(known_in) < start))
+        model = train_ctr_model(past, settings.inputs, settings.label, settings.boosting)
+        return examples.where(F.col(period) == start).withColumns(
+            {"proba": model.proba(), "training_rows": F.lit(training_rows[start]).cast("long")}
+        )
+
+    scored = map_concurrently(examples.sparkSession, score, training_rows)
+    return reduce(DataFrame.unionByName, scored)

@@ -22,14 +22,15 @@ SUMMARY_POINTS = 1000
 
 
 def stack(
-    rows: DataFrame, values: Mapping[str, ColumnLike], *keep: ColumnLike, name: str = "feature"
+    rows: DataFrame,
+    values: Sequence[str] | Mapping[str, Column],
+    *keep: str,
+    name: str = "feature",
 ) -> DataFrame:
-    """One row per input row and entry of `values`: the kept columns, its name and its `value`."""
-    entries = [
-        F.struct(F.lit(label).alias(name), as_column(value).alias(VALUE))
-        for label, value in values.items()
-    ]
-    return rows.select(*keep, F.inline(F.array(*entries)))
+    """One row per input row and named column or expression: `keep`, its name and its `value`."""
+    if isinstance(values, Mapping):
+        rows = rows.withColumns(dict(values))
+    return rows.unpivot(list(keep), list(values), name, VALUE)
 
 
 def sum_weights(rows: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from bidloom.operators.distributions import VALUE, cumulate, stack, sum_weights
 from bidloom.operators.features import impute_median, with_flags
 from bidloom.operators.quantiles import has_reached
 from bidloom.operators.skew import range_cuts
-from bidloom.session import map_concurrently
+from bidloom.session import run_concurrently
 from bidloom.sources.schemas import DOUBLE, INT, TEXT, columns
 from bidloom.sources.tables import from_records
 
@@ -54,7 +54,7 @@ def pair(baseline: DataFrame, current: DataFrame, *names: str) -> DataFrame:
     )
 
 
-def finite_values(rows: DataFrame, features: Sequence[str], *keep: ColumnLike) -> DataFrame:
+def finite_values(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     """One row per finite value of the features: the kept columns, `feature` and `value`."""
     values = {name: F.col(name).cast("double") for name in features}
     return stack(rows, values, *keep).where(is_finite(VALUE))
@@ -98,9 +98,10 @@ def compare_distributions(
     )
 
 
-def for_every_feature(report: DataFrame, features: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def _for_all(features: Sequence[str], report: DataFrame, *counts: str) -> DataFrame:
     """Give features without any value a row too, with zero `counts` and nulls elsewhere."""
-    names = from_records(report.sparkSession, ({"feature": f} for f in features), columns(feature=TEXT))
+    records = ({"feature": name} for name in features)
+    names = from_records(report.sparkSession, records, columns(feature=TEXT))
     figures = [name for name in report.columns if name != "feature"]
     return (
         report.unionByName(names, allowMissingColumns=True)
@@ -110,13 +111,16 @@ def for_every_feature(report: DataFrame, features: Sequence[str], counts: Sequen
     )
 
 
+def _paired_values(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
+    return finite_values(pair(baseline, current, *features), features, *SIDES)
+
+
 def numeric_drift(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per numeric feature: `compare_distributions`, the `p_value` of its `ks`, and `drifted`."""
-    values = finite_values(pair(baseline, current, *features), features, *SIDES)
-    report = compare_distributions(values, ["feature"])
-    return for_every_feature(report, features, ["baseline_count", "current_count"]).withColumns(
-        {"p_value": ks_p_value("ks", "baseline_count", "current_count"), "drifted": has_drifted()}
-    )
+    counts = ("baseline_count", "current_count")
+    report = compare_distributions(_paired_values(baseline, current, features), ["feature"])
+    verdicts = {"p_value": ks_p_value("ks", *counts), "drifted": has_drifted()}
+    return _for_all(features, report, *counts).withColumns(verdicts)
 
 
 def range_coverage(
@@ -129,7 +133,7 @@ def range_coverage(
     should be few, or spread like the baseline's.
     """
     cuts = range_cuts(finite_values(baseline, features), VALUE)
-    values = finite_values(pair(baseline, current, *features), features, *SIDES)
+    values = _paired_values(baseline, current, features)
     beyond = F.expr("try_divide(current_total - current_upto, current_total)")
     report = (
         cumulate(sum_weights(values, ["feature"], SIDES), ["feature"], SIDES, cuts)
@@ -140,10 +144,12 @@ def range_coverage(
             F.max(F.when(has_reached(share, BASELINE), beyond)).alias("share_above"),
         )
     )
-    return for_every_feature(report, features, counts=[])
+    return _for_all(features, report)
 
 
-def categorical_drift(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
+def categorical_drift(
+    baseline: DataFrame, current: DataFrame, features: Sequence[str]
+) -> DataFrame:
     """Per feature: its `categories`, the `new_categories`, `chi_square`, `distance` and `drifted`.
 
     The distance is Jensen-Shannon's, and null is a category. Junk can make the categories as many
@@ -163,14 +169,14 @@ def categorical_drift(baseline: DataFrame, current: DataFrame, features: Sequenc
         F.expr(f"sum(pow(p - q, 2) * n * m / ({BASELINE} + {CURRENT}))").alias("chi_square"),
         js_distance(F.sum(js_term(F.col("p"), F.col("q")))).alias("distance"),
     )
-    complete = for_every_feature(report, list(features), ["categories", "new_categories"])
+    complete = _for_all(features, report, "categories", "new_categories")
     return complete.withColumn("drifted", has_drifted())
 
 
 def shares_of_ones(rows: DataFrame, features: Sequence[str], *keys: str) -> DataFrame:
     """Per group and `feature`, as `value`: the share of ones among the zeros and ones."""
     shares = [F.expr(f"avg(`{f}`) FILTER (WHERE `{f}` IN (0, 1)) AS `{f}`") for f in features]
-    return stack(rows.groupBy(*keys).agg(*shares), {name: name for name in features}, *keys)
+    return stack(rows.groupBy(*keys).agg(*shares), features, *keys)
 
 
 def binary_distance(p: Column, q: Column) -> Column:
@@ -179,14 +185,12 @@ def binary_distance(p: Column, q: Column) -> Column:
 
 
 def binary_drift(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per 0/1 feature: `ks`, the Jensen-Shannon `distance`, and `drifted`."""
+    """Per 0/1 feature: `ks` and the Jensen-Shannon `distance`."""
     before = shares_of_ones(baseline, features).withColumnRenamed(VALUE, "p")
     after = shares_of_ones(current, features).withColumnRenamed(VALUE, "q")
     p, q = F.col("p"), F.col("q")
-    return (
-        before.join(after, "feature")
-        .select("feature", F.abs(p - q).alias("ks"), binary_distance(p, q).alias("distance"))
-        .withColumn("drifted", has_drifted())
+    return before.join(after, "feature").select(
+        "feature", F.abs(p - q).alias("ks"), binary_distance(p, q).alias("distance")
     )
 
 
@@ -198,7 +202,7 @@ def largest_ks(
     binary = [name for name in features if name in flags]
     reports = [binary_drift(baseline, current, binary)] if binary else []
     if numeric:
-        values = finite_values(pair(baseline, current, *numeric), numeric, *SIDES)
+        values = _paired_values(baseline, current, numeric)
         reports.append(compare_distributions(values, ["feature"]))
     return reduce(DataFrame.union, (r.select("ks") for r in reports)).agg(F.max("ks")).first()[0]
 
@@ -242,10 +246,11 @@ def drift_summary(
 ) -> DataFrame:
     """Per group of verdicts: which features drifted, and whether enough did to call it overall."""
     drifted = F.col("drifted")
+    names = F.sort_array(F.collect_list(F.when(drifted, F.col("feature"))))
     return (
         report.groupBy(*keys)
         .agg(
-            F.sort_array(F.collect_list(F.when(drifted, F.col("feature")))).alias("drifted_features"),
+            names.alias("drifted_features"),
             F.count_if(drifted).cast("int").alias("drifted_count"),
             F.avg(drifted.cast("int")).alias("drifted_share"),
         )
@@ -259,12 +264,16 @@ def feature_drift(baseline: DataFrame, current: DataFrame) -> DataFrame:
     Each side is a feature table or raw impressions. Its price gaps take its own median, since
     that is what the model would see.
     """
-    baseline, current = map_concurrently(
+    before, after, cuts = run_concurrently(
         baseline.sparkSession,
-        lambda side: with_flags(impute_median(side, [PRICE])),
-        [baseline, current],
+        lambda: with_flags(impute_median(baseline, [PRICE])),
+        lambda: with_flags(impute_median(current, [PRICE])),
+        lambda: range_cuts(_paired_values(baseline, current, NUMERIC_INPUTS), VALUE),
+    )
+    values = _paired_values(before, after, NUMERIC_INPUTS)
+    numeric = compare_distributions(values, ["feature"], cuts).select("feature", "ks", "distance")
+    report = _for_all(NUMERIC_INPUTS, numeric.union(binary_drift(before, after, BINARY_COLUMNS)))
+    drifted_share = F.avg(has_drifted().cast("int")).over(Window.partitionBy())
+    return report.withColumns(
+        {"drifted": has_drifted(), "dataset_drift": drifted_share >= DATASET_DRIFT_SHARE}
     )
-    binary = binary_drift(baseline, current, BINARY_COLUMNS)
-    report = numeric_drift(baseline, current, NUMERIC_INPUTS).select(*binary.columns).union(binary)
-    drifted_share = F.avg(F.col("drifted").cast("int")).over(Window.partitionBy())
-    return report.withColumn("dataset_drift", drifted_share >= DATASET_DRIFT_SHARE)

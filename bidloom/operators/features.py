@@ -39,7 +39,7 @@ def normalize_case(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fill_gaps(rows: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """Replace null and NaN in each named column by its fill value, which may itself be None."""
     return rows.withColumns(
-        {name: F.coalesce(present(name), F.lit(fill).cast("double")) for name, fill in fills.items()}
+        {name: F.coalesce(present(name), F.lit(fill)) for name, fill in fills.items()}
     )
 
 
@@ -69,6 +69,13 @@ def drop_unlabeled(rows: DataFrame, label: str = LABEL) -> DataFrame:
     return rows.where(is_labelled(label)).withColumn(label, F.col(label).cast("int"))
 
 
+def select_features(rows: DataFrame, inputs: Sequence[str], *keep: str) -> DataFrame:
+    """Just a model's inputs, in order, and the columns to keep, from raw rows or features."""
+    rows = with_flags(rows)
+    require_columns(rows, [*inputs, *keep], "The input")
+    return rows.select(*inputs, *keep)
+
+
 def drop_copies(impressions: DataFrame, *columns: ColumnLike) -> DataFrame:
     """One row per impression, with its id and `columns`, which may name the flags.
 

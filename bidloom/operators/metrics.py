@@ -10,16 +10,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.functions.impressions import LABEL, is_labelled
-from bidloom.functions.numeric import ColumnLike, as_column
+from bidloom.functions.numeric import ColumnLike, as_column, flag
 from bidloom.functions.statistics import surprise
 from bidloom.operators.distributions import (
     VALUE,
     cumulate,
+    merged_sketch,
     quantile_sketch,
     sum_weights,
     summary_points,
 )
 from bidloom.operators.skew import range_cuts
+from bidloom.operators.summaries import sums
 from bidloom.operators.timelines import Timelines
 
 CLASS_THRESHOLD = 0.5
@@ -132,19 +134,18 @@ def score_sketches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def approx_roc_auc(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`roc_auc` from `score_sketches`, within 0.005; the two counts are exact."""
-    points = sketches.select(
-        *keys, "outcome", F.explode(summary_points("sketch", "rows")).alias(VALUE)
-    ).withColumns({name: (F.col("outcome") == name).cast("long") for name in OUTCOMES})
-    estimates = roc_auc(points, keys, cuts=[]).select(*keys, "roc_auc")
-    exact = [
-        F.sum(F.when(F.col("outcome") == name, F.col("rows")).otherwise(0)).alias(name)
-        for name in OUTCOMES
-    ]
+    """`roc_auc` within 0.005 from `score_sketches` of these or finer groups; counts are exact."""
+    merged = sketches.groupBy(*keys, "outcome").agg(
+        summary_points(merged_sketch("sketch"), F.sum("rows")).alias("points")
+    )
+    points = merged.withColumn(VALUE, F.explode("points"))
+    shares = {name: flag(F.col("outcome") == name) for name in OUTCOMES}
+    estimates = roc_auc(points.withColumns(shares), keys, cuts=[]).select(*keys, "roc_auc")
     return (
-        estimates.unionByName(sketches.drop("sketch"), allowMissingColumns=True)
+        sketches.withColumns({name: share * F.col("rows") for name, share in shares.items()})
+        .unionByName(estimates, allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(*exact, F.max("roc_auc").alias("roc_auc"))
+        .agg(*sums(*OUTCOMES), F.max("roc_auc").alias("roc_auc"))
     )
 
 

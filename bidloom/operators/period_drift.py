@@ -12,7 +12,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.numeric import finite, holds, is_finite
+from bidloom.functions.numeric import finite, is_finite
 from bidloom.functions.statistics import js_distance, js_term
 from bidloom.operators.binning import double_array, with_bins
 from bidloom.operators.distributions import VALUE, quantile_sketch, stack, summary_points
@@ -138,7 +138,7 @@ def _screen(condensed: DataFrame, period: str) -> DataFrame:
     spread = F.greatest("spread", F.lit(MIN_SPREAD))
     excess = finite(F.col("wasserstein") / spread - DRIFT_THRESHOLD)
     slack = (F.col("slack") + F.col("baseline_slack")) / spread + _NOISE
-    drifted = F.when(F.col("wasserstein").isNull(), False).when(holds(F.abs(excess) > slack), excess > 0)
+    drifted = F.when(F.col("wasserstein").isNull(), False).when(F.abs(excess) > slack, excess > 0)
     return (
         periods.join(baselines, "feature", "left")
         .join(estimates, keys, "left")
@@ -174,7 +174,7 @@ class BinnedBaseline:
         """Summarise a feature's finite values in equally filled bins."""
         values = baseline.where(is_finite(feature))
         shares = [Fraction(part, bins) for part in range(1, bins)]
-        cuts = exact_quantiles(values, {feature: feature}, shares)[feature]
+        cuts = exact_quantiles(values, [feature], shares)[feature]
         return cls(cuts, values.agg(_bin_shares(feature, cuts)).first()[0] if cuts else [])
 
     def distance(self, feature: str) -> Column:

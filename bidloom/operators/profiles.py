@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.intent import (
     CATEGORIES,
+    GENERAL,
     SCORE_CAP,
     SCORE_STEPS,
     START_SCORE,
@@ -38,16 +39,19 @@ def _continued_scores() -> dict[str, Column]:
 
 def as_starts(profiles: DataFrame) -> DataFrame:
     """Saved profiles, as the scores to count from."""
-    return profiles.withColumnsRenamed(STARTS)
+    return profiles.select("uid", *CATEGORIES).withColumnsRenamed(STARTS)
 
 
-def intent_counts(requests: DataFrame, *keys: str) -> DataFrame:
-    """Per user and further keys: `requests`, their count per intent, and `last_ts`."""
-    return requests.groupBy("uid", *keys).agg(
-        F.count("*").alias("requests"),
+def _request_counts() -> list[Column]:
+    return [
+        F.count("intent").alias("requests"),
         *(F.count_if(F.col("intent") == c).alias(count) for c, count in COUNTS.items()),
-        F.max("ts").alias("last_ts"),
-    )
+    ]
+
+
+def intent_counts(requests: DataFrame, *keys: str) -> DataFrame:
+    """Per user and further keys: the `requests`, and their `COUNTS` per intent."""
+    return requests.groupBy("uid", *keys).agg(*_request_counts())
 
 
 def final_profiles(requests: DataFrame) -> DataFrame:
@@ -56,9 +60,19 @@ def final_profiles(requests: DataFrame) -> DataFrame:
     return scored.select("uid", "requests", *CATEGORIES, dominant_category().alias("category"))
 
 
-def advance_profiles(counts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The scores of the users in `intent_counts`, continued from their saved profiles if any."""
-    return counts.join(as_starts(profiles), "uid", "left").withColumns(_continued_scores())
+def continued_profiles(requests: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each saved or requesting user's scores after the requests, on tables or streams.
+
+    The result also has `requests`, their `last_ts` and whether the user was `known`. One
+    aggregation does it all, so a hot user shrinks before the shuffle.
+    """
+    starts = [F.max(start).alias(start) for start in STARTS.values()]
+    return (
+        requests.unionByName(as_starts(saved), allowMissingColumns=True)
+        .groupBy("uid")
+        .agg(*_request_counts(), F.max("ts").alias("last_ts"), *starts)
+        .withColumns({**_continued_scores(), "known": F.col(STARTS[GENERAL]).isNotNull()})
+    )
 
 
 def with_running_profile(
@@ -77,7 +91,8 @@ def with_running_profile(
             scores (see `as_starts`). These rows open the timelines, which avoids a skewed join.
     """
     steps = {count: flag(F.col("intent") == c).cast("long") for c, count in COUNTS.items()}
-    timed = requests.withColumns({"_at": epoch_micros(time) if time else F.col(request_id), **steps})
+    position = epoch_micros(time) if time else F.col(request_id)
+    timed = requests.withColumns({"_at": position, **steps})
     timeline = timed if opening is None else timed.unionByName(opening, allowMissingColumns=True)
     starts = [name for name in STARTS.values() if name in timeline.columns]
     folds = dict.fromkeys(steps, F.sum) | dict.fromkeys(starts, F.max)
@@ -95,7 +110,8 @@ def with_saved_profile(
     requests: DataFrame, profiles: DataFrame, request_id: str = "request_id"
 ) -> DataFrame:
     """Add `known`, the saved scores and their top `category`; unseen users get the start scores."""
-    joined = salted_left_join(requests, profiles.withColumn("known", F.lit(True)), "uid", request_id)
+    saved = profiles.withColumn("known", F.lit(True))
+    joined = salted_left_join(requests, saved, "uid", request_id)
     defaults = {category: F.coalesce(category, F.lit(START_SCORE)) for category in CATEGORIES}
     filled = joined.withColumns({"known": F.col("known").isNotNull(), **defaults})
     return filled.withColumn("category", greatest_category())

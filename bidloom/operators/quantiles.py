@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.numeric import ColumnLike, as_column, present
+from bidloom.functions.numeric import present
 from bidloom.operators.binning import distinct_cuts, double_array, with_bins
 from bidloom.operators.distributions import MAX_UNCUT_VALUES, VALUE, cumulate, stack
 from bidloom.operators.skew import range_cuts
@@ -51,11 +51,11 @@ def approx_median(rows: DataFrame, columns: Sequence[str], rel_err: float = 0.00
             for name in columns
         )
     )
-    return stack(summary, {name: name for name in columns}).select("feature", f"{VALUE}.*")
+    return stack(summary, columns).select("feature", f"{VALUE}.*")
 
 
 def exact_quantiles(
-    rows: DataFrame, columns: Mapping[str, ColumnLike], shares: Sequence[Fraction]
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction]
 ) -> dict[str, list[float]]:
     """Each column's values at ranks `share * n`, rounded up; an empty list without values.
 
@@ -63,9 +63,7 @@ def exact_quantiles(
     counts the values inside the brackets one by one, and those between brackets in bulk, so only
     a sliver of the column is shuffled.
     """
-    values = rows.select(
-        *(present(as_column(value).cast("double")).alias(name) for name, value in columns.items())
-    )
+    values = rows.select(*(present(F.col(name).cast("double")).alias(name) for name in columns))
     margin = 2 / _BRACKET_ACCURACY
     ends = double_array(min(max(s + side, 0), 1) for s in shares for side in (-margin, margin))
     total, *brackets = values.agg(
@@ -113,7 +111,7 @@ def _tally_by_bracket(values: DataFrame, brackets: Mapping[str, list[float]]) ->
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Each column's lower median, which for 1, 2, 3, 4 is 2; None without values."""
-    found = exact_quantiles(rows, {name: name for name in columns}, [MEDIAN])
+    found = exact_quantiles(rows, columns, [MEDIAN])
     return {name: values[0] if values else None for name, values in found.items()}
 
 

@@ -41,7 +41,7 @@ def keyword_matches(requests: DataFrame) -> DataFrame:
     A word is a run of the letters a to z. `category` is the keyword's and `intent` the request's.
     """
     categories = {keyword: category for category, own in KEYWORDS.items() for keyword in own}
-    rules = [F.struct(F.lit(k).alias("keyword"), F.lit(c).alias("category")) for k, c in categories.items()]
+    rules = F.map_from_arrays(F.lit(list(categories)), F.lit(list(categories.values())))
     words = F.array_distinct(F.split(F.lower("query"), "[^a-z]+"))
     return (
         requests.withColumn("intent", classify_intent("query"))
@@ -49,6 +49,6 @@ def keyword_matches(requests: DataFrame) -> DataFrame:
         .withColumn("word", F.explode(words))
         .drop("query")
         .where(contains_any(F.col("word"), list(categories)))
-        .select("*", F.inline(F.array(*rules)))
+        .select("*", F.explode(rules).alias("keyword", "category"))
         .where(F.col("word").contains(F.col("keyword")))
     )

@@ -52,15 +52,17 @@ def measure_layout(
     slices: int | None = None,
 ) -> Layout:
     """Find the hot values of `key`, and quantiles that cut each `ordered` column into slices."""
-    tasks = task_count(rows.sparkSession)
-    slices = slices or min(_SLICES_PER_TASK * tasks, _MAX_SLICES)
-    most_hot_keys = min(int(tasks / _HOT_TASK_SHARE), _MAX_SLICES)
     names = [f"_ordered_{at}" for at in range(len(ordered))]
     narrow = rows.select(
         (F.xxhash64(key) if key else F.lit(0)).alias("_hash"),
         *(finite(as_column(c).cast("double")).alias(name) for c, name in zip(ordered, names)),
     )
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE * slices / max(narrow.count(), 1))
+    total, tasks = rows.count(), task_count(rows.sparkSession)
+    most_hot_keys = min(int(tasks / _HOT_TASK_SHARE), _MAX_SLICES)
+    fillable = max(total // _SAMPLED_ROWS_PER_SLICE, 2)
+    slices = min(slices or _SLICES_PER_TASK * tasks, _MAX_SLICES, fillable)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE * slices / max(total, 1))
+
     shares = double_array([part / slices for part in range(1, slices)])
     top_keys = f"approx_top_k(_hash, {most_hot_keys}, {16 * most_hot_keys})" if key else "array()"
     sketches = [F.percentile_approx(name, shares, 8 * slices) for name in names]

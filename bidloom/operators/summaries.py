@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.impressions import click_counts, click_rate
+from bidloom.functions.impressions import CLICK_COUNTS, click_counts, click_rate
 from bidloom.operators.distributions import VALUE, stack
 
 
@@ -34,10 +34,9 @@ def requests_and_users(user: str = "uid") -> list[Column]:
 
 def click_rates_by_slice(impressions: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """`click_counts` and `ctr` for each value of each dimension, and for the slice `all`."""
-    counts = ("impressions", "labelled", "clicks")
-    finest = impressions.groupBy(*dimensions).agg(*click_counts())
+    finest, totals = impressions.groupBy(*dimensions).agg(*click_counts()), sums(*CLICK_COUNTS)
     texts = {name: F.col(name).cast("string") for name in dimensions}
-    slices = stack(finest, texts, *counts, name="slice").groupBy("slice", VALUE).agg(*sums(*counts))
-    overall = finest.agg(*sums(*counts)).withColumn("slice", F.lit("all"))
+    slices = stack(finest, texts, *CLICK_COUNTS, name="slice").groupBy("slice", VALUE).agg(*totals)
+    overall = finest.agg(*totals).withColumn("slice", F.lit("all"))
     report = slices.unionByName(overall, allowMissingColumns=True)
     return report.withColumnRenamed(VALUE, "slice_value").withColumn("ctr", click_rate())

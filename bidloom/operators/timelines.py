@@ -107,13 +107,11 @@ class Timelines:
         crowded = [at for at in _repeated(positions) if abs(at) < _EXACT_INTEGERS]
         cuts = distinct_cuts([*positions, *(math.nextafter(at, math.inf) for at in crowded)])
         hot, position = self.layout.is_hot(), F.col(self.position)
-        in_crowd = hot & position.cast("double").isin(crowded)
-        part_cuts = distinct_cuts(tiebreaks) if crowded else []
-        bins = {
-            "_slice": (F.when(hot, position), cuts),
-            "_part": (F.when(in_crowd, F.col(self.tiebreak)), part_cuts),
-        }
-        return with_bins(rows, bins).fillna(0, list(bins))
+        bins = {"_slice": (F.when(hot, position), cuts)}
+        if crowded:
+            in_crowd = hot & position.cast("double").isin(crowded)
+            bins["_part"] = (F.when(in_crowd, F.col(self.tiebreak)), distinct_cuts(tiebreaks))
+        return with_bins(rows.withColumn("_part", F.lit(0)), bins).fillna(0, list(bins))
 
 
 def _repeated(quantiles: Sequence[float]) -> list[float]:

@@ -114,7 +114,8 @@ def bid_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     thresholds = spark.range(-1, len(cuts), numPartitions=1).selectExpr("int(id) AS threshold_pct")
     from_top = Window.orderBy(F.desc("threshold_pct"))
-    cumulated = {name: F.sum(name).over(from_top) for name in ("bids", "labelled", "clicks", "spend")}
+    figures = ("bids", "labelled", "clicks", "spend")
+    cumulated = {name: F.sum(name).over(from_top) for name in figures}
     return (
         thresholds.join(steps, "threshold_pct", "left")
         .fillna(0)
@@ -146,4 +147,5 @@ def approx_bid_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     users = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users")
-    return subtotals(finest, [["day", "category"], ["day"], ["category"], []], [*sums("bids"), users])
+    levels = [["day", "category"], ["day"], ["category"], []]
+    return subtotals(finest, levels, [*sums("bids"), users])

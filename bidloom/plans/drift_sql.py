@@ -10,9 +10,10 @@ from bidloom.plans.shared_sql import (
     serving_inputs,
 )
 
+_SIDES = ("impression_archive", "impressions")
 _NUMERIC = ["ad_spend_cpm", "historical_user_ctr"]
 _FEATURES = [*_NUMERIC, *FLAG_NAMES.split(", "), "is_clicked"]
-_FROM_PROFILE = ["historical_user_ctr", "intent_electronics", "intent_automotive", "is_shopping_site"]
+_DERIVED = ["historical_user_ctr", "intent_electronics", "intent_automotive", "is_shopping_site"]
 _CATEGORIES = ["segment", "device_type", "site_category", "hour_of_day", "is_clicked"]
 
 
@@ -71,9 +72,9 @@ FROM (SELECT unnest({_FEATURES}) AS feature) LEFT JOIN compared USING (feature)
 """
 
 
-DRIFT_REPORT = feature_drift_between("impression_archive", "impressions")
+DRIFT_REPORT = feature_drift_between(*_SIDES)
 
-_NUMERIC_SIDES = [_finite_values(side, _NUMERIC) for side in ("impression_archive", "impressions")]
+_NUMERIC_SIDES = [_finite_values(side, _NUMERIC) for side in _SIDES]
 
 NUMERIC_DRIFT_TESTS = f"""
 WITH {_compared("feature", *_NUMERIC_SIDES)},
@@ -152,7 +153,7 @@ SELECT day,
 FROM compared GROUP BY day
 """
 
-_PRICE_SIDES = [_finite_values(side, ["ad_spend_cpm"]) for side in ("impression_archive", "impressions")]
+_PRICE_SIDES = [_finite_values(side, ["ad_spend_cpm"]) for side in _SIDES]
 
 PRICE_DRIFT_BY_SLICE = f"""
 WITH {_compared("segment, site_category", *_PRICE_SIDES)}
@@ -164,16 +165,18 @@ FROM compared
 TRAINING_SERVING_SKEW = f"""
 WITH {profile_steps(VALID_REQUESTS, "ts, request_id")},
 {serving_inputs("profiles")},
-trained AS (SELECT feature, x FROM {_finite_values(_flagged("impression_archive"), _FROM_PROFILE)}),
-served AS (SELECT feature, round(x, 3) AS x FROM {_finite_values("serving", _FROM_PROFILE)}),
+trained AS (SELECT feature, x FROM {_finite_values(_flagged("impression_archive"), _DERIVED)}),
+served AS (SELECT feature, round(x, 3) AS x FROM {_finite_values("serving", _DERIVED)}),
 {_compared("feature", "trained", "served")},
 training AS (
     SELECT feature, avg(x) AS training_mean, list(x ORDER BY x)[(99 * count(*) + 99) // 100] AS p99
     FROM trained GROUP BY feature
 )
 SELECT feature, training_mean, avg(x) AS serving_mean, ks, avg((x > p99)::INT) AS above_p99_share
-FROM (SELECT unnest({_FROM_PROFILE}) AS feature)
-LEFT JOIN training USING (feature) LEFT JOIN compared USING (feature) LEFT JOIN served USING (feature)
+FROM (SELECT unnest({_DERIVED}) AS feature)
+LEFT JOIN training USING (feature)
+LEFT JOIN compared USING (feature)
+LEFT JOIN served USING (feature)
 GROUP BY feature, training_mean, ks
 """
 

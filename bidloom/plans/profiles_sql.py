@@ -10,7 +10,9 @@ from bidloom.plans.shared_sql import (
 
 _PROFILES = profile_steps(VALID_REQUESTS, "ts, request_id")
 
-REQUEST_INTENTS = f"SELECT request_id, ts, sha256(email) AS uid, {INTENT} AS intent FROM bid_requests"
+REQUEST_INTENTS = f"""
+SELECT request_id, ts, sha256(email) AS uid, {INTENT} AS intent FROM bid_requests
+"""
 
 USER_PROFILES = f"""
 WITH {_PROFILES}
@@ -60,7 +62,8 @@ CATEGORY_SWITCHES = f"""
 WITH {_PROFILES}
 SELECT from_category, category AS to_category, count(*) AS requests, count(DISTINCT email) AS users
 FROM (
-    SELECT *, lag(category, 1, 'none') OVER (PARTITION BY uid ORDER BY ts, request_id) AS from_category
+    SELECT *,
+           lag(category, 1, 'none') OVER (PARTITION BY uid ORDER BY ts, request_id) AS from_category
     FROM profiles
 )
 GROUP BY ALL

@@ -13,7 +13,7 @@ from bidloom.jobs.training import run_scoring
 from bidloom.models.evaluation import evaluate, learning_curve
 from bidloom.models.registry import Registry, seniority
 from bidloom.models.trees import TreeModel
-from bidloom.operators.distributions import VALUE, merged_sketch, stack
+from bidloom.operators.distributions import VALUE, stack
 from bidloom.operators.features import drop_copies, drop_unlabeled
 from bidloom.operators.metrics import (
     CLASS_THRESHOLD,
@@ -30,7 +30,6 @@ from bidloom.operators.metrics import (
     score_sketches,
     with_class_metrics,
 )
-from bidloom.operators.summaries import subtotals, sums
 from bidloom.sources.schemas import DOUBLE, INT, LONG, TEXT, columns
 from bidloom.sources.storage import checkpointed, new_workspace
 from bidloom.sources.tables import from_records, load, table_path
@@ -99,8 +98,9 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(*confusion_counts(F.col(VALUE) > threshold)).alias(name)
         for name, threshold in CUTOFFS.items()
     ]
-    wide = outcomes(load(spark, data_dir, "serving_log"), "run_id").groupBy("run_id").agg(*per_cutoff)
-    long = stack(wide, {name: name for name in CUTOFFS}, "run_id", name="cutoff")
+    predictions = outcomes(load(spark, data_dir, "serving_log"), "run_id")
+    wide = predictions.groupBy("run_id").agg(*per_cutoff)
+    long = stack(wide, list(CUTOFFS), "run_id", name="cutoff")
     return with_class_metrics(long.select("run_id", "cutoff", f"{VALUE}.*"))
 
 
@@ -119,22 +119,18 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live ROC AUC per day and, with a null day, overall, estimated in one pass."""
     predictions = outcomes(load(spark, data_dir, "serving_log"), day_of("ts").alias("day"))
-    sketches = subtotals(
-        checkpointed(score_sketches(predictions, ["day"])),
-        [["day", "outcome"], ["outcome"]],
-        [*sums("rows"), merged_sketch("sketch").alias("sketch")],
-    )
-    always_overall = from_records(spark, [{"outcome": POSITIVES, "rows": 0}], sketches.schema.toNullable())
-    return approx_roc_auc(sketches.unionByName(always_overall), ["day"])
+    sketches = checkpointed(score_sketches(predictions, ["day"]))
+    daily, overall = approx_roc_auc(sketches, ["day"]), approx_roc_auc(sketches, [])
+    return daily.unionByName(overall, allowMissingColumns=True)
 
 
 def daily_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served model's daily log loss, and its mean probability beside the click rate."""
     usable = holds(is_labelled() & is_probability())
-    clicked = F.when(usable, F.col(LABEL))
+    proba, clicked = F.when(usable, F.col("proba")), F.when(usable, F.col(LABEL))
     return (
         load(spark, data_dir, "serving_log")
-        .withColumns({VALUE: F.when(usable, F.col("proba")), POSITIVES: clicked, NEGATIVES: 1 - clicked})
+        .withColumns({VALUE: proba, POSITIVES: clicked, NEGATIVES: 1 - clicked})
         .groupBy(day_of("ts").alias("day"), "run_id")
         .agg(
             F.count_if(usable).alias("scored"),
@@ -149,4 +145,5 @@ def daily_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed click rates in each served model's score deciles, with gains."""
     predictions = outcomes(load(spark, data_dir, "serving_log"), "run_id", "auction_id")
-    return calibration_table(predictions, "run_id", "auction_id").withColumnRenamed("group", "decile")
+    deciles = calibration_table(predictions, "run_id", "auction_id", groups=10)
+    return deciles.withColumnRenamed("group", "decile")

@@ -57,7 +57,8 @@ staged AS (
 SELECT tree_no, log_loss
 FROM (SELECT DISTINCT tree_no FROM tree_nodes)
 LEFT JOIN (
-    SELECT tree_no, {LOG_LOSS} AS log_loss FROM inputs JOIN staged USING (vector_no) GROUP BY tree_no
+    SELECT tree_no, {LOG_LOSS} AS log_loss
+    FROM inputs JOIN staged USING (vector_no) GROUP BY tree_no
 ) USING (tree_no)
 """
 

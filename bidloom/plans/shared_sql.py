@@ -39,7 +39,8 @@ TOP_CATEGORY = """CASE
 IS_BID = "coalesce(nullif(proba, 'NaN') > 0.05, false)"
 RESPONSE = f"""{IS_BID} AS bid,
     CASE WHEN {IS_BID} THEN nullif(floor_price, 'NaN') * 1.15 END AS price,
-    '<aside class="offer"><strong>' || upper(category) || '</strong> picks of the day</aside>' AS adm"""
+    '<aside class="offer"><strong>' || upper(category)
+        || '</strong> picks of the day</aside>' AS adm"""
 WIN_RATE = "round_even(1000 * bids / greatest(total, 1), 0) / 10"
 USABLE_PREDICTIONS = (
     "(SELECT * FROM serving_log WHERE is_clicked IN (0, 1) AND proba BETWEEN 0 AND 1)"
@@ -104,7 +105,8 @@ def tree_margins(rows: str, runs: str) -> str:
     """
     names = ["ad_spend_cpm", "historical_user_ctr", "hour_of_day", *FLAG_NAMES.split(", ")]
     return f"""inputs AS (
-    SELECT *, [{", ".join(names)}]::DOUBLE[] AS vector, dense_rank() OVER (ORDER BY vector) AS vector_no
+    SELECT *, [{", ".join(names)}]::DOUBLE[] AS vector,
+           dense_rank() OVER (ORDER BY vector) AS vector_no
     FROM {rows}
 ),
 tree_nodes AS (

@@ -19,7 +19,27 @@ from bidloom.operators.period_drift import BinnedBaseline
 from bidloom.sources.replay import replay
 from bidloom.sources.storage import child, new_workspace
 from bidloom.sources.tables import load, read_table, table_path
-from bidloom.streaming import bidding, impressions, profiles
+from bidloom.streaming.bidding import (
+    bid_counters,
+    newest_decisions,
+    start_bid_counters,
+    start_bidding,
+    start_newest_decisions,
+)
+from bidloom.streaming.impressions import (
+    hourly_ctr,
+    price_alerts,
+    start_feature_build,
+    start_hourly_ctr,
+    start_online_features,
+    start_price_alerts,
+)
+from bidloom.streaming.profiles import (
+    PROFILE_HISTORY,
+    current_profiles,
+    start_profile_history,
+    start_profile_store,
+)
 
 ARRIVAL_ORDER = {
     "impressions": "impression_id",
@@ -46,46 +66,46 @@ def _backfill(
 
 def stream_serve_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bidding service's decisions on the raw bodies, with profiles moving in arrival order."""
-    output = _backfill(spark, data_dir, "bid_payloads", bidding.start_bidding, registry_path=data_dir)
+    output = _backfill(spark, data_dir, "bid_payloads", start_bidding, registry_path=data_dir)
     return read_table(spark, output).select("payload_id", *DECISION_COLUMNS)
 
 
 def stream_running_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's scores just after each valid request, in arrival order."""
-    output = _backfill(spark, data_dir, "bid_requests", profiles.start_profile_history)
-    return read_table(spark, output, profiles.PROFILE_HISTORY)
+    output = _backfill(spark, data_dir, "bid_requests", start_profile_history)
+    return read_table(spark, output, PROFILE_HISTORY)
 
 
 def stream_profile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current profiles, continued from the saved ones."""
     saved = table_path(data_dir, "stored_profiles")
-    output = _backfill(spark, data_dir, "bid_requests", profiles.start_profile_store, seed_path=saved)
-    return profiles.current_profiles(spark, output).read()
+    output = _backfill(spark, data_dir, "bid_requests", start_profile_store, seed_path=saved)
+    return current_profiles(spark, output).read()
 
 
 def stream_bid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's auction count, bid count and win rate, per category and overall."""
-    output = _backfill(spark, data_dir, "serving_log", bidding.start_bid_counters)
-    return bidding.bid_counters(spark, output).read()
+    output = _backfill(spark, data_dir, "serving_log", start_bid_counters)
+    return bid_counters(spark, output).read()
 
 
 def stream_recent_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's list of the newest decisions."""
-    output = _backfill(spark, data_dir, "serving_log", bidding.start_newest_decisions)
-    return bidding.newest_decisions(spark, output).read()
+    output = _backfill(spark, data_dir, "serving_log", start_newest_decisions)
+    return newest_decisions(spark, output).read()
 
 
 def stream_build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each impression's features exactly once, with price gaps filled from the archive."""
     fill = baseline_price(spark, table_path(data_dir, "impression_archive"))
-    output = _backfill(spark, data_dir, "impressions", impressions.start_feature_build, fill_price=fill)
+    output = _backfill(spark, data_dir, "impressions", start_feature_build, fill_price=fill)
     return daily_feature_table(spark, output).read().drop("day")
 
 
 def stream_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's newest view values, and whether they are `live` at the store's latest time."""
     view = USER_AD_CONTEXT
-    output = _backfill(spark, data_dir, "impressions", impressions.start_online_features)
+    output = _backfill(spark, data_dir, "impressions", start_online_features)
     store = online_store(spark, output).read()
     live = view.is_live(view.time, store.agg(F.max(view.time)).scalar())
     return store.select(view.entity, view.row_id, view.time, *view.fields, live.alias("live"))
@@ -93,12 +113,12 @@ def stream_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct impressions and click rate per hour and segment, late rows included."""
-    output = _backfill(spark, data_dir, "impressions", impressions.start_hourly_ctr)
-    return impressions.hourly_ctr(spark, output).read()
+    output = _backfill(spark, data_dir, "impressions", start_hourly_ctr)
+    return hourly_ctr(spark, output).read()
 
 
 def stream_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's prices against the archive's deciles, with an alert where they have moved."""
     baseline = BinnedBaseline.of(load(spark, data_dir, "impression_archive"), PRICE)
-    output = _backfill(spark, data_dir, "impressions", impressions.start_price_alerts, baseline=baseline)
-    return impressions.price_alerts(spark, output).read()
+    output = _backfill(spark, data_dir, "impressions", start_price_alerts, baseline=baseline)
+    return price_alerts(spark, output).read()

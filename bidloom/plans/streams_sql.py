@@ -74,7 +74,9 @@ FROM {DISTINCT_IMPRESSIONS} GROUP BY hour_start, segment
 
 PRICE_ALERTS = f"""
 WITH baseline AS (SELECT ad_spend_cpm AS x FROM impression_archive WHERE isfinite(x)),
-priced AS (SELECT event_timestamp::DATE AS day, ad_spend_cpm AS x FROM impressions WHERE isfinite(x)),
+priced AS (
+    SELECT event_timestamp::DATE AS day, ad_spend_cpm AS x FROM impressions WHERE isfinite(x)
+),
 deciles AS (
     SELECT [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS cuts
     FROM (SELECT list(x ORDER BY x) AS sorted FROM baseline)

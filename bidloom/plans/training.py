@@ -10,7 +10,8 @@ from bidloom.jobs.bidding import run_bidding
 from bidloom.jobs.retraining import run_drift_retraining
 from bidloom.jobs.training import run_all_stages, run_training, run_tuning
 from bidloom.models.boosting import train_ctr_model
-from bidloom.models.logistic import LogisticModel, fit_calibration, fit_logistic
+from bidloom.models.calibration import fit_calibration
+from bidloom.models.logistic import LogisticModel, fit_logistic
 from bidloom.models.registry import Registry
 from bidloom.models.training import (
     TrainingSettings,
@@ -58,7 +59,7 @@ def train_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All impressions, scored by a model that was built, trained and registered from the archive."""
+    """All impressions, scored by a model that was just trained on the archive and registered."""
     workspace = new_workspace(spark, "stages")
     scores = run_all_stages(
         spark,
@@ -87,7 +88,7 @@ def tune_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One holdout's probabilities under a model for each generation of inputs, named by its size."""
+    """One holdout's probabilities under a model of five, of six and of seven inputs."""
     settings = TrainingSettings(inputs=(*MODEL_INPUTS, "hour_of_day"))
     examples = training_examples(load(spark, data_dir, "impressions"), settings)
     train, holdout = split_examples(examples, settings)

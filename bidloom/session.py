@@ -8,6 +8,14 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings that are fixed once the session has started.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and streams repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Per-user streaming state outgrows the executors' heaps.
@@ -24,7 +32,7 @@ R = TypeVar("R")
 
 def get_spark(app_name: str = "bidloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with `settings`, and our defaults wherever the deployment has no value."""
-    options = {"spark.ui.enabled": "false", **(settings or {})}
+    options = {**STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
     deployed = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():

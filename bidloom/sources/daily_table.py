@@ -5,6 +5,7 @@ from datetime import date
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidloom.sources.storage import child, create_marker, exists, list_names
@@ -14,7 +15,7 @@ DAY = "day"
 
 
 class DailyTable:
-    """Holds each event once, in the folder of its `day`, for one writer at a time.
+    """Holds each event once, in the folder of its never-null `day`, for one writer at a time.
 
     Copies of an event share its day, so a load is checked only against the keys of the days it
     touches. The table itself thus remembers what has arrived, however late a copy comes, and no
@@ -41,10 +42,10 @@ class DailyTable:
 
     def merge(self, rows: DataFrame) -> list[date]:
         """Add the rows whose keys are new, and return the days that `rows` touches."""
-        days = [row[DAY] for row in rows.select(DAY).distinct().collect()]
-        if None in days:
-            raise ValueError("Every row of a daily table needs a day")
-        known = self.read(days).select(self.key)
+        extent = rows.agg(F.collect_set(DAY), F.min(self.key), F.max(self.key))
+        days, first_key, last_key = extent.first()
+        # Keys rise with arrival, so this range lets the scan skip most of the earlier files.
+        known = self.read(days).where(F.col(self.key).between(first_key, last_key)).select(self.key)
         fresh = rows.dropDuplicates([self.key]).join(known, self.key, "left_anti")
         # Rebalancing gathers small days into few files and spreads large ones over many tasks.
         balanced = fresh.to(self.schema).hint("rebalance", DAY)

@@ -25,10 +25,10 @@ def arrival_slices(
     named = {}
     for after, until in pairwise([None, *ends]):
         rows = log.where(position <= F.lit(str(until)).cast(kind))
-        if after is None:
-            named[f"from {first} until {until}"] = rows
-        else:
-            named[f"after {after} until {until}"] = rows.where(position > F.lit(str(after)).cast(kind))
+        start = f"from {first}"
+        if after is not None:
+            start, rows = f"after {after}", rows.where(position > F.lit(str(after)).cast(kind))
+        named[f"{start} until {until}"] = rows
     return named
 
 

@@ -96,12 +96,13 @@ def write_table(
     return read_or_empty(spark, path, rows.schema)
 
 
-def append_once(rows: DataFrame, path: str, batch: int | str) -> None:
-    """Add a batch to a table, in a partition folder of its own.
-
-    A batch that was written completely is left as it is, and an interrupted one is written anew,
-    so a replay neither repeats nor changes rows.
-    """
-    folder = child(path, f"batch={quote(str(batch), safe='')}")
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Write a folder of a job's own unless it is complete; an interrupted one is written anew."""
     if not exists(rows.sparkSession, child(folder, "_SUCCESS")):
-        rows.write.mode("overwrite").parquet(folder)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").parquet(folder)
+
+
+def append_once(rows: DataFrame, path: str, batch: int | str) -> None:
+    """Add a batch to a table as a partition of its own, which a replay leaves as it is."""
+    write_once(rows, child(path, f"batch={quote(str(batch), safe='')}"))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from bidloom.functions.bids import decide_bid, win_rate
 from bidloom.functions.impressions import MODEL_INPUTS

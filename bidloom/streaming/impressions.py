@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bidloom.functions.impressions import LABEL, PRICE, click_counts, click_rate
+from bidloom.functions.impressions import CLICK_COUNTS, LABEL, PRICE, click_counts, click_rate
 from bidloom.functions.numeric import is_finite
 from bidloom.functions.times import day_of, hour_of
 from bidloom.jobs.features import daily_feature_table
@@ -21,17 +21,21 @@ from bidloom.operators.feature_views import (
 )
 from bidloom.operators.features import IMPRESSION_ID, event_features, with_flags
 from bidloom.operators.period_drift import BinnedBaseline
+from bidloom.operators.summaries import sums
 from bidloom.sources.daily_table import DAY, DailyTable
 from bidloom.sources.keyed_table import KeyedTable
 from bidloom.sources.schemas import BOOLEAN, DATE, DOUBLE, IMPRESSIONS, LONG, TEXT, TIME, columns
 from bidloom.sources.storage import child
+from bidloom.sources.tables import read_table
 from bidloom.streaming.runner import Pace, read_stream, start, start_upserts
 
 HOURLY_CTR = columns(
     hour_start=TIME, segment=TEXT, impressions=LONG, labelled=LONG, clicks=LONG, ctr=DOUBLE
 )
 PRICE_ALERTS = columns(day=DATE, prices=LONG, mean_cpm=DOUBLE, distance=DOUBLE, alert=BOOLEAN)
-_COUNTED = columns(impression_id=LONG, day=DATE, hour_start=TIME, segment=TEXT, is_clicked=LONG)
+_COUNTED = columns(
+    impression_id=LONG, day=DATE, hour_start=TIME, segment=TEXT, is_clicked=LONG, batch=LONG
+)
 
 
 def start_feature_build(
@@ -76,19 +80,23 @@ def start_hourly_ctr(
 ) -> StreamingQuery:
     """Keep the distinct impressions and click rate of each hour and segment, correcting the past.
 
-    What has been counted is kept as a narrow daily table beside the checkpoint. Each batch adds to
-    it, and the hours that the batch touches are counted anew, which a replay can safely repeat.
+    A narrow daily table beside the checkpoint records the batch in which each impression first
+    came. A batch adds just the impressions recorded under its own number, which are the same ones
+    however often it is attempted.
     """
     counted = DailyTable(spark, child(checkpoint_path, "counted"), _COUNTED, IMPRESSION_ID)
     table = hourly_ctr(spark, output_path)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        days = counted.merge(batch)
-        touched = counted.read(days).join(
-            batch.select("hour_start").distinct(), "hour_start", "left_semi"
+        days = counted.merge(batch.withColumn("batch", F.lit(number)))
+        new = counted.read(days).where(F.col("batch") == number)
+        added = new.groupBy(*table.keys).agg(*click_counts(), F.lit(True).alias("changed"))
+        hours = (
+            added.unionByName(table.read(), allowMissingColumns=True)
+            .groupBy(*table.keys)
+            .agg(*sums(*CLICK_COUNTS), F.max("changed").alias("changed"))
         )
-        hours = touched.groupBy(*table.keys).agg(*click_counts())
-        table.upsert(hours.withColumn("ctr", click_rate()), number)
+        table.upsert(hours.where("changed").withColumn("ctr", click_rate()), number)
 
     impressions = read_stream(spark, source_path, IMPRESSIONS, pace).select(
         IMPRESSION_ID,
@@ -108,15 +116,18 @@ def price_alerts(spark: SparkSession, path: str) -> KeyedTable:
 def start_price_alerts(
     spark: SparkSession,
     source_path: str,
-    baseline: BinnedBaseline,
+    baseline: str | BinnedBaseline,
     output_path: str,
     checkpoint_path: str,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Publish, for each day that a batch adds prices to, whether they have left the baseline.
 
-    The state is one count per day and baseline bin.
+    The baseline is the path of an impression table, or its summary. The state is one count per day
+    and baseline bin, so a checkpoint must always be resumed with the same baseline.
     """
+    if isinstance(baseline, str):
+        baseline = BinnedBaseline.of(read_table(spark, baseline), PRICE)
     prices = read_stream(spark, source_path, IMPRESSIONS, pace).where(is_finite(PRICE))
     days = prices.groupBy(day_of("event_timestamp").alias(DAY)).agg(
         F.count("*").alias("prices"),

@@ -6,20 +6,24 @@ Python. Requests apply on arrival, however late, and profiles never expire.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from bidloom.functions.intent import CATEGORIES
-from bidloom.operators.profiles import COUNTS, advance_profiles, intent_counts, with_running_profile
+from bidloom.operators.profiles import (
+    COUNTS,
+    continued_profiles,
+    intent_counts,
+    with_running_profile,
+)
 from bidloom.operators.requests import accepted, tag_requests
 from bidloom.session import cached
 from bidloom.sources.keyed_table import KeyedTable
 from bidloom.sources.schemas import BID_REQUESTS, LONG, PROFILES, TIME, columns
-from bidloom.sources.tables import append_once, read_table
+from bidloom.sources.storage import child
+from bidloom.sources.tables import append_once, read_table, write_once
 from bidloom.streaming.runner import Pace, drain, read_stream, start, start_upserts
 
 PROFILE_HISTORY = StructType([*columns(request_id=LONG), *PROFILES])
@@ -89,12 +93,13 @@ def start_profile_store(
 ) -> StreamingQuery:
     """Keep a table of current profiles, starting from the saved ones at `seed_path`.
 
-    A changed profile is its saved scores advanced by the user's total counts, never by the batch's
-    increments, so a replayed batch can't raise a score twice. The saved table must stay as it is.
+    The saved profiles join the stream's state with its first batch, so later batches cost only as
+    much as their requests. A profile is its saved scores advanced by the user's total counts, never
+    by a batch's increments, so a replayed batch can't raise a score twice.
     """
-    saved = read_table(spark, seed_path, PROFILES)
-    store = current_profiles(spark, output_path)
-    store.seed(saved.withColumn("requests", F.lit(0)))
+    copy_path = child(checkpoint_path, "saved_profiles")
+    write_once(read_table(spark, seed_path, PROFILES), copy_path)
+    saved = read_stream(spark, copy_path, PROFILES, Pace())
     requests = tag_requests(accepted(read_stream(spark, source_path, BID_REQUESTS, pace)))
-    advance = partial(advance_profiles, profiles=saved)
-    return start_upserts(intent_counts(requests), store, checkpoint_path, pace, advance)
+    store = current_profiles(spark, output_path)
+    return start_upserts(continued_profiles(requests, saved), store, checkpoint_path, pace)

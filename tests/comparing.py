@@ -20,7 +20,7 @@ _SPARK_TYPES = {
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each standard table in the folder."""
+    """An in-process DuckDB with each standard table of the folder."""
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(table_path(data_dir, name))
@@ -66,3 +66,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, types)
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan by which Spark computes a result."""
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bidloom.functions.impressions import MODEL_INPUTS
+from bidloom.functions.intent import CATEGORIES
 from bidloom.sources.schemas import TABLES
 from bidloom.sources.tables import table_path
 
@@ -20,6 +21,7 @@ NAN, INF = math.nan, math.inf
 MICROSECOND, DAY = timedelta(microseconds=1), timedelta(days=1)
 MONDAY = datetime(2025, 11, 24)
 
+THRESHOLDS = [0, 0.1, 0.5, 1, 2.5]
 ODD_NUMBERS = [None, NAN, INF, -INF, 0.0, -0.0, -1.0, 1e-300, 250.0]
 ODD_TEXTS = [None, "", " ", " mobile", "Shopping", "ELECTRONICS", "ニュース"]
 ODD_LABELS = [None, 2, -1, 2**40]
@@ -33,7 +35,8 @@ ODD_TIMES = [
     datetime(2400, 1, 1, 17),
     MONDAY + MICROSECOND,
 ]
-KEYWORD_QUERIES = ["HEADPHONES", "car phone", "scarf scarf", "tesla\ntires", "x" * 20_000 + "laptop"]
+LONG_QUERY = "x" * 20_000 + "laptop"
+KEYWORD_QUERIES = ["HEADPHONES", "car phone", "scarf scarf", "tesla\ntires", LONG_QUERY]
 PLAIN_QUERIES = ["weather", "", "ｐｈｏｎｅ", "cárdigan", "lap top"]
 # Deliberately broken or tricky request bodies.
 ODD_BODIES = [
@@ -72,7 +75,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def random_tree(draw: random.Random, inputs: Iterable[str], depth: int) -> list[dict]:
-    """A tree whose thresholds coincide with values, and whose gaps may have a branch to themselves."""
+    """A tree whose thresholds coincide with values, and whose gaps may have their own branch."""
     inputs, nodes = list(inputs), []
 
     def grow(levels: int) -> int:
@@ -81,7 +84,7 @@ def random_tree(draw: random.Random, inputs: Iterable[str], depth: int) -> list[
         if levels and draw.random() < 0.9:
             below, above = grow(levels - 1), grow(levels - 1)
             missing = grow(0) if draw.random() < 0.2 else draw.choice([below, above])
-            split = {"feature": draw.choice(inputs), "threshold": draw.choice([0, 0.1, 0.5, 1, 2.5])}
+            split = {"feature": draw.choice(inputs), "threshold": draw.choice(THRESHOLDS)}
             nodes[position] = {**split, "below": below, "above": above, "missing": missing}
         return position
 
@@ -89,101 +92,107 @@ def random_tree(draw: random.Random, inputs: Iterable[str], depth: int) -> list[
     return nodes
 
 
-def odd_tables(seed: int = 1, rows: int = 600) -> dict[str, list[dict]]:
-    """All standard tables, with every oddity that their keys and null rules allow.
+class OddRows(random.Random):
+    """Draws rows with every oddity that the tables' keys and null rules allow.
 
-    A third of the rows belong to one user, a third fall on one moment, and a quarter of the
-    impressions are copies of a single one.
+    A third of them belong to one user, and a third fall on one moment.
     """
-    draw = random.Random(seed)
-
-    def mostly(usual, odd):
-        return draw.choice(odd) if draw.random() < 0.15 else usual
 
-    def hot_or(hot, other):
-        return hot if draw.random() < 1 / 3 else other
+    def mostly(self, usual, odd):
+        return self.choice(odd) if self.random() < 0.15 else usual
 
-    def ids() -> list[int]:
-        return draw.sample([*range(-rows, rows), *range(2**62, 2**62 + rows)], rows)
+    def hot_or(self, hot, other):
+        return hot if self.random() < 1 / 3 else other
 
-    def time() -> datetime:
-        usual = MONDAY + timedelta(minutes=30 * draw.randint(-150, 150))
-        return hot_or(MONDAY, mostly(usual, ODD_TIMES))
+    def ids(self, rows: int) -> list[int]:
+        return self.sample([*range(-rows, rows), *range(2**62, 2**62 + rows)], rows)
 
-    def user() -> int:
-        return hot_or(7, 2**60 + draw.randrange(40))
+    def time(self) -> datetime:
+        usual = MONDAY + timedelta(minutes=30 * self.randint(-150, 150))
+        return self.hot_or(MONDAY, self.mostly(usual, ODD_TIMES))
 
-    def email() -> str | None:
-        usual = hot_or("guest@example.com", f"user{draw.randrange(25)}@example.com")
-        return mostly(usual, [None, "", " guest@example.com", "GUEST@example.com", "é@example.com"])
+    def user(self) -> int:
+        return self.hot_or(7, 2**60 + self.randrange(40))
 
-    def query() -> str | None:
-        return mostly(draw.choice(PLAIN_QUERIES), [None, *KEYWORD_QUERIES])
+    def texts(self) -> dict:
+        usual = self.hot_or("guest@example.com", f"user{self.randrange(25)}@example.com")
+        return {
+            "email": self.mostly(usual, [None, "", " guest@example.com", "GUÉST@example.com"]),
+            "query": self.mostly(self.choice(PLAIN_QUERIES), [None, *KEYWORD_QUERIES]),
+        }
 
-    def label() -> int | None:
-        return mostly(int(draw.random() < 0.3), ODD_LABELS)
+    def label(self) -> int | None:
+        return self.mostly(int(self.random() < 0.3), ODD_LABELS)
 
-    def price() -> float | None:
-        return mostly(hot_or(2.5, round(draw.uniform(1, 5), 2)), ODD_NUMBERS)
+    def price(self) -> float | None:
+        return self.mostly(self.hot_or(2.5, round(self.uniform(1, 5), 2)), ODD_NUMBERS)
 
-    def ad() -> dict:
+    def ad(self) -> dict:
+        rate = self.hot_or(0.001, self.randrange(300) / 1000)
         return {
-            "segment": mostly(draw.choice(["electronics", "automotive", "general"]), ODD_TEXTS),
-            "device_type": mostly(draw.choice(["MOBILE", "mobile", "Desktop"]), ODD_TEXTS),
-            "site_category": mostly(draw.choice(["news", "shopping"]), ODD_TEXTS),
-            "hour_of_day": mostly(draw.randrange(24), [None, -1, 2**40]),
-            "ad_spend_cpm": price(),
-            "historical_user_ctr": mostly(hot_or(0.001, draw.randrange(300) / 1000), ODD_NUMBERS),
-            "is_clicked": label(),
+            "segment": self.mostly(self.choice(CATEGORIES), ODD_TEXTS),
+            "device_type": self.mostly(self.choice(["MOBILE", "mobile", "Desktop"]), ODD_TEXTS),
+            "site_category": self.mostly(self.choice(["news", "shopping"]), ODD_TEXTS),
+            "hour_of_day": self.mostly(self.randrange(24), [None, -1, 2**40]),
+            "ad_spend_cpm": self.price(),
+            "historical_user_ctr": self.mostly(rate, ODD_NUMBERS),
+            "is_clicked": self.label(),
         }
 
-    def shown(key: int) -> dict:
-        times = {"event_timestamp": time(), "logged_at": time()}
-        return {"impression_id": key, "user_id": mostly(user(), [None]), **times, **ad()}
+    def impression(self, key: int) -> dict:
+        times = {"event_timestamp": self.time(), "logged_at": self.time()}
+        user = self.mostly(self.user(), [None])
+        return {"impression_id": key, "user_id": user, **times, **self.ad()}
+
+    def lookup(self, key: int) -> dict:
+        return {"lookup_id": key, "user_id": self.mostly(self.user(), [None, 1]), "ts": self.time()}
 
-    def asked(**fields) -> dict:
-        return {"ts": time(), "floor_price": price(), **fields}
+    def auction(self, **fields) -> dict:
+        return {"ts": self.time(), "floor_price": self.price(), **fields}
 
-    def served(key: int) -> dict:
-        usual = hot_or(0.0625, draw.randrange(2000) / 10_000)
-        return asked(
+    def payload(self, key: int) -> dict:
+        return self.auction(payload_id=key, body=self.mostly(json.dumps(self.texts()), ODD_BODIES))
+
+    def decision(self, key: int) -> dict:
+        usual = self.hot_or(0.0625, self.randrange(2000) / 10_000)
+        return self.auction(
             auction_id=key,
-            uid=mostly(uid_of(str(user())), ["", "short"]),
-            run_id=mostly(draw.choice(["new", "old"]), ["", f"rare{draw.randrange(30)}"]),
-            category=mostly(draw.choice(["electronics", "general"]), ["", "50% off"]),
-            proba=mostly(usual, [*ODD_NUMBERS, 0.05, 0.5, 0.75, 1.0]),
-            is_clicked=label(),
+            uid=self.mostly(uid_of(str(self.user())), ["", "short"]),
+            run_id=self.mostly(self.choice(["new", "old"]), ["", f"rare{self.randrange(30)}"]),
+            category=self.mostly(self.choice(["electronics", "general"]), ["", "50% off"]),
+            proba=self.mostly(usual, [*ODD_NUMBERS, 0.05, 0.5, 0.75, 1.0]),
+            is_clicked=self.label(),
         )
 
-    def saved(address: str) -> dict:
-        choices = [0.005, 0.20500000000000002, 0.20500000000000004, 0.3333, 0.995, 1.0]
-        scores = {name: draw.choice(choices) for name in ("electronics", "automotive", "general")}
-        return {"uid": uid_of(address), **scores}
+    def profile(self, email: str) -> dict:
+        scores = [0.005, 0.20500000000000002, 0.20500000000000004, 0.3333, 0.995, 1.0]
+        return {"uid": uid_of(email), **{name: self.choice(scores) for name in CATEGORIES}}
+
 
-    impressions = [shown(key) for key in ids()]
-    archive = [{"user_id": user(), **ad()} for _ in range(rows)]
+def odd_tables(seed: int = 1, rows: int = 600) -> dict[str, list[dict]]:
+    """All standard tables, of `OddRows`. A third of the impressions are copies of a single one."""
+    draw = OddRows(seed)
+    impressions = [draw.impression(key) for key in draw.ids(rows)]
+    archive = [{"user_id": draw.user(), **draw.ad()} for _ in range(rows)]
+    known_emails = ["guest@example.com", *(f"user{n}@example.com" for n in range(10, 35))]
     return {
-        "impressions": impressions + impressions[:20] + impressions[:1] * (rows // 3),
-        "impression_archive": archive + archive[:1] * (rows // 3),
-        "feature_lookups": [asked(lookup_id=k, user_id=mostly(user(), [None, 1])) for k in ids()],
+        "impressions": impressions + impressions[:20] + impressions[:1] * (rows // 2),
+        "impression_archive": archive + archive[:1] * (rows // 2),
+        "feature_lookups": [draw.lookup(key) for key in draw.ids(rows)],
         "online_features": [
-            {"user_id": 2**60 + n, "event_timestamp": time() + 2 * DAY, "ad_spend_cpm": price()}
-            for n in range(20, 60)
-        ],
-        "bid_requests": [asked(request_id=k, email=email(), query=query()) for k in ids()],
-        "bid_payloads": [
-            asked(payload_id=k, body=mostly(json.dumps({"email": email(), "query": query()}), ODD_BODIES))
-            for k in ids()
+            {"user_id": key, "event_timestamp": draw.time() + 2 * DAY, "ad_spend_cpm": draw.price()}
+            for key in range(2**60 + 20, 2**60 + 60)
         ],
-        "stored_profiles": [saved(f"user{n}@example.com") for n in range(10, 35)]
-        + [saved("guest@example.com")],
-        "serving_log": [served(key) for key in ids()],
+        "bid_requests": [draw.auction(request_id=key, **draw.texts()) for key in draw.ids(rows)],
+        "bid_payloads": [draw.payload(key) for key in draw.ids(rows)],
+        "stored_profiles": [draw.profile(email) for email in known_emails],
+        "serving_log": [draw.decision(key) for key in draw.ids(rows)],
         **odd_registry(draw),
     }
 
 
 def odd_registry(draw: random.Random) -> dict[str, list[dict]]:
-    """Runs of which `new` is served and `old` was before it, among newer ones that don't qualify."""
+    """Runs of which `new` is served and `old` was, among newer ones that don't qualify."""
     five_inputs = ["ad_spend_cpm", "hour_of_day", "is_peak_hour", "is_mobile", "is_shopping_site"]
     runs = [
         ("failed", "click_model", "FAILED", MONDAY + DAY, MODEL_INPUTS, None),
@@ -198,7 +207,7 @@ def odd_registry(draw: random.Random) -> dict[str, list[dict]]:
     return {
         "training_runs": [dict(zip(fields, run)) for run in runs],
         "model_trees": [
-            {"tree_id": at, "run_id": run_id, "tree_no": number, "nodes": random_tree(draw, inputs, 4)}
-            for at, (run_id, number, inputs) in enumerate(numbered)
+            {"tree_id": at, "run_id": run, "tree_no": no, "nodes": random_tree(draw, inputs, 4)}
+            for at, (run, no, inputs) in enumerate(numbered)
         ],
     }
