@@ -8,7 +8,7 @@ from bidloom.functions.numeric import ColumnLike, as_column, finite, holds, pres
 # We bid above this click probability, and offer this multiple of the seller's floor.
 BID_THRESHOLD = 0.05
 BID_MARKUP = 1.15
-CREATIVE_TEMPLATE = '<aside class="offer"><strong>%s</strong> picks of the day</aside>'
+CREATIVE_TEMPLATE = '<aside class="offer"><strong>{category}</strong> picks of the day</aside>'
 
 
 def decide_bid(proba: ColumnLike = "proba", threshold: float = BID_THRESHOLD) -> Column:
@@ -29,8 +29,8 @@ def total_spend(bid: ColumnLike, floor: ColumnLike = "floor_price") -> Column:
 
 
 def render_creative(category: ColumnLike, template: str = CREATIVE_TEMPLATE) -> Column:
-    """Ad markup with the upper-cased category in place of the template's `%s`."""
-    return F.format_string(template, F.upper(category))
+    """Ad markup with the upper-cased category in place of the template's `{category}`."""
+    return F.replace(F.lit(template), F.lit("{category}"), F.upper(category))
 
 
 def win_rate(bids: ColumnLike = "bids", total: ColumnLike = "total") -> Column:

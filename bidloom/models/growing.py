@@ -8,6 +8,7 @@ boosting the binned rows would. Splits follow the second-order gain of Chen and
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from pyspark import cloudpickle
@@ -59,56 +60,62 @@ def boost(
 ) -> Iterator[list[dict]]:
     """Yield each tree's nodes. The first tree's leaves include the overall log odds."""
     prior = np.log((clicks.sum() + 0.5) / (rows.sum() - clicks.sum() + 0.5))
-    margin = np.full(len(rows), prior)
+    margin, by_input = np.full(len(rows), prior), np.ascontiguousarray(bins.T, dtype=np.intp)
     for number in range(settings.trees):
         proba = 1 / (1 + np.exp(-margin))
-        slopes = np.stack([rows * proba - clicks, rows * proba * (1 - proba)])
-        nodes, steps = _grow_tree(bins, slopes, inputs, settings, prior if number == 0 else 0.0)
+        slopes = (rows * proba - clicks, rows * proba * (1 - proba))
+        nodes, steps = _grow_tree(by_input, slopes, inputs, settings, prior if number == 0 else 0.0)
         margin += steps
         yield nodes
 
 
 def _grow_tree(
     bins: np.ndarray,
-    slopes: np.ndarray,
+    slopes: Sequence[np.ndarray],
     inputs: Sequence[BinnedInput],
     settings: BoostingSettings,
     offset: float,
 ) -> tuple[list[dict], np.ndarray]:
-    """Grow one tree level by level from the cells' gradients and Hessians, the two `slopes`."""
+    """Grow one tree level by level from the cells' gradients and Hessians, the two `slopes`.
+
+    Returns its nodes and the value of each cell's leaf without the `offset`.
+    """
     cut_counts = np.array([len(binned.cuts) for binned in inputs])
-    width = cut_counts.max() + 2
-    slots = bins - MISSING_BIN + np.arange(len(inputs)) * width
-    nodes, steps = [], np.zeros(len(bins))
-    cells, node_of, level_size = np.arange(len(bins)), np.zeros(len(bins), dtype=int), 1
-
-    for depth in range(settings.max_depth + 1):
-        shape = (level_size, len(inputs), width)
-        slot = (slots[cells] + node_of[:, None] * len(inputs) * width).ravel()
-        sums = [np.bincount(slot, s.repeat(len(inputs)), np.prod(shape)) for s in slopes[:, cells]]
-        histogram = np.reshape(sums, (2, *shape))
-        gradient, hessian = histogram[:, :, 0].sum(axis=-1)
+    cells = np.arange(bins.shape[1])
+    nodes, steps, node_of, level_size = [], np.zeros(len(cells)), np.zeros_like(cells), 1
+    for depth in count():
+        gradient, hessian = (np.bincount(node_of, slope, level_size) for slope in slopes)
         values = -settings.learning_rate * gradient / (hessian + settings.l2)
-        gain, missing_below, feature, cut = _best_splits(histogram, cut_counts, settings)
-        splits = (gain > _MIN_GAIN) & (depth < settings.max_depth)
-        first_child = 2 * (np.cumsum(splits) - 1)
-
-        next_level = len(nodes) + level_size
-        for at in range(level_size):
-            if splits[at]:
-                binned, below = inputs[feature[at]], next_level + int(first_child[at])
-                nodes.append(binned.split(cut[at], below, below + 1, missing_below[at]))
-            else:
-                nodes.append({"leaf": values[at] + offset})
-
         steps[cells] = values[node_of]
-        cells, node_of = cells[splits[node_of]], node_of[splits[node_of]]
-        if len(cells) == 0:
-            break
-        own = bins[cells, feature[node_of]]
-        goes_below = np.where(own == MISSING_BIN, missing_below[node_of], own <= cut[node_of])
-        node_of, level_size = first_child[node_of] + 1 - goes_below, 2 * splits.sum()
-    return nodes, steps
+        level = [{"leaf": value} for value in (values + offset).tolist()]
+        if depth >= settings.max_depth or not level:
+            return nodes + level, steps
+
+        sums = _sums_by_bin(bins, slopes, node_of, level_size, cut_counts.max() + 2)
+        gain, gaps_below, feature, cut = _best_splits(sums, cut_counts, settings)
+        splits = gain > _MIN_GAIN
+        first_child = 2 * (np.cumsum(splits) - 1)
+        for at in np.flatnonzero(splits):
+            below = len(nodes) + level_size + int(first_child[at])
+            level[at] = inputs[feature[at]].split(cut[at], below, below + 1, gaps_below[at])
+        nodes += level
+
+        if not splits.all():
+            going_on = np.flatnonzero(splits[node_of])
+            cells, node_of, bins = cells[going_on], node_of[going_on], bins.take(going_on, axis=1)
+            slopes = [slope[going_on] for slope in slopes]
+        own = bins[feature[node_of], np.arange(len(cells))]
+        goes_below = np.where(own == MISSING_BIN, gaps_below[node_of], own <= cut[node_of])
+        node_of, level_size = first_child[node_of] + 1 - goes_below, 2 * int(splits.sum())
+
+
+def _sums_by_bin(
+    bins: np.ndarray, slopes: Sequence[np.ndarray], node_of: np.ndarray, nodes: int, width: int
+) -> np.ndarray:
+    """The sum of each slope by node, input and bin, where the gaps' bin comes first."""
+    slots = bins + (node_of * width - MISSING_BIN)
+    sums = [[np.bincount(slot, slope, nodes * width) for slot in slots] for slope in slopes]
+    return np.reshape(sums, (len(slopes), len(bins), nodes, width)).swapaxes(1, 2)
 
 
 def _best_splits(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.numeric import DEFAULT_SEED, ColumnLike, as_column, finite
 from bidloom.operators.binning import distinct_cuts, double_array
+from bidloom.session import SHUFFLE_PARTITIONS
 
 MAX_BROADCAST_ROWS = 100_000
 # Slices are hashed to tasks, and it takes this many per task to even out the collisions.
@@ -25,7 +26,7 @@ _HOT_TASK_SHARE = 0.25
 
 def task_count(spark: SparkSession) -> int:
     """Among how many tasks a shuffle should be able to divide its rows."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 

@@ -1,5 +1,6 @@
 """Grouping helpers shared by the reports."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from bidloom.functions.impressions import CLICK_COUNTS, click_counts, click_rate
 from bidloom.operators.distributions import VALUE, stack
 
+_TRACKED_PER_FREQUENT_VALUE = 12
+_SKETCH_MERGERS = 256
+
 
 def sums(*names: str) -> list[Column]:
     """Aggregates that sum the named columns under the same names, giving 0 without rows."""
@@ -40,3 +44,24 @@ def click_rates_by_slice(impressions: DataFrame, dimensions: Sequence[str]) -> D
     overall = finest.agg(*totals).withColumn("slice", F.lit("all"))
     report = slices.unionByName(overall, allowMissingColumns=True)
     return report.withColumnRenamed(VALUE, "slice_value").withColumn("ctr", click_rate())
+
+
+def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """The values whose estimated `count` exceeds a share of the exact `total`, from one pass.
+
+    A frequent-items sketch stands in for shuffling the values, and miscounts by less than a quarter
+    of that share. The tasks' sketches are merged in two steps, so no task receives them all.
+    """
+    most_found, tracked = math.ceil(2 / share), math.ceil(_TRACKED_PER_FREQUENT_VALUE / share)
+    partial = rows.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
+        F.expr(f"approx_top_k_accumulate(`{column}`, {tracked}) AS sketch"),
+        F.count("*").alias("total"),
+    )
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_found})"
+    # Spark can't combine no sketches at all; under a constant key, no rows give no group.
+    return (
+        partial.groupBy(F.lit("all"))
+        .agg(F.expr(frequent).alias("frequent"), *sums("total"))
+        .select(F.inline("frequent").alias(column, "count"), "total")
+        .where(F.col("count") > share * F.col("total"))
+    )

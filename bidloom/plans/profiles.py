@@ -14,13 +14,11 @@ from bidloom.operators.profiles import (
     with_saved_profile,
 )
 from bidloom.operators.requests import accepted, keyword_matches, tag_requests
-from bidloom.operators.summaries import requests_and_users
+from bidloom.operators.summaries import frequent_values, requests_and_users
 from bidloom.sources.storage import new_workspace
 from bidloom.sources.tables import load, table_path
 
 HEAVY_SHARE = 0.0015
-# A sketch of this many users miscounts any of them by under 0.0003 of all requests.
-TRACKED_USERS = 10_000
 
 
 def _tagged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,15 +92,6 @@ def keyword_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shared or robotic identities: all with over 0.2% of the requests, and none under 0.1%.
-
-    A frequent-items sketch finds them in one pass, without shuffling the users.
-    """
-    frequent = F.expr(f"approx_top_k(email, {int(2 / HEAVY_SHARE)}, {TRACKED_USERS})")
-    return (
-        accepted(load(spark, data_dir, "bid_requests"))
-        .agg(frequent.alias("frequent"), F.count("*").alias("total"))
-        .select(F.inline("frequent"), "total")
-        .where(F.col("count") > HEAVY_SHARE * F.col("total"))
-        .select(hash_identity("item").alias("uid"), F.col("count").alias("requests"), "total")
-    )
+    """Shared or robotic identities: all with over 0.2% of the requests, and none under 0.1%."""
+    heavy = frequent_values(accepted(load(spark, data_dir, "bid_requests")), "email", HEAVY_SHARE)
+    return heavy.withColumn("email", hash_identity("email")).toDF("uid", "requests", "total")

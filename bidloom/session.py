@@ -24,18 +24,25 @@ SQL_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 4
 
 T = TypeVar("T")
 R = TypeVar("R")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def get_spark(app_name: str = "bidloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with `settings`, and our defaults wherever the deployment has no value."""
     options = {**STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
     deployed = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
+    cores = {SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    for key, value in (SQL_DEFAULTS | cores).items():
         if key not in options and not deployed.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from bidloom.session import SHUFFLE_PARTITIONS, is_local
 from bidloom.sources.keyed_table import KeyedTable
 
 
@@ -16,10 +17,15 @@ class Pace:
 
     With `every`, such as "10 seconds", it runs until stopped; otherwise it stops once it has caught
     up. `max_files` bounds a batch. Files are taken in the order in which they were written.
+
+    `partitions` divides the state, and is fixed by a checkpoint's first start. Each partition costs
+    files in every batch, so about one per core is right. That is the default on one machine; on a
+    cluster it is the session's number of shuffle partitions.
     """
 
     every: str | None = None
     max_files: int | None = None
+    partitions: int | None = None
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
@@ -48,13 +54,16 @@ def start(
     idempotent, and an output belongs to one checkpoint.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(**trigger)
-        .foreachBatch(write_batch)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(write_batch)
+    spark = stream.sparkSession
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    default = spark.sparkContext.defaultParallelism if is_local(spark) else configured
+    # A stream copies the session's settings as it starts, and has no option of its own for this.
+    spark.conf.set(SHUFFLE_PARTITIONS, pace.partitions or min(int(default), int(configured)))
+    try:
+        return writer.start(checkpointLocation=checkpoint_path)
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
 
 def start_upserts(

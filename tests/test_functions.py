@@ -85,7 +85,8 @@ def test_only_bids_on_known_floors_have_a_price(apply):
 
 
 def test_the_creative_names_the_category(apply):
-    assert apply(render_creative("c", "<b>%s</b>"), "c string", ["general"]) == ["<b>GENERAL</b>"]
+    creative = render_creative("c", "<b>5% off {category}</b>")
+    assert apply(creative, "c string", ["general"]) == ["<b>5% off GENERAL</b>"]
 
 
 def test_win_rates_take_halves_to_even(apply):

@@ -69,7 +69,7 @@ def test_any_expression_can_score_bids_under_any_policy(frame):
         (2, MONDAY, "b@example.com", "rain boots", 2.0),
         (3, MONDAY, "b@example.com", None, 2.0),
     ]
-    policy = BidPolicy(threshold=0.1, markup=2.0, creative="[%s]")
+    policy = BidPolicy(threshold=0.1, markup=2.0, creative="[{category}]")
     decisions = score_bids(frame(REQUESTS, rows), F.col("historical_user_ctr"), policy)
     assert "Python" not in physical_plan(decisions)
     assert_same_rows(
