@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.numeric import ColumnLike, as_column
 from bidloom.operators.binning import double_array, with_bins
+from bidloom.operators.skew import MAX_BROADCAST_ROWS, Layout
+from bidloom.sources.storage import checkpointed, staged
 
-VALUE = "value"
+VALUE, VARIANCE = "value", "variance"
 # A group that is known to have no more distinct values than this needs no slicing.
 MAX_UNCUT_VALUES = 300_000
+# Shuffling fewer rows than this is quicker than finding out which of them matter.
+MIN_ROWS_TO_COARSEN = 2_000_000
+MAX_PICKED_SHARE = 0.5
 
 # A sketch of this size misplaces a rank by under 0.001, and so does a summary of these points.
 SKETCH_SIZE = 4096
@@ -27,10 +32,14 @@ def stack(
     *keep: str,
     name: str = "feature",
 ) -> DataFrame:
-    """One row per input row and named column or expression: `keep`, its name and its `value`."""
+    """One row per input row and named column or expression: `keep`, its name and its `value`.
+
+    `unpivot` would do, but Spark never reuses a shuffle above it.
+    """
     if isinstance(values, Mapping):
         rows = rows.withColumns(dict(values))
-    return rows.unpivot(list(keep), list(values), name, VALUE)
+    entries = ", ".join(f"struct('{label}' AS `{name}`, `{label}` AS {VALUE})" for label in values)
+    return rows.select(*keep, F.expr(f"inline(array({entries}))"))
 
 
 def sum_weights(rows: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
@@ -86,6 +95,56 @@ def cumulate(
     )
 
 
+def coarsen(
+    rows: DataFrame,
+    keys: Sequence[str],
+    weights: Sequence[str],
+    layout: Layout,
+    needs_detail: Column,
+) -> DataFrame:
+    """Reduce the slices of a large table whose single values can't affect a statistic.
+
+    `rows` have 0/1 weights. One scan counts them by group and slice, and `needs_detail` picks
+    slices from `cumulate`'s result on those counts. The picked slices keep their values. Each other
+    slice becomes one row per weight, at the mean of its values and with their `variance`. So what
+    follows stays exact, but shuffles only the picked slices.
+
+    The rows come back as they are if they are few, if most are picked, or if the picked slices are
+    too many to broadcast.
+    """
+    if layout.rows < MIN_ROWS_TO_COARSEN:
+        return rows
+    cell = [*keys, "_cell"]
+    sliced = with_bins(rows, {"_cell": (VALUE, layout.cuts)})
+    counts = sliced.groupBy(*cell).agg(
+        F.min(VALUE).alias(VALUE),
+        F.count("*").alias("_rows"),
+        F.array(*(_mean_point(weight, weights) for weight in weights)).alias("_points"),
+        *(F.sum(weight).alias(weight) for weight in weights),
+    )
+    slices = checkpointed(cumulate(counts, keys, weights, []).withColumn("_picked", needs_detail))
+    picked = slices.where("_picked")
+    picked_slices, picked_rows = picked.agg(F.count("*"), F.sum("_rows")).first()
+    if picked_slices > MAX_BROADCAST_ROWS or (picked_rows or 0) > MAX_PICKED_SHARE * layout.rows:
+        return rows
+
+    own_cells = F.broadcast(picked.select(*(F.col(name).alias(f"_own_{name}") for name in cell)))
+    same_cell = [F.col(name).eqNullSafe(F.col(f"_own_{name}")) for name in cell]
+    kept = staged(sum_weights(sliced.join(own_cells, same_cell, "left_semi"), keys, weights))
+    points = slices.where("_picked IS NOT TRUE").select(*keys, F.inline("_points"))
+    return kept.unionByName(points, allowMissingColumns=True)
+
+
+def _mean_point(weight: str, weights: Sequence[str]) -> Column:
+    """Aggregate: the row that stands in for a slice's values of one weight, inside the slice."""
+    own = F.when(F.col(weight) > 0, F.col(VALUE))
+    return F.struct(
+        F.greatest(F.least(F.avg(own), F.max(VALUE)), F.min(VALUE)).alias(VALUE),
+        F.var_pop(own).alias(VARIANCE),
+        *((F.sum(w) if w == weight else F.lit(0).cast("long")).alias(w) for w in weights),
+    )
+
+
 def quantile_sketch(value: ColumnLike) -> Column:
     """Aggregate: a mergeable KLL sketch (Karnin, Lang and Liberty 2016) of the non-null values."""
     return F.kll_sketch_agg_double(value, SKETCH_SIZE)

@@ -2,13 +2,10 @@
 
 A column has drifted when its distance reaches a threshold. P-values are reported but don't decide,
 because with enough rows any shift is significant.
-
-The statistics take paired rows: group keys, a `value`, and the weights `baseline` and `current`.
 """
 
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,18 +16,25 @@ from bidloom.functions.statistics import js_distance, js_term, ks_p_value
 from bidloom.operators.distributions import VALUE, cumulate, stack, sum_weights
 from bidloom.operators.features import impute_median, with_flags
 from bidloom.operators.quantiles import has_reached
-from bidloom.operators.skew import range_cuts
+from bidloom.operators.skew import measure_layout, range_cuts
+from bidloom.operators.two_samples import (
+    BASELINE,
+    CURRENT,
+    SIDES,
+    cdf_gap,
+    compare_samples,
+    finite_values,
+    greatest_ks,
+    pair,
+)
 from bidloom.session import run_concurrently
 from bidloom.sources.schemas import DOUBLE, INT, TEXT, columns
 from bidloom.sources.tables import from_records
 
-BASELINE, CURRENT = SIDES = ("baseline", "current")
 BINARY_COLUMNS = (*FLAG_INPUTS, LABEL)
 
 DRIFT_THRESHOLD = 0.1
 DATASET_DRIFT_SHARE = 0.5
-# A nearly constant baseline would otherwise make any distance huge.
-MIN_SPREAD = 0.001
 
 
 def has_drifted(distance: ColumnLike = "distance", threshold: float = DRIFT_THRESHOLD) -> Column:
@@ -38,66 +42,6 @@ def has_drifted(distance: ColumnLike = "distance", threshold: float = DRIFT_THRE
     return holds(as_column(distance) >= threshold)
 
 
-def side_weights(is_baseline: Column, weight: ColumnLike | None = None) -> dict[str, Column]:
-    """The columns `baseline` and `current` for rows that belong to one of the sides."""
-    weight = F.lit(1) if weight is None else as_column(weight)
-    return {
-        BASELINE: F.when(is_baseline, weight).otherwise(0),
-        CURRENT: F.when(is_baseline, 0).otherwise(weight),
-    }
-
-
-def pair(baseline: DataFrame, current: DataFrame, *names: str) -> DataFrame:
-    """The named columns of both tables, with the weights that say which side a row is from."""
-    return baseline.selectExpr(*names, f"1 AS {BASELINE}", f"0 AS {CURRENT}").unionByName(
-        current.selectExpr(*names, f"0 AS {BASELINE}", f"1 AS {CURRENT}")
-    )
-
-
-def finite_values(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
-    """One row per finite value of the features: the kept columns, `feature` and `value`."""
-    values = {name: F.col(name).cast("double") for name in features}
-    return stack(rows, values, *keep).where(is_finite(VALUE))
-
-
-def cdf_gap(before_value: bool = False) -> Column:
-    """On cumulated paired rows: the gap between both distributions at, or just before, a value."""
-    shares = (
-        f"try_divide({side}_upto - {side if before_value else 0}, {side}_total)" for side in SIDES
-    )
-    return F.expr("abs({} - {})".format(*shares))
-
-
-def compare_distributions(
-    paired: DataFrame, keys: Sequence[str], cuts: Sequence[float] | None = None
-) -> DataFrame:
-    """Exact two-sample statistics for each group of paired finite values.
-
-    These are both counts, the Kolmogorov-Smirnov statistic `ks`, the area between the cumulative
-    distributions `wasserstein`, and `distance`, which is that area in baseline standard deviations.
-    The last three are null if a side has no values. For `cuts`, see `cumulate`.
-    """
-    cuts = range_cuts(paired, VALUE) if cuts is None else cuts
-    value, n, m = F.col(VALUE), F.max("baseline_total"), F.max("current_total")
-    counts = sum_weights(paired, keys, SIDES).withColumn("mass", value * F.col(BASELINE))
-    step = F.coalesce(value - F.col("previous"), F.lit(0.0))
-    deviation = value - F.try_divide("mass_total", "baseline_total")
-    squares = F.when(F.col(BASELINE) > 0, F.col(BASELINE) * deviation * deviation)
-    spread = F.greatest(F.sqrt(F.try_divide(F.sum(squares), n)), F.lit(MIN_SPREAD))
-    area = F.sum(cdf_gap(before_value=True) * step)
-    return (
-        cumulate(counts, keys, [*SIDES, "mass"], cuts)
-        .groupBy(*keys)
-        .agg(
-            n.alias("baseline_count"),
-            m.alias("current_count"),
-            F.max(cdf_gap()).alias("ks"),
-            area.alias("wasserstein"),
-            (area / spread).alias("distance"),
-        )
-    )
-
-
 def _for_all(features: Sequence[str], report: DataFrame, *counts: str) -> DataFrame:
     """Give features without any value a row too, with zero `counts` and nulls elsewhere."""
     records = ({"feature": name} for name in features)
@@ -118,7 +62,7 @@ def _paired_values(baseline: DataFrame, current: DataFrame, features: Sequence[s
 def numeric_drift(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per numeric feature: `compare_distributions`, the `p_value` of its `ks`, and `drifted`."""
     counts = ("baseline_count", "current_count")
-    report = compare_distributions(_paired_values(baseline, current, features), ["feature"])
+    report = compare_samples(_paired_values(baseline, current, features), ["feature"])
     verdicts = {"p_value": ks_p_value("ks", *counts), "drifted": has_drifted()}
     return _for_all(features, report, *counts).withColumns(verdicts)
 
@@ -200,11 +144,10 @@ def largest_ks(
     """The greatest `ks` of any feature. For those among the `flags`, two shares give it."""
     numeric = [name for name in features if name not in flags]
     binary = [name for name in features if name in flags]
-    reports = [binary_drift(baseline, current, binary)] if binary else []
+    found = binary_drift(baseline, current, binary).agg(F.max("ks")).first()[0] if binary else None
     if numeric:
-        values = _paired_values(baseline, current, numeric)
-        reports.append(compare_distributions(values, ["feature"]))
-    return reduce(DataFrame.union, (r.select("ks") for r in reports)).agg(F.max("ks")).first()[0]
+        return greatest_ks(_paired_values(baseline, current, numeric), ["feature"], found)
+    return found
 
 
 def histograms(
@@ -264,14 +207,14 @@ def feature_drift(baseline: DataFrame, current: DataFrame) -> DataFrame:
     Each side is a feature table or raw impressions. Its price gaps take its own median, since
     that is what the model would see.
     """
-    before, after, cuts = run_concurrently(
+    before, after, layout = run_concurrently(
         baseline.sparkSession,
         lambda: with_flags(impute_median(baseline, [PRICE])),
         lambda: with_flags(impute_median(current, [PRICE])),
-        lambda: range_cuts(_paired_values(baseline, current, NUMERIC_INPUTS), VALUE),
+        lambda: measure_layout(_paired_values(baseline, current, NUMERIC_INPUTS), ordered=[VALUE]),
     )
     values = _paired_values(before, after, NUMERIC_INPUTS)
-    numeric = compare_distributions(values, ["feature"], cuts).select("feature", "ks", "distance")
+    numeric = compare_samples(values, ["feature"], layout).select("feature", "ks", "distance")
     report = _for_all(NUMERIC_INPUTS, numeric.union(binary_drift(before, after, BINARY_COLUMNS)))
     drifted_share = F.avg(has_drifted().cast("int")).over(Window.partitionBy())
     return report.withColumns(

@@ -15,18 +15,11 @@ from pyspark.sql import functions as F
 from bidloom.functions.numeric import finite, is_finite
 from bidloom.functions.statistics import js_distance, js_term
 from bidloom.operators.binning import double_array, with_bins
-from bidloom.operators.distributions import VALUE, quantile_sketch, stack, summary_points
-from bidloom.operators.drift import (
-    DRIFT_THRESHOLD,
-    MIN_SPREAD,
-    binary_distance,
-    compare_distributions,
-    has_drifted,
-    shares_of_ones,
-    side_weights,
-)
+from bidloom.operators.distributions import VALUE, VARIANCE, quantile_sketch, stack, summary_points
+from bidloom.operators.drift import DRIFT_THRESHOLD, binary_distance, has_drifted, shares_of_ones
 from bidloom.operators.quantiles import exact_quantiles
 from bidloom.operators.skew import broadcast_if_small, range_cuts
+from bidloom.operators.two_samples import SIDES, compare_distributions, side_weights
 from bidloom.sources.storage import checkpointed
 
 SUMMARY_BINS = 1024
@@ -98,7 +91,7 @@ def numeric_verdicts_by_period(
         .agg(
             F.count(VALUE).alias("rows"),
             F.avg(VALUE).alias(VALUE),
-            F.var_pop(VALUE).alias("variance"),
+            F.var_pop(VALUE).alias(VARIANCE),
         )
     )
     screened = checkpointed(_screen(condensed, period))
@@ -116,34 +109,16 @@ def numeric_verdicts_by_period(
 def _screen(condensed: DataFrame, period: str) -> DataFrame:
     """The verdicts that binned values settle; `drifted` is null for the others."""
     keys = [period, "feature"]
-    sides = condensed.groupBy(*keys).agg(
-        F.expr("try_divide(sum(rows * sqrt(variance)), sum(rows)) AS slack"),
-        F.expr(f"try_divide(sum(rows * {VALUE}), sum(rows)) AS mean"),
-    )
-    periods = sides.where(F.col(period).isNotNull())
-    baselines = (
-        condensed.where(F.col(period).isNull())
-        .join(sides.where(F.col(period).isNull()).drop(period), "feature")
-        .groupBy("feature")
-        .agg(
-            F.max("slack").alias("baseline_slack"),
-            F.expr(
-                f"sqrt(try_divide(sum(rows * (variance + pow({VALUE} - mean, 2))), sum(rows)))"
-            ).alias("spread"),
-        )
-    )
-    paired = _against_baseline(condensed, periods.select(*keys), period)
-    estimates = compare_distributions(paired, keys, cuts=[]).select(*keys, "wasserstein")
-
-    spread = F.greatest("spread", F.lit(MIN_SPREAD))
-    excess = finite(F.col("wasserstein") / spread - DRIFT_THRESHOLD)
-    slack = (F.col("slack") + F.col("baseline_slack")) / spread + _NOISE
-    drifted = F.when(F.col("wasserstein").isNull(), False).when(F.abs(excess) > slack, excess > 0)
-    return (
-        periods.join(baselines, "feature", "left")
-        .join(estimates, keys, "left")
-        .select(*keys, drifted.alias("drifted"))
-    )
+    periods = condensed.where(F.col(period).isNotNull()).select(*keys).distinct()
+    paired = _against_baseline(condensed, periods, period)
+    moves = (f"try_divide(sum({side} * sqrt({VARIANCE})), sum({side}))" for side in SIDES)
+    slacks = paired.groupBy(*keys).agg(F.expr(" + ".join(moves)).alias("slack"))
+    estimates = compare_distributions(paired, keys, cuts=[]).join(slacks, keys)
+
+    margin = finite(F.abs(F.col("distance") - DRIFT_THRESHOLD))
+    is_settled = F.col("ks").isNull() | (margin > F.col("slack") / F.col("spread") + _NOISE)
+    verdict = F.when(is_settled, has_drifted()).alias("drifted")
+    return periods.join(estimates, keys, "left").select(*keys, verdict)
 
 
 def binary_verdicts_by_period(

@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.numeric import present
 from bidloom.operators.binning import distinct_cuts, double_array, with_bins
-from bidloom.operators.distributions import MAX_UNCUT_VALUES, VALUE, cumulate, stack
-from bidloom.operators.skew import range_cuts
+from bidloom.operators.distributions import (
+    MAX_UNCUT_VALUES,
+    VALUE,
+    coarsen,
+    cumulate,
+    stack,
+    sum_weights,
+)
+from bidloom.operators.skew import measure_layout, range_cuts
 
 MEDIAN = Fraction(1, 2)
 _BRACKET_ACCURACY = 2000
@@ -118,9 +125,11 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
 def median_by(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """For any number of groups of any size: their `rows` with a value, and its lower `median`."""
     values = rows.select(*keys, present(column).alias(VALUE)).where(F.col(VALUE).isNotNull())
-    counts = values.groupBy(*keys, VALUE).agg(F.count("*").alias("rows"))
+    layout = measure_layout(values, ordered=[VALUE])
+    holds_median = has_reached(MEDIAN, "rows") & F.expr("2 * (rows_upto - rows) < rows_total")
+    values = coarsen(values.withColumn("rows", F.lit(1)), keys, ["rows"], layout, holds_median)
     return (
-        cumulate(counts, keys, ["rows"], range_cuts(values, VALUE))
+        cumulate(sum_weights(values, keys, ["rows"]), keys, ["rows"], layout.cuts)
         .groupBy(*keys)
         .agg(F.sum("rows").alias("rows"), value_at(MEDIAN).alias("median"))
     )

@@ -7,11 +7,12 @@ still processed, and no result depends on it.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.functions.numeric import DEFAULT_SEED, ColumnLike, as_column, finite
+from bidloom.functions.numeric import DEFAULT_SEED, finite
 from bidloom.operators.binning import distinct_cuts, double_array
 from bidloom.session import SHUFFLE_PARTITIONS
 
@@ -32,12 +33,18 @@ def task_count(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are spread. Its size is bounded by the number of slices."""
+    """How a table's `rows` are spread. Its size is bounded by the number of slices."""
 
+    rows: int
     key: str | None
     hot_hashes: list[int]
     quantiles: list[list[float]]
 
+    @property
+    def cuts(self) -> list[float]:
+        """Cuts of the first ordered column that leave about equally many rows between them."""
+        return distinct_cuts(self.quantiles[0])
+
     def is_hot(self) -> Column:
         """Whether a row's key has enough rows to hold a task up."""
         if not self.hot_hashes:
@@ -47,35 +54,38 @@ class Layout:
 
 
 def measure_layout(
-    rows: DataFrame,
+    *parts: DataFrame,
     key: str | None = None,
-    ordered: Sequence[ColumnLike] = (),
+    ordered: Sequence[str] = (),
     slices: int | None = None,
 ) -> Layout:
-    """Find the hot values of `key`, and quantiles that cut each `ordered` column into slices."""
-    names = [f"_ordered_{at}" for at in range(len(ordered))]
-    narrow = rows.select(
-        (F.xxhash64(key) if key else F.lit(0)).alias("_hash"),
-        *(finite(as_column(c).cast("double")).alias(name) for c, name in zip(ordered, names)),
-    )
-    total, tasks = rows.count(), task_count(rows.sparkSession)
+    """Find the hot values of `key`, and quantiles that cut each `ordered` column into slices.
+
+    The table is the union of the `parts`. Sampling them one by one lets Spark move the sample
+    below their projections, so that hashes and the like are computed only for sampled rows.
+    """
+    tasks = task_count(parts[0].sparkSession)
+    total = reduce(DataFrame.union, (part.select() for part in parts)).count()
     most_hot_keys = min(int(tasks / _HOT_TASK_SHARE), _MAX_SLICES)
     fillable = max(total // _SAMPLED_ROWS_PER_SLICE, 2)
     slices = min(slices or _SLICES_PER_TASK * tasks, _MAX_SLICES, fillable)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE * slices / max(total, 1))
 
-    shares = double_array([part / slices for part in range(1, slices)])
+    is_drawn = F.rand(DEFAULT_SEED) * total < _SAMPLED_ROWS_PER_SLICE * slices
+    narrow = [finite(F.col(name).cast("double")).alias(name) for name in dict.fromkeys(ordered)]
+    narrow += [F.xxhash64(key).alias("_hash")] if key else []
+    sample = reduce(DataFrame.union, (part.where(is_drawn).select(narrow) for part in parts))
+
+    shares = double_array(step / slices for step in range(1, slices))
     top_keys = f"approx_top_k(_hash, {most_hot_keys}, {16 * most_hot_keys})" if key else "array()"
-    sketches = [F.percentile_approx(name, shares, 8 * slices) for name in names]
-    summary = narrow.sample(fraction, DEFAULT_SEED).agg(F.count("*"), F.expr(top_keys), *sketches)
-    sampled, frequent, *quantiles = summary.first()
+    sketches = [F.percentile_approx(name, shares, 8 * slices) for name in ordered]
+    sampled, frequent, *quantiles = sample.agg(F.count("*"), F.expr(top_keys), *sketches).first()
     hot = sorted(item for item, count in frequent if count * most_hot_keys > sampled)
-    return Layout(key, hot, [found or [] for found in quantiles])
+    return Layout(total, key, hot, [found or [] for found in quantiles])
 
 
-def range_cuts(rows: DataFrame, value: ColumnLike, slices: int | None = None) -> list[float]:
+def range_cuts(rows: DataFrame, value: str, slices: int | None = None) -> list[float]:
     """Cuts that leave about equally many rows between them, ties apart."""
-    return distinct_cuts(measure_layout(rows, ordered=[value], slices=slices).quantiles[0])
+    return measure_layout(rows, ordered=[value], slices=slices).cuts
 
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
@@ -88,7 +98,7 @@ def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str)
 
     Only the hot keys' lookup rows are repeated, so the lookup side hardly grows.
     """
-    layout = measure_layout(rows, key)
+    layout = measure_layout(rows, key=key)
     if not layout.hot_hashes:
         return rows.join(lookup, key, "left")
     salts = F.when(layout.is_hot(), 4 * task_count(rows.sparkSession)).otherwise(1)

@@ -43,9 +43,13 @@ class Timelines:
     layout: Layout
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, position: str, tiebreak: str) -> "Timelines":
-        """Measure the timelines in `rows`, with two scans of these three columns."""
-        return cls(key, position, tiebreak, measure_layout(rows, key, [position, tiebreak]))
+    def of(
+        cls, rows: DataFrame | Sequence[DataFrame], key: str, position: str, tiebreak: str
+    ) -> "Timelines":
+        """Measure the timelines in a table, or in several together, with two narrow scans."""
+        parts = [rows] if isinstance(rows, DataFrame) else rows
+        layout = measure_layout(*parts, key=key, ordered=[position, tiebreak])
+        return cls(key, position, tiebreak, layout)
 
     @property
     def has_crowd_of_copies(self) -> bool:
@@ -135,21 +139,16 @@ def as_of_join(
     asking = probes.withColumns(
         {"_at": epoch_micros(probe_time), "_turn": uniform(DEFAULT_SEED, "turn", *probes.columns)}
     )
-
-    def interleave(known: DataFrame) -> DataFrame:
-        # Negative turns put events before the probes of the same moment.
-        telling = known.select(
-            key,
-            epoch_micros(event_time).alias("_at"),
-            (uniform(DEFAULT_SEED, "turn", *known.columns) - 1).alias("_turn"),
-            F.struct(*details).alias(match),
-        )
-        return asking.unionByName(telling, allowMissingColumns=True)
-
-    events = events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull())
-    rows = interleave(events)
-    timelines = Timelines.of(rows, key, "_at", "_turn")
+    # Negative turns put events before the probes of the same moment.
+    telling = events.dropna(subset=[key, event_time]).select(
+        key,
+        epoch_micros(event_time).alias("_at"),
+        (uniform(DEFAULT_SEED, "turn", *events.columns) - 1).alias("_turn"),
+        F.struct(*details).alias(match),
+    )
+    timelines = Timelines.of([asking, telling], key, "_at", "_turn")
     if timelines.has_crowd_of_copies:
-        rows = interleave(events.distinct())
+        telling = telling.distinct()
+    rows = asking.unionByName(telling, allowMissingColumns=True)
     answered = timelines.running(rows, {match: F.max})
     return answered.where("_turn >= 0").select(*probes.columns, match)

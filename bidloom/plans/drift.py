@@ -15,14 +15,11 @@ from bidloom.operators.distributions import VALUE
 from bidloom.operators.drift import (
     BINARY_COLUMNS,
     categorical_drift,
-    compare_distributions,
     drift_summary,
     has_drifted,
     histograms,
     numeric_drift,
-    pair,
     range_coverage,
-    side_weights,
 )
 from bidloom.operators.features import normalize_case, with_flags
 from bidloom.operators.metrics import is_probability
@@ -31,7 +28,7 @@ from bidloom.operators.period_drift import (
     binary_verdicts_by_period,
     numeric_verdicts_by_period,
 )
-from bidloom.operators.skew import range_cuts
+from bidloom.operators.two_samples import compare_samples, pair, side_weights
 from bidloom.sources.storage import new_workspace
 from bidloom.sources.tables import load, table_path
 
@@ -91,8 +88,8 @@ def price_drift_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price drift of each pair of segment and site category against its own baseline."""
     keys = ["segment", "site_category"]
     prices = pair(*_sides(spark, data_dir), *keys, PRICE).where(is_finite(PRICE))
-    report = compare_distributions(prices.withColumnRenamed(PRICE, VALUE), keys)
-    return report.drop("wasserstein").withColumn("drifted", has_drifted())
+    report = compare_samples(prices.withColumnRenamed(PRICE, VALUE), keys)
+    return report.drop("wasserstein", "spread").withColumn("drifted", has_drifted())
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +111,5 @@ def daily_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     paired = scores.withColumn("lag", F.explode(F.lit([0, 1]))).withColumns(
         {"day": F.date_add("day", "lag"), **side_weights(F.col("lag") == 1)}
     )
-    shifts = compare_distributions(paired, ["day"], range_cuts(scores, VALUE))
+    shifts = compare_samples(paired, ["day"])
     return days.join(shifts.select("day", "ks", "wasserstein"), "day")

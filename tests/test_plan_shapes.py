@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from bidloom.plans import bidding, feature_store, features, profiles, quality, traffic
+from bidloom.plans import bidding, drift, feature_store, features, profiles, quality, traffic
 from tests.comparing import physical_plan
 
 
@@ -37,6 +37,11 @@ def test_reports_with_several_levels_scan_their_table_once(spark, sample_dir, qu
     assert final_plan(query(spark, sample_dir)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("query", [drift.numeric_drift_tests, drift.price_drift_by_slice])
+def test_two_sample_tests_count_each_side_once(spark, sample_dir, query):
+    assert final_plan(query(spark, sample_dir)).count("FileScan") == 2
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     plan = physical_plan(quality.classification_metrics(spark, sample_dir))
     assert "ReadSchema: struct<run_id:string,proba:double,is_clicked:bigint>" in plan
