@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidloom.functions.impressions import MODEL_INPUTS
 from bidloom.functions.payloads import ERROR
 from bidloom.jobs.defaults import DECISIONS_PATH, REGISTRY_PATH, quarantine_beside
+from bidloom.jobs.stores import read_profiles
 from bidloom.models.registry import CLICK_EXPERIMENT, Registry
 from bidloom.operators.bidding import BidPolicy, score_bids
 from bidloom.operators.requests import accepted, check_requests, parse_bid_requests, rejected
@@ -39,17 +40,20 @@ def run_bidding(
     quarantine_path: str | None = None,
     experiment: str = CLICK_EXPERIMENT,
     policy: BidPolicy = BidPolicy(),
+    profiles_path: str | None = None,
 ) -> DataFrame:
     """Decide a whole request log with the newest finished model, replacing earlier decisions.
 
     Nothing is written without a model. Invalid requests go to the quarantine and move no profile.
+    Users start from the profile table or store at `profiles_path`, if given, which isn't changed.
     """
     quarantine_path = quarantine_path or quarantine_beside(output_path)
     registry = Registry(spark, registry_path)
     model = registry.newest_model(experiment)
     model.check_inputs(MODEL_INPUTS)
     requests = read_table(spark, requests_path, BID_REQUESTS)
-    decisions = score_bids(requests, model.proba(), policy)
-    inputs = [requests_path, *registry.table_paths]
+    saved = read_profiles(spark, profiles_path) if profiles_path else None
+    decisions = score_bids(requests, model.proba(), policy, saved)
+    inputs = [path for path in (requests_path, profiles_path, *registry.table_paths) if path]
     write_table(rejected(check_requests(requests)), quarantine_path, protect=[*inputs, output_path])
     return write_table(decisions, output_path, protect=inputs)

@@ -33,6 +33,12 @@ def profile_store(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, PROFILE_STORE, ["uid"])
 
 
+def read_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """The profiles in a store, or in a plain table."""
+    store = profile_store(spark, path)
+    return store.read() if store.exists() else read_table(spark, path, PROFILES)
+
+
 def run_materialization(
     spark: SparkSession,
     source_path: str,

@@ -19,7 +19,7 @@ from bidloom.functions.bids import (
 from bidloom.functions.impressions import PRICE, USER_CTR, peak_hour_flag
 from bidloom.functions.intent import AUTOMOTIVE, CATEGORIES, ELECTRONICS, GENERAL
 from bidloom.functions.numeric import flag
-from bidloom.operators.profiles import with_running_profile
+from bidloom.operators.profiles import as_starts, with_running_profile
 from bidloom.operators.requests import accepted, tag_requests
 
 # A request says nothing about its price or device, so the model is given these.
@@ -58,8 +58,12 @@ def with_serving_features(
     )
 
 
-def serving_rows(requests: DataFrame, opening: DataFrame | None = None) -> DataFrame:
-    """Every valid request of a log with its user's profile and the model inputs that follow."""
+def serving_rows(requests: DataFrame, saved: DataFrame | None = None) -> DataFrame:
+    """Every valid request of a log with its user's profile and the model inputs that follow.
+
+    Profiles continue from the `saved` ones, if given.
+    """
+    opening = None if saved is None else as_starts(saved)
     profiled = with_running_profile(tag_requests(accepted(requests)), opening=opening)
     return with_serving_features(profiled)
 
@@ -74,9 +78,14 @@ def with_response(scored: DataFrame, policy: BidPolicy = BidPolicy()) -> DataFra
     )
 
 
-def score_bids(requests: DataFrame, proba: Column, policy: BidPolicy = BidPolicy()) -> DataFrame:
+def score_bids(
+    requests: DataFrame,
+    proba: Column,
+    policy: BidPolicy = BidPolicy(),
+    saved: DataFrame | None = None,
+) -> DataFrame:
     """Decide a request log. `proba` is any expression over the model inputs, such as a model's."""
-    decided = with_response(serving_rows(requests).withColumn("proba", proba), policy)
+    decided = with_response(serving_rows(requests, saved).withColumn("proba", proba), policy)
     return decided.select("request_id", *DECISION_COLUMNS)
 
 

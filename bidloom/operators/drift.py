@@ -43,12 +43,13 @@ def has_drifted(distance: ColumnLike = "distance", threshold: float = DRIFT_THRE
 
 
 def _for_all(features: Sequence[str], report: DataFrame, *counts: str) -> DataFrame:
-    """Give features without any value a row too, with zero `counts` and nulls elsewhere."""
+    """Complete a report of one row per feature: those without values get zero `counts`."""
     records = ({"feature": name} for name in features)
     names = from_records(report.sparkSession, records, columns(feature=TEXT))
     figures = [name for name in report.columns if name != "feature"]
     return (
         report.unionByName(names, allowMissingColumns=True)
+        .coalesce(1)
         .groupBy("feature")
         .agg(*(F.max(name).alias(name) for name in figures))
         .fillna(0, list(counts))

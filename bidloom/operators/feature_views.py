@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StructType
 from bidloom.functions.numeric import ColumnLike, as_column, present
 from bidloom.functions.times import duration, epoch_micros, moment
 from bidloom.operators.features import conform_schema
+from bidloom.operators.skew import salted_left_join
 from bidloom.operators.timelines import Timelines, as_of_join
 from bidloom.sources.schemas import DOUBLE, FLOAT, LONG, TIME, columns
 from bidloom.sources.tables import require_columns
@@ -93,6 +94,27 @@ def point_in_time_join(
     return matched.withColumn("match", live).select(*lookups.columns, "match.*")
 
 
+def online_join(
+    lookups: DataFrame, store: DataFrame, view: FeatureView, lookup_id: str, time: str = "ts"
+) -> DataFrame:
+    """Add to each lookup its entity's row of an online store, and the `status` of that row.
+
+    A store keeps no history. So only a `live` row gives values, and one that is `missing`, has
+    `expired`, or was written `later` than the lookup's `time` gives nulls.
+    """
+    stored = store.select(view.entity, view.time, *view.fields)
+    written = F.col(view.time)
+    status = (
+        F.when(written.isNull(), "missing")
+        .when(written > F.col(time), "later")
+        .when(view.is_live(written, time), "live")
+        .otherwise("expired")
+    )
+    values = {name: F.when(F.col("status") == "live", F.col(name)) for name in view.fields}
+    joined = salted_left_join(lookups, stored, view.entity, lookup_id)
+    return joined.withColumn("status", status).withColumns(values)
+
+
 def with_earlier_features(rows: DataFrame, view: FeatureView, name: str = "earlier") -> DataFrame:
     """Add to each distinct view row the one that held strictly before it, as a struct.
 

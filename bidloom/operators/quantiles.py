@@ -76,8 +76,10 @@ def exact_quantiles(
     total, *brackets = values.agg(
         F.count("*"), *(F.percentile_approx(name, ends, _BRACKET_ACCURACY) for name in columns)
     ).first()
-    brackets = {name: found for name, found in zip(columns, brackets) if found}
-    quantiles = {name: [] for name in columns}
+    # Brackets whose two ends are equal, as ties often make them, are the answer already.
+    brackets = {name: found or [] for name, found in zip(columns, brackets)}
+    quantiles = {name: found[0::2] for name, found in brackets.items()}
+    brackets = {name: found for name, found in brackets.items() if found[0::2] != found[1::2]}
     if not brackets:
         return quantiles
 

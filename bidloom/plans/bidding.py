@@ -19,7 +19,6 @@ from bidloom.operators.bidding import (
     with_response,
 )
 from bidloom.operators.binning import with_bins
-from bidloom.operators.profiles import as_starts
 from bidloom.operators.summaries import requests_and_users, subtotals, sums
 from bidloom.sources.storage import child, new_workspace
 from bidloom.sources.tables import load, table_path
@@ -43,8 +42,8 @@ def validate_bid_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven model inputs of every valid request, continuing from the saved profiles."""
-    saved = as_starts(load(spark, data_dir, "stored_profiles"))
-    rows = serving_rows(load(spark, data_dir, "bid_requests"), opening=saved)
+    saved = load(spark, data_dir, "stored_profiles")
+    rows = serving_rows(load(spark, data_dir, "bid_requests"), saved)
     return rows.select("request_id", *MODEL_INPUTS)
 
 
@@ -54,6 +53,17 @@ def serve_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_bidding(spark, table_path(data_dir, "bid_requests"), data_dir, output_path)
 
 
+def serve_bids_from_saved_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`serve_bids` as a recurring job runs it: users carry on from their saved profiles."""
+    return run_bidding(
+        spark,
+        requests_path=table_path(data_dir, "bid_requests"),
+        registry_path=data_dir,
+        output_path=child(new_workspace(spark, "bidding"), "decisions"),
+        profiles_path=table_path(data_dir, "stored_profiles"),
+    )
+
+
 def bid_changes_between_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests and users the newest model decides otherwise than the one before it."""
     new, old = Registry(spark, data_dir).newest_models(2)

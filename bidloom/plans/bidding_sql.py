@@ -55,6 +55,14 @@ WITH RECURSIVE {_SERVING_STEPS}, {tree_margins("serving", NEWEST_RUN)}
 SELECT request_id, ts, uid, category, proba, {RESPONSE} FROM scored
 """
 
+BIDS_FROM_SAVED_PROFILES = f"""
+WITH RECURSIVE {RANKED_RUNS},
+{profile_steps(VALID_REQUESTS, "ts, request_id", "stored_profiles")},
+{serving_inputs("profiles")},
+{tree_margins("serving", NEWEST_RUN)}
+SELECT request_id, ts, uid, category, proba, {RESPONSE} FROM scored
+"""
+
 BID_CHANGES_BETWEEN_MODELS = f"""
 WITH RECURSIVE {_SERVING_STEPS},
 {tree_margins("serving", "SELECT run_id FROM ranked_runs WHERE age <= 2")}

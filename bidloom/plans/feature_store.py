@@ -12,6 +12,7 @@ from bidloom.operators.feature_views import (
     USER_AD_CONTEXT,
     feature_view,
     latest_features,
+    online_join,
     point_in_time_join,
     with_earlier_features,
 )
@@ -50,6 +51,13 @@ def online_snapshot(spark: SparkSession, data_dir: str, at: datetime = SNAPSHOT_
     return live.select(VIEW.entity, VIEW.row_id, VIEW.time, *VIEW.fields)
 
 
+def online_feature_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the online store answers to every lookup, and why it has no values if it doesn't."""
+    lookups = load(spark, data_dir, "feature_lookups")
+    answered = online_join(lookups, load(spark, data_dir, "online_features"), VIEW, "lookup_id")
+    return answered.select(*lookups.columns, "status", *VIEW.fields)
+
+
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lookup with the view values that held for its user at its moment."""
     lookups = load(spark, data_dir, "feature_lookups")

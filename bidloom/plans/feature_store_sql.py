@@ -24,6 +24,18 @@ WHERE event_timestamp BETWEEN TIMESTAMP '2025-11-23' AND TIMESTAMP '2025-11-24'
 QUALIFY {IS_NEWEST_OF_USER}
 """
 
+ONLINE_FEATURE_LOOKUPS = """
+WITH aged AS (
+    SELECT *, epoch_us(ts) - epoch_us(event_timestamp) AS age
+    FROM feature_lookups LEFT JOIN online_features USING (user_id)
+)
+SELECT lookup_id, aged.user_id, aged.ts,
+       CASE WHEN aged.age IS NULL THEN 'missing' WHEN aged.age < 0 THEN 'later'
+            WHEN aged.age > 86400000000 THEN 'expired' ELSE 'live' END AS status,
+       live.ad_spend_cpm, live.is_peak_hour, live.is_mobile
+FROM aged LEFT JOIN (FROM aged WHERE age BETWEEN 0 AND 86400000000) live USING (lookup_id)
+"""
+
 POINT_IN_TIME_FEATURES = f"""
 WITH matches AS (
     SELECT lookup_id, impression_id, event_timestamp AS feature_ts,

@@ -48,6 +48,10 @@ class KeyedTable:
         self.keys = list(keys)
         self.max_changes = max_changes
 
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return bool(self._writes())
+
     def has_batch(self, batch: int | str) -> bool:
         """Whether a batch of this name has been written."""
         return batch != "" and any(write.batch == str(batch) for write in self._writes())
@@ -58,7 +62,7 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Start a new table as a copy of `rows`, with nulls for absent columns; else do nothing."""
-        if not self._writes():
+        if not self.exists():
             self._write(self.read().unionByName(rows, allowMissingColumns=True), _SNAPSHOT, "")
 
     def replace(self, rows: DataFrame, batch: int | str) -> None:

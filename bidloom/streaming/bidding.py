@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from bidloom.functions.bids import decide_bid, win_rate
 from bidloom.functions.impressions import MODEL_INPUTS
@@ -86,7 +87,14 @@ def start_bidding(
 
 
 def _read_decisions(spark: SparkSession, source_path: str, pace: Pace) -> DataFrame:
-    return read_stream(spark, source_path, SERVING_LOG, pace).withColumn("bid", decide_bid())
+    """A serving log, or the output of `start_bidding`, whose own ids and decisions then count."""
+    schema = StructType([*SERVING_LOG, *columns(payload_id=LONG, request_id=LONG, bid=BOOLEAN)])
+    return read_stream(spark, source_path, schema, pace).withColumns(
+        {
+            "auction_id": F.coalesce("auction_id", "payload_id", "request_id"),
+            "bid": F.coalesce("bid", decide_bid()),
+        }
+    )
 
 
 def bid_counters(spark: SparkSession, path: str) -> KeyedTable:

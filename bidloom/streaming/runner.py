@@ -29,8 +29,8 @@ class Pace:
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder."""
-    reader = spark.readStream.schema(schema)
+    """The rows of the Parquet files that appear in a folder or below it."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     return reader.parquet(path)

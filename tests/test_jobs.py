@@ -3,6 +3,7 @@
 import pytest
 
 from bidloom.functions.impressions import MODEL_INPUTS
+from bidloom.functions.times import moment
 from bidloom.jobs.bidding import run_bidding, run_validation
 from bidloom.jobs.features import run_daily_load, run_feature_build, run_matrix_export
 from bidloom.jobs.monitoring import run_drift_report
@@ -12,7 +13,7 @@ from bidloom.models.registry import ModelNotFoundError
 from bidloom.plans.feature_store_sql import MERGED_ONLINE_STORE, POINT_IN_TIME_FEATURES
 from bidloom.plans.features_sql import DAILY_FEATURES
 from bidloom.plans.profiles_sql import UPSERTED_PROFILES
-from bidloom.sources.tables import load, read_table, table_path
+from bidloom.sources.tables import load, read_table, table_path, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.tables import MONDAY, uid_of, write_tables
 
@@ -113,3 +114,15 @@ def test_bidding_sets_invalid_requests_aside_and_can_be_rerun(spark, odd_dir, gi
     quarantine = read_table(spark, scratch("decisions_rejected")).collect()
     assert len(first) + len(quarantine) == load(spark, odd_dir, "bid_requests").count()
     assert {row.error for row in quarantine} == {"bad_email", "bad_query"}
+
+
+def test_bidding_in_two_runs_through_the_store_equals_one_run(spark, odd_dir, given, scratch):
+    requests = load(spark, odd_dir, "bid_requests")
+    is_early = requests.ts < moment(MONDAY)
+    write_table(requests.where(is_early), scratch("early"))
+    write_table(requests.where(~is_early), scratch("late"))
+    store = scratch("store")
+    run_profile_upsert(spark, scratch("early"), store)
+    resumed = run_bidding(spark, scratch("late"), odd_dir, scratch("resumed"), profiles_path=store)
+    whole = run_bidding(spark, given("bid_requests"), odd_dir, scratch("whole"))
+    assert_same_rows(resumed.collect(), [row for row in whole.collect() if row.ts >= MONDAY])

@@ -31,6 +31,7 @@ STATEMENTS = {
     feature_store.feature_view_history: feature_store_sql.FEATURE_VIEW_HISTORY,
     feature_store.materialize_online_features: feature_store_sql.MERGED_ONLINE_STORE,
     feature_store.online_snapshot: feature_store_sql.ONLINE_SNAPSHOT,
+    feature_store.online_feature_lookups: feature_store_sql.ONLINE_FEATURE_LOOKUPS,
     feature_store.point_in_time_features: feature_store_sql.POINT_IN_TIME_FEATURES,
     feature_store.point_in_time_training_set: feature_store_sql.POINT_IN_TIME_TRAINING_SET,
     feature_store.feature_coverage_by_day: feature_store_sql.FEATURE_COVERAGE_BY_DAY,
@@ -50,6 +51,7 @@ STATEMENTS = {
     bidding.validate_bid_payloads: bidding_sql.VALIDATED_PAYLOADS,
     bidding.serving_features: bidding_sql.SERVING_FEATURES,
     bidding.serve_bids: bidding_sql.SERVED_BIDS,
+    bidding.serve_bids_from_saved_profiles: bidding_sql.BIDS_FROM_SAVED_PROFILES,
     bidding.bid_changes_between_models: bidding_sql.BID_CHANGES_BETWEEN_MODELS,
     bidding.decide_and_price_bids: bidding_sql.BID_RESPONSES,
     bidding.bid_dashboard: bidding_sql.BID_DASHBOARD,

@@ -6,12 +6,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bidloom.models.registry import ModelNotFoundError, Registry
 from bidloom.models.trees import Node, TreeModel
+from bidloom.operators.bidding import BidPolicy
 from bidloom.plans import streams
 from bidloom.plans.streams_sql import BID_COUNTERS
 from bidloom.sources import replay
 from bidloom.sources.replay import deliver
 from bidloom.sources.tables import load, read_table
-from bidloom.streaming.bidding import bid_counters, start_bid_counters, start_bidding
+from bidloom.streaming.bidding import (
+    bid_counters,
+    newest_decisions,
+    start_bid_counters,
+    start_bidding,
+    start_newest_decisions,
+)
 from bidloom.streaming.impressions import hourly_ctr, start_hourly_ctr
 from bidloom.streaming.runner import Pace
 from tests.comparing import assert_matches_sql
@@ -89,6 +96,23 @@ def test_a_restart_keeps_profiles_and_serves_the_newer_model(spark, frame, paths
     ]
 
 
+def test_the_monitor_follows_the_bidding_streams_own_decisions(spark, odd_dir, paths, tmp_path):
+    policy = BidPolicy(threshold=2.0)
+    deliver(
+        load(spark, odd_dir, "bid_payloads"),
+        paths["source_path"],
+        lambda: start_bidding(spark, registry_path=odd_dir, policy=policy, **paths),
+    )
+    decisions = read_table(spark, paths["output_path"]).select("ts", "payload_id").collect()
+    counters, newest = str(tmp_path / "counters"), str(tmp_path / "newest")
+    for start, output in [(start_bid_counters, counters), (start_newest_decisions, newest)]:
+        start(spark, paths["output_path"], output, f"{output}_checkpoint").awaitTermination()
+    overall = bid_counters(spark, counters).read().where("category IS NULL")
+    assert overall.collect() == [(None, len(decisions), 0, 0.0)]
+    shown = newest_decisions(spark, newest).read().orderBy("position").select("ts", "auction_id")
+    assert shown.collect() == sorted(decisions, reverse=True)[:15]
+
+
 def test_late_rows_correct_their_hour_and_late_copies_do_not(spark, frame, paths):
     ddl = "impression_id long, event_timestamp timestamp_ntz, segment string, is_clicked long"
     first, much_later = (1, MONDAY, None, 1), (2, MONDAY + 400 * DAY, "general", None)
