@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
@@ -27,7 +27,7 @@ from bidloom.functions.numeric import DEFAULT_SEED, present
 from bidloom.models.growing import MISSING_BIN, BinnedInput, BoostingSettings, boost
 from bidloom.models.trees import Node, TreeModel
 from bidloom.operators.binning import distinct_cuts, with_bins
-from bidloom.operators.distributions import VALUE, stack
+from bidloom.operators.distributions import VALUE, cumulate, stack
 from bidloom.sources.schemas import INT, TREE_NODE, columns
 from bidloom.sources.storage import checkpointed, child, new_workspace
 
@@ -84,38 +84,39 @@ def choose_bins(
     median_filled: Collection[str] = (PRICE,),
 ) -> list[BinnedInput]:
     """Cut each flag between 0 and 1, and each other input at its quantiles."""
-    counts = _coarse_value_counts(rows, [name for name in inputs if name not in flags])
+    numeric = [name for name in inputs if name not in flags]
+    found = _quantile_steps(rows, numeric, bins).collect() if numeric else []
     binned = []
     for name in inputs:
-        if name not in counts:
-            binned.append(BinnedInput(name, [0.5]))
-            continue
-        values, weights = np.array(sorted(counts[name])).T
-        reached = weights.cumsum()
-        median, *quantiles = values[
-            np.searchsorted(reached, reached[-1] * np.array([0.5, *np.arange(1, bins + 1) / bins]))
-        ].tolist()
-        fill = median if name in median_filled else None
-        binned.append(BinnedInput(name, distinct_cuts(quantiles), fill))
+        own = [step for step in found if step.feature == name]
+        median = next((step.value for step in own if step.holds_median), None)
+        cuts = distinct_cuts(step.value for step in own) or [0.5]
+        binned.append(BinnedInput(name, cuts, median if name in median_filled else None))
     return binned
 
 
-def _coarse_value_counts(rows: DataFrame, inputs: Sequence[str]) -> dict[str, list[tuple]]:
-    """Per input, the least value and the count of each occupied step of a logarithmic scale.
+def _quantile_steps(rows: DataFrame, inputs: Sequence[str], bins: int) -> DataFrame:
+    """The steps of a fine logarithmic scale that hold each input's quantiles, by least `value`.
 
-    Unlike a quantile sketch, this doesn't depend on the order of the rows. The doubles have about a
-    million steps in all, and real inputs a few thousand. Since cuts fall only between steps, a
-    step's least value stands in exactly for a median that lies in it.
+    Unlike a quantile sketch, counting steps doesn't depend on the order of the rows. The doubles
+    have about a million steps in all, and real inputs a few thousand. Since cuts fall only between
+    steps, a step's least value stands in exactly for a median that lies in it.
     """
-    if not inputs:
-        return {}
+
+    def holds_quantile(parts: int) -> Column:
+        return F.expr(f"rows_upto * {parts} div rows_total > rows_before * {parts} div rows_total")
+
     values = stack(rows, {name: present(F.col(name).cast("double")) for name in inputs}).dropna()
-    step = F.floor(F.log2(F.abs(VALUE)) * _STEPS_PER_DOUBLING)
-    steps = values.groupBy("feature", F.signum(VALUE), step).agg(F.min(VALUE), F.count("*"))
-    counts = {}
-    for name, _, _, least, count in steps.collect():
-        counts.setdefault(name, []).append((least, count))
-    return counts
+    step = F.floor(F.log2(F.abs(VALUE)) * _STEPS_PER_DOUBLING).alias("step")
+    counts = values.groupBy("feature", F.signum(VALUE).alias("sign"), step).agg(
+        F.min(VALUE).alias(VALUE), F.count("*").alias("rows")
+    )
+    return (
+        cumulate(counts, ["feature"], ["rows"], cuts=[])
+        .withColumn("rows_before", F.col("rows_upto") - F.col("rows"))
+        .where(holds_quantile(bins) | holds_quantile(2))
+        .select("feature", VALUE, holds_quantile(2).alias("holds_median"))
+    )
 
 
 def histogram(rows: DataFrame, binned: Sequence[BinnedInput], label: str) -> DataFrame:

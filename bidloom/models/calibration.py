@@ -24,7 +24,7 @@ def fit_calibration(
     The summed log loss is penalised by half the squared distance from leaving the probabilities
     alone, so a key with little data, or one label only, still has a solution. The result also has
     `scored`, `loss_before` and `loss_after`. All keys are fitted in the same passes, and their
-    coefficients stay in a table, so there may be any number of them.
+    coefficients stay in a table, so there may be any number of them. Keys must not be null.
     """
     usable = is_labelled(label) & (F.col(proba) > 0) & (F.col(proba) < 1)
     examples = predictions.where(usable).select(key, logit(proba), label).toDF(key, "x", "y")

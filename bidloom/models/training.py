@@ -50,10 +50,15 @@ def training_examples(table: DataFrame, settings: TrainingSettings) -> DataFrame
     return examples.dropDuplicates(keys) if IMPRESSION_ID in keys else examples
 
 
+def _identity(examples: DataFrame, label: str) -> list[str]:
+    """What decides an example's side of a split: its id, or else all but its label."""
+    names = [name for name in examples.columns if name != label]
+    return [IMPRESSION_ID] if IMPRESSION_ID in names else names
+
+
 def split_examples(examples: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, DataFrame]:
     """The training and the held-out examples. Without ids, equal rows stay on the same side."""
-    keys = [name for name in examples.columns if name != settings.label]
-    keys = [IMPRESSION_ID] if IMPRESSION_ID in keys else keys
+    keys = _identity(examples, settings.label)
     return train_test_split(examples, keys, settings.test_share, settings.seed)
 
 
@@ -94,7 +99,7 @@ def cross_validate(
     All candidates share the folds, and each fold's histogram and evaluation pass, so trying more
     of them costs no further reading.
     """
-    fold = fold_of([IMPRESSION_ID], folds, settings.seed)
+    fold = fold_of(_identity(examples, settings.label), folds, settings.seed)
 
     def validate(number: int) -> list[dict]:
         train, test = examples.where(fold != number), examples.where(fold == number)

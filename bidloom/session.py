@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings that are fixed once the session has started.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs and streams repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -51,11 +51,12 @@ def get_spark(app_name: str = "bidloom", settings: Mapping[str, str] | None = No
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the block. Lineage is kept, so blocks on a lost executor are recomputed."""
-    rows.persist()
+    already_cached = rows.is_cached
     try:
-        yield rows
+        yield rows if already_cached else rows.persist()
     finally:
-        rows.unpersist()
+        if not already_cached:
+            rows.unpersist()
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:

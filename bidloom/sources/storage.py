@@ -33,7 +33,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # The paths come back as one text, because a call into the JVM for each is slow.
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = hadoop.util.StringUtils.join("\n", spark._jvm.java.util.Arrays.asList(paths))
+    return sorted(posixpath.basename(path) for path in listing.splitlines())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -1,6 +1,8 @@
 """Opening a folder of Parquet files as a stream, and running a function on its batches."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql.types import StructType
 from bidloom.session import SHUFFLE_PARTITIONS, is_local
 from bidloom.sources.keyed_table import KeyedTable
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -55,30 +59,33 @@ def start(
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(write_batch)
-    spark = stream.sparkSession
-    configured = spark.conf.get(SHUFFLE_PARTITIONS)
-    default = spark.sparkContext.defaultParallelism if is_local(spark) else configured
-    # A stream copies the session's settings as it starts, and has no option of its own for this.
-    spark.conf.set(SHUFFLE_PARTITIONS, pace.partitions or min(int(default), int(configured)))
-    try:
+    with _state_partitions(stream.sparkSession, pace.partitions):
         return writer.start(checkpointLocation=checkpoint_path)
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream has no option for this, and copies the session's setting as it starts."""
+    with _STARTING:
+        configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        if partitions is None and is_local(spark):
+            partitions = min(configured, spark.sparkContext.defaultParallelism)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions or configured)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
 
 def start_upserts(
-    aggregate: DataFrame,
-    table: KeyedTable,
-    checkpoint_path: str,
-    pace: Pace,
-    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    aggregate: DataFrame, table: KeyedTable, checkpoint_path: str, pace: Pace
 ) -> StreamingQuery:
-    """Upsert the groups that each batch changes in a streaming aggregate, after `finish`."""
+    """Upsert the groups that each batch changes in a streaming aggregate."""
 
     def write_batch(changed: DataFrame, number: int) -> None:
         if table.has_batch(number):
             drain(changed)
         else:
-            table.upsert(finish(changed), number)
+            table.upsert(changed, number)
 
     return start(aggregate, write_batch, checkpoint_path, pace, "update")
