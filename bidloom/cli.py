@@ -16,7 +16,7 @@ from bidloom.jobs.features import (
     run_matrix_export,
     run_synthesis,
 )
-from bidloom.jobs.monitoring import run_drift_report
+from bidloom.jobs.monitoring import run_dashboard, run_drift_report
 from bidloom.jobs.retraining import run_drift_retraining
 from bidloom.jobs.stores import run_feature_lookup, run_materialization, run_profile_upsert
 from bidloom.jobs.training import run_all_stages, run_scoring, run_training, run_tuning
@@ -53,6 +53,7 @@ COMMANDS = {
     "validate": run_validation,
     "profiles": run_profile_upsert,
     "bid": run_bidding,
+    "dashboard": run_dashboard,
     "drift": run_drift_report,
     "query": run_query,
     "stream-bids": start_bidding,

@@ -1,21 +1,34 @@
 """The click model's inputs and label, as expressions over raw impressions."""
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bidloom.functions.numeric import ColumnLike, as_column, flag
 
+
+class Indicator(NamedTuple):
+    """Whether a text column has a value, which must be in lower case if case is to be ignored."""
+
+    column: str
+    value: str
+    ignore_case: bool = False
+
+
+INDICATORS = {
+    "is_mobile": Indicator("device_type", "mobile", ignore_case=True),
+    "intent_electronics": Indicator("segment", "electronics"),
+    "intent_automotive": Indicator("segment", "automotive"),
+    "is_shopping_site": Indicator("site_category", "shopping"),
+}
+
 PRICE = "ad_spend_cpm"
 USER_CTR = "historical_user_ctr"
 LABEL = "is_clicked"
 NUMERIC_INPUTS = (PRICE, USER_CTR)
-FLAG_INPUTS = (
-    "is_peak_hour",
-    "is_mobile",
-    "intent_electronics",
-    "intent_automotive",
-    "is_shopping_site",
-)
+FLAG_INPUTS = ("is_peak_hour", *INDICATORS)
 MODEL_INPUTS = NUMERIC_INPUTS + FLAG_INPUTS
 CLICK_COUNTS = ("impressions", "labelled", "clicks")
 
@@ -30,14 +43,11 @@ def peak_hour_flag(hour: ColumnLike, first: int = 17, last: int = 21) -> Column:
     return flag(as_column(hour).between(first, last))
 
 
-def indicator_flags() -> dict[str, Column]:
-    """The five 0/1 inputs by name. Nothing is trimmed, and only the device ignores case."""
+def indicator_flags(indicators: Mapping[str, Indicator] = INDICATORS) -> dict[str, Column]:
+    """A 0/1 column for each indicator. Nothing is trimmed, and null gives 0."""
     return {
-        "is_peak_hour": peak_hour_flag("hour_of_day"),
-        "is_mobile": flag(F.lower("device_type") == "mobile"),
-        "intent_electronics": flag(F.col("segment") == "electronics"),
-        "intent_automotive": flag(F.col("segment") == "automotive"),
-        "is_shopping_site": flag(F.col("site_category") == "shopping"),
+        name: flag((F.lower(column) if ignore_case else F.col(column)) == value)
+        for name, (column, value, ignore_case) in indicators.items()
     }
 
 

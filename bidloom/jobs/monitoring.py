@@ -1,15 +1,35 @@
-"""The job that reports drift."""
+"""Jobs that report on drift and on bidding."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.jobs.defaults import DRIFT_REPORT_PATH
-from bidloom.operators.drift import feature_drift
+from bidloom.functions.impressions import NUMERIC_INPUTS
+from bidloom.jobs.defaults import DECISIONS_PATH, DRIFT_REPORT_PATH
+from bidloom.operators.bidding import dashboard
+from bidloom.operators.drift import feature_drift, histograms
 from bidloom.sources.tables import read_table, write_table
 
 
 def run_drift_report(
-    spark: SparkSession, baseline_path: str, current_path: str, output_path: str = DRIFT_REPORT_PATH
+    spark: SparkSession,
+    baseline_path: str,
+    current_path: str,
+    output_path: str = DRIFT_REPORT_PATH,
+    histograms_path: str | None = None,
 ) -> DataFrame:
-    """Compare two impression or feature tables, replacing the earlier report."""
-    report = feature_drift(read_table(spark, baseline_path), read_table(spark, current_path))
-    return write_table(report, output_path, protect=[baseline_path, current_path])
+    """Compare two impression or feature tables, replacing the earlier report.
+
+    The numeric inputs' histograms, for a chart, are written too if they are given a path.
+    """
+    inputs = [baseline_path, current_path]
+    baseline, current = (read_table(spark, path) for path in inputs)
+    report = feature_drift(baseline, current)
+    if histograms_path:
+        charts = histograms(baseline, current, NUMERIC_INPUTS)
+        write_table(charts, histograms_path, protect=[*inputs, output_path])
+    return write_table(report, output_path, protect=inputs)
+
+
+def run_dashboard(spark: SparkSession, decisions_path: str = DECISIONS_PATH) -> DataFrame:
+    """Show the auction count, the win rate and the newest decisions of a bidding job or stream."""
+    decisions = read_table(spark, decisions_path)
+    return dashboard(decisions, decision_id=decisions.columns[0])

@@ -31,9 +31,6 @@ from bidloom.operators.distributions import VALUE, cumulate, stack
 from bidloom.sources.schemas import INT, TREE_NODE, columns
 from bidloom.sources.storage import checkpointed, child, new_workspace
 
-DEFAULT_BINS = 64
-MAX_CELLS_PER_TASK = 2_000_000
-
 _STEPS_PER_DOUBLING = 256
 _GROWN_TREES = columns(setting=INT, tree_no=INT, nodes=ArrayType(TREE_NODE))
 _Trees = dict[int, list[Node]]
@@ -54,8 +51,6 @@ def train_ctr_models(
     settings: Sequence[BoostingSettings],
     inputs: Sequence[str] = MODEL_INPUTS,
     label: str = LABEL,
-    bins: int = DEFAULT_BINS,
-    max_cells: int = MAX_CELLS_PER_TASK,
 ) -> list[TreeModel]:
     """Fit one model per setting from a single histogram of the rows.
 
@@ -63,6 +58,9 @@ def train_ctr_models(
     remembers, and for other gaps each split learns a side. The same rows give the same models
     however they are partitioned.
     """
+    (bins, max_cells), *others = {(one.bins, one.max_cells) for one in settings}
+    if others:
+        raise ValueError("Settings that share a histogram must agree on bins and max_cells")
     binned = choose_bins(rows, inputs, bins)
     cells = histogram(rows, binned, label)
     # An input has one bin more than cuts, and another for its gaps.

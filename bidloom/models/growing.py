@@ -24,7 +24,9 @@ _MIN_GAIN = 1e-6
 class BoostingSettings:
     """How many trees to grow, how deep and how cautiously.
 
-    `l2` shrinks leaf values, and a leaf needs a summed `p * (1 - p)` of `min_child_weight`.
+    `l2` shrinks leaf values, and a leaf needs a summed `p * (1 - p)` of `min_child_weight`. A
+    numeric input is cut into at most `bins` bins, and MLlib grows the trees if their combinations
+    could exceed `max_cells`.
     """
 
     trees: int = 100
@@ -32,6 +34,8 @@ class BoostingSettings:
     learning_rate: float = 0.1
     l2: float = 1.0
     min_child_weight: float = 1.0
+    bins: int = 64
+    max_cells: int = 2_000_000
 
 
 @dataclass(frozen=True)

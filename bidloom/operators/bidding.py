@@ -117,3 +117,13 @@ def format_decisions(decisions: DataFrame) -> DataFrame:
             "confidence": percent_text("proba"),
         }
     )
+
+
+def dashboard(decisions: DataFrame, decision_id: str = "auction_id") -> DataFrame:
+    """The bidding monitor: the newest decisions as text, each beside the overall `bid_summary`."""
+    shown = ["clock", "user_prefix", "category", "result", "confidence"]
+    return (
+        format_decisions(recent_decisions(decisions, decision_id))
+        .withColumn("overall", bid_summary(decisions).select(F.struct("*")).scalar())
+        .select("position", decision_id, *shown, "overall.*")
+    )

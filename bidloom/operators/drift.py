@@ -10,11 +10,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.functions.impressions import FLAG_INPUTS, LABEL, NUMERIC_INPUTS, PRICE
+from bidloom.functions.impressions import FLAG_INPUTS, LABEL, MODEL_INPUTS, NUMERIC_INPUTS, PRICE
 from bidloom.functions.numeric import ColumnLike, as_column, finite, holds, is_finite
 from bidloom.functions.statistics import js_distance, js_term, ks_p_value
 from bidloom.operators.distributions import VALUE, cumulate, stack, sum_weights
-from bidloom.operators.features import impute_median, with_flags
+from bidloom.operators.features import impute_median, select_features
 from bidloom.operators.quantiles import has_reached
 from bidloom.operators.skew import measure_layout, range_cuts
 from bidloom.operators.two_samples import (
@@ -208,10 +208,11 @@ def feature_drift(baseline: DataFrame, current: DataFrame) -> DataFrame:
     Each side is a feature table or raw impressions. Its price gaps take its own median, since
     that is what the model would see.
     """
+    baseline, current = (select_features(side, MODEL_INPUTS, LABEL) for side in (baseline, current))
     before, after, layout = run_concurrently(
         baseline.sparkSession,
-        lambda: with_flags(impute_median(baseline, [PRICE])),
-        lambda: with_flags(impute_median(current, [PRICE])),
+        lambda: impute_median(baseline, [PRICE]),
+        lambda: impute_median(current, [PRICE]),
         lambda: measure_layout(_paired_values(baseline, current, NUMERIC_INPUTS), ordered=[VALUE]),
     )
     values = _paired_values(before, after, NUMERIC_INPUTS)

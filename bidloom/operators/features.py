@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidloom.functions.impressions import (
+    INDICATORS,
     LABEL,
     MODEL_INPUTS,
     NUMERIC_INPUTS,
     PRICE,
+    Indicator,
     indicator_flags,
     is_labelled,
+    peak_hour_flag,
 )
 from bidloom.functions.numeric import ColumnLike, present
 from bidloom.functions.times import day_of
@@ -23,12 +26,13 @@ from bidloom.sources.storage import staged
 from bidloom.sources.tables import require_columns
 
 IMPRESSION_ID = "impression_id"
-_FLAG_SOURCES = {"segment", "device_type", "site_category", "hour_of_day"}
 
 
-def with_flags(rows: DataFrame) -> DataFrame:
-    """Add the five flags to raw impressions. A feature table is returned as it is."""
-    return rows.withColumns(indicator_flags()) if _FLAG_SOURCES <= set(rows.columns) else rows
+def with_flags(rows: DataFrame, indicators: Mapping[str, Indicator] = INDICATORS) -> DataFrame:
+    """Add every flag whose raw column is there. A feature table is thus returned as it is."""
+    flags = {"is_peak_hour": peak_hour_flag("hour_of_day")} if "hour_of_day" in rows.columns else {}
+    derivable = {name: one for name, one in indicators.items() if one.column in rows.columns}
+    return rows.withColumns(flags | indicator_flags(derivable))
 
 
 def normalize_case(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

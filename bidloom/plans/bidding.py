@@ -11,13 +11,7 @@ from bidloom.functions.payloads import ERROR
 from bidloom.functions.times import day_of
 from bidloom.jobs.bidding import run_bidding, run_validation
 from bidloom.models.registry import Registry
-from bidloom.operators.bidding import (
-    bid_summary,
-    format_decisions,
-    recent_decisions,
-    serving_rows,
-    with_response,
-)
+from bidloom.operators.bidding import dashboard, serving_rows, with_response
 from bidloom.operators.binning import with_bins
 from bidloom.operators.summaries import requests_and_users, subtotals, sums
 from bidloom.sources.storage import child, new_workspace
@@ -82,14 +76,7 @@ def decide_and_price_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bid_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bidding monitor: the newest decisions as text, each beside the overall figures."""
-    decisions = _decisions(spark, data_dir)
-    overall = bid_summary(decisions).select(F.struct("*")).scalar()
-    shown = ["clock", "user_prefix", "category", "result", "confidence"]
-    return (
-        format_decisions(recent_decisions(decisions))
-        .withColumn("overall", overall)
-        .select("position", "auction_id", *shown, "overall.*")
-    )
+    return dashboard(_decisions(spark, data_dir))
 
 
 def daily_bid_summary(spark: SparkSession, data_dir: str) -> DataFrame:

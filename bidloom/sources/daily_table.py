@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidloom.sources.storage import child, create_marker, exists, list_names
+from bidloom.sources.storage import child, create_marker, exists, list_names, path_safe
 from bidloom.sources.tables import from_records, read_or_empty
 
 DAY = "day"
@@ -54,7 +53,7 @@ class DailyTable:
 
     def load(self, rows: DataFrame, name: str) -> bool:
         """Merge a named load and record it. A recorded load is skipped, which returns False."""
-        marker = child(self.path, "_loads", quote(name, safe=""))
+        marker = child(self.path, "_loads", path_safe(name))
         if exists(self.spark, marker):
             return False
         self.merge(rows)

@@ -1,16 +1,16 @@
 """Upserts on plain Parquet: one folder per write, of which readers see only the finished ones."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidloom.sources.storage import child, create_marker, list_names
+from bidloom.sources.storage import child, create_marker, last_names, path_safe
 from bidloom.sources.tables import from_records
 
 _FINISHED = "_finished"
@@ -50,11 +50,12 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._writes())
+        return any(self._writes())
 
     def has_batch(self, batch: int | str) -> bool:
         """Whether a batch of this name has been written."""
-        return batch != "" and any(write.batch == str(batch) for write in self._writes())
+        alike = self._writes(f"*-{path_safe(batch)}")
+        return batch != "" and any(write.batch == str(batch) for write in alike)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't affect the DataFrame."""
@@ -78,17 +79,20 @@ class KeyedTable:
         if len(self._live_writes()) > self.max_changes:
             self._write(self.read(), _SNAPSHOT, "")
 
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for folder in list_names(self.spark, child(self.path, _FINISHED)):
+    def _writes(self, pattern: str = "*") -> Iterator[_Write]:
+        """The finished writes, newest first."""
+        for folder in last_names(self.spark, child(self.path, _FINISHED), pattern):
             number, kind, _attempt, batch = folder.split("-", 3)
-            writes.append(_Write(folder, int(number), kind, unquote(batch)))
-        return writes
+            yield _Write(folder, int(number), kind, unquote(batch))
 
     def _live_writes(self) -> list[_Write]:
-        writes = self._writes()
-        start = max((at for at, write in enumerate(writes) if write.kind == _SNAPSHOT), default=0)
-        return writes[start:]
+        """The newest snapshot and the writes after it, oldest first."""
+        live = []
+        for write in self._writes():
+            live.insert(0, write)
+            if write.kind == _SNAPSHOT:
+                break
+        return live
 
     def _layers(self) -> list[DataFrame]:
         reader = self.spark.read.schema(self.schema)
@@ -112,7 +116,7 @@ class KeyedTable:
         return base.join(changed, same_key, "left_anti").unionByName(newest)
 
     def _write(self, rows: DataFrame, kind: str, batch: int | str) -> None:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        folder = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{quote(str(batch), safe='')}"
+        number = next((write.number for write in self._writes()), 0) + 1
+        folder = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{path_safe(batch)}"
         rows.to(self.schema).write.parquet(child(self.path, folder))
         create_marker(self.spark, child(self.path, _FINISHED, folder))

@@ -3,6 +3,8 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,11 @@ def child(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
+def path_safe(name: int | str) -> str:
+    """A name with everything escaped that has a meaning in paths or globs."""
+    return quote(str(name), safe="")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -33,11 +40,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    # The paths come back as one text, because a call into the JVM for each is slow.
-    hadoop = spark._jvm.org.apache.hadoop
-    paths = hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = hadoop.util.StringUtils.join("\n", spark._jvm.java.util.Arrays.asList(paths))
-    return sorted(posixpath.basename(path) for path in listing.splitlines())
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def last_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in a folder that match a glob, from the last. Each is fetched only when needed."""
+    file_system, location = _locate(spark, child(folder, pattern))
+    for status in reversed(file_system.globStatus(location) or []):
+        yield status.getPath().getName()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

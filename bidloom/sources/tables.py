@@ -4,7 +4,6 @@ import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -14,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bidloom.sources.schemas import TABLES
-from bidloom.sources.storage import child, exists, list_names, overlaps
+from bidloom.sources.storage import child, exists, list_names, overlaps, path_safe
 
 logger = logging.getLogger(__name__)
 
@@ -105,4 +104,4 @@ def write_once(rows: DataFrame, folder: str) -> None:
 
 def append_once(rows: DataFrame, path: str, batch: int | str) -> None:
     """Add a batch to a table as a partition of its own, which a replay leaves as it is."""
-    write_once(rows, child(path, f"batch={quote(str(batch), safe='')}"))
+    write_once(rows, child(path, f"batch={path_safe(batch)}"))

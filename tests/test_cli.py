@@ -14,8 +14,8 @@ def test_every_command_explains_itself(command, capsys):
     assert "-path" in capsys.readouterr().out
 
 
-def test_the_stages_run_one_after_another(spark, odd_dir, tmp_path):
-    raw, features, registry, bids, report = (str(tmp_path / name) for name in "abcde")
+def test_the_stages_run_one_after_another(spark, odd_dir, tmp_path, capsys):
+    raw, features, registry, bids, report, charts = (str(tmp_path / name) for name in "abcdef")
     options = tmp_path / "options"
     options.write_text("--trees=4\n--max-depth=2\n")
     requests = table_path(odd_dir, "bid_requests")
@@ -25,12 +25,16 @@ def test_the_stages_run_one_after_another(spark, odd_dir, tmp_path):
         f"train --table-path {features} --registry-path {registry} @{options}",
         f"bid --requests-path {requests} --registry-path {registry} --output-path {bids}"
         " --threshold 0",
-        f"drift --baseline-path {features} --current-path {raw} --output-path {report}",
+        f"drift --baseline-path {features} --current-path {raw} --output-path {report}"
+        f" --histograms-path {charts}",
+        f"dashboard --decisions-path {bids}",
     ):
         assert main(line.split()) == 0
     assert len(Registry(spark, registry).newest_model().trees) == 4
     assert {row.bid for row in read_table(spark, bids).collect()} == {True}
     assert {row.drifted for row in read_table(spark, report).collect()} == {False}
+    assert read_table(spark, charts).count() == 20
+    assert capsys.readouterr().out.count("WON") == 15
 
 
 def test_a_named_query_is_shown(spark, odd_dir, capsys):

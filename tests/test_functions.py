@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidloom.functions.bids import decide_bid, percent_text, price_bid, render_creative, win_rate
-from bidloom.functions.impressions import indicator_flags, peak_hour_flag
+from bidloom.functions.impressions import Indicator, indicator_flags, peak_hour_flag
 from bidloom.functions.intent import classify_intent, hash_identity, raised_score
 from bidloom.functions.numeric import finite, present
 from bidloom.functions.statistics import ks_p_value, margin_loss
@@ -42,6 +42,11 @@ def test_only_the_device_flag_ignores_case_and_none_trims(apply):
     assert apply(flags["is_shopping_site"], "site_category string", sites) == [1, 0, 0]
 
 
+def test_further_indicators_can_be_declared(apply):
+    (is_video,) = indicator_flags({"is_video": Indicator("site", "video", True)}).values()
+    assert apply(is_video, "site string", ["Video", "news"]) == [1, 0]
+
+
 def test_emails_are_hashed_as_they_are(apply):
     # Made-up addresses.
     emails = ["a@example.com", "A@example.com", None]

@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from bidloom.models.boosting import choose_bins, histogram, train_ctr_model, train_ctr_models
+from bidloom.models.boosting import choose_bins, histogram, train_ctr_model
 from bidloom.models.calibration import fit_calibration
 from bidloom.models.evaluation import evaluate
 from bidloom.models.growing import BinnedInput, BoostingSettings, boost
@@ -126,7 +126,7 @@ def test_a_missing_price_scores_like_the_median_and_other_gaps_are_learned(spark
 
 def test_mllib_takes_over_when_the_histogram_could_be_too_large(split):
     train, test = split
-    (model,) = train_ctr_models(train, [BoostingSettings(15, 3, 0.5)], max_cells=0)
+    model = train_ctr_model(train, settings=BoostingSettings(15, 3, 0.5, max_cells=0))
     figures = evaluate([model], test).first()
     assert len(model.trees) == 15 and figures.roc_auc > 0.78 and figures.log_loss < 0.125
 
