@@ -19,7 +19,7 @@ VALUE, VARIANCE = "value", "variance"
 MAX_UNCUT_VALUES = 300_000
 # Shuffling fewer rows than this is quicker than finding out which of them matter.
 MIN_ROWS_TO_COARSEN = 2_000_000
-MAX_PICKED_SHARE = 0.5
+MAX_PICKED_SHARE = 0.9
 
 # A sketch of this size misplaces a rank by under 0.001, and so does a summary of these points.
 SKETCH_SIZE = 4096
@@ -109,8 +109,8 @@ def coarsen(
     slice becomes one row per weight, at the mean of its values and with their `variance`. So what
     follows stays exact, but shuffles only the picked slices.
 
-    The rows come back as they are if they are few, if most are picked, or if the picked slices are
-    too many to broadcast.
+    The rows come back as they are if they are few, if nearly all are picked, or if the picked
+    slices are too many to broadcast.
     """
     if layout.rows < MIN_ROWS_TO_COARSEN:
         return rows
