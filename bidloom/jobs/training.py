@@ -57,17 +57,19 @@ def run_scoring(
 ) -> DataFrame:
     """Score each distinct impression with the newest finished model, replacing earlier scores.
 
-    The label, if there is one, is passed through for later evaluation.
+    A score comes with the impression's id and, if there is one, its label for later evaluation.
+    Rows without ids, such as a feature table's, are all scored and keep all their columns.
     """
     registry = Registry(spark, registry_path)
     model = registry.newest_model(experiment)
-    impressions = with_flags(read_table(spark, impressions_path))
-    model.check_inputs(impressions.columns)
-    label = F.col(LABEL) if LABEL in impressions.columns else F.lit(None)
-    rows = drop_copies(impressions, *model.signature, label.try_cast("int").alias(LABEL))
-    scores = predict_proba(model, rows).select(
-        IMPRESSION_ID, LABEL, F.lit(model.run_id).alias("run_id"), "proba", "predicted"
-    )
+    rows = with_flags(read_table(spark, impressions_path))
+    model.check_inputs(rows.columns)
+    kept = rows.columns
+    if IMPRESSION_ID in kept:
+        kept = [name for name in (IMPRESSION_ID, LABEL) if name in kept]
+        rows = drop_copies(rows, *kept[1:], *model.signature)
+    run_id = F.lit(model.run_id).alias("run_id")
+    scores = predict_proba(model, rows).select(*kept, run_id, "proba", "predicted")
     return write_table(scores, output_path, protect=[impressions_path, *registry.table_paths])
 
 

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them reads or writes a path."""
+"""Transformations from DataFrames to DataFrames.
+
+They take no paths. Those that need to know their data first, to find medians, cuts or hot keys,
+run a few summarising actions when they are called.
+"""

@@ -58,7 +58,12 @@ USER_AD_CONTEXT = FeatureView(
 
 
 def feature_view(source: DataFrame, view: FeatureView, keep: Sequence[str] = ()) -> DataFrame:
-    """The view's columns at their declared types, with NaN as null, and any to `keep`."""
+    """The view's columns at their declared types, with NaN as null, and any to `keep`.
+
+    In a source without row ids they are null, and ties in time go to the greater field values.
+    """
+    if view.row_id not in source.columns:
+        source = source.withColumn(view.row_id, F.lit(None))
     require_columns(source, view.schema.names, f"The source of the view {view.name}")
     typed = conform_schema(source, StructType([*view.schema, *(source.schema[k] for k in keep)]))
     fractional = [name for name, kind in view.fields.items() if kind in (FLOAT, DOUBLE)]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings that are fixed once the session has started.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs and streams repeat more generated classes than the default cache holds.

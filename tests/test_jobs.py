@@ -76,6 +76,15 @@ def test_materializing_again_changes_nothing(spark, odd_dir, given, scratch):
     assert_matches_sql(store, expected, odd_dir)
 
 
+def test_a_feature_table_without_ids_can_be_served_and_scored(spark, odd_dir, given, scratch):
+    features = run_feature_build(spark, given("impression_archive"), scratch("features"))
+    store = run_materialization(spark, scratch("features"), scratch("store"))
+    assert store.count() == features.select("user_id").distinct().count()
+    scores = run_scoring(spark, scratch("features"), odd_dir, scratch("scores"))
+    assert scores.columns == [*features.columns, "run_id", "proba", "predicted"]
+    assert scores.count() == features.count()
+
+
 def test_lookups_are_written_with_their_matches(spark, odd_dir, given, scratch):
     paths = given("feature_lookups"), given("impressions"), scratch("found")
     found = run_feature_lookup(spark, *paths)

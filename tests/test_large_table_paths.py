@@ -13,7 +13,7 @@ from bidloom.operators.skew import measure_layout
 from bidloom.plans import drift, traffic
 from tests.brute_force import ks_and_area
 from tests.comparing import assert_matches_sql
-from tests.test_plans_against_sql import STATEMENTS
+from tests.statements import STATEMENTS
 
 
 @pytest.fixture(autouse=True)

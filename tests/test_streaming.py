@@ -22,8 +22,8 @@ from bidloom.streaming.bidding import (
 from bidloom.streaming.impressions import hourly_ctr, start_hourly_ctr
 from bidloom.streaming.runner import Pace
 from tests.comparing import assert_matches_sql
+from tests.statements import STATEMENTS
 from tests.tables import DAY, MONDAY
-from tests.test_plans_against_sql import STATEMENTS
 
 STREAMS = [query for query in STATEMENTS if query.__module__ == streams.__name__]
 PAYLOADS = "payload_id long, ts timestamp_ntz, body string, floor_price double"
