@@ -33,11 +33,14 @@ def task_count(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's `rows` are spread. Its size is bounded by the number of slices."""
+    """How a table's `rows` are spread. Its size is bounded by the number of slices.
+
+    `hot_keys` maps the hash of each hot value of `key` to its share of the rows.
+    """
 
     rows: int
     key: str | None
-    hot_hashes: list[int]
+    hot_keys: dict[int, float]
     quantiles: list[list[float]]
 
     @property
@@ -45,12 +48,10 @@ class Layout:
         """Cuts of the first ordered column that leave about equally many rows between them."""
         return distinct_cuts(self.quantiles[0])
 
-    def is_hot(self) -> Column:
-        """Whether a row's key has enough rows to hold a task up."""
-        if not self.hot_hashes:
-            return F.lit(False)
-        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
-        return F.expr(f"xxhash64(`{self.key}`) IN ({hashes})")
+    def is_hot(self, above_share: float = 0.0) -> Column:
+        """Whether a row's key has enough rows to hold a task up, and more than the given share."""
+        hashes = [f"{value}L" for value, share in self.hot_keys.items() if share > above_share]
+        return F.expr(f"xxhash64(`{self.key}`) IN ({', '.join(hashes)})" if hashes else "false")
 
 
 def measure_layout(
@@ -79,7 +80,7 @@ def measure_layout(
     top_keys = f"approx_top_k(_hash, {most_hot_keys}, {16 * most_hot_keys})" if key else "array()"
     sketches = [F.percentile_approx(name, shares, 8 * slices) for name in ordered]
     sampled, frequent, *quantiles = sample.agg(F.count("*"), F.expr(top_keys), *sketches).first()
-    hot = sorted(item for item, count in frequent if count * most_hot_keys > sampled)
+    hot = {item: count / sampled for item, count in frequent if count * most_hot_keys > sampled}
     return Layout(total, key, hot, [found or [] for found in quantiles])
 
 
@@ -94,14 +95,19 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
 
 
 def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Left join on `key`, spreading each hot key's rows over all tasks by their `row_id`.
+    """Left join on `key`, spreading each hot key's rows over many tasks by their `row_id`.
 
-    Only the hot keys' lookup rows are repeated, so the lookup side hardly grows.
+    Only the hot keys' lookup rows are repeated, in proportion to their shares. So the lookup side
+    grows by a fixed number of rows per task, however many keys are hot.
     """
     layout = measure_layout(rows, key=key)
-    if not layout.hot_hashes:
+    if not layout.hot_keys:
         return rows.join(lookup, key, "left")
-    salts = F.when(layout.is_hot(), 4 * task_count(rows.sparkSession)).otherwise(1)
+    pieces = _SLICES_PER_TASK * task_count(rows.sparkSession)
+    salts = F.lit(1)
+    for power in range(pieces.bit_length()):
+        salts = F.when(layout.is_hot(2**power / pieces), 2 ** (power + 1)).otherwise(salts)
+    salts = F.when(layout.is_hot(), salts).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [key, "_salt"], "left").drop("_salt")

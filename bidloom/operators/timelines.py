@@ -85,7 +85,7 @@ class Timelines:
             return source.withColumns({name: f(name).over(window) for name, f in folds.items()})
 
         cell, timeline = [self.key], rows.withColumn("_carried", F.lit(False))
-        if self.layout.hot_hashes:
+        if self.layout.hot_keys:
             cell, timeline = [self.key, "_slice", "_part"], self._slice_hot_keys(timeline)
             hot = timeline.where(self.layout.is_hot())
             hot = hot.dropDuplicates([*cell, self.tiebreak]) if drop_copies else hot

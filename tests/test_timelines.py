@@ -113,7 +113,7 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(plain_shuffles):
 
 def test_evenly_spread_keys_are_not_hot(spark):
     rows = spark.range(50_000).selectExpr("id % 1000 AS key")
-    assert measure_layout(rows, key="key").hot_hashes == []
+    assert measure_layout(rows, key="key").hot_keys == {}
 
 
 def test_only_a_table_of_checked_size_is_broadcast(plain_shuffles):
