@@ -9,6 +9,7 @@ from bidloom.jobs.stores import read_profiles
 from bidloom.models.registry import CLICK_EXPERIMENT, Registry
 from bidloom.operators.bidding import BidPolicy, score_bids
 from bidloom.operators.requests import accepted, check_requests, parse_bid_requests, rejected
+from bidloom.session import run_concurrently
 from bidloom.sources.schemas import BID_PAYLOADS, BID_REQUESTS
 from bidloom.sources.tables import read_table, write_table
 
@@ -26,10 +27,12 @@ def run_validation(
     parsed = parse_bid_requests(read_table(spark, payloads_path, BID_PAYLOADS))
     good = accepted(parsed).withColumnRenamed("payload_id", "request_id").to(BID_REQUESTS)
     bad = rejected(parsed).select(*BID_PAYLOADS.names, ERROR)
-    return (
-        write_table(good, output_path, protect=[payloads_path, quarantine_path]),
-        write_table(bad, quarantine_path, protect=[payloads_path]),
+    requests, quarantine = run_concurrently(
+        spark,
+        lambda: write_table(good, output_path, protect=[payloads_path, quarantine_path]),
+        lambda: write_table(bad, quarantine_path, protect=[payloads_path, output_path]),
     )
+    return requests, quarantine
 
 
 def run_bidding(
