@@ -12,9 +12,6 @@ from tests.tables import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
-# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -24,7 +21,6 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
