@@ -69,7 +69,8 @@ def build_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
         registry_path=_registry_with_earlier_runs(spark, data_dir, workspace).path,
         output_path=child(workspace, "scores"),
     )
-    return scores.select(IMPRESSION_ID, LABEL, "proba", "run_id")
+    label = F.col(LABEL).try_cast("int").alias(LABEL)
+    return scores.select(IMPRESSION_ID, label, "proba", "run_id")
 
 
 def bid_with_fresh_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,7 @@ def test_a_run_records_its_signature_example_and_settings(spark, odd_dir, tmp_pa
 
 def test_a_model_of_the_archive_scores_every_impression(spark, sample_dir):
     scores = training.build_train_and_score(spark, sample_dir)
+    assert [kind for _, kind in scores.dtypes] == ["bigint", "int", "double", "string"]
     assert scores.count() == len(duck(sample_dir).sql(f"FROM {DISTINCT_IMPRESSIONS}"))
     rows = with_inputs(scores, sample_dir)
     assert_rivals_the_supplied_rate(rows, "proba")
