@@ -56,6 +56,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a job has just written the suffix of their format."""
+    file_system, location = _locate(spark, folder)
+    for name in list_names(spark, folder):
+        if name.endswith(old):
+            renamed = location.suffix(f"/{name.removesuffix(old)}{new}")
+            if not file_system.rename(location.suffix(f"/{name}"), renamed):
+                raise OSError(f"Could not rename {name} in {folder}")
+
+
 def overlaps(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same, or one lies inside the other."""
     one, other = (_locate(spark, path)[1].toString().rstrip("/") + "/" for path in (first, second))
