@@ -1,7 +1,7 @@
 """A sentence model of toxicity that is learned from labels of whole documents.
 
-A sentence's evidence is the summed weight of the terms in it, where a term is a word or the start of
-one. A logistic curve turns the evidence into the chance that the sentence is toxic, and a document is
+A sentence's evidence is the summed weight of the terms in it, where a term is a word or the start of a
+longer one. A logistic curve turns the evidence into the chance that the sentence is toxic, and a document is
 toxic if any sentence is (a noisy-or). The curve is lowered to pass through zero, so that a clean text
 scores the same however long it is; a constant leak stands for toxicity that no known term shows.
 """
@@ -37,7 +37,7 @@ def word_terms(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
     owners = [np.arange(len(vocabulary))]
     terms = [pc.binary_join_element_wise(vocabulary, WORD_END, "")]
     for length in _STEM_LENGTHS:
-        owners.append(np.flatnonzero(lengths >= length))
+        owners.append(np.flatnonzero(lengths > length))
         terms.append(pc.utf8_slice_codeunits(vocabulary.take(owners[-1]), 0, length))
     return np.concatenate(owners), pa.concat_arrays(terms)
 
