@@ -14,7 +14,9 @@ _ROWS_PER_CONVERSION = 256
 
 def byte_slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of at most `max_bytes` of texts or lists; a longer value stands alone."""
-    sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    sizes = pc.list_value_length(values) if pa.types.is_list(
+        values.type
+    ) else pc.binary_length(values)
     offsets = offsets_of(sizes.fill_null(0).to_numpy() + np.int64(_ROW_OVERHEAD_BYTES))
     start = 0
     while start < len(values):
@@ -47,7 +49,7 @@ def split_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def lists_by_owner(owners: np.ndarray, count: int, **fields: np.ndarray) -> pa.ListArray:
-    """For each of `count` owners, its list of structs; `owners` has one ascending entry for each."""
+    """For each of `count` owners, its list of structs; `owners` names theirs, ascending."""
     values = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
     offsets = np.searchsorted(owners, np.arange(count + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

@@ -1,10 +1,11 @@
 """Finding benchmark passages in training documents by winnowing (Schleimer et al., 2003).
 
 Of the k-grams in each window of words, the first with the least hash is the window's fingerprint.
-That choice depends on the window alone, so a window that a document shares with an item has the same
-fingerprint at the same offset in both, and none is missed. Neighbouring windows mostly choose the same
-k-gram, which leaves a third of the positions to join. Each hit is then extended to the whole window
-and compared word for word, so a collision of hashes changes nothing. All of it runs in the JVM.
+That choice depends on the window alone, so a window that a document shares with an item has the
+same fingerprint at the same offset in both, and none is missed. Neighbouring windows mostly choose
+the same k-gram, which leaves a third of the positions to join. Each hit is then extended to the
+whole window and compared word for word, so a collision of hashes changes nothing. All of it runs in
+the JVM.
 """
 
 import math
@@ -30,7 +31,7 @@ _WINDOW_OVERHEAD_BYTES = 256
 
 
 def ascii_words(text: str) -> Column:
-    """A text's runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case."""
+    """A text's runs of ASCII letters, digits and non-ASCII characters, with A to Z lowered."""
     plain = _CAPITALS.lower() + " " * len(_SEPARATORS)
     spaced = F.translate(whole_text(text), _CAPITALS + _SEPARATORS, plain)
     return F.array_remove(F.split(spaced, " "), "")
@@ -45,8 +46,8 @@ def find_contamination(
 ) -> DataFrame:
     """Add what each document shares with the items of a `benchmark` (item_id, text).
 
-    A window is `window` consecutive words of an item, or the whole of a shorter item. `hit_spans` are
-    the maximal runs of a document's words that lie inside windows, counted from 0 with the end
+    A window is `window` consecutive words of an item, or the whole of a shorter item. `hit_spans`
+    are the maximal runs of a document's words that lie inside windows, counted from 0 with the end
     exclusive. `n_hit` is their total length, and `item_ids` are the distinct items, in order.
 
     A null text, on either side, has no words. An item without an id hits words but isn't listed.
@@ -60,7 +61,9 @@ def find_contamination(
         )
     )
     key, hits = unused_name(docs, "document"), unused_name(docs, "hits")
-    joined = docs.withColumn(key, document_key(doc_id, text)).join(found.toDF(key, hits), key, "left")
+    joined = docs.withColumn(key, document_key(doc_id, text)).join(
+        found.toDF(key, hits), key, "left"
+    )
     spans = F.coalesce(F.col(hits)["spans"], F.array())
     none = F.lit(0).cast("long")
     added = {
@@ -156,7 +159,7 @@ def _winnowed(documents: DataFrame, widths: list[int], window: int) -> DataFrame
 
 
 def _item_windows(items: DataFrame, widths: list[int], window: int) -> DataFrame:
-    """Each item's distinct windows, with their fingerprints and the `offset` of those inside them."""
+    """Each item's distinct windows, with their fingerprints and the `offset` of those."""
     start = F.col("start")
     widest = F.array_max(F.filter(F.lit(widths), lambda width: width <= F.size("words")))
     searches = _with_grams(items.withColumn("width", widest), widths)
@@ -170,7 +173,7 @@ def _item_windows(items: DataFrame, widths: list[int], window: int) -> DataFrame
 
 
 def _joined(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
-    """Broadcast as much of the benchmark as is known to fit, and salt whatever has to be shuffled."""
+    """Broadcast as much of the benchmark as is known to fit, and salt what is shuffled."""
     size = F.octet_length(F.array_join("passage", " ")) + _WINDOW_OVERHEAD_BYTES
     total_bytes, distinct = windows.agg(F.sum(size), F.count_distinct("fingerprint")).first()
     if (total_bytes or 0) <= MAX_BROADCAST_BYTES:
@@ -189,6 +192,8 @@ def _merged(spans: Column) -> Column:
         grown = last.withField("end", F.greatest(last["end"], span["end"]))
         before = F.slice(merged, 1, F.size(merged) - 1)
         joins_last = span["start"] <= last["end"]
-        return F.when(joins_last, F.array_append(before, grown)).otherwise(F.array_append(merged, span))
+        return F.when(joins_last, F.array_append(before, grown)).otherwise(
+            F.array_append(merged, span)
+        )
 
     return F.aggregate(spans, F.array().cast("array<struct<start int, end int>>"), add)

@@ -1,9 +1,9 @@
 """Bottom-k sketches of documents, in built-in array functions.
 
-A sketch is the k smallest hashes of a text's distinct word shingles, in order. Sketches merge without
-loss: the sketch of a union is the bottom k of the parts' sketches. Estimates are exact for texts with
-fewer than k shingles, and otherwise have a standard error of about 1 / sqrt(k) or less (Broder, 1997;
-Beyer et al., 2007). Sketches that are merged or compared must have the same k.
+A sketch is the k smallest hashes of a text's distinct word shingles, in order. Sketches merge
+without loss: the sketch of a union is the bottom k of the parts' sketches. Estimates are exact for
+texts with fewer than k shingles, and otherwise have a standard error of about 1 / sqrt(k) or less
+(Broder, 1997; Beyer et al., 2007). Sketches that are merged or compared must have the same k.
 """
 
 from collections.abc import Sequence
@@ -26,8 +26,8 @@ _HEX_DIGITS = 16
 def sketch(text: str, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The sketch of a text column, which ignores case, punctuation and spacing.
 
-    A text with fewer words than a shingle is one shingle, as is a text with characters but no word. A
-    null or empty text has the empty sketch.
+    A text with fewer words than a shingle is one shingle, as is a text with characters but no word.
+    A null or empty text has the empty sketch.
     """
     whole = whole_text(text)
     empty = F.array().cast("array<long>")
@@ -57,8 +57,8 @@ def merge_by(
 ) -> DataFrame:
     """One merged sketch for each group, such as a book's chapters or a source's documents.
 
-    Spark applies the limit in each task before the shuffle, so even a huge group sends only k hashes
-    from each. A null key is a group like any other, and a null sketch is empty.
+    Spark applies the limit in each task before the shuffle, so even a huge group sends only k
+    hashes from each. A null key is a group like any other, and a null sketch is empty.
     """
     place = unused_name(rows, "place")
     hashes = rows.select(*keys, F.explode_outer(column).alias(column)).distinct()
@@ -82,7 +82,8 @@ def resemblance(first: Column, second: Column, k: int = SKETCH_SIZE) -> Column:
 def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
     """The share of one text's shingles that another has. An empty text is contained in any.
 
-    It is null where the part is so much smaller that none of its hashes can be held against the whole.
+    It is null where the part is so much smaller that none of its hashes can be held against the
+    whole.
     """
     tested = _count_in_common_range(part, part, whole, k)
     share = F.try_divide(F.size(F.array_intersect(part, whole)), tested)
@@ -100,12 +101,14 @@ def from_hex(text: Column) -> Column:
     return F.transform(values, lambda value: F.conv(value, 16, -10).cast("long"))
 
 
-def compare_texts(rows: DataFrame, text: str, others: Sequence[str], k: int = SKETCH_SIZE) -> DataFrame:
+def compare_texts(
+    rows: DataFrame, text: str, others: Sequence[str], k: int = SKETCH_SIZE
+) -> DataFrame:
     """Fingerprint several text columns, and compare the first with each of the `others`.
 
     Every such column NAME gains NAME_fingerprint and NAME_shingles. The others also gain
-    NAME_resemblance, and NAME_containment, the share of `text` that they hold. Rows are treated one by
-    one, with no shuffle, so equal texts get equal fingerprints; a null text is empty.
+    NAME_resemblance, and NAME_containment, the share of `text` that they hold. Rows are treated one
+    by one, with no shuffle, so equal texts get equal fingerprints; a null text is empty.
     """
     working = {name: unused_name(rows, f"sketch_{at}") for at, name in enumerate([text, *others])}
     sketches = {name: F.col(column) for name, column in working.items()}

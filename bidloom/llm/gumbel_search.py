@@ -2,9 +2,9 @@
 
 Adding Gumbel noise to every path's log probability and keeping the k best samples k paths without
 replacement (Kool et al., 2019). The noise is drawn from the top down (Maddison et al., 2014): a set
-of paths is scored by the best perturbed score in it, which is an exact heuristic. From the best set,
-the search therefore dives straight to a path, and that dive is an ordinary random walk. Walks are
-drawn for many texts at once, and the branches that a dive passes are opened only on demand.
+of paths is scored by the best perturbed score in it, which is an exact heuristic. From the best
+set, the search therefore dives straight to a path, and that dive is an ordinary random walk. Walks
+are drawn for many texts at once, and the branches that a dive passes are opened only on demand.
 """
 
 import heapq
@@ -23,7 +23,7 @@ _SATURATION = 36
 
 
 class Sample(NamedTuple):
-    """A segmentation, with the logs of its probability and of its chance to be among the samples."""
+    """A segmentation, with the logs of its probability and of its chance to be sampled."""
 
     ids: np.ndarray
     log_prob: float
@@ -128,5 +128,5 @@ def _log_complement(log_prob: float) -> float:
 
 
 def _log_inclusion(lead: float) -> float:
-    """The log chance that noise lifts a path over the best rejected score, which it leads by `lead`."""
+    """The log chance that noise lifts a path over the best rejected score, given its lead."""
     return lead if lead < -_SATURATION else _log_complement(-math.exp(min(lead, _SATURATION)))

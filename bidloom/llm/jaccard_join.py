@@ -1,13 +1,13 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with the same words are one node, so copies cost nothing.
-2. MinHash bands put nodes into buckets. Inside each, pairs are pruned by their signatures alone as soon
-   as they are unlikely to reach the threshold (Satuluri and Parthasarathy, 2012).
+2. MinHash bands put nodes into buckets. Inside each, pairs are pruned by their signatures alone as
+   soon as they are unlikely to reach the threshold (Satuluri and Parthasarathy, 2012).
 3. Only the nodes that are left have their texts fetched, and their pairs are verified exactly.
 
-No pair is ever shuffled. A large group is cut into blocks, and a task takes a tile of two blocks at a
-time. For verification each node has one block, shared with its likely partners, so each pair lies in one
-tile and is counted once. A tile returns link counts and a spanning forest.
+No pair is ever shuffled. A large group is cut into blocks, and a task takes a tile of two blocks at
+a time. For verification each node has one block, shared with its likely partners, so each pair lies
+in one tile and is counted once. A tile returns link counts and a spanning forest.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -38,17 +38,20 @@ _TileWork = Callable[[list[dict], int | None], Iterable[dict]]
 
 
 def similarity_classes(
-    docs: DataFrame, settings: JoinSettings = JoinSettings(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    settings: JoinSettings = JoinSettings(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """A row for each document: `doc_id`, `class_id`, `n_links` and `representative_id`.
 
-    `n_links` counts the other rows whose similarity to it reaches the threshold, its copies included.
-    Links chain into classes, each named by its smallest id. The representative is the smallest id among
-    the documents with the very same words.
+    `n_links` counts the other rows whose similarity to it reaches the threshold, its copies
+    included. Links chain into classes, each named by its smallest id. The representative is the
+    smallest id among the documents with the very same words.
 
-    Case, punctuation and spacing are ignored, and a text with too few words is one shingle. A text with
-    no word is like only its equals; null equals empty. Repeated rows are copies of each other. A null id
-    counts as the largest, and other columns are ignored.
+    Case, punctuation and spacing are ignored, and a text with too few words is one shingle. A text
+    with no word is like only its equals; null equals empty. Repeated rows are copies of each other.
+    A null id counts as the largest, and other columns are ignored.
     """
     return _classified(docs, settings, doc_id, text).select(
         id_of(F.col("document")).alias("doc_id"),
@@ -59,9 +62,12 @@ def similarity_classes(
 
 
 def similar_pairs(
-    docs: DataFrame, settings: JoinSettings = JoinSettings(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    settings: JoinSettings = JoinSettings(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
-    """The links between the representatives of `similarity_classes`: `left_id`, `right_id`, `jaccard`.
+    """Links between the representatives of `similarity_classes`: left_id, right_id, jaccard.
 
     Each is given once, with the smaller id on the left.
     """
@@ -82,7 +88,10 @@ def similar_pairs(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, settings: JoinSettings = JoinSettings(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    settings: JoinSettings = JoinSettings(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Exactly one row of each of the `similarity_classes`: that with the smallest id.
 
@@ -92,13 +101,15 @@ def drop_near_duplicates(
     is_first = (F.col("document") == F.col("root")).alias("is_first")
     rows_by_key = _classified(docs, settings, doc_id, text).groupBy("document", is_first).count()
     exceptions = rows_by_key.where("NOT is_first OR count > 1").drop("count").toDF(key, stays)
-    marked = docs.withColumn(key, document_key(doc_id, text)).join(key_table(exceptions), key, "left")
+    marked = docs.withColumn(key, document_key(doc_id, text)).join(
+        key_table(exceptions), key, "left"
+    )
     repeated = marked.where(F.col(stays)).dropDuplicates([key])
     return marked.where(F.col(stays).isNull()).union(repeated).drop(key, stays)
 
 
 def _classified(docs: DataFrame, settings: JoinSettings, doc_id: str, text: str) -> DataFrame:
-    """Each `document`, with `n_links`, its representative's `key` and that of its class's `root`."""
+    """Each `document`, with `n_links`, its representative's `key` and its class's `root`."""
     texts = _keyed_texts(docs, doc_id, text)
     signed = _signed(texts, settings)
     nodes = _nodes(signed)
@@ -153,7 +164,7 @@ def _bucket_members(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _with_blocks(nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """The nodes that share any bucket, each in a `block` of those that have the same least leader."""
+    """The nodes that share any bucket, each in a `block` of those with its least leader."""
     homed = staged(members.groupBy("node").agg(F.min("leader").alias("home")).join(nodes, "node"))
     load = F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_NODES))
     homes = homed.groupBy("home").agg(F.ceil(F.sum(load)).alias("parts"))
@@ -184,12 +195,14 @@ def _partner_blocks(members: DataFrame, blocked: DataFrame, settings: JoinSettin
 
 
 def _verification_tiles(texts: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The text of each node that is left after pruning, once for each block that holds a partner."""
+    """The text of each node that pruning has left, once for each block that holds a partner."""
     members = _bucket_members(nodes, settings)
     blocked = _with_blocks(nodes, members).select("node", "key", "copies", "signature", "block")
     wanted = staged(blocked.join(_partner_blocks(members, blocked, settings), "node"))
     keyed = texts.withColumnRenamed("document", "key")
-    fetched = keyed.join(key_table(wanted.select("key")), "key", "left_semi").dropDuplicates(["key"])
+    fetched = keyed.join(
+        key_table(wanted.select("key")), "key", "left_semi"
+    ).dropDuplicates(["key"])
     paired = fetched.join(wanted, "key").withColumn("other", F.explode("partners"))
     place = _tile_columns(F.col("block"), F.col("other"))
     return paired.select(*place, "key", "copies", "signature", "text")
@@ -209,7 +222,9 @@ def _forests(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
             joined = np.append(tree[others], tree[one])
             tree[np.isin(tree, joined)] = joined.min()
         for at in np.flatnonzero(links):
-            yield {"key": rows[at]["key"], "root": rows[by_key[tree[at]]]["key"], "links": links[at]}
+            yield {
+                "key": rows[at]["key"], "root": rows[by_key[tree[at]]]["key"], "links": links[at]
+            }
 
     return _map_tiles(tiles, forest, f"key {_KEY}, root {_KEY}, links long")
 
@@ -217,9 +232,11 @@ def _forests(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
 def _links(
     rows: list[dict], first_side: int | None, settings: JoinSettings, least_matches: dict[int, int]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Rows of a tile, each with the later ones that it is linked to and their exact similarities."""
+    """Rows of a tile, each with the later ones linked to it and their exact similarities."""
     shingles = ShingleSets([row["text"] for row in rows], settings.shingle_words)
-    for one, others in promising_pairs([row["signature"] for row in rows], first_side, least_matches):
+    for one, others in promising_pairs(
+        [row["signature"] for row in rows], first_side, least_matches
+    ):
         similarities = shingles.jaccard(one, others)
         is_link = similarities >= settings.threshold
         yield one, others[is_link], similarities[is_link]

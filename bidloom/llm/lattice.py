@@ -66,10 +66,11 @@ class Walk:
 class Lattice:
     """Edges, stored node by node; a node is known by its first edge.
 
-    An edge has a `piece`, the node that is `following` it (or `UNIT_END`), and a `log_prob` of being
-    taken from its node, which accounts for all ways to go on. A draw of `DRAW_BITS` bits takes a node's
-    first edge whose `limit` it doesn't exceed; `is_last` marks the node's final edge. Unit u starts at
-    node `unit_nodes[u]`, and text t has the units from `text_units[t]` to `text_units[t + 1]`.
+    An edge has a `piece`, the node that is `following` it (or `UNIT_END`), and a `log_prob` of
+    being taken from its node, which accounts for all ways to go on. A draw of `DRAW_BITS` bits
+    takes a node's first edge whose `limit` it doesn't exceed; `is_last` marks the node's final
+    edge. Unit u starts at node `unit_nodes[u]`, and text t has the units from `text_units[t]` to
+    `text_units[t + 1]`.
     """
 
     piece: np.ndarray
@@ -141,7 +142,9 @@ def build_lattice(
     for low, high in pairwise(endings.levels):
         level = slice(first_edge[low], first_edge[high])
         weight[level] += log_total[target[level]]
-        log_total[low:high] = np.logaddexp.reduceat(weight[level], first_edge[low:high] - level.start)
+        log_total[low:high] = np.logaddexp.reduceat(
+            weight[level], first_edge[low:high] - level.start
+        )
     log_prob = weight - np.repeat(log_total, degrees)
 
     is_last = np.zeros(len(piece), bool)

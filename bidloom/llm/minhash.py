@@ -19,10 +19,10 @@ VALUE_TYPE = np.dtype("<u2")
 class JoinSettings:
     """What counts as a link, and how hard to look for one.
 
-    Two texts are candidates if all `band_size` MinHash values of one of the `bands` agree. Their values
-    are compared `step` at a time, until the chance that they reach the `threshold` is below `tolerance`.
-    With the defaults, a pair exactly at the threshold is lost less than once in 100,000 times, and more
-    similar pairs far less often.
+    Two texts are candidates if all `band_size` MinHash values of one of the `bands` agree. Their
+    values are compared `step` at a time, until the chance that they reach the `threshold` is below
+    `tolerance`. With the defaults, a pair exactly at the threshold is lost less than once in
+    100,000 times, and more similar pairs far less often.
     """
 
     threshold: float = 0.8
@@ -55,7 +55,7 @@ class JoinSettings:
 
 
 def sign(texts: pa.Array, settings: JoinSettings) -> list:
-    """Each text's digest, which equal sequences of words share, its shingle count and its signature."""
+    """Each text's digest, which equal words share, its shingle count and its signature."""
     words = split_words(texts)
     spellings = words.vocabulary.cast(pa.binary()).to_pylist()
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))

@@ -1,9 +1,10 @@
 """A sentence model of toxicity that is learned from labels of whole documents.
 
-A sentence's evidence is the summed weight of the terms in it, where a term is a word or the start of a
-longer one. A logistic curve turns the evidence into the chance that the sentence is toxic, and a document is
-toxic if any sentence is (a noisy-or). The curve is lowered to pass through zero, so that a clean text
-scores the same however long it is; a constant leak stands for toxicity that no known term shows.
+A sentence's evidence is the summed weight of the terms in it, where a term is a word or the start
+of a longer one. A logistic curve turns the evidence into the chance that the sentence is toxic, and
+a document is toxic if any sentence is (a noisy-or). The curve is lowered to pass through zero, so
+that a clean text scores the same however long it is; a constant leak stands for toxicity that no
+known term shows.
 """
 
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ _ADAM_RATE, _ADAM_DECAYS = 0.1, (0.9, 0.99)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Each term's weight, and the leak as a hazard. A term that is a whole word ends in `WORD_END`."""
+    """Each term's weight, and the leak as a hazard. A whole word's term ends in `WORD_END`."""
 
     weights: dict[str, float]
     leak: float
@@ -45,7 +46,8 @@ def word_terms(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
 def sentence_offsets(texts: pa.Array) -> np.ndarray:
     """The bytes of the joined texts at which sentences start, followed by where the last one ends.
 
-    A sentence ends with its text or line, at an ideographic full stop, or at one of .!? before a space.
+    A sentence ends with its text or line, at an ideographic full stop, or at one of .!? before a
+    space.
     """
     data, text_offsets = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)

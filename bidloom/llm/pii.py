@@ -41,7 +41,7 @@ class Span(NamedTuple):
 def find_pii(
     docs: DataFrame, text: str = "text", cascade: Sequence[Transducer] | None = None
 ) -> DataFrame:
-    """Add `pii`: each text's spans (kind, start, end, disguised), by kind as in `KINDS`, then start.
+    """Add `pii`: each text's spans (kind, start, end, disguised), by `KINDS`, then by start.
 
     Spans may overlap, as when a disguise hides only part of an address. A null or empty text has
     none. Rows are treated one by one, with no shuffle, so repeated rows get equal spans.

@@ -1,7 +1,7 @@
 """Each corpus operator as a report over a folder of tables.
 
-The folder holds `documents` (doc_id, text, source), `pages` (page_id, url, html), `benchmark` (item_id,
-text) and `labels` (doc_id, toxic), each as NAME.parquet.
+The folder holds `documents` (doc_id, text, source), `pages` (page_id, url, html), `benchmark`
+(item_id, text) and `labels` (doc_id, toxic), each as NAME.parquet.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,9 +32,10 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's plainly written identifiers, counted by kind and digested, and all its `spans`.
+    """Each document's plainly written identifiers, counted and digested, and all its `spans`.
 
-    Spans are listed as kind:start:end. They include the `n_disguised` that only deobfuscation finds.
+    Spans are listed as kind:start:end. They include the `n_disguised` that only deobfuscation
+    finds.
     """
 
     def listed(spans: Column) -> Column:
@@ -55,7 +56,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages in the shared folder, and report each one as the salvage reader finds it."""
+    """Archive all pages in the shared folder, and report each as the salvage reader finds it."""
     folder = new_workspace(spark, "archives")
     warc.write_archives(corpus_table(spark, data_dir, "pages"), folder)
     headers = F.col("headers")
@@ -83,7 +84,7 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word passages of the benchmark, and of which items."""
+    """How many of each document's words lie in ten-word benchmark passages, and of which items."""
     n_words = F.size(ascii_words("text")).cast("long")
     docs = corpus_table(spark, data_dir).withColumn("n_words", n_words)
     item_names = F.sort_array(F.col("item_ids").cast("array<string>"))
@@ -100,8 +101,8 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document in 40 shards that all have the corpus's mixture of sources.
 
-    `law` says what is balanced, which is rows. Another number of shards moves every cut, so there is no
-    `grown_shard` that a document would be sure to have with one more.
+    `law` says what is balanced, which is rows. Another number of shards moves every cut, so there
+    is no `grown_shard` that a document would be sure to have with one more.
     """
     content = whole_text("text").cast("binary")
     entries = corpus_table(spark, data_dir).select(
@@ -123,7 +124,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    """Each document's class and links, at a Jaccard similarity of 0.8 on five-word shingles."""
     return similarity_classes(corpus_table(spark, data_dir))
 
 
@@ -134,7 +135,9 @@ def is_held_out() -> Column:
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model of the documents' toxicity, from the folder's labels that aren't held out."""
-    return train_toxicity(docs, corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+    return train_toxicity(
+        docs, corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out())
+    )
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,13 +34,13 @@ def sample_segmentations(
 ) -> DataFrame:
     """Add `segmentations`: `samples` distinct ones of each whole text, drawn without replacement.
 
-    A segmentation's probability is in proportion to that of its pieces to the power `alpha`. Each has
-    its `ids`, `log_prob` and `log_inclusion`; weights of exp(log_prob - log_inclusion) give unbiased
-    expectations. `round_trip` says that the ids were decoded again and gave the text.
+    A segmentation's probability is in proportion to that of its pieces to the power `alpha`. Each
+    has its `ids`, `log_prob` and `log_inclusion`; weights of exp(log_prob - log_inclusion) give
+    unbiased expectations. `round_trip` says that the ids were decoded again and gave the text.
 
-    The draw depends only on the seed, the row's key and its text, so a retried task or a repeated row
-    draws the same; a null key is a key like any other. A text with too few segmentations gets them
-    all, with certain inclusion. A null or empty text has one, without ids.
+    The draw depends only on the seed, the row's key and its text, so a retried task or a repeated
+    row draws the same; a null key is a key like any other. A text with too few segmentations gets
+    them all, with certain inclusion. A null or empty text has one, without ids.
     """
     if samples < 1 or not alpha >= 0:
         raise ValueError("samples must be positive, and alpha must not be negative")
@@ -78,7 +78,12 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "ids") -> DataF
 
 
 def draw_samples(
-    texts: pa.Array, seeds: np.ndarray, model: PieceModel, trie: PieceTrie, samples: int, alpha: float
+    texts: pa.Array,
+    seeds: np.ndarray,
+    model: PieceModel,
+    trie: PieceTrie,
+    samples: int,
+    alpha: float,
 ) -> list[list[Sample]]:
     """The samples of each of some texts, from its unsigned 64-bit seed."""
     data, offsets = flat_bytes(texts)
@@ -103,7 +108,9 @@ def _surface_table(model: PieceModel) -> pa.Array:
 def _decoded(id_lists: pa.ListArray, surfaces: pa.Array) -> pa.Array:
     invalid = len(surfaces) - 1
     ids = id_lists.flatten().fill_null(invalid).to_numpy()
-    data, piece_offsets = flat_bytes(surfaces.take(np.where(ids < 0, invalid, ids.clip(0, invalid))))
+    data, piece_offsets = flat_bytes(
+        surfaces.take(np.where(ids < 0, invalid, ids.clip(0, invalid)))
+    )
     list_offsets = offsets_of(pc.list_value_length(id_lists).to_numpy())
     spaced = split_bytes(data, piece_offsets[list_offsets]).to_pylist()
     return pa.array([one.removeprefix(b" ") for one in spaced], pa.binary())

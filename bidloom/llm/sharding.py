@@ -1,9 +1,9 @@
 """Cutting a corpus into equal shards that each have the mixture of the whole.
 
-The rows of each stratum are shuffled by a seeded hash and spaced evenly between 0 and 1. Sorting all
-rows by that fraction interleaves the strata in proportion, so any stretch of the order, whether a shard
-or a training batch inside one, has the corpus's mixture. All of it runs in the JVM, and both rankings go
-by narrow ranges, so that no task sees a whole stratum or shard.
+The rows of each stratum are shuffled by a seeded hash and spaced evenly between 0 and 1. Sorting
+all rows by that fraction interleaves the strata in proportion, so any stretch of the order, whether
+a shard or a training batch inside one, has the corpus's mixture. All of it runs in the JVM, and
+both rankings go by narrow ranges, so that no task sees a whole stratum or shard.
 """
 
 from collections.abc import Sequence
@@ -30,10 +30,11 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's `shard`, and its `slot` there, both counted from 0 without gaps.
 
-    Shards differ by at most one row; with too few rows the last ones stay empty. The result depends on
-    the seed, the strata and the `key` columns, and not on how the table is partitioned. Rows without a
-    stratum form one of their own. Rows with equal keys, null or not, get different slots in no set
-    order. Whole rows are shuffled twice, so leave out wide columns when only a manifest is wanted.
+    Shards differ by at most one row; with too few rows the last ones stay empty. The result depends
+    on the seed, the strata and the `key` columns, and not on how the table is partitioned. Rows
+    without a stratum form one of their own. Rows with equal keys, null or not, get different slots
+    in no set order. Whole rows are shuffled twice, so leave out wide columns when only a manifest
+    is wanted.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -58,9 +59,11 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards`: a folder for each shard, whose files follow slot order."""
+    """Write the result of `assign_shards`: a folder per shard, with files in slot order."""
     tasks = task_count(sharded.sparkSession)
-    ordered = sharded.repartitionByRange(tasks, "shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered = sharded.repartitionByRange(tasks, "shard", "slot").sortWithinPartitions(
+        "shard", "slot"
+    )
     ordered.write.partitionBy("shard").parquet(path)
 
 
@@ -70,7 +73,7 @@ def _unit_interval(hashed: Column) -> Column:
 
 
 def _place(shards: int) -> Column:
-    """The shard and slot of a `rank` among `group_size` rows. The first shards take the remainder."""
+    """The shard and slot of a `rank` among `group_size` rows. The first shards are longer."""
     rank, total = F.col("rank"), F.col("group_size")
     size, longer = F.call_function("div", total, F.lit(shards)), total % shards
     in_longer = rank < longer * (size + 1)

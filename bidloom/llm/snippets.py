@@ -44,7 +44,7 @@ def cut_snippets(data: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarr
 
 
 def single_windows(data: np.ndarray, snippets: np.ndarray, window: int) -> np.ndarray:
-    """Each window of the snippets as a snippet of its own, anchored by the hash of all its bytes."""
+    """Each window of the snippets as a snippet of its own, anchored by all its bytes."""
     starts = ranges(snippets["start"], snippets["windows"])
     singles = np.rec.fromarrays([starts, np.ones_like(starts), np.zeros_like(starts)], SNIPPET)
     for word in snippet_bytes(data, singles, window, -(-window // 8) * 8).view("<u8").T:
@@ -53,7 +53,7 @@ def single_windows(data: np.ndarray, snippets: np.ndarray, window: int) -> np.nd
 
 
 def snippet_bytes(data: np.ndarray, snippets: np.ndarray, window: int, width: int) -> np.ndarray:
-    """The snippets' bytes as zero-padded rows. `data` must go on for `width` bytes after each start."""
+    """The snippets as zero-padded rows. `data` must have `width` bytes from each start on."""
     rows = np.lib.stride_tricks.sliding_window_view(data, width)[snippets["start"]]
     rows *= np.arange(width, dtype=np.int16) < (snippets["windows"] + (window - 1))[:, None]
     return rows

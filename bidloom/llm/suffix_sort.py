@@ -1,9 +1,9 @@
 """Suffix sorting by bucket-pointer refinement (Schürmann and Stoye, 2007), to a limited depth.
 
-Suffixes start in buckets by their first q bytes, and each has a pointer to its bucket's place in the
-suffix array. A bucket whose suffixes agree on `offset` bytes is refined by sorting them on the pointers
-of the suffixes `offset` bytes later, and its parts are refined in turn, q bytes further on. Pointers are
-updated at once, so each refinement sharpens the keys of all that follow.
+Suffixes start in buckets by their first q bytes, and each has a pointer to its bucket's place in
+the suffix array. A bucket whose suffixes agree on `offset` bytes is refined by sorting them on the
+pointers of the suffixes `offset` bytes later, and its parts are refined in turn, q bytes further
+on. Pointers are updated at once, so each refinement sharpens the keys of all that follow.
 """
 
 from itertools import pairwise
@@ -18,7 +18,7 @@ _SUFFIXES_PER_STEP = 1 << 14
 
 
 def sort_suffixes(grams: np.ndarray, depth: int) -> np.ndarray:
-    """The suffix array of a text, given its `eight_byte_grams`, in order to at least `depth` bytes."""
+    """A text's suffix array, from its `eight_byte_grams`, in order to at least `depth` bytes."""
     suffixes = np.argsort(grams)
     # What lies beyond the end sorts before every suffix.
     pointers = np.full(len(grams) + depth, -1, np.int64)
@@ -45,8 +45,10 @@ def sort_suffixes(grams: np.ndarray, depth: int) -> np.ndarray:
     return suffixes
 
 
-def equal_windows(data: np.ndarray, is_start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The marked windows of `length` bytes in sorted order, and which of them differ from the last."""
+def equal_windows(
+    data: np.ndarray, is_start: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The marked windows of `length` bytes in order, and which differ from the one before."""
     grams = eight_byte_grams(data)
     suffixes = sort_suffixes(grams, length)
     starts = suffixes.compress(is_start.take(suffixes))

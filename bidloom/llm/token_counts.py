@@ -78,9 +78,9 @@ class LongestMatchAutomaton:
 def count_tokens(docs: DataFrame, pieces: Iterable[str], text: str = "text") -> DataFrame:
     """Add each text's `n_words`, `n_tokens` and `n_unknown` under a word-piece vocabulary.
 
-    Case is kept and words may have any length. A word that the vocabulary can't spell is one unknown
-    token. A null or empty text counts 0 throughout. Rows are treated one by one, with no shuffle, so
-    repeated rows get equal counts.
+    Case is kept and words may have any length. A word that the vocabulary can't spell is one
+    unknown token. A null or empty text counts 0 throughout. Rows are treated one by one, with no
+    shuffle, so repeated rows get equal counts.
     """
     automaton = LongestMatchAutomaton(pieces)
 

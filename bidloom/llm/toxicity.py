@@ -1,8 +1,8 @@
-"""Scoring documents for toxicity and locating the sentences at fault, by multiple-instance learning.
+"""Scoring toxicity and locating the sentences at fault, by multiple-instance learning.
 
-Training takes a bounded sample of labelled documents. Spark counts all their terms, picks those that
-are significantly more common in toxic ones, and finds the sentences that hold them. Only that small
-table of occurrences is collected, to fit the model in `noisy_or`. No word list is built in.
+Training takes a bounded sample of labelled documents. Spark counts all their terms, picks those
+that are significantly more common in toxic ones, and finds the sentences that hold them. Only that
+small table of occurrences is collected, to fit the model in `noisy_or`. No word list is built in.
 """
 
 from collections.abc import Iterable, Iterator
@@ -44,10 +44,10 @@ REJECT_FROM = 0.7
 class TrainingSettings:
     """How a toxicity model is fitted.
 
-    At most `max_examples` labelled documents are used, chosen by a seeded hash of their ids. The model
-    has at most `max_terms` terms. Each is at least `min_lift` times as common in toxic documents, with a
-    G-statistic of at least `min_significance`. `l2` is the penalty on a term that is just significant,
-    and falls as the evidence for a term grows.
+    At most `max_examples` labelled documents are used, chosen by a seeded hash of their ids. The
+    model has at most `max_terms` terms. Each is at least `min_lift` times as common in toxic
+    documents, with a G-statistic of at least `min_significance`. `l2` is the penalty on a term that
+    is just significant, and falls as the evidence for a term grows.
     """
 
     max_examples: int = 20_000
@@ -68,9 +68,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn a sentence model from `labels`, which give some ids a `toxic` of 0 or 1.
 
-    Labels with a null id or value are ignored, and a null text is empty. Equal texts count once, and
-    where the labels of an id or a text disagree it is toxic. Without examples of both kinds the model has
-    no terms, and gives every text the same score; without any toxic one, that is 0.
+    Labels with a null id or value are ignored, and a null text is empty. Equal texts count once,
+    and where the labels of an id or a text disagree it is toxic. Without examples of both kinds the
+    model has no terms, and gives every text the same score; without any toxic one, that is 0.
     """
     examples = _examples(docs, labels, settings, doc_id, text)
     counts = dict(examples.groupBy("toxic").count().collect())
@@ -88,8 +88,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `toxicity`, from 0 to 1, and the `toxic_sentences` whose own score reaches the threshold.
 
-    Each has its `score`, and its `start` and `end` in code points. A null or empty text scores like any
-    text without known terms. Rows are treated one by one, with no shuffle, and only by their text.
+    Each has its `score`, and its `start` and `end` in code points. A null or empty text scores like
+    any text without known terms. Rows are treated one by one, with no shuffle, and only by their
+    text.
     """
 
     def score(texts: pa.Array) -> list:
@@ -134,7 +135,9 @@ def _examples(
     by_id = known.groupBy("id").agg(F.max("toxic").alias("toxic"))
     sample = by_id.orderBy(F.xxhash64(F.lit(settings.seed), "id")).limit(settings.max_examples)
     texts = docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text"))
-    return staged(texts.join(key_table(sample), "id").groupBy("text").agg(F.max("toxic").alias("toxic")))
+    return staged(
+        texts.join(key_table(sample), "id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    )
 
 
 def _significant_terms(
@@ -142,19 +145,25 @@ def _significant_terms(
 ) -> dict[str, float]:
     """The terms that best tell toxic documents from clean ones, with their G-statistics."""
     partial = examples.mapInArrow(_document_frequencies, "term string, toxic long, total long")
-    terms = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+    terms = partial.groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("total").alias("total")
+    )
     toxic, clean = F.col("toxic"), F.col("total") - F.col("toxic")
     all_toxic, all_clean = F.lit(counts[True]), F.lit(counts[False])
     split = _log_likelihood(toxic, clean) + _log_likelihood(all_toxic - toxic, all_clean - clean)
     g_statistic = 2 * (split - _log_likelihood(all_toxic, all_clean))
     lifted = terms.where(toxic * all_clean >= clean * all_toxic * settings.min_lift)
-    tested = lifted.select("term", g_statistic.alias("g")).where(F.col("g") >= settings.min_significance)
+    tested = lifted.select("term", g_statistic.alias("g")).where(
+        F.col("g") >= settings.min_significance
+    )
     return dict(tested.orderBy(F.desc("g"), "term").limit(settings.max_terms).collect())
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
     """Of so many labels, under their own rate."""
-    one, other = (F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
+    one, other = (
+        F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean)
+    )
     return one + other
 
 
@@ -169,12 +178,14 @@ def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
             documents, found = np.divmod(pairs[run_starts(pairs)], 1 << 32)
             is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[documents]
             size = len(encoded.dictionary)
-            counts = np.bincount(found[is_toxic], minlength=size), np.bincount(found, minlength=size)
+            counts = np.bincount(found[is_toxic], minlength=size), np.bincount(
+                found, minlength=size
+            )
             yield pa.record_batch([encoded.dictionary, *counts], ["term", "toxic", "total"])
 
 
 def _occurrences(examples: DataFrame, chosen: list[str]) -> tuple[np.ndarray, ...]:
-    """The examples' labels and the places of the chosen terms, in the form that `fit_weights` takes."""
+    """The examples' labels and the places of the chosen terms, as `fit_weights` takes them."""
 
     def locate(texts: pa.Array) -> list:
         words = split_words(texts)
@@ -183,21 +194,29 @@ def _occurrences(examples: DataFrame, chosen: list[str]) -> tuple[np.ndarray, ..
         positions, found = _in_reading_order(words, owners[known >= 0], known[known >= 0])
         sentences = owners_of(sentence_offsets(texts), words.starts[positions])
         documents = owners_of(words.offsets, positions)
-        return [lists_by_owner(documents, len(texts), term=found, opens_sentence=run_starts(sentences))]
+        return [
+            lists_by_owner(documents, len(texts), term=found, opens_sentence=run_starts(sentences))
+        ]
 
     schema = "found array<struct<term int, opens_sentence boolean>>"
     located = with_computed(examples, locate, schema, F.col("text"))
     narrow = located.select(F.xxhash64("text").alias("order"), "toxic", "found")
     table = narrow.toArrow().sort_by("order")
     found = table["found"].combine_chunks()
-    terms, opens_sentence = (field.to_numpy(zero_copy_only=False) for field in found.flatten().flatten())
+    terms, opens_sentence = (
+        field.to_numpy(zero_copy_only=False) for field in found.flatten().flatten()
+    )
     documents = pc.list_parent_indices(found).to_numpy()[opens_sentence]
     return table["toxic"].to_numpy(), documents, np.cumsum(opens_sentence) - 1, terms
 
 
-def _in_reading_order(words: Words, owners: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+def _in_reading_order(
+    words: Words, owners: np.ndarray, terms: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Spread terms from the vocabulary's entries that own them to each word: (word, term) pairs."""
     offsets = offsets_of(np.bincount(owners, minlength=len(words.vocabulary)))
     counts = np.diff(offsets).take(words.ids)
     by_owner = terms[np.argsort(owners, kind="stable")]
-    return np.repeat(np.arange(len(counts)), counts), by_owner[ranges(offsets.take(words.ids), counts)]
+    return np.repeat(np.arange(len(counts)), counts), by_owner[
+        ranges(offsets.take(words.ids), counts)
+    ]

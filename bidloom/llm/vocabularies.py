@@ -1,4 +1,4 @@
-"""Reading the vocabularies of published tokenizers. Files are read once and shipped with the job."""
+"""The vocabularies of published tokenizers. Files are read once and shipped with the job."""
 
 import os
 from dataclasses import dataclass
@@ -38,8 +38,8 @@ class PieceModel:
 def read_piece_model(path: str | None = None) -> PieceModel:
     """Read a SentencePiece model.
 
-    A unigram model's scores are log probabilities. A BPE model has only merge ranks, which are turned
-    into probabilities by Zipf's law.
+    A unigram model's scores are log probabilities. A BPE model has only merge ranks, which are
+    turned into probabilities by Zipf's law.
     """
     processor = SentencePieceProcessor(model_file=path or default_model_path())
     surfaces, text_ids, byte_ids = [], [], {}
@@ -63,7 +63,9 @@ def read_piece_model(path: str | None = None) -> PieceModel:
         scores = np.log(weights / weights.sum())
     log_probs = np.full(len(surfaces), scores.min())
     log_probs[text_ids] = scores
-    return PieceModel(surfaces, log_probs, text_ids, np.array([byte_ids[b] for b in sorted(byte_ids)]))
+    return PieceModel(
+        surfaces, log_probs, text_ids, np.array([byte_ids[b] for b in sorted(byte_ids)])
+    )
 
 
 def read_word_pieces(path: str | None = None) -> set[str]:

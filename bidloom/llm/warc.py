@@ -32,7 +32,9 @@ PAGE_ID_FIELD = "page-id"
 REFERS_TO_PAGE_FIELD = "refers-to-page-id"
 
 _IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _ENTRIES = pa.schema(
     {
         "path": pa.string(),
@@ -54,10 +56,10 @@ def write_archives(
     records_per_file: int = 5000,
     captured_at: datetime | None = None,
 ) -> None:
-    """Write a record for each of the `pages` (page_id, url, html) into a new folder of .warc.gz files.
+    """Write a record per page (page_id, url, html) into a new folder of .warc.gz files.
 
-    Of the pages that share a payload of at least `min_revisit_bytes`, the one with the largest id is
-    the response and the others revisit it. A null html is an empty payload, and a null url is
+    Of the pages that share a payload of at least `min_revisit_bytes`, the one with the largest id
+    is the response and the others revisit it. A null html is an empty payload, and a null url is
     about:blank. A page without an id counts as the smallest; repeated rows give equal records.
     """
     moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
@@ -80,8 +82,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """A row for each sound record, and for each quarantined gap, of the archives at a path or glob.
 
     Both have their file's `path` and their bytes from `start` to `end`. A record has `headers` with
-    names in lower case, `http_head` and `payload`. A gap instead has `damage`, the check that failed.
-    An empty file has no rows. A task holds one whole file at a time, so it must be under 2 GB.
+    names in lower case, `http_head` and `payload`. A gap instead has `damage`, the check that
+    failed. An empty file has no rows. A task holds one whole file at a time, so it must be under 2
+    GB.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_salvaged, from_arrow_schema(_ENTRIES))
@@ -103,7 +106,7 @@ def declared_payload_bytes() -> Column:
 
 
 def _with_originals(pages: DataFrame) -> DataFrame:
-    """Give each `page` the `original` of its `payload`. Salts spread a common payload over all tasks."""
+    """Give each `page` the `original` of its `payload`. Salts spread a common payload out."""
     salt = F.pmod(F.hash("page_id", "url"), F.lit(task_count(pages.sparkSession)))
     keyed = pages.select(
         F.struct("page_id", "url").alias("page"),
@@ -151,7 +154,8 @@ def _target_uri(page: dict) -> str:
 def _as_line(member: bytes) -> bytes:
     """A member less its final zero byte, which Spark's text writer puts back as the line separator.
 
-    That byte is the highest of the record's size. From 16 MiB on, an empty member supplies the zero.
+    That byte is the highest of the record's size. From 16 MiB on, an empty member supplies the
+    zero.
     """
     return (member if member[-1] == 0 else member + gzip_member(b""))[:-1]
 

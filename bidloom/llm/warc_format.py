@@ -69,8 +69,9 @@ def split_block(record: Record) -> tuple[str | None, bytes]:
 def salvage(data: bytes) -> Iterator[Record | Gap]:
     """The sound records of a plain or gzipped archive, and the gaps between them.
 
-    Lengths in damaged bytes can't be trusted. So after a failed check the search for a gzip member or
-    version line resumes one byte further on, and the gap lasts until a candidate passes all checks.
+    Lengths in damaged bytes can't be trusted. So after a failed check the search for a gzip member
+    or version line resumes one byte further on, and the gap lasts until a candidate passes all
+    checks.
     """
     return _scan(data, _MEMBER_OR_VERSION_LINE)
 
@@ -144,4 +145,6 @@ def _matches_digest(block: bytes, label: str) -> bool:
     if algorithm not in _DIGEST_ALGORITHMS:
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    return stated.rstrip("=") in (
+        digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")
+    )

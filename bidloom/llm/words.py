@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from bidloom.llm.arrays import flat_bytes, offsets_of, ranges, split_bytes
 
 _IS_WORD_BYTE = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
-# How UTF-8 begins the blocks of Latin-1, general and CJK punctuation, and their bytes per character.
+# How UTF-8 begins the Latin-1, general and CJK punctuation blocks, and their bytes per character.
 _PUNCTUATION_BLOCKS = {b"\xc2": 2, b"\xe2\x80": 3, b"\xe3\x80": 3}
 
 
@@ -17,9 +17,9 @@ _PUNCTUATION_BLOCKS = {b"\xc2": 2, b"\xe2\x80": 3, b"\xe3\x80": 3}
 class Words:
     """The words of some texts in reading order.
 
-    Word i is `vocabulary[ids[i]]` and starts at byte `starts[i]` of the joined texts. Text t has the
-    words from `offsets[t]` to `offsets[t + 1]`. A word that was written in several cases has an entry
-    in the vocabulary for each.
+    Word i is `vocabulary[ids[i]]` and starts at byte `starts[i]` of the joined texts. Text t has
+    the words from `offsets[t]` to `offsets[t + 1]`. A word that was written in several cases has an
+    entry in the vocabulary for each.
     """
 
     vocabulary: pa.Array

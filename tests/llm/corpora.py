@@ -14,7 +14,9 @@ _SYLLABLES = ("ka", "lo", "mi", "né", "su", "tra", "ven", "zü", "po", "ri", "s
 def prose(seed: int, words: int) -> str:
     """So many random words."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 LONG_TEXT = prose(1, 60_000)

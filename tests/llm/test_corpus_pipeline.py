@@ -9,7 +9,9 @@ from tests.llm.corpora import prose
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN = {doc_id: prose(doc_id, 60) for doc_id in range(60)}
-TOXIC = {doc_id: f"{prose(doc_id, 30)} grobnak {prose(-doc_id - 0.5, 30)}" for doc_id in range(100, 120)}
+TOXIC = {
+    doc_id: f"{prose(doc_id, 30)} grobnak {prose(-doc_id - 0.5, 30)}" for doc_id in range(100, 120)
+}
 COPIES = {200: CLEAN[3], 201: CLEAN[4] + " more", 501: ""}
 QUESTION = prose(999, 15)
 LEAKS = {300: f"{prose(300, 30)} {QUESTION.upper()}"}
@@ -20,8 +22,12 @@ KEPT = CLEAN | {400: "Write to ann [at] example [dot] org.", 500: None, None: pr
 def folder(frame, tmp_path):
     def write(texts):
         tables = {
-            "documents": frame(DOCUMENT, [(i, t, None, "web", t and len(t) or None) for i, t in texts.items()]),
-            "labels": frame("doc_id long, toxic int", [(i, int(i in TOXIC)) for i in CLEAN | TOXIC]),
+            "documents": frame(
+                DOCUMENT, [(i, t, None, "web", t and len(t) or None) for i, t in texts.items()]
+            ),
+            "labels": frame(
+                "doc_id long, toxic int", [(i, int(i in TOXIC)) for i in CLEAN | TOXIC]
+            ),
             "benchmark": frame("item_id long, text string", [(1, QUESTION.upper())]),
         }
         for name, rows in tables.items():
@@ -37,7 +43,9 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, folder):
     for (_, stage), planted in zip(corpus_pipeline.STAGES, [TOXIC, COPIES, LEAKS, {}]):
         before, docs = docs, staged(stage(spark, docs, data_dir))
         assert docs.dtypes == source.dtypes
-        assert {r.doc_id for r in before.collect()} - {r.doc_id for r in docs.collect()} == set(planted)
+        assert {
+            r.doc_id for r in before.collect()
+        } - {r.doc_id for r in docs.collect()} == set(planted)
 
     rows = corpus_pipeline.tokenize(spark, docs, data_dir).collect()
     assert {row.doc_id: row.text for row in rows} == KEPT | {400: "Write to [EMAIL]."}

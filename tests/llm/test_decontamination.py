@@ -50,13 +50,17 @@ def assert_like_brute_force(rows, items):
 
 
 @pytest.mark.parametrize("bounds", [(), ("BYTES",), ("BYTES", "KEYS")])
-def test_every_window_is_found_among_ties_by_each_way_of_joining(corpus, frame, monkeypatch, bounds):
+def test_every_window_is_found_among_ties_by_each_way_of_joining(
+    corpus, frame, monkeypatch, bounds
+):
     for bound in bounds:
         monkeypatch.setattr(decontamination, f"MAX_BROADCAST_{bound}", 0)
     chance = random.Random(len(bounds))
 
     def babble(words):
-        return "".join(chance.choice("aAb") + chance.choice([" ", ",\n", "_"]) for _ in range(words))
+        return "".join(
+            chance.choice("aAb") + chance.choice([" ", ",\n", "_"]) for _ in range(words)
+        )
 
     items = [*enumerate(map(babble, [7, 8, 9, 10, 10, 11, 25])), (7, "É"), (8, "b c b")]
     docs = [(at, babble(at) + chance.choice(["", "É", "é", "c b"])) for at in range(150)]
@@ -74,7 +78,14 @@ def test_nine_shared_words_are_not_enough(corpus, frame):
 
 
 def test_odd_rows_and_empty_tables(odd_docs, no_docs, frame):
-    items = [(1, None), (2, "..."), (3, prose(2, 12)), (3, prose(2, 12)), (None, "ONE"), (4, LONG_TEXT[-200:])]
+    items = [
+        (1, None),
+        (2, "..."),
+        (3, prose(2, 12)),
+        (3, prose(2, 12)),
+        (None, "ONE"),
+        (4, LONG_TEXT[-200:]),
+    ]
     benchmark = frame(ITEM, items)
     rows = find_contamination(odd_docs, benchmark).collect()
     assert_rows_survive(rows)

@@ -17,19 +17,25 @@ def shingles(text):
 @pytest.mark.parametrize(("length", "error"), [(3, 0), (60, 0), (5000, 0.2)])
 def test_estimates_are_exact_for_short_texts_and_close_for_long_ones(frame, length, error):
     words = prose(1, length).split()
-    others = [" ".join(words[: length * part // 4]) + " " + prose(2, length // 2) for part in range(5)]
+    others = [
+        " ".join(words[: length * part // 4]) + " " + prose(2, length // 2) for part in range(5)
+    ]
     pairs = frame("text string, other string", [(" ".join(words), other) for other in others])
     for row in compare_texts(pairs, "text", ["other"]).collect():
         one, other = shingles(row.text), shingles(row.other)
         assert row.text_shingles == pytest.approx(len(one), rel=error)
-        assert row.other_resemblance == pytest.approx(len(one & other) / len(one | other), abs=error / 2)
+        assert row.other_resemblance == pytest.approx(
+            len(one & other) / len(one | other), abs=error / 2
+        )
         assert row.other_containment == pytest.approx(len(one & other) / len(one), abs=error / 2)
 
 
 def test_the_sketches_of_parts_merge_into_that_of_the_whole(frame):
     words = prose(3, 7000).split()
     parts = [("book", " ".join(words[start : start + 1004])) for start in range(0, 7000, 1000)]
-    rows = frame("work string, text string", [*parts, *parts, (None, " ".join(words)), ("blank", None)])
+    rows = frame(
+        "work string, text string", [*parts, *parts, (None, " ".join(words)), ("blank", None)]
+    )
     merged = dict(merge_by(rows.withColumn("sketch", sketch("text")), ["work"]).collect())
     assert merged["book"] == merged[None] == sorted(set(merged[None]))
     assert (len(merged["book"]), merged["blank"]) == (128, [])
@@ -40,7 +46,9 @@ def test_the_sketches_of_parts_merge_into_that_of_the_whole(frame):
 
 
 def test_case_and_punctuation_are_ignored_unless_they_are_all_there_is(frame):
-    pairs = [("Où va, le monde?", "OÙ  va\nle monde"), (None, ""), ("?!", "?!"), ("?!", "..."), ("", "a")]
+    pairs = [
+        ("Où va, le monde?", "OÙ  va\nle monde"), (None, ""), ("?!", "?!"), ("?!", "..."), ("", "a")
+    ]
     rows = compare_texts(frame("a string, b string", pairs), "a", ["b"]).collect()
     assert [row.b_resemblance for row in rows] == [1, 1, 1, 0, 0]
     assert [row.b_containment for row in rows] == [1, 1, 1, 0, 1]
@@ -50,7 +58,9 @@ def test_odd_rows_and_empty_tables_without_python(odd_docs, no_docs):
     compared = compare_texts(odd_docs.withColumn("twin", F.col("text")), "text", ["twin"])
     rows = compared.collect()
     assert_rows_survive(rows)
-    assert all(row.text_fingerprint == row.twin_fingerprint and row.twin_resemblance == 1 for row in rows)
+    assert all(
+        row.text_fingerprint == row.twin_fingerprint and row.twin_resemblance == 1 for row in rows
+    )
     assert {(row.text_fingerprint, row.text_shingles) for row in rows if not row.text} == {("", 0)}
     assert not runs_python(compared)
     assert compare_texts(no_docs, "text", []).collect() == []

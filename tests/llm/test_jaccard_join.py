@@ -66,7 +66,9 @@ def test_classes_and_link_counts_do_not_depend_on_the_blocks(corpus, monkeypatch
     monkeypatch.setattr(jaccard_join, "BLOCK_NODES", block_nodes)
     monkeypatch.setattr(groups, "MAX_BROADCAST_KEYS", block_nodes)
     docs = families()
-    assert Counter(row[:3] for row in similarity_classes(corpus(docs)).collect()) == expected_classes(docs)
+    assert Counter(
+        row[:3] for row in similarity_classes(corpus(docs)).collect()
+    ) == expected_classes(docs)
 
 
 def test_pairs_have_their_exact_similarity_even_at_the_threshold(corpus):
@@ -96,14 +98,18 @@ def test_pruning_keeps_similar_texts_and_drops_those_that_share_only_half():
 
 def test_components_of_a_shuffled_chain_and_a_star(frame):
     chain = random.Random(1).sample(range(64), 64)
-    edges = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(999, n) for n in range(100, 200)]
+    edges = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [
+        (999, n) for n in range(100, 200)
+    ]
     roots = dict(connected_components(frame("node long, root long", edges)).collect())
     assert roots == dict.fromkeys(range(1, 64), 0) | dict.fromkeys([*range(101, 200), 999], 100)
 
 
 def test_odd_rows_are_classified(corpus):
     docs = [*ODD_DOCUMENTS, (7, "..."), (8, "One!"), (9, "“one”"), (10, LONG_TEXT[:-999])]
-    assert Counter(row[:3] for row in similarity_classes(corpus(docs)).collect()) == expected_classes(docs)
+    assert Counter(
+        row[:3] for row in similarity_classes(corpus(docs)).collect()
+    ) == expected_classes(docs)
 
 
 def test_one_row_of_each_class_stays(odd_docs):

@@ -84,7 +84,8 @@ def test_a_disguised_identifier_is_found_at_its_source_characters(kind, disguise
 
 
 @pytest.mark.parametrize(
-    "text", ["meet at example.com", "3 @ 4.50", "someone phoned at nine", "Москва. Россия", "1.2.3.256"]
+    "text",
+    ["meet at example.com", "3 @ 4.50", "someone phoned at nine", "Москва. Россия", "1.2.3.256"],
 )
 def test_ordinary_text_has_no_identifier(text):
     assert spans_in(text, standard_cascade()) == []

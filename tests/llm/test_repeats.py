@@ -17,7 +17,9 @@ from bidloom.llm.repeats import remove_repeats
 from bidloom.llm.snippets import cut_snippets
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, id_order, prose
 
-periodic_bytes = st.lists(st.sampled_from([b"a", b"\0", b"ab" * 9, b"\0" * 20, b"\xffcd" * 7]), min_size=1)
+periodic_bytes = st.lists(
+    st.sampled_from([b"a", b"\0", b"ab" * 9, b"\0" * 20, b"\xffcd" * 7]), min_size=1
+)
 
 
 def brute_force(docs, length=50):
@@ -36,7 +38,9 @@ def brute_force(docs, length=50):
 
 
 def assert_like_brute_force(result, docs, length=50):
-    found = [(r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result.collect()]
+    found = [
+        (r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result.collect()
+    ]
     assert Counter(found) == Counter(brute_force(docs, length))
 
 
@@ -53,16 +57,23 @@ def test_suffixes_are_sorted_to_the_depth(data, depth, step):
 def test_snippets_hold_each_window_once_and_equal_windows_share_an_anchor():
     data = (prose(1, 6000) * 2).encode()
     snippets = cut_snippets(np.frombuffer(data, np.uint8), np.array([0, 30, 1000, len(data)]), 50)
-    windows = [(at, anchor) for start, count, anchor in snippets.tolist() for at in range(start, start + count)]
+    windows = [
+        (at, anchor)
+        for start, count, anchor in snippets.tolist()
+        for at in range(start, start + count)
+    ]
     assert [at for at, _ in windows] == [*range(30, 951), *range(1000, len(data) - 49)]
     anchored = {(data[at : at + 50], anchor) for at, anchor in windows}
     assert len(anchored) == len(dict(anchored)) and len(snippets) < len(data) / 10
 
 
 @pytest.mark.parametrize(
-    ("length", "pack_bytes", "hot_snippets"), [(50, 2 << 20, 2000), (50, 2000, 3), (13, 900, 5), (8, 9000, 1)]
+    ("length", "pack_bytes", "hot_snippets"),
+    [(50, 2 << 20, 2000), (50, 2000, 3), (13, 900, 5), (8, 9000, 1)],
 )
-def test_the_result_does_not_depend_on_packs_or_hot_anchors(corpus, monkeypatch, length, pack_bytes, hot_snippets):
+def test_the_result_does_not_depend_on_packs_or_hot_anchors(
+    corpus, monkeypatch, length, pack_bytes, hot_snippets
+):
     monkeypatch.setattr(repeats, "PACK_BYTES", pack_bytes)
     monkeypatch.setattr(repeats, "HOT_SNIPPETS", hot_snippets)
     chance = random.Random(length)
@@ -72,15 +83,26 @@ def test_the_result_does_not_depend_on_packs_or_hot_anchors(corpus, monkeypatch,
         passage = chance.choice([*passages, prose(chance.random(), 10)])
         return passage[chance.choice([0, chance.randrange(60)]) :][: chance.randrange(30, 200)]
 
-    docs = [(chance.randrange(90), "".join(part() for _ in range(chance.randrange(5)))) for _ in range(120)]
+    docs = [
+        (chance.randrange(90), "".join(part() for _ in range(chance.randrange(5))))
+        for _ in range(120)
+    ]
     docs += [(doc_id, docs[0][1]) for doc_id in range(40, 80)]
     assert_like_brute_force(remove_repeats(corpus(docs), length), docs, length)
 
 
 def test_the_edges_of_a_repeat(corpus):
     passage = "".join(map(chr, range(48, 48 + 60)))
-    docs = [(1, passage * 2), (2, f"!{passage[:49]}!"), (3, f"#{passage[:50]}#"), (4, passage[:30]), (5, passage[30:])]
-    removed = {row.doc_id: row.removed for row in remove_repeats(corpus(docs).coalesce(1)).collect()}
+    docs = [
+        (1, passage * 2),
+        (2, f"!{passage[:49]}!"),
+        (3, f"#{passage[:50]}#"),
+        (4, passage[:30]),
+        (5, passage[30:]),
+    ]
+    removed = {
+        row.doc_id: row.removed for row in remove_repeats(corpus(docs).coalesce(1)).collect()
+    }
     assert removed == {1: [], 2: [], 3: [(1, 51)], 4: [], 5: []}
 
 

@@ -37,7 +37,9 @@ def all_segmentations(model, text, alpha):
 
     def spell(rest):
         heads = [end for end in range(1, len(rest) + 1) if rest[:end] in ids]
-        return [(ids[rest[:end]], *tail) for end in heads for tail in spell(rest[end:])] if rest else [()]
+        return [
+            (ids[rest[:end]], *tail) for end in heads for tail in spell(rest[end:])
+        ] if rest else [()]
 
     paths = spell(f" {text}".encode())
     weights = [math.exp(alpha * model.log_probs[list(path)].sum()) for path in paths]
@@ -106,7 +108,9 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs, piece_model):
 
 def test_ids_that_spell_no_text_are_decoded_without_failing(frame, piece_model):
     lone_byte = int(piece_model.byte_ids[0xE2])
-    rows = frame("ids array<int>", [(None,), ([],), ([1, 2],), ([-1, None, 10**6],), ([lone_byte],)])
+    rows = frame(
+        "ids array<int>", [(None,), ([],), ([1, 2],), ([-1, None, 10**6],), ([lone_byte],)]
+    )
     decoded = [row.decoded for row in decode_pieces(rows, piece_model).collect()]
     assert decoded == ["", "", "", "�" * 3, "�"]
 

@@ -49,7 +49,9 @@ def test_sources_of_one_row_spread_over_the_shards(mixed):
 def test_written_shards_are_in_slot_order(mixed, tmp_path):
     write_shards(assign_shards(mixed, 2), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(1251)]
+    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [
+        *range(1251)
+    ]
 
 
 @pytest.mark.parametrize("shards", [1, 3, 40])

@@ -25,7 +25,9 @@ def greedy_count(word, pieces, mark=""):
 def test_the_automaton_counts_what_greedy_matching_does(starting, continuing, words):
     pieces = starting | {"a", "##a", "##b"} | {"##" + piece for piece in continuing}
     automaton = LongestMatchAutomaton(pieces)
-    assert [automaton.count(word) for word in words] == [greedy_count(word, pieces) for word in words]
+    assert [automaton.count(word) for word in words] == [
+        greedy_count(word, pieces) for word in words
+    ]
 
 
 def test_greedy_matching_does_not_backtrack(corpus, tmp_path):

@@ -48,7 +48,9 @@ def test_document_labels_are_enough_to_locate_held_out_sentences(docs, model):
 
 
 def test_sentences_combine_by_noisy_or_and_stems_generalise(corpus, model):
-    rows = score_toxicity(corpus([(0, ""), (1, "Grob. Fine. So grobn!"), (2, "grobnakery")]), model, 0)
+    rows = score_toxicity(
+        corpus([(0, ""), (1, "Grob. Fine. So grobn!"), (2, "grobnakery")]), model, 0
+    )
     empty, mild, unseen = rows.orderBy("doc_id").collect()
     first, second = (sentence.score for sentence in mild.toxic_sentences)
     assert 1 - mild.toxicity == pytest.approx((1 - empty.toxicity) * (1 - first) * (1 - second))
@@ -90,5 +92,7 @@ def test_the_report_is_accurate_on_labels_that_it_never_reads(spark, sample_dir,
 
     flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    corpus_table(spark, sample_dir).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_table(spark, sample_dir).select("doc_id", "text").write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
     assert sorted(toxicity_report(spark, str(tmp_path)).collect()) == sorted(report.collect())

@@ -17,7 +17,9 @@ from bidloom.llm.warc_format import Gap, Record, format_record, gzip_member, sal
 from tests.llm.corpora import prose
 
 PAGE = "page_id long, url string, html string"
-HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2025-01-01T00:00:00Z"}
+HEADERS = {
+    "WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2025-01-01T00:00:00Z"
+}
 BLOCKS = [prose(seed, 30).encode() for seed in range(5)]
 RECORDS = [format_record(HEADERS, block) for block in BLOCKS]
 MEMBERS = [gzip_member(record) for record in RECORDS]
@@ -36,12 +38,19 @@ PAGES = [
 
 def blocks_of(data):
     entries = list(salvage(data))
-    assert [entry.start for entry in entries] + [len(data)] == [0] + [entry.end for entry in entries]
+    assert [entry.start for entry in entries] + [len(data)] == [0] + [
+        entry.end for entry in entries
+    ]
     return [entry.block for entry in entries if isinstance(entry, Record)]
 
 
 @pytest.mark.parametrize("parts", [RECORDS, MEMBERS, [*RECORDS[:2], *MEMBERS[2:]]])
-@given(victim=st.integers(0, 4), at=st.integers(0, 200), cut=st.integers(0, 600), junk=st.binary(max_size=9))
+@given(
+    victim=st.integers(0, 4),
+    at=st.integers(0, 200),
+    cut=st.integers(0, 600),
+    junk=st.binary(max_size=9),
+)
 @settings(max_examples=200, deadline=None)
 def test_damage_to_one_record_loses_no_other(parts, victim, at, cut, junk):
     damaged = parts[victim][:at] + junk + parts[victim][at + cut :]
@@ -83,7 +92,9 @@ def test_the_reader_logs_gaps_by_file(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(RECORDS[3])
     (tmp_path / "empty.warc").touch()
     entries = read_archives(spark, str(tmp_path))
-    assert {bytes(row.payload) for row in sound_records(entries).collect()} == {BLOCKS[0], *BLOCKS[2:4]}
+    assert {bytes(row.payload) for row in sound_records(entries).collect()} == {
+        BLOCKS[0], *BLOCKS[2:4]
+    }
     (gap,) = quarantine_log(entries).collect()
     assert gap.path.endswith("hurt.warc.gz")
     assert (gap.start, gap.end) == (len(MEMBERS[0]), len(MEMBERS[0]) + 50)
@@ -94,12 +105,17 @@ def test_written_files_are_gzip_and_give_back_every_payload(spark, frame, tmp_pa
     clashing = dict.fromkeys(["payload", "digest", "salt", "page"], F.lit(0))
     folder = tmp_path / "archives"
     write_archives(frame(PAGE, pages).withColumns(clashing), str(folder), 1, records_per_file=4)
-    assert sum(len(blocks_of(gzip.decompress(f.read_bytes()))) for f in folder.glob("*.warc.gz")) == 10
+    assert sum(
+        len(blocks_of(gzip.decompress(f.read_bytes()))) for f in folder.glob("*.warc.gz")
+    ) == 10
 
     records = read_archives(spark, str(folder)).collect()
     by_id = {row.headers["warc-record-id"]: row for row in records}
     restored = [
-        (row.headers.get("page-id"), by_id.get(row.headers.get("warc-refers-to"), row).payload.decode())
+        (
+            row.headers.get("page-id"),
+            by_id.get(row.headers.get("warc-refers-to"), row).payload.decode(),
+        )
         for row in records
     ]
     assert Counter(restored) == Counter((page and str(page), html or "") for page, _, html in pages)
@@ -117,4 +133,6 @@ def test_the_report_names_each_payloads_response(spark, frame, tmp_path, pages):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         role = ("response", None) if page_id == response else ("revisit", response)
         expected.append((page_id, len(payload), digest, *role))
-    assert Counter(map(tuple, archive_round_trip(spark, str(tmp_path)).collect())) == Counter(expected)
+    assert Counter(
+        map(tuple, archive_round_trip(spark, str(tmp_path)).collect())
+    ) == Counter(expected)
