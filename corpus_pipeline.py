@@ -1,7 +1,7 @@
 """From raw documents to training tokens, with the operators of `bidloom.llm`.
 
-Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus's tables. All but the
-last return the columns of `documents`.
+Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus's tables. All but
+the last return the columns of `documents`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +23,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies; null and empty texts are one."""
+    """Keep the first of each group of copies and near copies; null and empty texts are one."""
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop documents that have ten words in a row of a benchmark item, or all of a shorter one."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -38,7 +38,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add three distinct sampled segmentations to each document, or one without ids to an empty one."""
+    """Add three distinct sampled segmentations to each text, or to an empty one a single one."""
     return sample_segmentations(docs, read_piece_model())
 
 
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each one's result is written to the shared folder and reread."""
+    """Apply the stages to `documents`, writing each result to the shared folder."""
     docs = corpus_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
