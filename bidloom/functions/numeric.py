@@ -21,6 +21,11 @@ def as_column(column: ColumnLike) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(name: str) -> Column:
+    """The top-level column of exactly this name, whatever dots or quotes are in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def present(value: ColumnLike) -> Column:
     """The value, with NaN turned into null."""
     return F.nanvl(value, F.lit(None))

@@ -1,7 +1,6 @@
 """The job that walks through the weeks and retrains the click model when its inputs drift."""
 
 import logging
-from dataclasses import asdict
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +8,8 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.impressions import FLAG_INPUTS
 from bidloom.functions.times import moment, week_of
-from bidloom.models.boosting import train_ctr_model
 from bidloom.models.registry import Registry
-from bidloom.models.training import TrainingSettings, input_example, run_metrics
+from bidloom.models.training import TrainingSettings, run_metrics, train_and_evaluate
 from bidloom.models.trees import TreeModel
 from bidloom.operators.drift import DRIFT_THRESHOLD, largest_ks
 from bidloom.operators.features import drop_unlabeled, select_features
@@ -62,13 +60,9 @@ class _WeeklyExamples:
         return sorted(self.weekly.groupBy("week").agg(F.min(label) < F.max(label)).collect())
 
     def learn(self, week: date | None, registry: Registry) -> TreeModel:
-        """Fit a model to all of a week's rows, and register it."""
-        rows, settings = self.of(week), self.settings
-        params = {f"learned from {week or 'the baseline'}": asdict(settings.boosting)}
-        with registry.start_runs(settings.experiment, params) as (run,):
-            run.model = train_ctr_model(rows, settings.inputs, settings.label, settings.boosting)
-            run.input_example = input_example(rows, settings.inputs)
-        return run.model
+        """Register a model of all of a week's rows, with the holdout metrics of its twin."""
+        name = f"learned from {week or 'the baseline'}"
+        return train_and_evaluate(self.of(week), registry, self.settings, name, refit=True).model
 
     def check(self, week: date, model: TreeModel, trained_on: date | None) -> dict:
         """How far a week lies from the model's training rows, and how well the model ranks it."""

@@ -7,10 +7,14 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from bidloom.functions.impressions import LABEL
+from bidloom.functions.numeric import named
 from bidloom.jobs.defaults import FEATURES_PATH, RAW_PATH, REGISTRY_PATH, SCORES_PATH
 from bidloom.jobs.features import run_feature_build
+from bidloom.models.boosting import BoostingSettings
+from bidloom.models.explaining import explain
 from bidloom.models.registry import CLICK_EXPERIMENT, Registry, Run
 from bidloom.models.training import (
     TrainingSettings,
@@ -19,12 +23,19 @@ from bidloom.models.training import (
     training_examples,
 )
 from bidloom.models.trees import predict_proba
-from bidloom.operators.features import IMPRESSION_ID, drop_copies, with_flags
+from bidloom.operators.features import (
+    IMPRESSION_ID,
+    METADATA,
+    columns_except,
+    drop_copies,
+    with_flags,
+)
 from bidloom.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, columns
 from bidloom.sources.tables import from_records, read_table, write_table
 
 logger = logging.getLogger(__name__)
 
+ALL_COLUMNS_EXPERIMENT = f"{CLICK_EXPERIMENT}_all_columns"
 TUNING_REPORT = columns(
     max_depth=INT,
     learning_rate=DOUBLE,
@@ -48,6 +59,32 @@ def run_training(
     return run
 
 
+def run_training_on_all_columns(
+    spark: SparkSession,
+    table_path: str = FEATURES_PATH,
+    registry_path: str = REGISTRY_PATH,
+    label: str = LABEL,
+    metadata: Sequence[str] = METADATA,
+    experiment: str = ALL_COLUMNS_EXPERIMENT,
+    boosting: BoostingSettings = BoostingSettings(),
+) -> Run:
+    """Train on every column of a feature table but its label and metadata, in the table's order.
+
+    A column that is added to the table joins the next run. The run finishes only with a holdout
+    accuracy and AUC. Bidding can't supply new inputs, so by default it has an experiment of its
+    own.
+    """
+    table = read_table(spark, table_path)
+    inputs = columns_except(table, [label, *metadata])
+    usable = (NumericType, BooleanType)
+    unusable = [name for name in inputs if not isinstance(table.schema[name].dataType, usable)]
+    if unusable or not inputs:
+        raise ValueError(f"{table_path} needs numeric inputs; list others as metadata: {unusable}")
+    settings = TrainingSettings(inputs, label, boosting=boosting, experiment=experiment)
+    examples, registry = training_examples(table, settings), Registry(spark, registry_path)
+    return train_and_evaluate(examples, registry, settings, require_auc=True)
+
+
 def run_scoring(
     spark: SparkSession,
     impressions_path: str,
@@ -67,12 +104,35 @@ def run_scoring(
     kept = rows.columns
     if IMPRESSION_ID in kept:
         kept = [name for name in (IMPRESSION_ID, LABEL) if name in kept]
-        rows = drop_copies(rows, *kept[1:], *model.signature)
+        rows = drop_copies(rows, *kept[1:], *map(named, model.signature))
     run_id = F.lit(model.run_id).alias("run_id")
     scores = predict_proba(model, rows).select(*kept, run_id, "proba", "predicted")
     return write_table(scores, output_path, protect=[impressions_path, *registry.table_paths])
 
 
+def run_explanation(
+    spark: SparkSession,
+    impressions_path: str,
+    baseline_path: str,
+    output_path: str,
+    registry_path: str = REGISTRY_PATH,
+    experiment: str = CLICK_EXPERIMENT,
+) -> DataFrame:
+    """Write how far each input moves each distinct impression's score from the baseline's mean.
+
+    The figures are exact Shapley values of the newest finished model's log odds.
+    """
+    registry = Registry(spark, registry_path)
+    model = registry.newest_model(experiment)
+    rows, baseline = (with_flags(read_table(spark, p)) for p in (impressions_path, baseline_path))
+    model.check_inputs(rows.columns)
+    distinct = drop_copies(rows, *map(named, model.signature))
+    inputs = [impressions_path, baseline_path, *registry.table_paths]
+    return write_table(
+        explain(model, distinct, baseline, IMPRESSION_ID), output_path, protect=inputs
+    )
+
+
 def run_all_stages(
     spark: SparkSession,
     impressions_path: str,
@@ -85,7 +145,7 @@ def run_all_stages(
     """Build features from raw history, train on them, and score new impressions.
 
     The first failure stops the rest. The stages meet only in their stored outputs, so each can be
-    rerun alone.
+    rerun alone. The feature table records its fill price, and the model scores gaps as that price.
     """
     run_feature_build(spark, raw_path, features_path)
     run_training(spark, features_path, registry_path, settings)

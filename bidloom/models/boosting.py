@@ -1,39 +1,71 @@
-"""Fitting boosted click models at any scale.
+"""Fitting boosted click models at any scale, with MLlib's distributed trainer.
 
-Level-by-level training reads the rows once for each level of each tree, some 600 times. The click
-model has few inputs, so Spark instead reduces the rows to a histogram over all combinations of
-their bins. Its size is fixed by the bins, whatever the number of rows, and it holds everything that
-the trees can see. Training then costs two scans and no shuffle of rows.
-
-The histogram's greatest size is checked beforehand. Within the bound, one task grows each model
-from it. With many inputs it can exceed the bound, and MLlib grows the trees across the cluster.
+Level-by-level training reads its examples once for each level of each tree, some 600 times. So
+Spark first reduces the rows to a histogram over the combinations of their inputs' bins. All rows of
+a cell fall into the same leaf of every tree, and MLlib boosts the cells as weighted examples. The
+rows themselves are scanned twice and never shuffled.
 """
 
 import math
 from bisect import bisect_right
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
 
 from bidloom.functions.impressions import FLAG_INPUTS, LABEL, MODEL_INPUTS, PRICE
-from bidloom.functions.numeric import DEFAULT_SEED, present
-from bidloom.models.growing import MISSING_BIN, BinnedInput, BoostingSettings, boost
+from bidloom.functions.numeric import DEFAULT_SEED, named, present
 from bidloom.models.trees import Node, TreeModel
 from bidloom.operators.binning import distinct_cuts, with_bins
-from bidloom.operators.distributions import VALUE, cumulate, stack
-from bidloom.sources.schemas import INT, TREE_NODE, columns
+from bidloom.operators.distributions import VALUE, cumulate
+from bidloom.operators.features import recorded_fills
+from bidloom.session import map_concurrently
 from bidloom.sources.storage import checkpointed, child, new_workspace
 
+MISSING_BIN = -1
 _STEPS_PER_DOUBLING = 256
-_GROWN_TREES = columns(setting=INT, tree_no=INT, nodes=ArrayType(TREE_NODE))
-_Trees = dict[int, list[Node]]
+# Each of MLlib's many passes pays for every partition, so none should be nearly empty.
+_EXAMPLES_PER_PARTITION = 50_000
+_LOG_ODDS_DIGITS = 2
+_SHIFT_STEPS = 20
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """How many trees to grow, how deep and how cautiously, and into how many bins to cut inputs."""
+
+    trees: int = 100
+    max_depth: int = 6
+    learning_rate: float = 0.1
+    bins: int = 64
+
+
+@dataclass(frozen=True)
+class BinnedInput:
+    """An input whose bin is the number of `cuts` at or below it.
+
+    Its gaps count as the value `fill`, or without one have a bin of their own below all others.
+    """
+
+    name: str
+    cuts: Sequence[float]
+    fill: float | None = None
+
+    @property
+    def gap_bin(self) -> int:
+        """The bin of null and NaN."""
+        return MISSING_BIN if self.fill is None else bisect_right(self.cuts, self.fill)
+
+    def split(self, last_bin_below: int, below: int, above: int) -> Node:
+        """The node for a split after a bin."""
+        threshold = -math.inf if last_bin_below == MISSING_BIN else self.cuts[last_bin_below]
+        missing = below if self.gap_bin <= last_bin_below else above
+        return Node(self.name, threshold, below, above, missing)
 
 
 def train_ctr_model(
@@ -52,26 +84,23 @@ def train_ctr_models(
     inputs: Sequence[str] = MODEL_INPUTS,
     label: str = LABEL,
 ) -> list[TreeModel]:
-    """Fit one model per setting from a single histogram of the rows.
+    """Fit one model per setting, side by side, from a single histogram of the rows.
 
-    No row is dropped for a missing input. A missing price takes the rows' median, which the model
-    remembers, and for other gaps each split learns a side. The same rows give the same models
-    however they are partitioned.
+    No row is dropped for a missing input, and the trees send a gap the way of its input's fill
+    value.
     """
-    (bins, max_cells), *others = {(one.bins, one.max_cells) for one in settings}
+    bins, *others = {one.bins for one in settings}
     if others:
-        raise ValueError("Settings that share a histogram must agree on bins and max_cells")
+        raise ValueError("Settings that share a histogram must agree on bins")
     binned = choose_bins(rows, inputs, bins)
-    cells = histogram(rows, binned, label)
-    # An input has one bin more than cuts, and another for its gaps.
-    if math.prod(len(one.cuts) + 2 for one in binned) <= max_cells:
-        grown = _grow_in_tasks(cells, binned, settings)
-    else:
-        cells = checkpointed(cells)
-        grown = [] if cells.isEmpty() else [_grow_with_mllib(cells, binned, s) for s in settings]
-    if not any(grown):
-        raise ValueError("There are no labelled rows to train on")
-    return [TreeModel(tuple(inputs), trees) for trees in grown]
+    examples = weighted_examples(histogram(rows, binned, label))
+
+    def train(setting: BoostingSettings) -> TreeModel:
+        fitted = boost(examples, setting)
+        model = as_tree_model(rows.sparkSession, fitted, binned)
+        return model.shifted(_calibrating_shift(fitted, examples))
+
+    return map_concurrently(rows.sparkSession, train, settings)
 
 
 def choose_bins(
@@ -81,15 +110,19 @@ def choose_bins(
     flags: Collection[str] = FLAG_INPUTS,
     median_filled: Collection[str] = (PRICE,),
 ) -> list[BinnedInput]:
-    """Cut each flag between 0 and 1, and each other input at its quantiles."""
+    """Cut each flag between 0 and 1, and each other input at its quantiles.
+
+    An input keeps the fill value with which its table was built; failing that, one that is
+    `median_filled` takes the median of these rows.
+    """
     numeric = [name for name in inputs if name not in flags]
     found = _quantile_steps(rows, numeric, bins).collect() if numeric else []
-    binned = []
+    fills, binned = recorded_fills(rows), []
     for name in inputs:
-        own = [step for step in found if step.feature == name]
+        own = [step for step in found if numeric[step.feature] == name]
         median = next((step.value for step in own if step.holds_median), None)
-        cuts = distinct_cuts(step.value for step in own) or [0.5]
-        binned.append(BinnedInput(name, cuts, median if name in median_filled else None))
+        fill = fills.get(name, median if name in median_filled else None)
+        binned.append(BinnedInput(name, distinct_cuts(step.value for step in own) or [0.5], fill))
     return binned
 
 
@@ -104,7 +137,8 @@ def _quantile_steps(rows: DataFrame, inputs: Sequence[str], bins: int) -> DataFr
     def holds_quantile(parts: int) -> Column:
         return F.expr(f"rows_upto * {parts} div rows_total > rows_before * {parts} div rows_total")
 
-    values = stack(rows, {name: present(F.col(name).cast("double")) for name in inputs}).dropna()
+    numbers = F.array(*(present(named(name).cast("double")) for name in inputs))
+    values = rows.select(F.posexplode(numbers).alias("feature", VALUE)).dropna()
     step = F.floor(F.log2(F.abs(VALUE)) * _STEPS_PER_DOUBLING).alias("step")
     counts = values.groupBy("feature", F.signum(VALUE).alias("sign"), step).agg(
         F.min(VALUE).alias(VALUE), F.count("*").alias("rows")
@@ -119,68 +153,74 @@ def _quantile_steps(rows: DataFrame, inputs: Sequence[str], bins: int) -> DataFr
 
 def histogram(rows: DataFrame, binned: Sequence[BinnedInput], label: str) -> DataFrame:
     """The `clicks` and `rows` of each occurring combination of bins, named `bin_0` and so on."""
-    names = [f"bin_{at}" for at in range(len(binned))]
-    numbered = with_bins(rows, {name: (one.name, one.cuts) for name, one in zip(names, binned)})
-    gap_bins = [MISSING_BIN if b.fill is None else bisect_right(b.cuts, b.fill) for b in binned]
+    by_name = {f"bin_{at}": one for at, one in enumerate(binned)}
+    values = rows.select(*(named(one.name) for one in binned), named(label)).toDF(*by_name, "label")
     return (
-        numbered.fillna(dict(zip(names, gap_bins)))
-        .groupBy(*names)
-        .agg(F.sum(label).alias("clicks"), F.count("*").alias("rows"))
+        with_bins(values, {name: (name, one.cuts) for name, one in by_name.items()})
+        .fillna({name: one.gap_bin for name, one in by_name.items()})
+        .groupBy(*by_name)
+        .agg(F.sum("label").alias("clicks"), F.count("*").alias("rows"))
     )
 
 
-def _grow_in_tasks(
-    cells: DataFrame, binned: Sequence[BinnedInput], settings: Sequence[BoostingSettings]
-) -> list[_Trees]:
-    names, result_schema = cells.columns[: len(binned)], to_arrow_schema(_GROWN_TREES)
-
-    def grow(table: pa.Table) -> pa.Table:
-        setting = table["setting"][0].as_py()
-        table = table.sort_by([(name, "ascending") for name in names])
-        bins = np.column_stack([table[name].to_numpy() for name in names])
-        counts = (table[name].to_numpy() for name in ("clicks", "rows"))
-        trees = enumerate(boost(bins, *counts, binned, settings[setting]), start=1)
-        records = [{"setting": setting, "tree_no": no, "nodes": nodes} for no, nodes in trees]
-        return pa.Table.from_pylist(records, result_schema)
-
-    copies = cells.withColumn("setting", F.explode(F.lit(list(range(len(settings))))))
-    one_task_each = copies.repartitionById(len(settings), "setting").groupBy("setting")
-    grown = [{} for _ in settings]
-    for setting, number, nodes in one_task_each.applyInArrow(grow, _GROWN_TREES).collect():
-        grown[setting][number] = [Node(*node) for node in nodes]
-    return grown
-
+def weighted_examples(cells: DataFrame) -> DataFrame:
+    """A histogram as MLlib's `features`, `label` and `weight`, in an order that only it decides."""
+    bins = cells.drop("clicks", "rows").columns
+    outcomes = cells.selectExpr(*bins, "stack(2, 1, clicks, 0, rows - clicks) AS (label, weight)")
+    examples = checkpointed(outcomes.where("weight > 0"))
+    partitions = math.ceil(examples.count() / _EXAMPLES_PER_PARTITION)
+    if not partitions:
+        raise ValueError("There are no labelled rows to train on")
+    ordered = examples.repartition(partitions, *bins).sortWithinPartitions(*bins, "label")
+    assembled = VectorAssembler(inputCols=bins, outputCol="features").transform(ordered)
+    return checkpointed(assembled.drop(*bins))
 
-def _grow_with_mllib(
-    cells: DataFrame, binned: Sequence[BinnedInput], settings: BoostingSettings
-) -> _Trees:
-    """Boost the cells as weighted examples, and translate MLlib's trees through their saved form.
 
-    MLlib has no counterpart of `l2` and `min_child_weight`.
-    """
-    spark, names = cells.sparkSession, cells.columns[: len(binned)]
-    examples = cells.selectExpr(*names, "stack(2, 1, clicks, 0, rows - clicks) AS (label, weight)")
-    assembler = VectorAssembler(inputCols=names, outputCol="features")
-    fitted = GBTClassifier(
+def boost(examples: DataFrame, settings: BoostingSettings) -> GBTClassificationModel:
+    """MLlib's model of `weighted_examples`."""
+    highest_bin = examples.agg(F.max(F.array_max(vector_to_array("features")))).first()[0]
+    return GBTClassifier(
         weightCol="weight",
         maxIter=settings.trees,
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
-        maxBins=max(len(one.cuts) for one in binned) + 2,
+        maxBins=max(int(highest_bin) - MISSING_BIN + 1, 2),
         seed=DEFAULT_SEED,
-    ).fit(assembler.transform(examples.where("weight > 0")))
+    ).fit(examples)
+
+
+def as_tree_model(
+    spark: SparkSession, fitted: GBTClassificationModel, binned: Sequence[BinnedInput]
+) -> TreeModel:
+    """MLlib's trees over bins as trees over the inputs themselves, read from their saved form."""
     saved = new_workspace(spark, "mllib-trees")
     fitted.write().save(saved)
-
+    stored = spark.read.parquet(child(saved, "data")).select("treeID", "nodeData.*").collect()
     trees, weights = {}, fitted.treeWeights
-    stored = spark.read.parquet(child(saved, "data")).orderBy("treeID", "nodeData.id")
-    for tree, data in stored.select("treeID", "nodeData").collect():
+    for data in sorted(stored, key=lambda row: (row.treeID, row.id)):
         if data.leftChild < 0:
             # MLlib's margin is half the log odds.
-            node = Node(leaf=2 * weights[tree] * data.prediction)
+            node = Node(leaf=2 * weights[data.treeID] * data.prediction)
         else:
-            one = binned[data.split.featureIndex]
             last_bin_below = math.floor(data.split.leftCategoriesOrThreshold[0])
-            node = Node(**one.split(last_bin_below, data.leftChild, data.rightChild, True))
-        trees.setdefault(tree + 1, []).append(node)
-    return trees
+            split_input = binned[data.split.featureIndex]
+            node = split_input.split(last_bin_below, data.leftChild, data.rightChild)
+        trees.setdefault(data.treeID + 1, []).append(node)
+    return TreeModel(tuple(one.name for one in binned), trees)
+
+
+def _calibrating_shift(fitted: GBTClassificationModel, examples: DataFrame) -> float:
+    """What to add to the log odds so that the examples' mean probability is their click rate.
+
+    MLlib's gradient steps approach rare outcomes slowly, and leave probabilities too high for a
+    fixed bid threshold. A shift mends that without changing any ranking.
+    """
+    log_odds = F.round(2 * vector_to_array("rawPrediction")[1], _LOG_ODDS_DIGITS)
+    levels = fitted.transform(examples).groupBy(log_odds)
+    totals = levels.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).collect()
+    margins, rows, clicks = np.array(sorted(totals)).T
+    wanted_odds, shift = (clicks.sum() + 0.5) / (rows.sum() - clicks.sum() + 0.5), 0.0
+    for _ in range(_SHIFT_STEPS):
+        expected = rows @ (1 / (1 + np.exp(-margins - shift)))
+        shift += math.log(wanted_odds * (rows.sum() - expected) / expected)
+    return shift

@@ -7,14 +7,16 @@ JVM first, so only one stand-in per such cell is scored, and the results are sti
 import math
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.impressions import LABEL
+from bidloom.functions.numeric import ColumnLike, named
 from bidloom.functions.statistics import logistic
 from bidloom.models.trees import TreeModel
-from bidloom.operators.binning import distinct_cuts, with_bins
+from bidloom.operators.binning import distinct_cuts, double_array, with_bins
 from bidloom.operators.distributions import MAX_UNCUT_VALUES, VALUE
 from bidloom.operators.metrics import (
     CLASS_THRESHOLD,
@@ -28,28 +30,58 @@ from bidloom.operators.metrics import (
 )
 from bidloom.sources.storage import checkpointed
 
+CELL = "cell"
 
-def _split_points(models: Sequence[TreeModel]) -> dict[str, list[float]]:
-    """Where any of the models splits each input."""
-    points = {}
-    for model in models:
-        for name in model.signature:
-            found = (sys.float_info.max if t == math.inf else t for t in model.thresholds(name))
-            points[name] = distinct_cuts([*points.get(name, ()), *found])
-    return points
+
+@dataclass(frozen=True)
+class Grid:
+    """The `cuts` at which some models split each input. None tells a cell's rows apart."""
+
+    cuts: dict[str, list[float]]
+
+    @classmethod
+    def of(cls, models: Sequence[TreeModel]) -> "Grid":
+        """The grid of all the models' thresholds."""
+        cuts = {}
+        for model in models:
+            for name in model.signature:
+                found = (sys.float_info.max if t == math.inf else t for t in model.thresholds(name))
+                cuts[name] = distinct_cuts([*cuts.get(name, ()), *found])
+        return cls(cuts)
+
+    def with_bins(self, rows: DataFrame, *keep: ColumnLike) -> DataFrame:
+        """The kept columns, followed by each input's bin, which is null for a gap."""
+        values = [named(name).alias(bin_name) for name, bin_name in zip(self.cuts, self.bin_names)]
+        bins = {name: (name, cuts) for name, cuts in zip(self.bin_names, self.cuts.values())}
+        return with_bins(rows.select(*keep, *values), bins)
+
+    def with_cell(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """The kept columns and the struct `cell` of the bins."""
+        return self.with_bins(rows, *keep).select(*keep, F.struct(*self.bin_names).alias(CELL))
+
+    @property
+    def bin_names(self) -> list[str]:
+        """Names for the bins that don't depend on what the inputs are called."""
+        return [f"bin_{at}" for at in range(len(self.cuts))]
+
+    def stand_ins(self) -> dict[str, Column]:
+        """For each input, a value that lies in the row's `cell`."""
+        return {
+            name: F.get(double_array([-math.inf, *cuts]), F.col(CELL)[bin_name])
+            for (name, cuts), bin_name in zip(self.cuts.items(), self.bin_names)
+        }
 
 
-def _prediction_cells(rows: DataFrame, points: dict[str, list[float]], label: str) -> DataFrame:
-    """Outcome counts per cell, with input values that lie in it."""
-    bins = {f"_{name}_bin": (name, cuts) for name, cuts in points.items()}
+def _prediction_cells(rows: DataFrame, grid: Grid, label: str) -> DataFrame:
+    """Outcome counts per `cell`."""
     return (
-        with_bins(rows, bins)
-        .groupBy(*bins)
+        grid.with_bins(rows, named(label).alias("label"))
+        .groupBy(*grid.bin_names)
         .agg(
-            *(F.min(name).alias(name) for name in points),
-            F.count_if(F.col(label) == 1).alias(POSITIVES),
-            F.count_if(F.col(label) == 0).alias(NEGATIVES),
+            F.count_if(F.col("label") == 1).alias(POSITIVES),
+            F.count_if(F.col("label") == 0).alias(NEGATIVES),
         )
+        .withColumn(CELL, F.struct(*grid.bin_names))
     )
 
 
@@ -66,9 +98,10 @@ def evaluate(
     """
     for model in models:
         model.check_inputs(rows.columns)
-    points = _split_points(models)
-    margins = F.posexplode(F.array(*(model.margin() for model in models))).alias("model", "margin")
-    scored = checkpointed(_prediction_cells(rows, points, label).select(*OUTCOMES, margins))
+    grid = Grid.of(models)
+    each_margin = F.array(*(model.margin(grid.stand_ins()) for model in models))
+    margins = F.posexplode(each_margin).alias("model", "margin")
+    scored = checkpointed(_prediction_cells(rows, grid, label).select(*OUTCOMES, margins))
 
     proba = logistic("margin")
     figures = scored.groupBy("model").agg(
@@ -89,9 +122,11 @@ def evaluate(
 def learning_curve(model: TreeModel, rows: DataFrame, label: str = LABEL) -> DataFrame:
     """The `log_loss` of the model cut off after each `tree_no`; null without rows."""
     model.check_inputs(rows.columns)
+    grid = Grid.of([model])
+    margins = F.posexplode(model.staged_margins(grid.stand_ins())).alias("stage", "margin")
     losses = (
-        _prediction_cells(rows, _split_points([model]), label)
-        .select(*OUTCOMES, F.posexplode(model.staged_margins()).alias("stage", "margin"))
+        _prediction_cells(rows, grid, label)
+        .select(*OUTCOMES, margins)
         .groupBy("stage")
         .agg(log_loss(logistic("margin")).alias("log_loss"))
     )

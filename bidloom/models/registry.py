@@ -51,11 +51,13 @@ class Registry:
     """A folder with the append-only tables `training_runs` and `model_trees`; one writer at a time.
 
     A model is saved before its run is recorded, so a run that finished here always has its model.
+    At most `max_nodes` are loaded at once, and a larger model is refused when it is saved.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_nodes: int = MAX_LOADED_NODES):
         self.spark = spark
         self.path = path
+        self.max_nodes = max_nodes
         self._runs_path = table_path(path, "training_runs")
         self._trees_path = table_path(path, "model_trees")
         self.table_paths = (self._runs_path, self._trees_path)
@@ -107,7 +109,7 @@ class Registry:
         saved = self.finished_runs().join(sizes, "run_id").select("run_id", "signature", "nodes")
         group, nodes = [], 0
         for run in saved.toLocalIterator():
-            if group and nodes + run.nodes > max_nodes:
+            if group and nodes + run.nodes > min(max_nodes, self.max_nodes):
                 yield self._load(group)
                 group, nodes = [], 0
             group.append(run)
@@ -121,10 +123,10 @@ class Registry:
             self.trees()
             .where(F.col("run_id").isin(list(trees)))
             .select("run_id", "tree_no", F.posexplode("nodes"))
-            .take(MAX_LOADED_NODES + 1)
+            .take(self.max_nodes + 1)
         )
-        if len(nodes) > MAX_LOADED_NODES:
-            raise ValueError(f"The models {list(trees)} have over {MAX_LOADED_NODES} nodes")
+        if len(nodes) > self.max_nodes:
+            raise ValueError(f"The models {list(trees)} have over {self.max_nodes} nodes")
         for run_id, number, _, node in sorted(nodes, key=lambda row: row[:3]):
             trees[run_id].setdefault(number, []).append(Node(*node))
         models = []
@@ -160,6 +162,8 @@ class Registry:
             self.add_runs(from_records(self.spark, records, TRAINING_RUNS).coalesce(1))
 
     def _save(self, model: TreeModel) -> None:
+        if sum(map(len, model.trees.values())) > self.max_nodes:
+            raise ValueError(f"A model of over {self.max_nodes} nodes could never be served")
         records = (
             {"run_id": model.run_id, "tree_no": number, "nodes": [n._asdict() for n in nodes]}
             for number, nodes in model.trees.items()

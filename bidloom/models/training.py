@@ -7,17 +7,21 @@ from datetime import date
 from functools import reduce
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.impressions import LABEL, MODEL_INPUTS
-from bidloom.functions.numeric import DEFAULT_SEED, finite
-from bidloom.models.boosting import train_ctr_model, train_ctr_models
+from bidloom.functions.numeric import DEFAULT_SEED, finite, named
+from bidloom.models.boosting import BoostingSettings, train_ctr_model, train_ctr_models
 from bidloom.models.evaluation import evaluate
-from bidloom.models.growing import BoostingSettings
 from bidloom.models.registry import CLICK_EXPERIMENT, Registry, Run
 from bidloom.models.trees import TreeModel
-from bidloom.operators.features import IMPRESSION_ID, drop_unlabeled, select_features
+from bidloom.operators.features import (
+    IMPRESSION_ID,
+    drop_unlabeled,
+    recorded_fills,
+    select_features,
+)
 from bidloom.operators.sampling import TEST_SHARE, fold_of, train_test_split
 from bidloom.session import cached, map_concurrently
 
@@ -45,15 +49,16 @@ def training_examples(table: DataFrame, settings: TrainingSettings) -> DataFrame
     Copies count once where an `impression_id` identifies them.
     """
     keys = [name for name in (IMPRESSION_ID, "user_id") if name in table.columns][:1]
-    selected = select_features(table, settings.inputs, settings.label, *keys)
+    kept = [name for name in keys if name not in settings.inputs]
+    selected = select_features(table, settings.inputs, settings.label, *kept)
     examples = drop_unlabeled(selected, settings.label)
     return examples.dropDuplicates(keys) if IMPRESSION_ID in keys else examples
 
 
-def _identity(examples: DataFrame, label: str) -> list[str]:
+def _identity(examples: DataFrame, label: str) -> list[Column]:
     """What decides an example's side of a split: its id, or else all but its label."""
     names = [name for name in examples.columns if name != label]
-    return [IMPRESSION_ID] if IMPRESSION_ID in names else names
+    return [named(name) for name in ([IMPRESSION_ID] if IMPRESSION_ID in names else names)]
 
 
 def split_examples(examples: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, DataFrame]:
@@ -71,20 +76,38 @@ def run_metrics(models: Sequence[TreeModel], rows: DataFrame, label: str = LABEL
 
 def input_example(rows: DataFrame, inputs: Sequence[str]) -> str:
     """One row of inputs as JSON, to show a model's users what it expects."""
-    sample = rows.select(*(finite(name) for name in inputs)).take(1)
+    sample = rows.select(*(finite(named(name).cast("double")) for name in inputs)).take(1)
     return json.dumps({"columns": list(inputs), "data": sample})
 
 
 def train_and_evaluate(
-    examples: DataFrame, registry: Registry, settings: TrainingSettings = TrainingSettings()
+    examples: DataFrame,
+    registry: Registry,
+    settings: TrainingSettings = TrainingSettings(),
+    name: str = "holdout",
+    refit: bool = False,
+    require_auc: bool = False,
 ) -> Run:
-    """Fit on the training examples, measure on the held-out ones, and register the model."""
-    with registry.start_runs(settings.experiment, {"holdout": settings.params()}) as (run,):
-        with cached(examples):
-            train, test = split_examples(examples, settings)
-            run.model = train_ctr_model(train, settings.inputs, settings.label, settings.boosting)
-            run.input_example = input_example(train, settings.inputs)
-            (run.metrics,) = run_metrics([run.model], test, settings.label)
+    """Fit on the training examples, measure on the held-out ones, and register the model.
+
+    With `refit`, the registered model is a twin that learns from the held-out examples too. With
+    `require_auc`, the run fails unless they have both labels, so that its AUC is known.
+    """
+    fills = {f"fill.{column}": value for column, value in recorded_fills(examples).items()}
+    params = settings.params() | fills | {"refit": refit}
+
+    def fit(rows: DataFrame) -> TreeModel:
+        return train_ctr_model(rows, settings.inputs, settings.label, settings.boosting)
+
+    with registry.start_runs(settings.experiment, {name: params}) as (run,), cached(examples):
+        train, test = split_examples(examples, settings)
+        if refit and train.isEmpty():
+            train, test = test, train
+        models = map_concurrently(examples.sparkSession, fit, [train, examples][: 1 + refit])
+        (run.metrics,) = run_metrics(models[:1], test, settings.label)
+        if require_auc and run.metrics.get("roc_auc") is None:
+            raise ValueError("The held-out rows lack a label, so the model can't be measured")
+        run.model, run.input_example = models[-1], input_example(train, settings.inputs)
     return run
 
 

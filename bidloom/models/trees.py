@@ -8,7 +8,7 @@ only their inputs cross to Python.
 import math
 import sys
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.functions.numeric import named
 from bidloom.functions.statistics import logistic
 from bidloom.operators.metrics import predict_label
 
@@ -40,19 +41,24 @@ class Node(NamedTuple):
     leaf: float | None = None
 
 
-class _Range(NamedTuple):
+class Range(NamedTuple):
     """The values of one input that reach a leaf: `low <= x < high`, NaN meaning no upper end."""
 
     low: float = -math.inf
     high: float = math.nan
     missing: bool = True
 
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        """Which of the values are in range; NaN is a missing value."""
+        inside = (values >= self.low) & ~(values >= self.high)
+        return inside | np.isnan(values) if self.missing else inside
 
-_ANY, _NONE = _Range(), _Range(high=-math.inf, missing=False)
-_Leaf = tuple[float, Mapping[str, _Range]]
 
+_ANY, _NONE = Range(), Range(high=-math.inf, missing=False)
+_Leaf = tuple[float, Mapping[str, Range]]
 
-def _leaves(nodes: Sequence[Node], at: int, box: Mapping[str, _Range]) -> Iterator[_Leaf]:
+
+def _leaves(nodes: Sequence[Node], at: int, box: Mapping[str, Range]) -> Iterator[_Leaf]:
     """Every reachable leaf under a node, with the ranges of the inputs that lead there."""
     node = nodes[at]
     if node.feature is None:
@@ -64,8 +70,8 @@ def _leaves(nodes: Sequence[Node], at: int, box: Mapping[str, _Range]) -> Iterat
     gaps_above = missing and node.missing == node.above and not gaps_below
     gaps_apart = missing and not gaps_below and not gaps_above
     for child, narrowed in (
-        (node.below, _Range(low, min(cut, high), gaps_below)),
-        (node.above, _Range(max(low, cut), high, gaps_above)),
+        (node.below, Range(low, min(cut, high), gaps_below)),
+        (node.above, Range(max(low, cut), high, gaps_above)),
         (node.missing, _NONE._replace(missing=gaps_apart)),
     ):
         if narrowed.missing or not narrowed.low >= narrowed.high:
@@ -140,23 +146,36 @@ class TreeModel:
         nodes = (node for tree in self.trees.values() for node in tree)
         return {node.threshold for node in nodes if node.feature == feature}
 
+    def leaves(self) -> Iterator[_Leaf]:
+        """Every reachable leaf's value, with the ranges of the inputs that lead there."""
+        return (leaf for tree in self.trees.values() for leaf in _leaves(tree, 0, {}))
+
+    def shifted(self, log_odds: float) -> "TreeModel":
+        """The model with a constant added to every margin, through the first tree's leaves."""
+        first = min(self.trees)
+        nodes = [
+            node._replace(leaf=node.leaf + log_odds) if node.feature is None else node
+            for node in self.trees[first]
+        ]
+        return replace(self, trees={**self.trees, first: nodes})
+
     def check_inputs(self, available: Collection[str]) -> None:
         """Fail unless every input is among the available columns."""
         absent = [name for name in self.signature if name not in available]
         if absent:
             raise ValueError(f"The model's inputs {', '.join(absent)} can't be supplied")
 
-    def margin(self) -> Column:
-        """The sum of the leaves that a row reaches."""
+    def margin(self, inputs: Mapping[str, Column] | None = None) -> Column:
+        """The sum of the leaves that a row reaches; `inputs` stand in for its own columns."""
         blocks, _ = self._compiled
 
         @F.arrow_udf("double")
         def leaf_sum(*batch: pa.Array) -> pa.Array:
             return pa.array(sum(block.total(batch) for block in blocks))
 
-        return leaf_sum(*self._inputs())
+        return leaf_sum(*self._inputs(inputs))
 
-    def staged_margins(self) -> Column:
+    def staged_margins(self, inputs: Mapping[str, Column] | None = None) -> Column:
         """An array of the margin after each tree, in the order of their numbers."""
         blocks, last_words = self._compiled
 
@@ -166,14 +185,14 @@ class TreeModel:
             offsets = np.arange(len(leaves) + 1, dtype=np.int32) * len(last_words)
             return pa.ListArray.from_arrays(offsets, leaves.cumsum(axis=1)[:, last_words].ravel())
 
-        return leaf_sums(*self._inputs())
+        return leaf_sums(*self._inputs(inputs))
 
     def proba(self) -> Column:
         """The click probability."""
         return logistic(self.margin())
 
-    def _inputs(self) -> list[Column]:
-        return [F.col(name).cast("double") for name in self.signature]
+    def _inputs(self, given: Mapping[str, Column] | None) -> list[Column]:
+        return [(given[name] if given else named(name)).cast("double") for name in self.signature]
 
     @cached_property
     def _compiled(self) -> tuple[list[_LeafMasks], list[int]]:

@@ -1,6 +1,6 @@
 """From raw impressions to model features."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from bidloom.functions.impressions import (
     is_labelled,
     peak_hour_flag,
 )
-from bidloom.functions.numeric import ColumnLike, present
+from bidloom.functions.numeric import ColumnLike, named, present
 from bidloom.functions.times import day_of
 from bidloom.operators.quantiles import approx_median, exact_medians
 from bidloom.sources.schemas import EVENT_FEATURES, FEATURES
@@ -26,6 +26,9 @@ from bidloom.sources.storage import staged
 from bidloom.sources.tables import require_columns
 
 IMPRESSION_ID = "impression_id"
+# Columns that say whose row it is and when, and are neither learned from nor monitored.
+METADATA = (IMPRESSION_ID, "user_id", "event_timestamp", "logged_at", "day")
+_FILL = "fill"
 
 
 def with_flags(rows: DataFrame, indicators: Mapping[str, Indicator] = INDICATORS) -> DataFrame:
@@ -48,11 +51,23 @@ def fill_gaps(rows: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
 
 
 def impute_median(rows: DataFrame, columns: Sequence[str], rel_err: float = 0.0) -> DataFrame:
-    """Fill gaps with each column's median: exact, or from one pass within a rank error."""
+    """Fill gaps with each column's median: exact, or from one pass within a rank error.
+
+    The median goes into the column's metadata, which Parquet keeps; see `recorded_fills`.
+    """
     if rel_err == 0:
-        return fill_gaps(rows, exact_medians(rows, columns))
-    medians = approx_median(rows, columns, rel_err).select("feature", "median")
-    return fill_gaps(rows, dict(medians.collect()))
+        medians = exact_medians(rows, columns)
+    else:
+        medians = dict(approx_median(rows, columns, rel_err).select("feature", "median").collect())
+    filled = fill_gaps(rows, medians)
+    for name, median in medians.items():
+        filled = filled.withMetadata(name, {} if median is None else {_FILL: repr(median)})
+    return filled
+
+
+def recorded_fills(rows: DataFrame) -> dict[str, float]:
+    """The values with which `impute_median` filled a table's gaps."""
+    return {f.name: float(f.metadata[_FILL]) for f in rows.schema if _FILL in f.metadata}
 
 
 def stamp_event_time(rows: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -70,14 +85,19 @@ def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def drop_unlabeled(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """Keep the rows whose outcome is known, with the label as an int."""
-    return rows.where(is_labelled(label)).withColumn(label, F.col(label).cast("int"))
+    return rows.where(is_labelled(named(label))).withColumn(label, named(label).cast("int"))
 
 
 def select_features(rows: DataFrame, inputs: Sequence[str], *keep: str) -> DataFrame:
     """Just a model's inputs, in order, and the columns to keep, from raw rows or features."""
     rows = with_flags(rows)
     require_columns(rows, [*inputs, *keep], "The input")
-    return rows.select(*inputs, *keep)
+    return rows.select(*map(named, [*inputs, *keep]))
+
+
+def columns_except(rows: DataFrame, excluded: Collection[str] = METADATA) -> list[str]:
+    """The table's own features in order: every column that isn't excluded."""
+    return [name for name in rows.columns if name not in excluded]
 
 
 def drop_copies(impressions: DataFrame, *columns: ColumnLike) -> DataFrame:
@@ -91,8 +111,8 @@ def drop_copies(impressions: DataFrame, *columns: ColumnLike) -> DataFrame:
 
 def feature_table(raw: DataFrame, at: datetime | None = None, rel_err: float = 0.001) -> DataFrame:
     """The features of every raw impression, with the price's gaps filled and the load time."""
-    filled = impute_median(raw, [PRICE], rel_err)
-    return conform_schema(stamp_event_time(with_flags(filled), at), FEATURES)
+    features = conform_schema(stamp_event_time(with_flags(raw), at), FEATURES)
+    return impute_median(features, [PRICE], rel_err)
 
 
 def event_features(impressions: DataFrame, fill_price: float | None) -> DataFrame:

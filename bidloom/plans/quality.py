@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.functions.bids import BID_THRESHOLD
-from bidloom.functions.impressions import LABEL, is_labelled
+from bidloom.functions.impressions import FLAG_INPUTS, LABEL, NUMERIC_INPUTS, is_labelled
 from bidloom.functions.numeric import holds, present
 from bidloom.functions.times import day_of
-from bidloom.jobs.training import run_scoring
+from bidloom.jobs.training import run_explanation, run_scoring
 from bidloom.models.evaluation import evaluate, learning_curve
 from bidloom.models.registry import Registry, seniority
 from bidloom.models.trees import TreeModel
 from bidloom.operators.distributions import VALUE, stack
-from bidloom.operators.features import drop_copies, drop_unlabeled
+from bidloom.operators.features import IMPRESSION_ID, drop_copies, drop_unlabeled
 from bidloom.operators.metrics import (
     CLASS_THRESHOLD,
     NEGATIVES,
@@ -68,6 +68,19 @@ def score_with_latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_scoring(spark, source, data_dir, new_workspace(spark, "scores")).drop(LABEL)
 
 
+def explain_click_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each impression's served log odds, as the archive's mean plus each input's part.
+
+    Every input that a click model has ever had gets a column, which is 0 if this model lacks it.
+    """
+    paths = [table_path(data_dir, name) for name in ("impressions", "impression_archive")]
+    found = run_explanation(spark, *paths, new_workspace(spark, "explanations"), data_dir)
+    parts = [f"from_{name}" for name in (*NUMERIC_INPUTS, "hour_of_day", *FLAG_INPUTS)]
+    nothing = F.when(F.col("base").isNotNull(), 0.0)
+    complete = found.withColumns({name: nothing for name in parts if name not in found.columns})
+    return complete.select(IMPRESSION_ID, "log_odds", "base", *parts)
+
+
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved finished model, measured on the same labelled impressions.
 

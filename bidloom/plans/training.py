@@ -8,7 +8,12 @@ from bidloom.functions.numeric import is_finite
 from bidloom.functions.times import week_of
 from bidloom.jobs.bidding import run_bidding
 from bidloom.jobs.retraining import run_drift_retraining
-from bidloom.jobs.training import run_all_stages, run_training, run_tuning
+from bidloom.jobs.training import (
+    run_all_stages,
+    run_training,
+    run_training_on_all_columns,
+    run_tuning,
+)
 from bidloom.models.boosting import train_ctr_model
 from bidloom.models.calibration import fit_calibration
 from bidloom.models.logistic import LogisticModel, fit_logistic
@@ -16,16 +21,17 @@ from bidloom.models.registry import Registry
 from bidloom.models.training import (
     TrainingSettings,
     split_examples,
+    train_and_evaluate,
     training_examples,
     walk_forward,
 )
 from bidloom.models.trees import predict_proba
 from bidloom.operators.bidding import score_bids
-from bidloom.operators.features import IMPRESSION_ID, drop_copies, drop_unlabeled
+from bidloom.operators.features import IMPRESSION_ID, drop_copies, drop_unlabeled, impute_median
 from bidloom.session import cached, map_concurrently
 from bidloom.sources.schemas import DOUBLE, TEXT, columns
 from bidloom.sources.storage import child, new_workspace, staged
-from bidloom.sources.tables import from_records, load, table_path
+from bidloom.sources.tables import from_records, load, table_path, write_table
 
 # The click model's inputs in its three generations.
 INPUT_SETS = (
@@ -49,15 +55,33 @@ def _logistic_model(spark: SparkSession, data_dir: str) -> LogisticModel | None:
 def train_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A newly trained model's predictions on its holdout, beside the figures of its run."""
     settings = TrainingSettings()
-    source = table_path(data_dir, "impressions")
-    run = run_training(spark, source, new_workspace(spark, "registry"), settings)
-    examples = training_examples(load(spark, data_dir, "impressions"), settings)
+    examples = staged(training_examples(load(spark, data_dir, "impressions"), settings))
+    run = train_and_evaluate(examples, Registry(spark, new_workspace(spark, "registry")), settings)
     _, holdout = split_examples(examples, settings)
     figures = [F.lit(run.metrics.get(n)).cast("double").alias(n) for n in ("accuracy", "roc_auc")]
     scored = predict_proba(run.model, holdout)
     return scored.select(IMPRESSION_ID, LABEL, "proba", "predicted", *figures)
 
 
+def train_on_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout of a model of whatever a feature table holds, here the hour besides the usual.
+
+    Each row also has the `signature` and the figures that the registry recorded for the run.
+    """
+    workspace = new_workspace(spark, "all-columns")
+    features_path, registry_path = child(workspace, "features"), child(workspace, "registry")
+    kept = ("user_id", "event_timestamp", "hour_of_day", *MODEL_INPUTS, LABEL)
+    distinct = staged(drop_copies(load(spark, data_dir, "impressions"), *kept))
+    table = write_table(impute_median(distinct, [PRICE]), features_path)
+    model = run_training_on_all_columns(spark, features_path, registry_path).model
+
+    figures = F.struct("signature", "metrics.accuracy", "metrics.roc_auc")
+    recorded = Registry(spark, registry_path).finished_runs().select(figures).scalar()
+    _, holdout = split_examples(drop_unlabeled(table), TrainingSettings())
+    scored = predict_proba(model, holdout).withColumn("run", recorded)
+    return scored.select(IMPRESSION_ID, LABEL, "proba", "run.*")
+
+
 def build_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """All impressions, scored by a model that was just trained on the archive and registered."""
     workspace = new_workspace(spark, "stages")

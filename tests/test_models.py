@@ -1,6 +1,5 @@
 """Scoring, growing and fitting models."""
 
-import math
 import random
 from itertools import accumulate
 
@@ -10,11 +9,20 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from bidloom.models.boosting import choose_bins, histogram, train_ctr_model
+from bidloom.models.boosting import (
+    BinnedInput,
+    BoostingSettings,
+    as_tree_model,
+    boost,
+    choose_bins,
+    histogram,
+    train_ctr_model,
+    weighted_examples,
+)
 from bidloom.models.calibration import fit_calibration
 from bidloom.models.evaluation import evaluate
-from bidloom.models.growing import BinnedInput, BoostingSettings, boost
 from bidloom.models.logistic import fit_logistic
+from bidloom.models.registry import Registry
 from bidloom.models.trees import Node, TreeModel, predict_proba
 from bidloom.operators.features import with_flags
 from bidloom.operators.sampling import train_test_split
@@ -56,33 +64,31 @@ def test_a_model_refuses_a_table_without_its_inputs(frame):
         predict_proba(model, frame("x double", [(1.0,)]))
 
 
-def test_the_first_split_is_the_best_of_all_and_its_leaves_are_newton_steps():
-    draw = np.random.default_rng(0)
-    bins = draw.integers(-1, 4, size=(3000, 2))
-    clicks = (draw.random(3000) < np.where(np.isin(bins[:, 1], (-1, 2, 3)), 0.6, 0.1)).astype(int)
-    inputs = [BinnedInput(name, [10.0, 20.0, 30.0]) for name in "ab"]
-    (stump,) = boost(bins, clicks, np.ones(3000), inputs, BoostingSettings(trees=1, max_depth=1))
-    assert stump[0] == {"feature": "b", "threshold": 20.0, "below": 1, "above": 2, "missing": 2}
-
-    p = (clicks.sum() + 0.5) / 3001
-    below = clicks[np.isin(bins[:, 1], (0, 1))]
-    step = 0.1 * (below - p).sum() / (len(below) * p * (1 - p) + 1)
-    assert stump[1]["leaf"] == pytest.approx(math.log(p / (1 - p)) + step)
+def test_the_first_split_is_the_best_of_all(spark):
+    rows = spark.range(3000).selectExpr(
+        "id % 7 AS a", "id % 4 AS b", "int(id % 4 > 1) AS is_clicked"
+    )
+    stump = train_ctr_model(rows, ["a", "b"], settings=BoostingSettings(trees=1, max_depth=1))
+    assert stump.trees[1][0] == Node("b", 2.0, below=1, above=2, missing=1)
 
 
-def test_boosting_cells_gives_the_same_model_as_boosting_rows():
+def test_saved_trees_reproduce_what_mllib_learns_from_cells_and_from_rows(spark, frame, tmp_path):
     draw = np.random.default_rng(1)
-    bins = draw.integers(0, 4, size=(5000, 3))
-    clicks = (draw.random(5000) < bins.prod(axis=1) / 30).astype(int)
-    inputs = [BinnedInput(name, [1.0, 2.0, 3.0]) for name in "abc"]
-    cells, cell_of = np.unique(bins, axis=0, return_inverse=True)
-
-    def margins(*data):
-        forest = [[Node(**node) for node in tree] for tree in boost(*data, inputs, FEW_TREES)]
-        return [sum(walk(tree, dict(zip("abc", cell))) for tree in forest) for cell in cells]
+    bins = draw.integers(-1, 4, size=(5000, 3))
+    clicks = (draw.random(5000) < np.abs(bins).prod(axis=1) / 30).astype(int)
+    rows = frame("a long, b long, c long, label long", np.column_stack([bins, clicks]).tolist())
+    single = VectorAssembler(inputCols=list("abc"), outputCol="features").transform(rows)
+    single = single.withColumn("weight", F.lit(1.0)).replace(-1, None, list("abc"))
 
-    from_cells = margins(cells, np.bincount(cell_of, clicks), np.bincount(cell_of))
-    assert from_cells == pytest.approx(margins(bins, clicks, np.ones(5000)))
+    inputs = [BinnedInput(name, [1.0, 2.0, 3.0]) for name in "abc"]
+    from_cells = boost(weighted_examples(histogram(single, inputs, "label")), FEW_TREES)
+    registry = Registry(spark, str(tmp_path))
+    with registry.start_runs("trial", {"trial": {}}) as (run,):
+        run.model = as_tree_model(spark, from_cells, inputs)
+    scored = predict_proba(registry.newest_model("trial"), single)
+    for fitted in (from_cells, boost(single, FEW_TREES)):
+        found = fitted.transform(scored).collect()
+        assert [row.proba for row in found] == pytest.approx([row.probability[1] for row in found])
 
 
 def test_the_histogram_does_not_grow_with_the_rows(spark):
@@ -117,18 +123,18 @@ def test_a_missing_price_scores_like_the_median_and_other_gaps_are_learned(spark
         "if(id % 10 = 0, null, 1D) AS other",
         "int(id % 9 = 4 OR id % 10 = 0) AS is_clicked",
     )
-    model = train_ctr_model(rows, ["ad_spend_cpm", "other"])
+    model = train_ctr_model(rows, ["ad_spend_cpm", "other"], settings=BoostingSettings(20, 6, 1.0))
     cases = [(None, 1.0), (4.0, 1.0), (3.0, 1.0), (3.0, None)]
     asked = frame("ad_spend_cpm double, other double", cases)
     no_price, median, cheaper, no_other = (r.proba for r in predict_proba(model, asked).collect())
     assert no_price == median > 0.99 and cheaper < 0.01 and no_other > 0.99
 
 
-def test_mllib_takes_over_when_the_histogram_could_be_too_large(split):
-    train, test = split
-    model = train_ctr_model(train, settings=BoostingSettings(15, 3, 0.5, max_cells=0))
-    figures = evaluate([model], test).first()
-    assert len(model.trees) == 15 and figures.roc_auc > 0.78 and figures.log_loss < 0.125
+def test_even_a_few_trees_predict_the_click_rate_on_average(split):
+    train, _ = split
+    scored = predict_proba(train_ctr_model(train, settings=FEW_TREES), train)
+    mean_proba, click_rate = scored.agg(F.avg("proba"), F.avg("is_clicked")).first()
+    assert mean_proba == pytest.approx(click_rate, rel=0.01)
 
 
 def test_there_is_no_model_without_rows(split):

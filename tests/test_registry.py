@@ -2,7 +2,6 @@
 
 import pytest
 
-from bidloom.models import registry as registry_module
 from bidloom.models.registry import ModelNotFoundError, Registry
 from bidloom.models.trees import Node, TreeModel
 
@@ -59,7 +58,13 @@ def test_many_models_are_loaded_a_few_at_a_time(spark, odd_dir):
     ]
 
 
-def test_a_model_too_large_to_send_to_tasks_is_refused(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(registry_module, "MAX_LOADED_NODES", 3)
+def test_a_model_too_large_to_send_to_tasks_is_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="over 3 nodes"):
-        Registry(spark, odd_dir).newest_model()
+        Registry(spark, odd_dir, max_nodes=3).newest_model()
+
+
+def test_a_model_too_large_to_load_never_finishes(spark, tmp_path):
+    registry = Registry(spark, str(tmp_path), max_nodes=2)
+    with pytest.raises(ValueError), registry.start_runs("click_model", {"trial": {}}) as (run,):
+        run.model = STUMP
+    assert [run.status for run in registry.runs().collect()] == ["FAILED"]

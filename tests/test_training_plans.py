@@ -1,6 +1,7 @@
 """The training queries: their rows, and their quality on rows that they didn't learn from."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import numpy as np
@@ -8,8 +9,14 @@ import pytest
 
 from bidloom.functions.impressions import MODEL_INPUTS
 from bidloom.jobs import retraining
-from bidloom.jobs.training import run_training, run_tuning
-from bidloom.models.growing import BoostingSettings
+from bidloom.jobs.training import (
+    run_all_stages,
+    run_scoring,
+    run_training,
+    run_training_on_all_columns,
+    run_tuning,
+)
+from bidloom.models.boosting import BoostingSettings
 from bidloom.models.registry import Registry
 from bidloom.models.training import TrainingSettings
 from bidloom.plans import training
@@ -22,6 +29,25 @@ from tests.tables import MONDAY, write_tables
 QUICK = TrainingSettings(boosting=BoostingSettings(trees=3, max_depth=2))
 
 
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir, odd_dir):
+    """A training query's result. They mostly wait on small jobs, so all are started together."""
+    on_both = [training.backtest_weekly_retraining, training.train_click_model]
+    on_sample = [
+        training.retrain_on_drift,
+        training.tune_click_model,
+        training.compare_feature_sets,
+        training.build_train_and_score,
+        training.bid_with_fresh_model,
+        training.bid_with_logistic_scorer,
+        training.train_on_all_columns,
+    ]
+    cases = [(query, sample_dir) for query in on_sample + on_both] + [(q, odd_dir) for q in on_both]
+    with ThreadPoolExecutor(len(cases)) as pool:
+        results = {(query, folder): pool.submit(query, spark, folder) for query, folder in cases}
+    return lambda query, data_dir: results[query, data_dir].result()
+
+
 def labelled(data_dir):
     week = "date_trunc('week', event_timestamp)::DATE::VARCHAR AS week"
     rows = duck(data_dir).sql(f"SELECT *, {week} FROM {DISTINCT_IMPRESSIONS}")
@@ -39,8 +65,8 @@ def assert_rivals_the_supplied_rate(rows, proba):
     assert auc(rows.is_clicked, rows[proba]) > rival - 0.05
 
 
-def test_the_recorded_metrics_are_those_of_the_holdout(spark, data_dir):
-    rows = with_inputs(training.train_click_model(spark, data_dir), data_dir)
+def test_the_recorded_metrics_are_those_of_the_holdout(trained, data_dir):
+    rows = with_inputs(trained(training.train_click_model, data_dir), data_dir)
     total = len(labelled(data_dir))
     assert abs(len(rows) - 0.2 * total) < 2 * np.sqrt(total)
     assert list(set(rows.roc_auc)) == pytest.approx([auc(rows.is_clicked, rows.proba)])
@@ -48,6 +74,63 @@ def test_the_recorded_metrics_are_those_of_the_holdout(spark, data_dir):
     assert (rows.predicted == (rows.proba > 0.5)).all()
 
 
+@pytest.mark.parametrize("query", [training.train_click_model, training.train_on_all_columns])
+def test_the_holdout_is_ranked_about_as_well_as_by_the_supplied_rate(trained, sample_dir, query):
+    rows = with_inputs(trained(query, sample_dir), sample_dir)
+    assert_rivals_the_supplied_rate(rows, "proba")
+    assert rows.proba.mean() == pytest.approx(labelled(sample_dir).is_clicked.mean(), abs=0.003)
+
+
+def test_a_run_on_all_columns_reports_its_signature_and_holdout(trained, sample_dir):
+    rows = with_inputs(trained(training.train_on_all_columns, sample_dir), sample_dir)
+    assert set(map(tuple, rows.signature)) == {("hour_of_day", *MODEL_INPUTS)}
+    assert list(set(rows.roc_auc)) == pytest.approx([auc(rows.is_clicked, rows.proba)])
+    assert list(set(rows.accuracy)) == pytest.approx(
+        [((rows.proba > 0.5) == rows.is_clicked).mean()]
+    )
+
+
+def test_an_added_column_of_any_name_is_learned(spark, tmp_path):
+    names = ["user_id", "label", "bin_0", "it's a.`new` one", "is_clicked"]
+    table = spark.range(500).selectExpr(
+        "id", "id % 3", "id % 7", "id % 2 = 1", "id % 2"
+    ).toDF(*names)
+    paths = [str(tmp_path / name) for name in ("features", "registry", "scores")]
+    table.write.parquet(paths[0])
+    run = run_training_on_all_columns(spark, *paths[:2], boosting=QUICK.boosting)
+    assert (run.model.signature, run.metrics["roc_auc"]) == (tuple(names[1:4]), 1.0)
+    scores = run_scoring(spark, *paths, run.experiment).collect()
+    assert all(row.predicted == row.is_clicked for row in scores)
+
+
+def test_a_run_on_all_columns_does_not_finish_without_an_auc(spark, tmp_path):
+    paths = str(tmp_path / "features"), str(tmp_path / "registry")
+    spark.range(50).selectExpr("id", "0 AS is_clicked").write.parquet(paths[0])
+    with pytest.raises(ValueError, match="lack a label"):
+        run_training_on_all_columns(spark, *paths, boosting=QUICK.boosting)
+    assert [run.status for run in Registry(spark, paths[1]).runs().collect()] == ["FAILED"]
+
+
+def test_a_missing_price_scores_as_the_whole_archives_median(spark, tmp_path):
+    labelled_ads = [{"ad_spend_cpm": n % 10, "is_clicked": int(n % 10 > 6)} for n in range(200)]
+    ads = labelled_ads + [{"ad_spend_cpm": 8.0}] * 300
+    data_dir = write_tables(
+        tmp_path / "data",
+        impression_archive=[{"user_id": n, **ad} for n, ad in enumerate(ads)],
+        impressions=[
+            {"impression_id": n, "ad_spend_cpm": p} for n, p in enumerate([None, 8.0, 4.0])
+        ],
+    )
+    impressions, archive = (table_path(data_dir, n) for n in ("impressions", "impression_archive"))
+    features, *outputs = (str(tmp_path / name) for name in ("features", "registry", "scores"))
+    scores = sorted(
+        run_all_stages(spark, impressions, archive, features, *outputs, QUICK).collect()
+    )
+    assert scores[0].proba == scores[1].proba > scores[2].proba
+    assert sorted(run_scoring(spark, impressions, *outputs).collect()) == scores
+    assert Registry(spark, outputs[0]).runs().first().params["fill.ad_spend_cpm"] == "8.0"
+
+
 def test_a_run_records_its_signature_example_and_settings(spark, odd_dir, tmp_path):
     run_training(spark, table_path(odd_dir, "impressions"), str(tmp_path), QUICK)
     (run,) = Registry(spark, str(tmp_path)).runs().collect()
@@ -57,8 +140,8 @@ def test_a_run_records_its_signature_example_and_settings(spark, odd_dir, tmp_pa
     assert [len(row) for row in example["data"]] == [7]
 
 
-def test_a_model_of_the_archive_scores_every_impression(spark, sample_dir):
-    scores = training.build_train_and_score(spark, sample_dir)
+def test_a_model_of_the_archive_scores_every_impression(trained, sample_dir):
+    scores = trained(training.build_train_and_score, sample_dir)
     assert [kind for _, kind in scores.dtypes] == ["bigint", "int", "double", "string"]
     assert scores.count() == len(duck(sample_dir).sql(f"FROM {DISTINCT_IMPRESSIONS}"))
     rows = with_inputs(scores, sample_dir)
@@ -68,15 +151,15 @@ def test_a_model_of_the_archive_scores_every_impression(spark, sample_dir):
     assert (run_id,) not in duck(sample_dir).sql("SELECT run_id FROM training_runs").fetchall()
 
 
-def test_the_later_input_sets_beat_the_first(spark, sample_dir):
-    rows = with_inputs(training.compare_feature_sets(spark, sample_dir), sample_dir)
+def test_the_later_input_sets_beat_the_first(trained, sample_dir):
+    rows = with_inputs(trained(training.compare_feature_sets, sample_dir), sample_dir)
     for proba in ("proba_6", "proba_7"):
         assert_rivals_the_supplied_rate(rows, proba)
         assert auc(rows.is_clicked, rows[proba]) > auc(rows.is_clicked, rows.proba_5) + 0.1
 
 
-def test_tuning_validates_every_row_once_and_picks_the_least_loss(spark, sample_dir):
-    report = training.tune_click_model(spark, sample_dir).toPandas()
+def test_tuning_validates_every_row_once_and_picks_the_least_loss(trained, sample_dir):
+    report = trained(training.tune_click_model, sample_dir).toPandas()
     rows = labelled(sample_dir)
     grid = [(3, 0.05), (3, 0.1), (6, 0.05), (6, 0.1)]
     assert list(zip(report.max_depth, report.learning_rate)) == grid
@@ -94,8 +177,8 @@ def test_tuning_runs_are_recorded_where_serving_does_not_look(spark, odd_dir, tm
     assert [run.metrics.log_loss for run in runs] == [row.log_loss for row in report]
 
 
-def test_each_week_is_scored_from_what_had_arrived_before_it(spark, data_dir):
-    rows = with_inputs(training.backtest_weekly_retraining(spark, data_dir), data_dir)
+def test_each_week_is_scored_from_what_had_arrived_before_it(trained, data_dir):
+    rows = with_inputs(trained(training.backtest_weekly_retraining, data_dir), data_dir)
     known = labelled(data_dir)
     assert (rows.week_start.astype(str) == rows.week).all()
     for week, own in known.groupby("week"):
@@ -108,14 +191,14 @@ def test_each_week_is_scored_from_what_had_arrived_before_it(spark, data_dir):
             assert_rivals_the_supplied_rate(scored, "proba")
 
 
-def test_the_model_is_retrained_in_exactly_the_weeks_that_drifted(spark, sample_dir):
+def test_the_model_is_retrained_in_exactly_the_weeks_that_drifted(trained, sample_dir):
     tables = duck(sample_dir)
     archive = tables.sql(f"SELECT *, {FLAGS} FROM impression_archive WHERE is_clicked IN (0, 1)")
     weeks = tables.sql(
         f"SELECT *, {FLAGS}, date_trunc('week', event_timestamp) AS week FROM impressions"
         " WHERE is_clicked IN (0, 1)"
     ).df()
-    report = training.retrain_on_drift(spark, sample_dir).orderBy("week_start").collect()
+    report = trained(training.retrain_on_drift, sample_dir).orderBy("week_start").collect()
     trained_on, learned = None, archive.df()
     for found, (week, rows) in zip(report, weeks.groupby("week"), strict=True):
         ks = max(ks_and_area(learned[x].dropna(), rows[x].dropna())[0] for x in MODEL_INPUTS)
@@ -128,7 +211,8 @@ def test_the_model_is_retrained_in_exactly_the_weeks_that_drifted(spark, sample_
 
 def test_retraining_continues_after_the_last_finished_week(spark, tmp_path, monkeypatch):
     def ads(price, **fields):
-        return [{"ad_spend_cpm": price, "is_clicked": n % 2, **fields} for n in range(8)]
+        rows = ({"historical_user_ctr": n / 60, "is_clicked": n % 2} for n in range(60))
+        return [{"ad_spend_cpm": price, **row, **fields} for row in rows]
 
     weeks = [MONDAY + timedelta(weeks=n) for n in range(2)]
     data_dir = write_tables(
@@ -151,7 +235,8 @@ def test_retraining_continues_after_the_last_finished_week(spark, tmp_path, monk
     first, second = (week.date() for week in weeks)
     expected = [(first, None, 1.0, True), (second, first, 0.0, False)]
     assert [row[:4] for row in report.collect()] == expected
-    assert Registry(spark, paths[2]).finished_runs().count() == 2
+    runs = Registry(spark, paths[2]).finished_runs().collect()
+    assert len(runs) == 2 and all(None not in run.metrics for run in runs)
 
 
 def test_the_logistic_scorer_is_the_minimum_of_its_penalised_loss(spark, data_dir):
@@ -167,8 +252,8 @@ def test_the_logistic_scorer_is_the_minimum_of_its_penalised_loss(spark, data_di
 @pytest.mark.parametrize(
     "query", [training.bid_with_fresh_model, training.bid_with_logistic_scorer]
 )
-def test_a_new_model_decides_every_valid_request(spark, sample_dir, query):
-    decisions = query(spark, sample_dir).toPandas()
+def test_a_new_model_decides_every_valid_request(trained, sample_dir, query):
+    decisions = trained(query, sample_dir).toPandas()
     valid = duck(sample_dir).sql(f"SELECT request_id FROM {VALID_REQUESTS}").df()
     assert sorted(decisions.request_id) == sorted(valid.request_id)
     assert (decisions.bid == (decisions.proba > 0.05)).all()
