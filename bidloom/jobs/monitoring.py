@@ -1,11 +1,15 @@
 """Jobs that report on drift and on bidding."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.functions.impressions import NUMERIC_INPUTS
 from bidloom.jobs.defaults import DECISIONS_PATH, DRIFT_REPORT_PATH
-from bidloom.operators.bidding import dashboard
-from bidloom.operators.drift import feature_drift, histograms
+from bidloom.operators.bidding import as_decisions, dashboard
+from bidloom.operators.column_drift import column_drift
+from bidloom.operators.drift import DRIFT_THRESHOLD, feature_drift, histograms
+from bidloom.operators.features import METADATA, with_flags
 from bidloom.sources.tables import read_table, write_table
 
 
@@ -15,6 +19,7 @@ def run_drift_report(
     current_path: str,
     output_path: str = DRIFT_REPORT_PATH,
     histograms_path: str | None = None,
+    threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
     """Compare two impression or feature tables, replacing the earlier report.
 
@@ -22,14 +27,33 @@ def run_drift_report(
     """
     inputs = [baseline_path, current_path]
     baseline, current = (read_table(spark, path) for path in inputs)
-    report = feature_drift(baseline, current)
+    report = feature_drift(baseline, current, threshold)
     if histograms_path:
         charts = histograms(baseline, current, NUMERIC_INPUTS)
         write_table(charts, histograms_path, protect=[*inputs, output_path])
     return write_table(report, output_path, protect=inputs)
 
 
+def run_column_monitor(
+    spark: SparkSession,
+    baseline_path: str,
+    current_path: str,
+    output_path: str = DRIFT_REPORT_PATH,
+    metadata: Sequence[str] = METADATA,
+    threshold: float = DRIFT_THRESHOLD,
+) -> DataFrame:
+    """Write a drift verdict and chart data for every column that two tables share.
+
+    Only the `metadata` columns are left out, so a new feature is monitored without being listed.
+    Raw impressions gain their flags first. The earlier report is replaced.
+    """
+    inputs = [baseline_path, current_path]
+    baseline, current = (with_flags(read_table(spark, path)) for path in inputs)
+    return write_table(
+        column_drift(baseline, current, metadata, threshold), output_path, protect=inputs
+    )
+
+
 def run_dashboard(spark: SparkSession, decisions_path: str = DECISIONS_PATH) -> DataFrame:
-    """Show the auction count, the win rate and the newest decisions of a bidding job or stream."""
-    decisions = read_table(spark, decisions_path)
-    return dashboard(decisions, decision_id=decisions.columns[0])
+    """Show the auction count, win rate and newest decisions of a serving log, job or stream."""
+    return dashboard(as_decisions(read_table(spark, decisions_path)))

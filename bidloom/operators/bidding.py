@@ -21,11 +21,13 @@ from bidloom.functions.intent import AUTOMOTIVE, CATEGORIES, ELECTRONICS, GENERA
 from bidloom.functions.numeric import flag
 from bidloom.operators.profiles import as_starts, with_running_profile
 from bidloom.operators.requests import accepted, tag_requests
+from bidloom.sources.storage import staged
 
 # A request says nothing about its price or device, so the model is given these.
 ASSUMED_PRICE = 2.5
 ASSUMED_MOBILE = 1
 MONITOR_LENGTH = 15
+DECISION_IDS = ("payload_id", "request_id", "arrival_id")
 DECISION_COLUMNS = ("ts", "uid", "category", "proba", "bid", "price", "adm")
 
 
@@ -61,11 +63,13 @@ def with_serving_features(
 def serving_rows(requests: DataFrame, saved: DataFrame | None = None) -> DataFrame:
     """Every valid request of a log with its user's profile and the model inputs that follow.
 
-    Profiles continue from the `saved` ones, if given.
+    Profiles continue from the `saved` ones, if given. The timelines read their rows several times,
+    so requests that aren't tagged yet are first written as narrow tagged rows, and hashed only
+    once.
     """
     opening = None if saved is None else as_starts(saved)
-    profiled = with_running_profile(tag_requests(accepted(requests)), opening=opening)
-    return with_serving_features(profiled)
+    tagged = requests if "intent" in requests.columns else staged(tag_requests(accepted(requests)))
+    return with_serving_features(with_running_profile(tagged, opening=opening))
 
 
 def with_response(scored: DataFrame, policy: BidPolicy = BidPolicy()) -> DataFrame:
@@ -89,6 +93,15 @@ def score_bids(
     return decided.select("request_id", *DECISION_COLUMNS)
 
 
+def as_decisions(rows: DataFrame) -> DataFrame:
+    """Give a serving log or any bidding job's output an `auction_id` and a `bid`."""
+    ids = [name for name in ("auction_id", *DECISION_IDS) if name in rows.columns]
+    bid = F.coalesce("bid", decide_bid()) if "bid" in rows.columns else decide_bid()
+    if not ids:
+        raise ValueError("The decisions have no id")
+    return rows.withColumns({"auction_id": F.coalesce(*ids), "bid": bid})
+
+
 def bid_summary(decisions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The auctions' `total`, the `bids` among them and the `win_rate`, on a table or a stream."""
     counts = decisions.groupBy(*keys).agg(

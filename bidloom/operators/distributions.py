@@ -24,6 +24,7 @@ MAX_PICKED_SHARE = 0.9
 # A sketch of this size misplaces a rank by under 0.001, and so does a summary of these points.
 SKETCH_SIZE = 4096
 SUMMARY_POINTS = 1000
+_SKETCH_MERGERS = 256
 
 
 def stack(
@@ -145,9 +146,22 @@ def _mean_point(weight: str, weights: Sequence[str]) -> Column:
     )
 
 
-def quantile_sketch(value: ColumnLike) -> Column:
-    """Aggregate: a mergeable KLL sketch (Karnin, Lang and Liberty 2016) of the non-null values."""
-    return F.kll_sketch_agg_double(value, SKETCH_SIZE)
+def sketch_merger() -> Column:
+    """A further grouping key that divides a group's partial sketches among several tasks.
+
+    A second aggregation merges their results, so no task receives a sketch from every input file. A
+    row's merger follows from its partition, which is the same when a scan is retried.
+    """
+    return F.spark_partition_id() % _SKETCH_MERGERS
+
+
+def quantile_sketches(rows: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Per group: the `count` of non-null values, and their KLL `sketch` (Karnin et al. 2016)."""
+    partial = rows.groupBy(*keys, sketch_merger()).agg(
+        F.count(value).alias(count), F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("sketch")
+    )
+    merged = merged_sketch("sketch").alias("sketch")
+    return partial.groupBy(*keys).agg(F.sum(count).alias(count), merged)
 
 
 def merged_sketch(sketch: ColumnLike) -> Column:

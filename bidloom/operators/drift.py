@@ -4,22 +4,24 @@ A column has drifted when its distance reaches a threshold. P-values are reporte
 because with enough rows any shift is significant.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from bidloom.functions.impressions import FLAG_INPUTS, LABEL, MODEL_INPUTS, NUMERIC_INPUTS, PRICE
+from bidloom.functions.impressions import FLAG_INPUTS, LABEL, NUMERIC_INPUTS, PRICE
 from bidloom.functions.numeric import ColumnLike, as_column, finite, holds, is_finite
 from bidloom.functions.statistics import js_distance, js_term, ks_p_value
+from bidloom.operators.binning import distinct_cuts, double_array
 from bidloom.operators.distributions import VALUE, cumulate, stack, sum_weights
-from bidloom.operators.features import impute_median, select_features
+from bidloom.operators.features import select_features
 from bidloom.operators.quantiles import has_reached
-from bidloom.operators.skew import measure_layout, range_cuts
+from bidloom.operators.skew import for_sketching, range_cuts, slice_count
 from bidloom.operators.two_samples import (
     BASELINE,
     CURRENT,
+    MIN_SPREAD,
     SIDES,
     cdf_gap,
     compare_samples,
@@ -27,7 +29,6 @@ from bidloom.operators.two_samples import (
     greatest_ks,
     pair,
 )
-from bidloom.session import run_concurrently
 from bidloom.sources.schemas import DOUBLE, INT, TEXT, columns
 from bidloom.sources.tables import from_records
 
@@ -36,6 +37,13 @@ BINARY_COLUMNS = (*FLAG_INPUTS, LABEL)
 DRIFT_THRESHOLD = 0.1
 DATASET_DRIFT_SHARE = 0.5
 
+_KINDS_OF_VALUE = {
+    "gaps": "nanvl({}, NULL) IS NULL",
+    "lowest": "{} = double('-inf')",
+    "ordinary": "abs({}) < double('inf')",
+    "highest": "{} = double('inf')",
+}
+
 
 def has_drifted(distance: ColumnLike = "distance", threshold: float = DRIFT_THRESHOLD) -> Column:
     """Whether a distance reaches the threshold; false where it is unknown."""
@@ -133,10 +141,13 @@ def binary_drift(baseline: DataFrame, current: DataFrame, features: Sequence[str
     """Per 0/1 feature: `ks` and the Jensen-Shannon `distance`."""
     before = shares_of_ones(baseline, features).withColumnRenamed(VALUE, "p")
     after = shares_of_ones(current, features).withColumnRenamed(VALUE, "q")
+    return _compare_shares(before.join(after, "feature"))
+
+
+def _compare_shares(shares: DataFrame) -> DataFrame:
     p, q = F.col("p"), F.col("q")
-    return before.join(after, "feature").select(
-        "feature", F.abs(p - q).alias("ks"), binary_distance(p, q).alias("distance")
-    )
+    distance = binary_distance(p, q).alias("distance")
+    return shares.select("feature", F.abs(p - q).alias("ks"), distance)
 
 
 def largest_ks(
@@ -202,23 +213,97 @@ def drift_summary(
     )
 
 
-def feature_drift(baseline: DataFrame, current: DataFrame) -> DataFrame:
-    """The drift of the seven model inputs and the label, and the verdict `dataset_drift`.
+def feature_drift(
+    baseline: DataFrame,
+    current: DataFrame,
+    threshold: float = DRIFT_THRESHOLD,
+    numeric: Sequence[str] = NUMERIC_INPUTS,
+    binary: Sequence[str] = BINARY_COLUMNS,
+    median_filled: Collection[str] = (PRICE,),
+) -> DataFrame:
+    """The drift of some numeric and some 0/1 columns, and the verdict `dataset_drift`.
 
-    Each side is a feature table or raw impressions. Its price gaps take its own median, since
+    Each side is a feature table or raw impressions, and is read twice: once for a summary, and once
+    to count its values. The gaps of a `median_filled` column take their side's exact median, since
     that is what the model would see.
     """
-    baseline, current = (select_features(side, MODEL_INPUTS, LABEL) for side in (baseline, current))
-    before, after, layout = run_concurrently(
-        baseline.sparkSession,
-        lambda: impute_median(baseline, [PRICE]),
-        lambda: impute_median(current, [PRICE]),
-        lambda: measure_layout(_paired_values(baseline, current, NUMERIC_INPUTS), ordered=[VALUE]),
+    names = [*numeric, *binary]
+    rows = pair(*(select_features(side, names) for side in (baseline, current)), *names)
+    summary = _summary(rows, numeric, binary)
+    shares = ({"feature": name, "p": summary[name][0], "q": summary[name][1]} for name in binary)
+    flags = from_records(rows.sparkSession, shares, columns(feature=TEXT, p=DOUBLE, q=DOUBLE))
+    numbers = _filled_numeric_drift(rows, {name: summary[name] for name in numeric}, median_filled)
+    drifted = has_drifted(threshold=threshold)
+    drifted_share = F.avg(drifted.cast("int")).over(Window.partitionBy())
+    return _for_all(numeric, numbers.union(_compare_shares(flags))).withColumns(
+        {"drifted": drifted, "dataset_drift": drifted_share >= DATASET_DRIFT_SHARE}
+    )
+
+
+def _summary(rows: DataFrame, numeric: Sequence[str], binary: Sequence[str]) -> Row:
+    """One aggregate of paired rows, with a field for each column.
+
+    For a 0/1 column that is each side's share of ones. A numeric one has `cuts` that slice its
+    values evenly, the baseline's `mean`, and for both `sides` the counts of each kind of value.
+    """
+    slices = slice_count(rows.sparkSession)
+    shares = double_array(step / slices for step in range(1, slices))
+
+    def share_of_ones(name: str) -> Column:
+        each = (f"avg(`{name}`) FILTER (WHERE `{name}` IN (0, 1) AND {side} = 1)" for side in SIDES)
+        return F.expr(f"array({', '.join(each)}) AS `{name}`")
+
+    def outline(name: str) -> Column:
+        counts = (
+            ", ".join(
+                f"count_if({side} = 1 AND {test.format(f'double(`{name}`)')}) AS {kind}"
+                for kind, test in _KINDS_OF_VALUE.items()
+            )
+            for side in SIDES
+        )
+        return F.struct(
+            F.percentile_approx(finite(name), shares, 2 * slices).alias("cuts"),
+            F.avg(F.when(F.col(BASELINE) == 1, finite(name))).alias("mean"),
+            F.expr("array(struct({}), struct({})) AS sides".format(*counts)),
+        ).alias(name)
+
+    return for_sketching(rows).agg(*map(outline, numeric), *map(share_of_ones, binary)).collect()[0]
+
+
+def _filled_numeric_drift(
+    rows: DataFrame, outlines: Mapping[str, Row], median_filled: Collection[str]
+) -> DataFrame:
+    """`ks` and `distance` from one count of the values. Gaps are added as weight at the median."""
+
+    def filled_weight(side: str, unfilled: str) -> str:
+        """The weight up to a value, given that without the gaps."""
+        additions = [unfilled]
+        for name in outlines.keys() & set(median_filled):
+            gaps, lowest, ordinary, highest = outlines[name].sides[SIDES.index(side)]
+            median_rank = (lowest + ordinary + highest + 1) // 2 - lowest
+            if median_rank > 0:
+                additions.append(
+                    f"if(feature = '{name}' AND {unfilled} >= {median_rank}, {gaps}, 0)"
+                )
+        return f"({' + '.join(additions)})"
+
+    def share(side: str, before: bool = False) -> str:
+        upto = filled_weight(side, f"{side}_upto - {side if before else 0}")
+        return f"try_divide({upto}, {filled_weight(side, f'{side}_total')})"
+
+    cuts = distinct_cuts(cut for outline in outlines.values() for cut in outline.cuts or [])
+    counts = sum_weights(finite_values(rows, list(outlines), *SIDES), ["feature"], SIDES)
+    means = F.coalesce(*(F.when(F.col("feature") == n, F.lit(o.mean)) for n, o in outlines.items()))
+    steps = cumulate(counts, ["feature"], SIDES, cuts).withColumn("mean", means).selectExpr(
+        "feature",
+        f"abs({share(BASELINE)} - {share(CURRENT)}) AS gap",
+        f"abs({share(BASELINE, True)} - {share(CURRENT, True)}) AS gap_before",
+        f"coalesce({VALUE} - previous, 0) AS width",
+        f"{share(BASELINE)} - {share(BASELINE, True)} AS mass",
+        f"if({BASELINE} > 0, {VALUE} - mean, 0) AS deviation",
     )
-    values = _paired_values(before, after, NUMERIC_INPUTS)
-    numeric = compare_samples(values, ["feature"], layout).select("feature", "ks", "distance")
-    report = _for_all(NUMERIC_INPUTS, numeric.union(binary_drift(before, after, BINARY_COLUMNS)))
-    drifted_share = F.avg(has_drifted().cast("int")).over(Window.partitionBy())
-    return report.withColumns(
-        {"drifted": has_drifted(), "dataset_drift": drifted_share >= DATASET_DRIFT_SHARE}
+    variance = "sum(mass * deviation * deviation) - pow(sum(mass * deviation), 2)"
+    spread = f"sqrt(greatest({variance}, {MIN_SPREAD**2!r}D))"
+    return steps.groupBy("feature").agg(
+        F.max("gap").alias("ks"), F.expr(f"sum(gap_before * width) / {spread} AS distance")
     )

@@ -16,7 +16,7 @@ from bidloom.operators.distributions import (
     VALUE,
     cumulate,
     merged_sketch,
-    quantile_sketch,
+    quantile_sketches,
     sum_weights,
     summary_points,
 )
@@ -127,10 +127,8 @@ def roc_points(rows: DataFrame) -> DataFrame:
 
 def score_sketches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of single predictions and `outcome`: their `rows` and a `sketch` of the scores."""
-    outcome = F.when(F.col(POSITIVES) > 0, POSITIVES).otherwise(NEGATIVES).alias("outcome")
-    return rows.groupBy(*keys, outcome).agg(
-        F.count("*").alias("rows"), quantile_sketch(VALUE).alias("sketch")
-    )
+    outcome = F.when(F.col(POSITIVES) > 0, POSITIVES).otherwise(NEGATIVES)
+    return quantile_sketches(rows.withColumn("outcome", outcome), [*keys, "outcome"], VALUE, "rows")
 
 
 def approx_roc_auc(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:

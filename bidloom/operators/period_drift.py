@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 from bidloom.functions.numeric import finite, is_finite
 from bidloom.functions.statistics import js_distance, js_term
 from bidloom.operators.binning import double_array, with_bins
-from bidloom.operators.distributions import VALUE, VARIANCE, quantile_sketch, stack, summary_points
+from bidloom.operators.distributions import (
+    VALUE,
+    VARIANCE,
+    cumulate,
+    quantile_sketches,
+    stack,
+    summary_points,
+)
 from bidloom.operators.drift import DRIFT_THRESHOLD, binary_distance, has_drifted, shares_of_ones
 from bidloom.operators.quantiles import exact_quantiles
-from bidloom.operators.skew import broadcast_if_small, range_cuts
+from bidloom.operators.skew import broadcast_if_small, range_cuts, slice_count
 from bidloom.operators.two_samples import SIDES, compare_distributions, side_weights
-from bidloom.sources.storage import checkpointed
+from bidloom.sources.storage import checkpointed, staged
 
 SUMMARY_BINS = 1024
 # Covers floating-point error in the summaries, in baseline standard deviations.
@@ -38,7 +45,7 @@ def _values_by_period(
 
 
 def _against_baseline(counts: DataFrame, wanted: DataFrame, period: str) -> DataFrame:
-    """Paired rows for the `wanted` periods and features, from value counts weighted by `rows`."""
+    """Paired rows for the `wanted` periods and features, from summaries weighted by `rows`."""
     is_baseline = F.col(period).isNull()
     weighted = counts.where(F.col(VALUE).isNotNull()).withColumns(side_weights(is_baseline, "rows"))
     repeated = weighted.where(is_baseline).drop(period).join(wanted, "feature")
@@ -50,11 +57,8 @@ def approx_ks_by_period(
 ) -> DataFrame:
     """Per period and feature: both sides' exact counts and `ks` within 0.01, from one pass."""
     keys = [period, "feature"]
-    sketches = checkpointed(
-        _values_by_period(baseline, current, features, period)
-        .groupBy(*keys)
-        .agg(F.count(VALUE).alias("values"), quantile_sketch(VALUE).alias("sketch"))
-    )
+    values = _values_by_period(baseline, current, features, period)
+    sketches = checkpointed(quantile_sketches(values, keys, VALUE, count="values"))
     sizes = sketches.where(F.col(period).isNull()).selectExpr("feature", "values AS baseline_count")
     periods = sketches.where(F.col(period).isNotNull()).selectExpr(*keys, "values AS current_count")
     points = sketches.select(
@@ -95,19 +99,76 @@ def numeric_verdicts_by_period(
         )
     )
     screened = checkpointed(_screen(condensed, period))
-    unsettled = screened.where(F.col("drifted").isNull()).select(*keys)
+    unsettled = screened.where(F.col("drifted").isNull())
     count = unsettled.count()
+    settled = screened.where(F.col("drifted").isNotNull()).drop("spread")
     if count == 0:
-        return screened
-    counts = values.groupBy(*keys, VALUE).agg(F.count("*").alias("rows"))
-    paired = _against_baseline(counts, broadcast_if_small(unsettled, count), period)
-    exact = compare_distributions(paired, keys, range_cuts(values, VALUE))
-    settled = screened.where(F.col("drifted").isNotNull())
-    return settled.unionByName(exact.select(*keys, has_drifted().alias("drifted")))
+        return settled
+
+    is_baseline = F.col(period).isNull()
+    mean = F.try_divide(F.sum(F.col("rows") * F.col(VALUE)), F.sum("rows"))
+    means = condensed.where(is_baseline).groupBy("feature").agg(mean.alias("mean"))
+    needed = means.join(unsettled, "feature", "left_semi")
+    open_periods = values.join(broadcast_if_small(unsettled, count), keys, "left_semi")
+    centred = (
+        values.where(is_baseline)
+        .unionByName(open_periods)
+        .join(broadcast_if_small(needed, len(features)), "feature")
+        .where(F.col(VALUE).isNotNull())
+        .groupBy(*keys, (F.col(VALUE) - F.col("mean")).alias(VALUE))
+        .agg(F.count("*").alias("rows"))
+    )
+    exact = areas_against_baseline(staged(centred), period).join(unsettled, keys)
+    verdict = has_drifted(F.col("area") / F.col("spread")).alias("drifted")
+    return settled.unionByName(exact.select(*keys, verdict))
+
+
+def areas_against_baseline(counts: DataFrame, period: str) -> DataFrame:
+    """Per period and feature: the exact `area` between its distribution and the baseline's.
+
+    `counts` are value counts in `rows`, the baseline's with a null period. No baseline value is
+    repeated, however many periods there are.
+
+    A period's value v covers a range of shares, and adds the integral of |Q(u) - v| over it, where
+    Q is the baseline's quantile function. With M the integral of Q, and s the baseline's share up
+    to v, that integral from s to u is sign(u - s) * (M(u) - M(s) - v * (u - s)). So each value
+    needs M at three points, and all periods look them up together: one in order of value, and two
+    in order of share.
+    """
+    keys, is_baseline = [period, "feature"], F.col(period).isNull()
+    cuts = range_cuts(counts, VALUE)
+    ranked = cumulate(counts, keys, ["rows"], cuts).selectExpr(
+        *keys,
+        VALUE,
+        "(rows_upto - rows) / rows_total AS low",
+        "rows_upto / rows_total AS high",
+        f"if(`{period}` IS NULL, rows / rows_total, 0) AS share",
+        f"share * {VALUE} AS mass",
+        f"{VALUE} - coalesce(previous, 0) AS rise",
+    )
+    ranked = staged(ranked)
+    located = cumulate(ranked, ["feature"], ["share", "mass"], cuts).where(~is_baseline)
+    ends = located.withColumnRenamed(VALUE, "own").selectExpr(
+        *keys, "own", "share_upto", "mass_upto", f"stack(2, low, -1, high, 1) AS ({VALUE}, sign)"
+    )
+    # Q rises in steps, so M(u) sums each step's rise times how far u lies beyond it.
+    steps = ranked.where(is_baseline).selectExpr(
+        "feature", f"low AS {VALUE}", "rise", "rise * low AS moment"
+    )
+    both = ends.unionByName(steps, allowMissingColumns=True).fillna(0, ["rise", "moment"])
+    slices = slice_count(counts.sparkSession)
+    even_cuts = [step / slices for step in range(1, slices)]
+    beyond = f"({VALUE} - share_upto)"
+    mass_between = f"{VALUE} * rise_upto - moment_upto - mass_upto"
+    integral = f"signum({beyond}) * ({mass_between} - own * {beyond})"
+    looked_up = cumulate(staged(both), ["feature"], ["rise", "moment"], even_cuts).where(
+        ~is_baseline
+    )
+    return looked_up.groupBy(*keys).agg(F.expr(f"sum(sign * {integral}) AS area"))
 
 
 def _screen(condensed: DataFrame, period: str) -> DataFrame:
-    """The verdicts that binned values settle; `drifted` is null for the others."""
+    """The baseline's `spread`, and `drifted`, which is null unless binned values settle it."""
     keys = [period, "feature"]
     periods = condensed.where(F.col(period).isNotNull()).select(*keys).distinct()
     paired = _against_baseline(condensed, periods, period)
@@ -118,7 +179,7 @@ def _screen(condensed: DataFrame, period: str) -> DataFrame:
     margin = finite(F.abs(F.col("distance") - DRIFT_THRESHOLD))
     is_settled = F.col("ks").isNull() | (margin > F.col("slack") / F.col("spread") + _NOISE)
     verdict = F.when(is_settled, has_drifted()).alias("drifted")
-    return periods.join(estimates, keys, "left").select(*keys, verdict)
+    return periods.join(estimates, keys, "left").select(*keys, "spread", verdict)
 
 
 def binary_verdicts_by_period(

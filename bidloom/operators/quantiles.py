@@ -22,7 +22,7 @@ from bidloom.operators.distributions import (
     stack,
     sum_weights,
 )
-from bidloom.operators.skew import measure_layout, range_cuts, task_count
+from bidloom.operators.skew import for_sketching, measure_layout, range_cuts
 
 MEDIAN = Fraction(1, 2)
 _BRACKET_ACCURACY = 2000
@@ -43,17 +43,12 @@ def value_at(share: Fraction, weight: str = "rows") -> Column:
     return F.expr(f"min({VALUE}) FILTER (WHERE {_reaches(share, weight)})")
 
 
-def _for_sketching(rows: DataFrame) -> DataFrame:
-    """One task merges all tasks' sketches, so their number must not grow with the input files."""
-    return rows.coalesce(task_count(rows.sparkSession))
-
-
 def approx_median(rows: DataFrame, columns: Sequence[str], rel_err: float = 0.001) -> DataFrame:
     """One row per column, from one pass: `feature`, `present`, `missing` and a `median`.
 
     The median's rank is off by at most `rel_err` times the present values.
     """
-    summary = _for_sketching(rows.select(*columns)).agg(
+    summary = for_sketching(rows.select(*columns)).agg(
         *(
             F.struct(
                 F.count(present(name)).alias("present"),
@@ -78,7 +73,7 @@ def exact_quantiles(
     values = rows.select(*(present(F.col(name).cast("double")).alias(name) for name in columns))
     margin = 2 / _BRACKET_ACCURACY
     ends = double_array(min(max(s + side, 0), 1) for s in shares for side in (-margin, margin))
-    total, *brackets = _for_sketching(values).agg(
+    total, *brackets = for_sketching(values).agg(
         F.count("*"), *(F.percentile_approx(name, ends, _BRACKET_ACCURACY) for name in columns)
     ).first()
     # Brackets whose two ends are equal, as ties often make them, are the answer already.

@@ -23,6 +23,8 @@ _MAX_SLICES = 32_768
 _SAMPLED_ROWS_PER_SLICE = 32
 # A key is hot once it holds this much of an average task's rows.
 _HOT_TASK_SHARE = 0.25
+# However many tasks there are, a key isn't hot by chance of the sample or with a handful of rows.
+_MIN_HOT_SAMPLED, _MIN_HOT_ROWS = 16, 50
 
 
 def task_count(spark: SparkSession) -> int:
@@ -31,6 +33,16 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices to cut a large ordered column."""
+    return min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """One task merges all tasks' sketches, so their number must not grow with the input files."""
+    return rows.coalesce(task_count(rows.sparkSession))
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's `rows` are spread. Its size is bounded by the number of slices.
@@ -69,7 +81,7 @@ def measure_layout(
     total = reduce(DataFrame.union, (part.select() for part in parts)).count()
     most_hot_keys = min(int(tasks / _HOT_TASK_SHARE), _MAX_SLICES)
     fillable = max(total // _SAMPLED_ROWS_PER_SLICE, 2)
-    slices = min(slices or _SLICES_PER_TASK * tasks, _MAX_SLICES, fillable)
+    slices = min(slices or slice_count(parts[0].sparkSession), _MAX_SLICES, fillable)
 
     is_drawn = F.rand(DEFAULT_SEED) * total < _SAMPLED_ROWS_PER_SLICE * slices
     narrow = [finite(F.col(name).cast("double")).alias(name) for name in dict.fromkeys(ordered)]
@@ -79,8 +91,10 @@ def measure_layout(
     shares = double_array(step / slices for step in range(1, slices))
     top_keys = f"approx_top_k(_hash, {most_hot_keys}, {16 * most_hot_keys})" if key else "array()"
     sketches = [F.percentile_approx(name, shares, 8 * slices) for name in ordered]
-    sampled, frequent, *quantiles = sample.agg(F.count("*"), F.expr(top_keys), *sketches).first()
-    hot = {item: count / sampled for item, count in frequent if count * most_hot_keys > sampled}
+    summary = for_sketching(sample).agg(F.count("*"), F.expr(top_keys), *sketches)
+    sampled, frequent, *quantiles = summary.first()
+    least = max(sampled / most_hot_keys, _MIN_HOT_SAMPLED, _MIN_HOT_ROWS * sampled / max(total, 1))
+    hot = {item: count / sampled for item, count in frequent if count > least}
     return Layout(total, key, hot, [found or [] for found in quantiles])
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.impressions import CLICK_COUNTS, click_counts, click_rate
-from bidloom.operators.distributions import VALUE, stack
+from bidloom.operators.distributions import VALUE, sketch_merger, stack
 
 _TRACKED_PER_FREQUENT_VALUE = 12
-_SKETCH_MERGERS = 256
 
 
 def sums(*names: str) -> list[Column]:
@@ -53,7 +52,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     of that share. The tasks' sketches are merged in two steps, so no task receives them all.
     """
     most_found, tracked = math.ceil(2 / share), math.ceil(_TRACKED_PER_FREQUENT_VALUE / share)
-    partial = rows.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
+    partial = rows.groupBy(sketch_merger()).agg(
         F.expr(f"approx_top_k_accumulate(`{column}`, {tracked}) AS sketch"),
         F.count("*").alias("total"),
     )

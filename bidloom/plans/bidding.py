@@ -13,6 +13,7 @@ from bidloom.jobs.bidding import run_bidding, run_validation
 from bidloom.models.registry import Registry
 from bidloom.operators.bidding import dashboard, serving_rows, with_response
 from bidloom.operators.binning import with_bins
+from bidloom.operators.distributions import sketch_merger
 from bidloom.operators.summaries import requests_and_users, subtotals, sums
 from bidloom.sources.storage import child, new_workspace
 from bidloom.sources.tables import load, table_path
@@ -137,11 +138,13 @@ def approx_bid_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     finest = (
         _decisions(spark, data_dir)
         .where("bid")
-        .groupBy("day", "category")
+        .groupBy("day", "category", sketch_merger())
         .agg(
             F.count("*").alias("bids"),
             F.hll_sketch_agg(F.xxhash64("uid"), REACH_SKETCH_BITS).alias("sketch"),
         )
+        .groupBy("day", "category")
+        .agg(*sums("bids"), F.hll_union_agg("sketch").alias("sketch"))
     )
     users = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users")
     levels = [["day", "category"], ["day"], ["category"], []]

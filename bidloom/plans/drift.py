@@ -9,7 +9,7 @@ from bidloom.functions.bids import decide_bid
 from bidloom.functions.impressions import LABEL, NUMERIC_INPUTS, PRICE, USER_CTR
 from bidloom.functions.numeric import is_finite
 from bidloom.functions.times import day_of
-from bidloom.jobs.monitoring import run_drift_report
+from bidloom.jobs.monitoring import run_column_monitor, run_drift_report
 from bidloom.operators.bidding import serving_rows
 from bidloom.operators.distributions import VALUE
 from bidloom.operators.drift import (
@@ -53,6 +53,12 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monitor_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict and chart data for every column and flag of both tables, the user's id apart."""
+    paths = [table_path(data_dir, name) for name in ("impression_archive", "impressions")]
+    return run_column_monitor(spark, *paths, new_workspace(spark, "column-drift"), ["user_id"])
+
+
 def numeric_drift_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Kolmogorov-Smirnov and Wasserstein tests of the price and the user's click rate."""
     statistics = ["ks", "p_value", "wasserstein", "distance", "drifted"]

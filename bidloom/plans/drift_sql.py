@@ -186,3 +186,35 @@ WITH today AS (SELECT ts::DATE AS day, proba AS x FROM serving_log WHERE proba B
 SELECT day, count(*) AS scored, avg((x > 0.05)::INT) AS bid_share, ks, wasserstein
 FROM today JOIN compared USING (day) GROUP BY day, ks, wasserstein
 """
+
+_LABELLED = [*_CATEGORIES, *FLAG_NAMES.split(", ")]
+_LABELS = f"""unnest({_LABELLED}) AS feature,
+    unnest([{", ".join(f"{name}::VARCHAR" for name in _LABELLED)}]) AS bucket"""
+
+DRIFT_OF_ALL_COLUMNS = f"""
+WITH counted AS (
+    SELECT feature, bucket, sum(old)::BIGINT AS baseline_count,
+           sum(1 - old)::BIGINT AS current_count
+    FROM (
+        SELECT {_LABELS}, 1 AS old FROM {_flagged("impression_archive")}
+        UNION ALL SELECT {_LABELS}, 0 FROM {_flagged("impressions")}
+    )
+    GROUP BY ALL
+),
+shares AS (
+    SELECT feature, baseline_count / nullif(sum(baseline_count) OVER whole, 0) AS p,
+           current_count / nullif(sum(current_count) OVER whole, 0) AS q
+    FROM counted WINDOW whole AS (PARTITION BY feature)
+),
+charts AS (
+    FROM counted
+    UNION ALL
+    SELECT feature, bin::VARCHAR, baseline_count, current_count FROM ({DRIFT_HISTOGRAMS})
+    WHERE baseline_count + current_count > 0
+),
+distances AS (
+    SELECT feature, {js_distance("p", "q")} AS distance FROM shares GROUP BY feature
+    UNION ALL SELECT feature, distance FROM ({NUMERIC_DRIFT_TESTS})
+)
+SELECT *, coalesce(distance >= 0.1, false) AS drifted FROM charts JOIN distances USING (feature)
+"""

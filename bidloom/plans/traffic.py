@@ -15,7 +15,7 @@ from bidloom.functions.impressions import (
 )
 from bidloom.functions.numeric import finite, holds, is_finite, present
 from bidloom.functions.times import day_of
-from bidloom.operators.distributions import merged_sketch, quantile_sketch, sketch_quantiles
+from bidloom.operators.distributions import merged_sketch, quantile_sketches, sketch_quantiles
 from bidloom.operators.features import IMPRESSION_ID, impute_median, normalize_case, with_flags
 from bidloom.operators.quantiles import exact_medians, median_by
 from bidloom.operators.summaries import click_rates_by_slice
@@ -64,11 +64,8 @@ def approx_rolling_price_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
     Each price is sketched once, for its own day. Only the sketches are repeated and merged.
     """
-    daily = (
-        _priced_by_day(spark, data_dir)
-        .groupBy(F.col("day").alias("own_day"))
-        .agg(F.count("*").alias("prices"), quantile_sketch(PRICE).alias("sketch"))
-    )
+    priced = _priced_by_day(spark, data_dir).withColumnRenamed("day", "own_day")
+    daily = quantile_sketches(priced, ["own_day"], PRICE, count="prices")
     window_ends = F.sequence("own_day", F.date_add("own_day", ROLLING_DAYS - 1))
     weekly = (
         daily.withColumn("day", F.explode(window_ends))

@@ -4,6 +4,7 @@ import os
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,8 @@ def frame(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables, with enough clicks to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -58,3 +61,22 @@ def odd_dir(tmp_path_factory):
 def data_dir(request):
     """Each of the two data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plans of all tables and checkpoints that the test writes, as it goes."""
+    plans = []
+
+    def record(owner, method, rows_of):
+        original = getattr(owner, method)
+
+        def recording(self, *arguments, **options):
+            plans.append(rows_of(self)._jdf.queryExecution().executedPlan().toString())
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    return plans

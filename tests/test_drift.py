@@ -2,16 +2,19 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bidloom.operators.column_drift import column_drift
 from bidloom.operators.drift import categorical_drift, feature_drift, histograms, numeric_drift
 from bidloom.operators.features import feature_table
-from bidloom.operators.period_drift import numeric_verdicts_by_period
+from bidloom.operators.period_drift import areas_against_baseline, numeric_verdicts_by_period
 from bidloom.sources.synthetic import synthetic_impressions
 from tests.brute_force import ks_and_area
+from tests.comparing import physical_plan
 from tests.tables import INF, NAN
 
 
@@ -85,3 +88,51 @@ def test_verdicts_next_to_the_threshold_are_exact_however_coarse_the_bins(frame,
     )
     drifted = [row.drifted for row in verdicts.orderBy("period").collect()]
     assert drifted == [False, False, False, True, True, True, False]
+
+
+def test_many_periods_are_measured_exactly_without_repeating_the_baseline(frame, written_plans):
+    draw = np.random.default_rng(8)
+    samples = {day: draw.normal(0.1, 1, draw.integers(1, 300)).round(1) for day in range(60)}
+    samples[None] = draw.normal(size=2000).round(2)
+    counts = [
+        (d, "x", *item) for d, own in samples.items() for item in Counter(own.tolist()).items()
+    ]
+    table = frame("day int, feature string, value double, rows long", counts)
+    areas = areas_against_baseline(table, "day")
+    expected = {day: ks_and_area(samples[None], samples[day])[1] for day in range(60)}
+    assert {row.day: row.area for row in areas.collect()} == pytest.approx(expected, rel=1e-9)
+    assert not any("Join" in plan for plan in [*written_plans, physical_plan(areas)])
+
+
+@pytest.mark.parametrize(
+    "prices, filled",
+    [
+        ([1.0, 2.0, 3.0, 9.0, None, NAN], [1, 2, 2, 2, 3, 9]),
+        ([-INF, 1.0, 5.0, INF, INF, None], [1, 5, 5]),
+        ([-INF, 1.0, None], [1]),
+        ([1.0, INF, INF, None], [1]),
+    ],
+)
+def test_gaps_count_at_the_median_unless_that_is_infinite(frame, prices, filled):
+    sides = (frame("ad_spend_cpm double", zip(side)) for side in (prices, [0.0, 2.0, 4.0]))
+    row = feature_drift(*sides, threshold=0.9, numeric=["ad_spend_cpm"], binary=[]).first()
+    ks, area = ks_and_area(filled, [0, 2, 4])
+    assert (row.ks, row.distance) == pytest.approx((ks, area / max(np.std(filled), 0.001)))
+    assert row.drifted == (row.distance >= 0.9)
+
+
+def test_added_columns_of_any_name_get_verdicts_and_chart_data(frame):
+    names = ["user_id", "it's a.`new` one", "value"]
+    before, after = (
+        frame("a long, b double, c boolean", rows).toDF(*names)
+        for rows in ([(1, 0.0, True), (2, 2.0, None)], [(3, 1.0, True), (4, NAN, True)])
+    )
+    shift = pytest.approx(math.sqrt(0.75 * math.log(4 / 3)))
+    report = column_drift(before.withColumn("retired", F.lit(1)), after, threshold=0.5)
+    assert report.orderBy("feature", "bucket").collect() == [
+        (names[1], "0", 1, 0, 1.0, True),
+        (names[1], "5", 0, 1, 1.0, True),
+        (names[1], "9", 1, 0, 1.0, True),
+        ("value", None, 1, 0, shift, False),
+        ("value", "true", 1, 2, shift, False),
+    ]
