@@ -18,16 +18,51 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REQUIRED_FIELDS = ("email", "query")
 ERROR = "error"
+_FRAMES_PER_LEVEL = 2
 
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _ascii_number(text: str) -> float:
+    return float(text.encode("ascii"))
+
+
+def _strict_decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
+
+
+def _decode_deep(text: str) -> object:
+    """Decode with the standard library's Python scanner, whose depth only memory limits."""
+    decoder = _strict_decoder()
+    # Unlike the compiled scanner, some versions of this one take any script's digits.
+    decoder.parse_int = decoder.parse_float = _ascii_number
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    usual_limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(usual_limit + _FRAMES_PER_LEVEL * (text.count("[") + text.count("{")))
+    try:
+        return decoder.decode(text)
+    finally:
+        sys.setrecursionlimit(usual_limit)
+
+
+def _utf8(text: str) -> bytes:
+    """An escaped half of a surrogate pair has no UTF-8 form, and becomes U+FFFD."""
+    try:
+        return text.encode()
+    except UnicodeEncodeError:
+        return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace").encode()
+
+
 def _decode(decoder: json.JSONDecoder, body: bytes | None) -> tuple:
     try:
-        document = decoder.decode((body or b"").decode())
-    except (ValueError, RecursionError):
+        text = (body or b"").decode()
+        try:
+            document = decoder.decode(text)
+        except RecursionError:
+            document = _decode_deep(text)
+    except ValueError:
         return None, None, "not_json"
     if not isinstance(document, dict):
         return None, None, "not_object"
@@ -36,8 +71,7 @@ def _decode(decoder: json.JSONDecoder, body: bytes | None) -> tuple:
         return None, None, "bad_email"
     if not isinstance(query, str):
         return None, None, "bad_query"
-    # An escaped half of a surrogate pair has no UTF-8 form.
-    return email.encode(errors="replace"), query.encode(errors="replace"), None
+    return _utf8(email), _utf8(query), None
 
 
 def decode_body(body: Column) -> Column:
@@ -51,7 +85,7 @@ def decode_body(body: Column) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} string" for name in fields))
     def decode_bodies(bodies: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
+        decoder = _strict_decoder()
         decoded = [_decode(decoder, one) for one in bodies.to_numpy(zero_copy_only=False)]
         return pa.array(decoded, pa.struct([(name, pa.string()) for name in fields]))
 

@@ -1,6 +1,7 @@
 """Jobs that validate and decide logs of bid requests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidloom.functions.impressions import MODEL_INPUTS
 from bidloom.functions.payloads import ERROR
@@ -8,9 +9,17 @@ from bidloom.jobs.defaults import DECISIONS_PATH, REGISTRY_PATH, quarantine_besi
 from bidloom.jobs.stores import read_profiles
 from bidloom.models.registry import CLICK_EXPERIMENT, Registry
 from bidloom.operators.bidding import BidPolicy, score_bids
-from bidloom.operators.requests import accepted, check_requests, parse_bid_requests, rejected
+from bidloom.operators.requests import (
+    ORIGINAL,
+    accepted,
+    check_requests,
+    parse_bid_requests,
+    rejected,
+    tag_or_keep,
+)
 from bidloom.session import run_concurrently
 from bidloom.sources.schemas import BID_PAYLOADS, BID_REQUESTS
+from bidloom.sources.storage import staged
 from bidloom.sources.tables import read_table, write_table
 
 
@@ -23,8 +32,8 @@ def run_validation(
     Rejected bodies are kept unchanged, with their `error`.
     """
     quarantine_path = quarantine_path or quarantine_beside(output_path)
-    # Each output decodes the bodies for itself, which costs about as much as caching them would.
-    parsed = parse_bid_requests(read_table(spark, payloads_path, BID_PAYLOADS))
+    decoded = parse_bid_requests(read_table(spark, payloads_path, BID_PAYLOADS))
+    parsed = staged(decoded.withColumn("body", F.when(F.col(ERROR).isNotNull(), F.col("body"))))
     good = accepted(parsed).withColumnRenamed("payload_id", "request_id").to(BID_REQUESTS)
     bad = rejected(parsed).select(*BID_PAYLOADS.names, ERROR)
     requests, quarantine = run_concurrently(
@@ -56,7 +65,16 @@ def run_bidding(
     model.check_inputs(MODEL_INPUTS)
     requests = read_table(spark, requests_path, BID_REQUESTS)
     saved = read_profiles(spark, profiles_path) if profiles_path else None
-    decisions = score_bids(requests, model.proba(), policy, saved)
+    tagged = staged(tag_or_keep(check_requests(requests)))
+    valid = tagged.where("uid IS NOT NULL AND intent IS NOT NULL").drop(ORIGINAL)
+    invalid = tagged.where(F.col(ORIGINAL).isNotNull()).select(f"{ORIGINAL}.*")
     inputs = [path for path in (requests_path, profiles_path, *registry.table_paths) if path]
-    write_table(rejected(check_requests(requests)), quarantine_path, protect=[*inputs, output_path])
-    return write_table(decisions, output_path, protect=inputs)
+
+    def decide() -> DataFrame:
+        decisions = score_bids(valid, model.proba(), policy, saved)
+        return write_table(decisions, output_path, protect=[*inputs, quarantine_path])
+
+    def set_aside() -> DataFrame:
+        return write_table(invalid, quarantine_path, protect=[*inputs, output_path])
+
+    return run_concurrently(spark, decide, set_aside)[0]

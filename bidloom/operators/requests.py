@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from bidloom.functions.intent import GENERAL, KEYWORDS, classify_intent, contains_any, hash_identity
 from bidloom.functions.payloads import ERROR, REQUIRED_FIELDS, decode_body
 
+ORIGINAL = "original"
+
 
 def parse_bid_requests(payloads: DataFrame, body: str = "body") -> DataFrame:
     """Add `email`, `query` and `error` to raw bodies, on a table or a stream."""
@@ -35,6 +37,12 @@ def tag_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns(tags).drop(*REQUIRED_FIELDS)
 
 
+def tag_or_keep(checked: DataFrame) -> DataFrame:
+    """Tag checked or parsed requests. Only a rejected one keeps its texts, in `original`."""
+    original = F.when(F.col(ERROR).isNotNull(), F.struct(*checked.columns))
+    return tag_requests(checked.withColumn(ORIGINAL, original)).drop("body", ERROR)
+
+
 def keyword_matches(requests: DataFrame) -> DataFrame:
     """One row per request, distinct `word` of its query and `keyword` inside that word.
 

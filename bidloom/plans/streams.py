@@ -5,6 +5,7 @@ The result is the job's output table once it has caught up.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +13,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bidloom.functions.impressions import PRICE
 from bidloom.jobs.features import baseline_price, daily_feature_table
+from bidloom.jobs.shared_bidding import SHARED_DECISIONS, run_shared_bidding
 from bidloom.jobs.stores import online_store
 from bidloom.operators.bidding import DECISION_COLUMNS
 from bidloom.operators.feature_views import USER_AD_CONTEXT
 from bidloom.operators.period_drift import BinnedBaseline
 from bidloom.sources.replay import replay
+from bidloom.sources.schemas import PROFILES
 from bidloom.sources.storage import child, new_workspace
-from bidloom.sources.tables import load, read_table, table_path
+from bidloom.sources.tables import load, read_or_empty, read_table, table_path
 from bidloom.streaming.bidding import (
     bid_counters,
     newest_decisions,
     start_bid_counters,
     start_bidding,
     start_newest_decisions,
+    start_shared_bidding,
 )
 from bidloom.streaming.impressions import (
     hourly_ctr,
@@ -70,6 +74,22 @@ def stream_serve_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, output).select("payload_id", *DECISION_COLUMNS)
 
 
+def bid_with_shared_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decisions and scores when two batch runs and then the stream share one profile store."""
+    workspace = new_workspace(spark, "shared-bidding")
+    shared = {f"{role}_path": child(workspace, role) for role in ("store", "output")}
+    shared |= {"registry_path": data_dir, "seed_path": table_path(data_dir, "stored_profiles")}
+    halfway = F.expr("min(request_id) div 2 + max(request_id) div 2")
+    for until_id in (load(spark, data_dir, "bid_requests").agg(halfway).first()[0], None):
+        run_shared_bidding(spark, table_path(data_dir, "bid_requests"), until_id=until_id, **shared)
+
+    inbox, checkpoint = child(workspace, "inbox"), child(workspace, "checkpoint")
+    start_stream = partial(start_shared_bidding, spark, inbox, checkpoint_path=checkpoint, **shared)
+    replay(load(spark, data_dir, "bid_payloads"), "payload_id", inbox, start_stream)
+    decisions = read_or_empty(spark, shared["output_path"], SHARED_DECISIONS)
+    return decisions.select("source", "arrival_id", *PROFILES.names, "category", "proba", "bid")
+
+
 def stream_running_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's scores just after each valid request, in arrival order."""
     output = _backfill(spark, data_dir, "bid_requests", start_profile_history)

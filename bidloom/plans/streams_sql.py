@@ -31,6 +31,21 @@ accepted AS (
 SELECT payload_id, ts, uid, category, proba, {RESPONSE} FROM scored
 """
 
+DECISIONS_ON_SHARED_PROFILES = f"""
+WITH RECURSIVE {RANKED_RUNS},
+arrivals AS (
+    SELECT 'batch' AS source, request_id AS arrival_id, ts, email, query FROM {VALID_REQUESTS}
+    UNION ALL
+    SELECT 'stream', payload_id, ts, email, query
+    FROM ({VALIDATED_PAYLOADS}) JOIN bid_payloads USING (payload_id) WHERE error IS NULL
+),
+{profile_steps("arrivals", "source, arrival_id", "stored_profiles")},
+{serving_inputs("profiles")},
+{tree_margins("serving", NEWEST_RUN)}
+SELECT source, arrival_id, uid, electronics, automotive, general, category, proba, {IS_BID} AS bid
+FROM scored
+"""
+
 PROFILES_IN_ARRIVAL_ORDER = f"""
 WITH {profile_steps(VALID_REQUESTS, "request_id")}
 SELECT request_id, uid, electronics, automotive, general FROM profiles

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidloom.sources.storage import child, create_marker, last_names, path_safe
+from bidloom.sources.storage import child, create_marker, exists, last_names, path_safe
 from bidloom.sources.tables import from_records
 
-_FINISHED = "_finished"
+_FINISHED, _BATCHES = "_finished", "_batches"
+# Markers are filed on shelves of this many, so that finding the newest never lists them all.
+_MARKERS_PER_SHELF = 256
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
@@ -54,8 +56,9 @@ class KeyedTable:
 
     def has_batch(self, batch: int | str) -> bool:
         """Whether a batch of this name has been written."""
-        alike = self._writes(f"*-{path_safe(batch)}")
-        return batch != "" and any(write.batch == str(batch) for write in alike)
+        if batch == "":
+            return False
+        return self._newest().batch == str(batch) or exists(self.spark, self._index_entry(batch))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't affect the DataFrame."""
@@ -79,11 +82,18 @@ class KeyedTable:
         if len(self._live_writes()) > self.max_changes:
             self._write(self.read(), _SNAPSHOT, "")
 
-    def _writes(self, pattern: str = "*") -> Iterator[_Write]:
+    def _writes(self) -> Iterator[_Write]:
         """The finished writes, newest first."""
-        for folder in last_names(self.spark, child(self.path, _FINISHED), pattern):
-            number, kind, _attempt, batch = folder.split("-", 3)
-            yield _Write(folder, int(number), kind, unquote(batch))
+        for shelf in last_names(self.spark, child(self.path, _FINISHED)):
+            for folder in last_names(self.spark, child(self.path, _FINISHED, shelf)):
+                number, kind, _attempt, batch = folder.split("-", 3)
+                yield _Write(folder, int(number), kind, unquote(batch))
+
+    def _newest(self) -> _Write:
+        return next(self._writes(), _Write("", 0, _SNAPSHOT, ""))
+
+    def _index_entry(self, batch: int | str) -> str:
+        return child(self.path, _BATCHES, f"batch={path_safe(batch)}")
 
     def _live_writes(self) -> list[_Write]:
         """The newest snapshot and the writes after it, oldest first."""
@@ -116,7 +126,12 @@ class KeyedTable:
         return base.join(changed, same_key, "left_anti").unionByName(newest)
 
     def _write(self, rows: DataFrame, kind: str, batch: int | str) -> None:
-        number = next((write.number for write in self._writes()), 0) + 1
+        """Each write first indexes the one before it by name, so only the newest has no entry."""
+        previous = self._newest()
+        if previous.batch and not exists(self.spark, self._index_entry(previous.batch)):
+            create_marker(self.spark, self._index_entry(previous.batch))
+        number = previous.number + 1
         folder = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{path_safe(batch)}"
         rows.to(self.schema).write.parquet(child(self.path, folder))
-        create_marker(self.spark, child(self.path, _FINISHED, folder))
+        shelf = f"{number // _MARKERS_PER_SHELF:08d}"
+        create_marker(self.spark, child(self.path, _FINISHED, shelf, folder))

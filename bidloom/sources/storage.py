@@ -43,9 +43,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def last_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
-    """The names in a folder that match a glob, from the last. Each is fetched only when needed."""
-    file_system, location = _locate(spark, child(folder, pattern))
+def last_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, from the last. Each is fetched only when needed."""
+    file_system, location = _locate(spark, child(folder, "*"))
     for status in reversed(file_system.globStatus(location) or []):
         yield status.getPath().getName()
 

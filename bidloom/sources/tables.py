@@ -102,6 +102,11 @@ def write_once(rows: DataFrame, folder: str) -> None:
         writer.mode("overwrite").parquet(folder)
 
 
+def batch_path(path: str, batch: int | str) -> str:
+    """The folder of one batch of an appended table."""
+    return child(path, f"batch={path_safe(batch)}")
+
+
 def append_once(rows: DataFrame, path: str, batch: int | str) -> None:
     """Add a batch to a table as a partition of its own, which a replay leaves as it is."""
-    write_once(rows, child(path, f"batch={path_safe(batch)}"))
+    write_once(rows, batch_path(path, batch))

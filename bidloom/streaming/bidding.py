@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from bidloom.functions.bids import decide_bid, win_rate
 from bidloom.functions.impressions import MODEL_INPUTS
 from bidloom.functions.payloads import ERROR
 from bidloom.jobs.defaults import quarantine_beside
+from bidloom.jobs.shared_bidding import SharedBidder
 from bidloom.models.registry import CLICK_EXPERIMENT, Registry
 from bidloom.operators.bidding import (
     DECISION_COLUMNS,
+    DECISION_IDS,
     MONITOR_LENGTH,
     BidPolicy,
+    as_decisions,
     bid_summary,
     recent_decisions,
     with_response,
     with_serving_features,
 )
-from bidloom.operators.requests import check_requests, parse_bid_requests, tag_requests
-from bidloom.operators.summaries import subtotals, sums
-from bidloom.session import cached
+from bidloom.operators.requests import ORIGINAL, check_requests, parse_bid_requests, tag_or_keep
 from bidloom.sources.keyed_table import KeyedTable
 from bidloom.sources.schemas import (
     BID_PAYLOADS,
@@ -35,7 +35,7 @@ from bidloom.sources.schemas import (
     TIME,
     columns,
 )
-from bidloom.sources.tables import append_once
+from bidloom.sources.tables import append_once, from_records
 from bidloom.streaming.profiles import start_with_profiles
 from bidloom.streaming.runner import Pace, drain, read_stream, start
 
@@ -74,29 +74,49 @@ def start_bidding(
     request_id = schema.names[0]
 
     def write_batch(profiled: DataFrame, invalid: DataFrame, number: int) -> None:
-        append_once(invalid.select("original.*"), quarantine_path, number)
+        rejects = invalid.select(f"{ORIGINAL}.*").select(*schema.names, ERROR)
+        append_once(rejects, quarantine_path, number)
         decided = with_response(with_serving_features(profiled).withColumns(scoring), policy)
         append_once(decided.select(request_id, *DECISION_COLUMNS, "run_id"), output_path, number)
 
-    # Only rejected rows carry their raw texts onwards.
-    original = F.when(F.col(ERROR).isNotNull(), F.struct(*schema.names, ERROR))
-    checked = validate(read_stream(spark, source_path, schema, pace))
-    tagged = tag_requests(checked.withColumn("original", original))
-    narrow = tagged.select(request_id, "ts", "floor_price", "uid", "intent", "original")
-    return start_with_profiles(narrow, request_id, write_batch, checkpoint_path, pace)
+    tagged = tag_or_keep(validate(read_stream(spark, source_path, schema, pace)))
+    return start_with_profiles(tagged, request_id, write_batch, checkpoint_path, pace)
 
 
-def _read_decisions(spark: SparkSession, source_path: str, pace: Pace) -> DataFrame:
-    """A serving log, or the output of `start_bidding`, whose own ids and decisions then count."""
-    schema = StructType([*SERVING_LOG, *columns(payload_id=LONG, request_id=LONG, bid=BOOLEAN)])
-    return read_stream(spark, source_path, schema, pace).withColumns(
-        {
-            "auction_id": F.coalesce("auction_id", "payload_id", "request_id"),
-            "bid": F.coalesce("bid", decide_bid()),
-        }
+def start_shared_bidding(
+    spark: SparkSession,
+    source_path: str,
+    store_path: str,
+    registry_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    seed_path: str | None = None,
+    experiment: str = CLICK_EXPERIMENT,
+    policy: BidPolicy = BidPolicy(),
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """Decide raw bodies as they arrive, reading and advancing the profile store of the batch runs.
+
+    The store is the stream's only state, so users keep their profiles when bidding moves from
+    recurring runs to the stream or back. Stop the one before starting the other.
+    """
+    registry = Registry(spark, registry_path)
+    bidder = SharedBidder(registry, store_path, output_path, seed_path, experiment, policy)
+
+    def write_batch(payloads: DataFrame, number: int) -> None:
+        bidder.decide(parse_bid_requests(payloads), "payload_id", "stream", f"stream-{number}")
+
+    return start(
+        read_stream(spark, source_path, BID_PAYLOADS, pace), write_batch, checkpoint_path, pace
     )
 
 
+def _read_decisions(spark: SparkSession, source_path: str, pace: Pace) -> DataFrame:
+    """A serving log, or the output of a bidding stream."""
+    schema = StructType([*SERVING_LOG, *columns(**dict.fromkeys(DECISION_IDS, LONG), bid=BOOLEAN)])
+    return as_decisions(read_stream(spark, source_path, schema, pace))
+
+
 def bid_counters(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `start_bid_counters` maintains."""
     return KeyedTable(spark, path, BID_COUNTERS, ["category"])
@@ -111,15 +131,20 @@ def start_bid_counters(
 ) -> StreamingQuery:
     """Publish auctions, bids and win rate after each batch, per category and, as null, overall."""
     table = bid_counters(spark, output_path)
-
-    def write_batch(by_category: DataFrame, number: int) -> None:
-        with cached(by_category):
-            drain(by_category)
-            counters = subtotals(by_category, [["category"], []], sums("total", "bids"))
-            table.replace(counters.withColumn("win_rate", win_rate()).coalesce(1), number)
-
-    summary = bid_summary(_read_decisions(spark, source_path, pace), ["category"])
-    return start(summary, write_batch, checkpoint_path, pace, "complete")
+    nothing_yet = from_records(spark, [{"total": 0, "bids": 0, "win_rate": 0.0}], BID_COUNTERS)
+    table.seed(nothing_yet)
+
+    def write_batch(counters: DataFrame, number: int) -> None:
+        if table.has_batch(number):
+            drain(counters)
+        else:
+            table.replace(counters, number)
+
+    own_and_overall = F.explode(F.array_distinct(F.array("category", F.lit(None))))
+    decisions = _read_decisions(spark, source_path, pace).withColumn("category", own_and_overall)
+    return start(
+        bid_summary(decisions, ["category"]), write_batch, checkpoint_path, pace, "complete"
+    )
 
 
 def newest_decisions(spark: SparkSession, path: str) -> KeyedTable:

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from bidloom.operators.requests import accepted, check_requests, parse_bid_requests, tag_requests
 from tests.comparing import physical_plan
 
+
+def nested(value):
+    return '{"email": "a", "query": "b", "n": ' + '[{"n": ' * 20_000 + value + "}]" * 20_000 + "}"
+
+
 VERDICTS = {
+    nested("1.5"): None,
+    nested("1٢"): "not_json",
+    nested("NaN"): "not_json",
     None: "not_json",
     "": "not_json",
     '{"email": "a"': "not_json",
@@ -41,6 +49,12 @@ def test_each_body_gets_the_first_reason_that_applies(frame):
     assert all((row.email is None) == (row.query is None) == bool(row.error) for row in parsed)
 
 
+def test_half_a_surrogate_pair_is_not_mistaken_for_a_question_mark(frame):
+    body = '{"email": "a\\ud800", "query": "\\ude00\\ud83d\\ude00?"}'
+    row = parse_bid_requests(frame("body string", [(body,)])).first()
+    assert (row.email, row.query) == ("a\ufffd", "\ufffd😀?")
+
+
 def test_bytes_that_are_not_text_do_not_fail_the_job(spark):
     bodies = spark.range(1).select(F.unhex(F.lit("7bff7d")).cast("string").alias("body"))
     assert parse_bid_requests(bodies).select("error").first().error == "not_json"

@@ -72,7 +72,8 @@ def test_a_fingerprint_follows_the_rows_and_not_their_order(spark):
     assert fingerprint(rows) == fingerprint(rows.repartition(3)) != fingerprint(spark.range(1, 101))
 
 
-def test_upserts_behave_like_a_dictionary_across_snapshots(keyed, frame):
+def test_upserts_behave_like_a_dictionary_across_snapshots(keyed, frame, monkeypatch):
+    monkeypatch.setattr("bidloom.sources.keyed_table._MARKERS_PER_SHELF", 3)
     expected = {}
     assert keyed.read().collect() == []
     for batch in range(7):
@@ -81,6 +82,7 @@ def test_upserts_behave_like_a_dictionary_across_snapshots(keyed, frame):
         expected |= changes
         assert_same_rows(keyed.read().collect(), expected.items())
     assert len({Path(file).parent for file in keyed.read().inputFiles()}) <= 3
+    assert [batch for batch in range(9) if keyed.has_batch(batch)] == list(range(7))
 
 
 def test_a_batch_is_applied_and_a_table_seeded_only_once(keyed, frame):
