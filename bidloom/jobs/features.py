@@ -10,7 +10,7 @@ from bidloom.jobs.defaults import FEATURES_PATH, RAW_PATH
 from bidloom.operators.features import IMPRESSION_ID, event_features, feature_table, input_vectors
 from bidloom.operators.quantiles import exact_medians
 from bidloom.sources.daily_table import DailyTable
-from bidloom.sources.replay import DEFAULT_SLICES, arrival_slices
+from bidloom.sources.replay import calendar_slices
 from bidloom.sources.schemas import EVENT_FEATURES, IMPRESSIONS, RAW_IMPRESSIONS
 from bidloom.sources.synthetic import DEFAULT_ROWS, synthetic_impressions
 from bidloom.sources.tables import read_table, write_table
@@ -57,16 +57,17 @@ def run_daily_load(
     impressions_path: str,
     baseline_path: str,
     output_path: str,
-    loads: int = DEFAULT_SLICES,
+    days_per_load: int = 7,
 ) -> DataFrame:
     """Merge impressions into the daily feature table, in successive loads by arrival time.
 
-    Late rows join their own day and copies are dropped. Loads that have finished are skipped.
+    Late rows join their own day and copies are dropped. Loads follow the calendar, so those that
+    have finished are skipped however the log has grown.
     """
     impressions = read_table(spark, impressions_path, IMPRESSIONS)
     fill_price = baseline_price(spark, baseline_path)
     table = daily_feature_table(spark, output_path)
-    for name, rows in arrival_slices(impressions, "logged_at", loads).items():
+    for name, rows in calendar_slices(impressions, "logged_at", days_per_load).items():
         merged = table.load(event_features(rows, fill_price), name)
         logger.info("%s the load %s", "Merged" if merged else "Skipped", name)
     return table.read()

@@ -93,8 +93,15 @@ def latest_features(rows: DataFrame, view: FeatureView, as_of: datetime) -> Data
 def point_in_time_join(
     lookups: DataFrame, rows: DataFrame, view: FeatureView, time: str = "ts"
 ) -> DataFrame:
-    """Add to each lookup the view row that held for its entity at its `time`, or nulls."""
-    matched = as_of_join(lookups, rows.select(*view.schema.names), view.entity, time, view.time)
+    """Add to each lookup the view row that held for its entity at its `time`, or nulls.
+
+    Only the rows that were live at some point of the lookups' time range are read.
+    """
+    asked = F.col(time).cast(TIME)
+    first, last = lookups.agg(F.min(asked).cast("string"), F.max(asked).cast("string")).first()
+    first, last = F.lit(first).cast(TIME), F.lit(last).cast(TIME)
+    in_range = rows.where(view.is_live(view.time, first) & (F.col(view.time) <= last))
+    matched = as_of_join(lookups, in_range.select(*view.schema.names), view.entity, time, view.time)
     live = F.when(view.is_live(f"match.{view.time}", time), F.col("match"))
     return matched.withColumn("match", live).select(*lookups.columns, "match.*")
 

@@ -140,7 +140,7 @@ def as_of_join(
         {"_at": epoch_micros(probe_time), "_turn": uniform(DEFAULT_SEED, "turn", *probes.columns)}
     )
     # Negative turns put events before the probes of the same moment.
-    telling = events.dropna(subset=[key, event_time]).select(
+    telling = events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull()).select(
         key,
         epoch_micros(event_time).alias("_at"),
         (uniform(DEFAULT_SEED, "turn", *events.columns) - 1).alias("_turn"),

@@ -1,13 +1,17 @@
 """Feeding a stored log to an incremental job, slice by slice in order of arrival."""
 
 from collections.abc import Callable
+from datetime import date, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bidloom.functions.times import day_of, moment
+
 DEFAULT_SLICES = 3
+_A_MONDAY = date(2001, 1, 1)
 
 
 def arrival_slices(
@@ -32,6 +36,22 @@ def arrival_slices(
     return named
 
 
+def calendar_slices(log: DataFrame, arrival: str, days: int) -> dict[str, DataFrame]:
+    """Cut a log by its never-null arrival time into runs of days, such as weeks from Monday.
+
+    The cuts don't move as the log grows. A slice is named by its period and its number of rows, so
+    it keeps its name unless it has gained rows.
+    """
+    day = day_of(arrival)
+    first_day = F.date_sub(day, F.pmod(F.datediff(day, F.lit(_A_MONDAY)), F.lit(days)))
+    named = {}
+    for start, rows in sorted(log.groupBy(first_day).count().collect()):
+        end = start + timedelta(days)
+        inside = (F.col(arrival) >= moment(start)) & (F.col(arrival) < moment(end))
+        named[f"{rows} rows from {start} before {end}"] = log.where(inside)
+    return named
+
+
 def deliver(rows: DataFrame, inbox: str, start_stream: Callable[[], StreamingQuery]) -> None:
     """Put rows into a stream's source folder, then run the stream until it has caught up."""
     rows.write.mode("append").parquet(inbox)

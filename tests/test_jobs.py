@@ -1,21 +1,24 @@
 """What the batch jobs write, and what they leave alone when they fail or are repeated."""
 
+import logging
+
 import pytest
 
 from bidloom.functions.impressions import MODEL_INPUTS
 from bidloom.functions.times import moment
 from bidloom.jobs.bidding import run_bidding, run_validation
 from bidloom.jobs.features import run_daily_load, run_feature_build, run_matrix_export
-from bidloom.jobs.monitoring import run_drift_report
+from bidloom.jobs.monitoring import run_column_monitor, run_dashboard, run_drift_report
 from bidloom.jobs.stores import run_feature_lookup, run_materialization, run_profile_upsert
 from bidloom.jobs.training import run_all_stages, run_scoring
 from bidloom.models.registry import ModelNotFoundError
+from bidloom.plans.bidding_sql import BID_DASHBOARD
 from bidloom.plans.feature_store_sql import MERGED_ONLINE_STORE, POINT_IN_TIME_FEATURES
 from bidloom.plans.features_sql import DAILY_FEATURES
 from bidloom.plans.profiles_sql import UPSERTED_PROFILES
 from bidloom.sources.tables import load, read_table, table_path, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.tables import MONDAY, uid_of, write_tables
+from tests.tables import DAY, MONDAY, uid_of, write_tables
 
 
 @pytest.fixture
@@ -38,8 +41,9 @@ def test_a_missing_input_leaves_earlier_features_alone(spark, given, scratch):
 
 
 def test_jobs_that_cannot_start_write_nothing(spark, given, scratch, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        run_drift_report(spark, given("impression_archive"), scratch("absent"), scratch("report"))
+    for report in (run_drift_report, run_column_monitor):
+        with pytest.raises(FileNotFoundError):
+            report(spark, given("impression_archive"), scratch("absent"), scratch("report"))
     with pytest.raises(FileNotFoundError):
         outputs = map(scratch, ("features", "registry", "scores"))
         run_all_stages(spark, given("impressions"), scratch("absent"), *outputs)
@@ -63,11 +67,31 @@ def test_the_matrix_carries_its_input_names(spark, given, scratch):
 
 def test_daily_loads_can_be_repeated_and_cut_anywhere(spark, odd_dir, given, scratch):
     paths = given("impressions"), given("impression_archive"), scratch("daily")
-    for loads in (2, 2, 1):
-        table = run_daily_load(spark, *paths, loads)
+    for days_per_load in (14, 14, 1000):
+        table = run_daily_load(spark, *paths, days_per_load)
     assert_matches_sql(table, DAILY_FEATURES, odd_dir)
 
 
+def test_a_grown_log_skips_its_finished_loads(spark, given, scratch, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "bidloom")
+    times = [MONDAY + days * DAY for days in (0, 7, 14, 15, 21)]
+    ads = [{"impression_id": n, "event_timestamp": t, "logged_at": t} for n, t in enumerate(times)]
+    for length in (3, 5):
+        caplog.clear()
+        log = table_path(
+            write_tables(tmp_path / str(length), impressions=ads[:length]), "impressions"
+        )
+        table = run_daily_load(spark, log, given("impression_archive"), scratch("daily"))
+    assert [line.split()[0] for line in caplog.messages] == [
+        "Skipped", "Skipped", "Merged", "Merged"
+    ]
+    assert table.count() == 5
+
+
+def test_the_dashboard_reads_a_serving_log(spark, odd_dir, given):
+    assert_matches_sql(run_dashboard(spark, given("serving_log")), BID_DASHBOARD, odd_dir)
+
+
 def test_materializing_again_changes_nothing(spark, odd_dir, given, scratch):
     paths = given("impressions"), scratch("store"), given("online_features")
     for _ in range(2):
