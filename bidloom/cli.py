@@ -16,17 +16,30 @@ from bidloom.jobs.features import (
     run_matrix_export,
     run_synthesis,
 )
-from bidloom.jobs.monitoring import run_dashboard, run_drift_report
+from bidloom.jobs.monitoring import run_column_monitor, run_dashboard, run_drift_report
 from bidloom.jobs.retraining import run_drift_retraining
+from bidloom.jobs.shared_bidding import run_shared_bidding
 from bidloom.jobs.stores import run_feature_lookup, run_materialization, run_profile_upsert
-from bidloom.jobs.training import run_all_stages, run_scoring, run_training, run_tuning
-from bidloom.models.growing import BoostingSettings
+from bidloom.jobs.training import (
+    run_all_stages,
+    run_explanation,
+    run_scoring,
+    run_training,
+    run_training_on_all_columns,
+    run_tuning,
+)
+from bidloom.models.boosting import BoostingSettings
 from bidloom.models.registry import ModelNotFoundError
 from bidloom.models.training import TrainingSettings
 from bidloom.operators.bidding import BidPolicy
 from bidloom.plans.catalog import run_query
 from bidloom.session import get_spark
-from bidloom.streaming.bidding import start_bid_counters, start_bidding, start_newest_decisions
+from bidloom.streaming.bidding import (
+    start_bid_counters,
+    start_bidding,
+    start_newest_decisions,
+    start_shared_bidding,
+)
 from bidloom.streaming.impressions import (
     start_feature_build,
     start_hourly_ctr,
@@ -46,17 +59,22 @@ COMMANDS = {
     "materialize": run_materialization,
     "lookup": run_feature_lookup,
     "train": run_training,
+    "train-all-columns": run_training_on_all_columns,
     "tune": run_tuning,
     "retrain": run_drift_retraining,
     "score": run_scoring,
+    "explain": run_explanation,
     "all-stages": run_all_stages,
     "validate": run_validation,
     "profiles": run_profile_upsert,
     "bid": run_bidding,
+    "bid-shared": run_shared_bidding,
     "dashboard": run_dashboard,
     "drift": run_drift_report,
+    "monitor": run_column_monitor,
     "query": run_query,
     "stream-bids": start_bidding,
+    "stream-bids-shared": start_shared_bidding,
     "stream-bid-counters": start_bid_counters,
     "stream-newest-decisions": start_newest_decisions,
     "stream-profile-history": start_profile_history,

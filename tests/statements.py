@@ -63,6 +63,7 @@ STATEMENTS = {
     quality.daily_log_loss: quality_sql.DAILY_LOG_LOSS,
     quality.calibration_by_decile: quality_sql.CALIBRATION_BY_DECILE,
     drift.drift_report: drift_sql.DRIFT_REPORT,
+    drift.monitor_all_columns: drift_sql.DRIFT_OF_ALL_COLUMNS,
     drift.numeric_drift_tests: drift_sql.NUMERIC_DRIFT_TESTS,
     drift.categorical_drift_tests: drift_sql.CATEGORICAL_DRIFT_TESTS,
     drift.drift_histograms: drift_sql.DRIFT_HISTOGRAMS,
@@ -71,6 +72,7 @@ STATEMENTS = {
     drift.training_serving_skew: drift_sql.TRAINING_SERVING_SKEW,
     drift.daily_score_drift: drift_sql.DAILY_SCORE_DRIFT,
     streams.stream_serve_bids: streams_sql.PAYLOAD_DECISIONS,
+    streams.bid_with_shared_profiles: streams_sql.DECISIONS_ON_SHARED_PROFILES,
     streams.stream_running_profiles: streams_sql.PROFILES_IN_ARRIVAL_ORDER,
     streams.stream_profile_store: streams_sql.CURRENT_PROFILES,
     streams.stream_bid_summary: streams_sql.BID_COUNTERS,

@@ -64,3 +64,43 @@ def test_saturation_keeps_only_each_groups_first_rows_before_the_shuffle(spark,
 def test_timelines_are_sliced_and_need_neither_joins_nor_python(spark, sample_dir, query):
     plan = physical_plan(query(spark, sample_dir))
     assert "_slice" in plan and "Join" not in plan and "Python" not in plan
+
+
+def test_point_in_time_lookups_read_only_their_time_range(spark, sample_dir, request):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.maxMetadataStringLength"))
+    plan = physical_plan(feature_store.point_in_time_features(spark, sample_dir))
+    scans = [line for line in plan.splitlines() if "impressions.parquet" in line]
+    pushed = ("IsNotNull(user_id)", "GreaterThanOrEqual(event_time", "LessThanOrEqual(event_time")
+    assert scans and all(bound in scan for scan in scans for bound in pushed)
+
+
+@pytest.mark.parametrize(
+    "query, step",
+    [(bidding.serve_bids, "sha2("), (bidding.validate_bid_payloads, "decode_bodies(")],
+)
+def test_each_text_is_hashed_or_decoded_once(spark, sample_dir, written_plans, query, step):
+    query(spark, sample_dir)
+    assert sum(plan.count(step) for plan in written_plans) == 1
+
+
+def test_the_drift_report_takes_few_jobs(spark, sample_dir, request):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "drift report")
+    request.addfinalizer(lambda: context.setLocalProperty("spark.jobGroup.id", None))
+    drift.drift_report(spark, sample_dir)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("drift report")) <= 12
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        drift.approx_daily_drift,
+        traffic.approx_rolling_price_quantiles,
+        quality.approx_daily_roc_auc,
+        bidding.approx_bid_reach,
+    ],
+)
+def test_sketches_are_merged_in_two_steps(spark, sample_dir, written_plans, query):
+    plans = [physical_plan(query(spark, sample_dir)), *written_plans]
+    assert any("SPARK_PARTITION_ID" in plan for plan in plans)

@@ -10,10 +10,11 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, sample_dir, odd_dir, query):
+def test_query_matches_its_statement(spark, sample_dir, odd_dir, written_plans, query):
     def compare(data_dir):
         result = query(spark, data_dir)
         assert_matches_sql(result, STATEMENTS[query], data_dir)
-        assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+        return physical_plan(result)
 
-    map_concurrently(spark, compare, [sample_dir, odd_dir])
+    plans = map_concurrently(spark, compare, [sample_dir, odd_dir]) + written_plans
+    assert not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
