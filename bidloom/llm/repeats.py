@@ -191,7 +191,8 @@ class _Steps:
         sorts = math.ceil(len(snippets) / _SNIPPETS_PER_SORT)
         owners, starts = [], []
         for _, members in _groups(snippets["anchor"].astype(np.int64) % sorts):
-            which, offsets = self._repeated_windows(snippets[members])
+            members = members[np.argsort(snippets["id"][members], kind="stable")]
+            which, offsets = np.nonzero(self._repeated_windows(_picked(snippets, members)))
             owners.append(senders[members][which])
             starts.append(snippets["start"][members][which] + offsets)
         owners, starts = np.concatenate(owners), np.concatenate(starts)
@@ -248,7 +249,7 @@ class _Steps:
         starts, windows = snippets["start"], snippets["windows"]
         ids = pack.ids_at(starts)
         texts = snippet_bytes(padded, snippets, self.window, longest_snippet(self.window))
-        first = _first_equal(np.hstack([texts, windows.copy().view(np.uint8).reshape(-1, 2)]))
+        first = _first_equal(texts, windows)
         is_first = first == np.arange(len(first))
 
         sent = np.rec.fromarrays([texts, ids, starts, windows, snippets["anchor"]], self._sent_type())
@@ -259,25 +260,39 @@ class _Steps:
             _messages(pack.number, np.full(len(settled), -1 - pack.number), settled),
         ]
 
-    def _repeated_windows(self, snippets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The snippet and offset of each window that also occurs under a smaller id."""
-        lengths = snippets["windows"] + (self.window - 1)
+    def _repeated_windows(self, snippets: np.ndarray) -> np.ndarray:
+        """Which windows of snippets, given in order of id, also occur under a smaller id.
+
+        Equal snippets have equal suffixes, so only the first of them goes into the suffix array.
+        """
+        first = _first_equal(snippets["bytes"], snippets["windows"])
+        is_first = first == np.arange(len(first))
+        lengths = np.where(is_first, snippets["windows"] + (self.window - 1), 0)
         columns = np.arange(longest_snippet(self.window), dtype=np.int16)
         is_byte, is_start = columns < lengths[:, None], columns < snippets["windows"][:, None]
         starts, differs = equal_windows(snippets["bytes"][is_byte], is_start[is_byte], self.window)
-        snippet_at = np.repeat(np.arange(len(snippets), dtype=np.int32), lengths)
-        ids = snippets["id"][snippet_at[starts]]
-        least_ids = np.minimum.reduceat(ids, np.flatnonzero(differs))
-        repeats = np.sort(starts[ids > least_ids[np.cumsum(differs) - 1]])
-        return snippet_at[repeats], repeats - offsets_of(lengths)[snippet_at[repeats]]
+
+        ids = snippets["id"]
+        window_ids = np.repeat(ids, lengths).take(starts)
+        least_ids = np.minimum.reduceat(window_ids, np.flatnonzero(differs))
+        is_repeat = np.zeros_like(is_byte)
+        repeats = starts[window_ids > least_ids.take(np.cumsum(differs) - 1)]
+        is_repeat.put(np.flatnonzero(is_byte).take(repeats), True)
+        return is_repeat[first] | is_start & (ids > ids[first])[:, None]
 
 
 def _in_steps(items: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (items[start : start + size] for start in range(0, len(items), size))
 
 
-def _first_equal(rows: np.ndarray) -> np.ndarray:
-    """For each row of bytes, the index of the first row that equals it."""
+def _picked(items: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """`items[indices]`, copying whole records, which NumPy would do field by field."""
+    return np.asarray(items).view((np.void, items.itemsize)).take(indices).view(items.dtype)
+
+
+def _first_equal(texts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """For each snippet, the index of the first that has the same bytes."""
+    rows = np.hstack([texts, windows.copy().view(np.uint8).reshape(len(windows), -1)])
     values = split_bytes(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
     codes = values.dictionary_encode().indices.to_numpy()
     return np.unique(codes, return_index=True)[1][codes]
@@ -293,8 +308,7 @@ def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def _messages(sender: int, addresses: np.ndarray, items: np.ndarray) -> pa.Table:
     """One message for each address, holding the items that go there."""
     compressor = zstandard.ZstdCompressor()
-    raw = np.asarray(items).view(np.dtype((np.void, items.itemsize)))
-    bodies = {to: compressor.compress(raw.take(at).tobytes()) for to, at in _groups(addresses)}
+    bodies = {to: compressor.compress(_picked(items, at).tobytes()) for to, at in _groups(addresses)}
     return pa.table([list(bodies), [sender] * len(bodies), list(bodies.values())], schema=_MESSAGES)
 
 
