@@ -37,7 +37,7 @@ from bidloom.sources.schemas import (
 )
 from bidloom.sources.tables import append_once, from_records
 from bidloom.streaming.profiles import start_with_profiles
-from bidloom.streaming.runner import Pace, drain, read_stream, start
+from bidloom.streaming.runner import Pace, read_stream, start, start_upserts
 
 BID_COUNTERS = columns(category=TEXT, total=LONG, bids=LONG, win_rate=DOUBLE)
 RECENT_DECISIONS = columns(
@@ -131,20 +131,10 @@ def start_bid_counters(
 ) -> StreamingQuery:
     """Publish auctions, bids and win rate after each batch, per category and, as null, overall."""
     table = bid_counters(spark, output_path)
-    nothing_yet = from_records(spark, [{"total": 0, "bids": 0, "win_rate": 0.0}], BID_COUNTERS)
-    table.seed(nothing_yet)
-
-    def write_batch(counters: DataFrame, number: int) -> None:
-        if table.has_batch(number):
-            drain(counters)
-        else:
-            table.replace(counters, number)
-
+    table.seed(from_records(spark, [{"total": 0, "bids": 0, "win_rate": 0.0}], BID_COUNTERS))
     own_and_overall = F.explode(F.array_distinct(F.array("category", F.lit(None))))
     decisions = _read_decisions(spark, source_path, pace).withColumn("category", own_and_overall)
-    return start(
-        bid_summary(decisions, ["category"]), write_batch, checkpoint_path, pace, "complete"
-    )
+    return start_upserts(bid_summary(decisions, ["category"]), table, checkpoint_path, pace)
 
 
 def newest_decisions(spark: SparkSession, path: str) -> KeyedTable:
