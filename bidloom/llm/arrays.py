@@ -1,6 +1,7 @@
 """NumPy and Arrow helpers for code that runs inside tasks."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,8 @@ _ROWS_PER_CONVERSION = 256
 
 def byte_slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of at most `max_bytes` of texts or lists; a longer value stands alone."""
-    sizes = pc.list_value_length(values) if pa.types.is_list(
-        values.type
-    ) else pc.binary_length(values)
-    offsets = offsets_of(sizes.fill_null(0).to_numpy() + np.int64(_ROW_OVERHEAD_BYTES))
+    size_of = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    offsets = offsets_of(size_of(values).fill_null(0).to_numpy() + np.int64(_ROW_OVERHEAD_BYTES))
     start = 0
     while start < len(values):
         fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, side="right")) - 1
@@ -82,6 +81,18 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return starts
 
 
+def index_groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key with the indices at which it stands."""
+    order = np.argsort(keys, kind="stable")
+    for low, high in pairwise([*np.flatnonzero(run_starts(keys[order])), len(keys)]):
+        yield int(keys[order[low]]), order[low:high]
+
+
+def picked(items: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """`items[indices]`, copying whole records, which NumPy would do field by field."""
+    return np.asarray(items).view((np.void, items.itemsize)).take(indices).view(items.dtype)
+
+
 def eight_byte_grams(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on, zero-padded, as integers that sort like the bytes."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

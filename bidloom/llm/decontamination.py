@@ -61,9 +61,8 @@ def find_contamination(
         )
     )
     key, hits = unused_name(docs, "document"), unused_name(docs, "hits")
-    joined = docs.withColumn(key, document_key(doc_id, text)).join(
-        found.toDF(key, hits), key, "left"
-    )
+    keyed = docs.withColumn(key, document_key(doc_id, text))
+    joined = keyed.join(found.toDF(key, hits), key, "left")
     spans = F.coalesce(F.col(hits)["spans"], F.array())
     none = F.lit(0).cast("long")
     added = {
@@ -190,10 +189,8 @@ def _merged(spans: Column) -> Column:
     def add(merged: Column, span: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
         grown = last.withField("end", F.greatest(last["end"], span["end"]))
-        before = F.slice(merged, 1, F.size(merged) - 1)
+        with_grown = F.array_append(F.slice(merged, 1, F.size(merged) - 1), grown)
         joins_last = span["start"] <= last["end"]
-        return F.when(joins_last, F.array_append(before, grown)).otherwise(
-            F.array_append(merged, span)
-        )
+        return F.when(joins_last, with_grown).otherwise(F.array_append(merged, span))
 
     return F.aggregate(spans, F.array().cast("array<struct<start int, end int>>"), add)

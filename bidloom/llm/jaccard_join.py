@@ -101,9 +101,8 @@ def drop_near_duplicates(
     is_first = (F.col("document") == F.col("root")).alias("is_first")
     rows_by_key = _classified(docs, settings, doc_id, text).groupBy("document", is_first).count()
     exceptions = rows_by_key.where("NOT is_first OR count > 1").drop("count").toDF(key, stays)
-    marked = docs.withColumn(key, document_key(doc_id, text)).join(
-        key_table(exceptions), key, "left"
-    )
+    keyed = docs.withColumn(key, document_key(doc_id, text))
+    marked = keyed.join(key_table(exceptions), key, "left")
     repeated = marked.where(F.col(stays)).dropDuplicates([key])
     return marked.where(F.col(stays).isNull()).union(repeated).drop(key, stays)
 
@@ -199,10 +198,8 @@ def _verification_tiles(texts: DataFrame, nodes: DataFrame, settings: JoinSettin
     members = _bucket_members(nodes, settings)
     blocked = _with_blocks(nodes, members).select("node", "key", "copies", "signature", "block")
     wanted = staged(blocked.join(_partner_blocks(members, blocked, settings), "node"))
-    keyed = texts.withColumnRenamed("document", "key")
-    fetched = keyed.join(
-        key_table(wanted.select("key")), "key", "left_semi"
-    ).dropDuplicates(["key"])
+    keyed, keys = texts.withColumnRenamed("document", "key"), key_table(wanted.select("key"))
+    fetched = keyed.join(keys, "key", "left_semi").dropDuplicates(["key"])
     paired = fetched.join(wanted, "key").withColumn("other", F.explode("partners"))
     place = _tile_columns(F.col("block"), F.col("other"))
     return paired.select(*place, "key", "copies", "signature", "text")
@@ -222,9 +219,8 @@ def _forests(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
             joined = np.append(tree[others], tree[one])
             tree[np.isin(tree, joined)] = joined.min()
         for at in np.flatnonzero(links):
-            yield {
-                "key": rows[at]["key"], "root": rows[by_key[tree[at]]]["key"], "links": links[at]
-            }
+            root = rows[by_key[tree[at]]]
+            yield {"key": rows[at]["key"], "root": root["key"], "links": links[at]}
 
     return _map_tiles(tiles, forest, f"key {_KEY}, root {_KEY}, links long")
 
@@ -234,9 +230,8 @@ def _links(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Rows of a tile, each with the later ones linked to it and their exact similarities."""
     shingles = ShingleSets([row["text"] for row in rows], settings.shingle_words)
-    for one, others in promising_pairs(
-        [row["signature"] for row in rows], first_side, least_matches
-    ):
+    signatures = [row["signature"] for row in rows]
+    for one, others in promising_pairs(signatures, first_side, least_matches):
         similarities = shingles.jaccard(one, others)
         is_link = similarities >= settings.threshold
         yield one, others[is_link], similarities[is_link]

@@ -61,10 +61,8 @@ def assign_shards(
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of `assign_shards`: a folder per shard, with files in slot order."""
     tasks = task_count(sharded.sparkSession)
-    ordered = sharded.repartitionByRange(tasks, "shard", "slot").sortWithinPartitions(
-        "shard", "slot"
-    )
-    ordered.write.partitionBy("shard").parquet(path)
+    ordered = sharded.repartitionByRange(tasks, "shard", "slot")
+    ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _unit_interval(hashed: Column) -> Column:

@@ -153,10 +153,9 @@ def _significant_terms(
     split = _log_likelihood(toxic, clean) + _log_likelihood(all_toxic - toxic, all_clean - clean)
     g_statistic = 2 * (split - _log_likelihood(all_toxic, all_clean))
     lifted = terms.where(toxic * all_clean >= clean * all_toxic * settings.min_lift)
-    tested = lifted.select("term", g_statistic.alias("g")).where(
-        F.col("g") >= settings.min_significance
-    )
-    return dict(tested.orderBy(F.desc("g"), "term").limit(settings.max_terms).collect())
+    tested = lifted.select("term", g_statistic.alias("g"))
+    significant = tested.where(F.col("g") >= settings.min_significance)
+    return dict(significant.orderBy(F.desc("g"), "term").limit(settings.max_terms).collect())
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
@@ -178,9 +177,7 @@ def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
             documents, found = np.divmod(pairs[run_starts(pairs)], 1 << 32)
             is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[documents]
             size = len(encoded.dictionary)
-            counts = np.bincount(found[is_toxic], minlength=size), np.bincount(
-                found, minlength=size
-            )
+            counts = [np.bincount(some, minlength=size) for some in (found[is_toxic], found)]
             yield pa.record_batch([encoded.dictionary, *counts], ["term", "toxic", "total"])
 
 
@@ -217,6 +214,5 @@ def _in_reading_order(
     offsets = offsets_of(np.bincount(owners, minlength=len(words.vocabulary)))
     counts = np.diff(offsets).take(words.ids)
     by_owner = terms[np.argsort(owners, kind="stable")]
-    return np.repeat(np.arange(len(counts)), counts), by_owner[
-        ranges(offsets.take(words.ids), counts)
-    ]
+    found = by_owner[ranges(offsets.take(words.ids), counts)]
+    return np.repeat(np.arange(len(counts)), counts), found

@@ -145,6 +145,5 @@ def _matches_digest(block: bytes, label: str) -> bool:
     if algorithm not in _DIGEST_ALGORITHMS:
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return stated.rstrip("=") in (
-        digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")
-    )
+    in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
+    return stated.rstrip("=") in (digest.hex(), in_base32)
