@@ -75,19 +75,16 @@ class SharedBidder:
         """Apply checked or parsed requests in order of id, unless the batch is finished."""
         if self.store.has_batch(batch):
             return
-        arrived = checked.withColumnRenamed(arrival_id, "arrival_id").withColumn(
-            "source", F.lit(source)
-        )
-        with cached(tag_or_keep(arrived)) as tagged:
+        arrived = checked.withColumnRenamed(arrival_id, "arrival_id")
+        with cached(tag_or_keep(arrived.withColumn("source", F.lit(source)))) as tagged:
             rejects = tagged.where(F.col(ORIGINAL).isNotNull()).select(f"{ORIGINAL}.*")
             append_once(rejects.to(SHARED_REJECTS), quarantine_beside(self.output_path), batch)
             append_once(
                 self._decided(tagged.where(F.col(ORIGINAL).isNull())), self.output_path, batch
             )
         # Scores never fall, so a user's greatest are their last.
-        last_scores = self.decisions(batch).groupBy("uid").agg(
-            *(F.max(c).alias(c) for c in CATEGORIES)
-        )
+        greatest = [F.max(category).alias(category) for category in CATEGORIES]
+        last_scores = self.decisions(batch).groupBy("uid").agg(*greatest)
         self.store.upsert(last_scores.withColumn("batch", F.lit(batch)), batch)
 
     def _decided(self, requests: DataFrame) -> DataFrame:

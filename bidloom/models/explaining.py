@@ -94,9 +94,8 @@ def _pattern_shares(boxes: list[_Box], weighted: DataFrame, inputs: list[str]) -
                 own += np.bincount(pattern, weights.to_numpy(), len(own))
         yield pa.record_batch([np.flatnonzero(totals), totals[totals > 0]], ["slot", "rows"])
 
-    found = weighted.mapInArrow(
-        count, "slot long, rows double"
-    ).groupBy("slot").sum("rows").toArrow()
+    partial = weighted.mapInArrow(count, "slot long, rows double")
+    found = partial.groupBy("slot").sum("rows").toArrow()
     totals = np.bincount(found[0].to_numpy(), found[1].to_numpy(), ends[-1])
     return [own / own.sum() for own in np.split(totals, ends[:-1])] if totals.any() else []
 

@@ -77,12 +77,11 @@ def _value_counts(baseline: DataFrame, current: DataFrame, features: Sequence[st
 
     entries = F.posexplode(F.array(*map(entry, features))).alias("place", "entry")
     before, after = (
-        side.select(entries).select("place", "entry.*").withColumns(
-            side_weights(F.lit(is_baseline))
-        )
+        side.select(entries).withColumns(side_weights(F.lit(is_baseline)))
         for side, is_baseline in [(baseline, True), (current, False)]
     )
-    usable = before.union(after).where(~F.col("is_number") | is_finite(VALUE))
+    both = before.union(after).select("place", "entry.*", *SIDES)
+    usable = both.where(~F.col("is_number") | is_finite(VALUE))
     return usable.groupBy("place", VALUE, _CATEGORY).agg(*sums(*SIDES))
 
 

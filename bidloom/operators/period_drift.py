@@ -161,10 +161,9 @@ def areas_against_baseline(counts: DataFrame, period: str) -> DataFrame:
     beyond = f"({VALUE} - share_upto)"
     mass_between = f"{VALUE} * rise_upto - moment_upto - mass_upto"
     integral = f"signum({beyond}) * ({mass_between} - own * {beyond})"
-    looked_up = cumulate(staged(both), ["feature"], ["rise", "moment"], even_cuts).where(
-        ~is_baseline
-    )
-    return looked_up.groupBy(*keys).agg(F.expr(f"sum(sign * {integral}) AS area"))
+    looked_up = cumulate(staged(both), ["feature"], ["rise", "moment"], even_cuts)
+    area = F.expr(f"sum(sign * {integral}) AS area")
+    return looked_up.where(~is_baseline).groupBy(*keys).agg(area)
 
 
 def _screen(condensed: DataFrame, period: str) -> DataFrame:

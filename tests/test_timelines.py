@@ -116,6 +116,11 @@ def test_evenly_spread_keys_are_not_hot(spark):
     assert measure_layout(rows, key="key").hot_keys == {}
 
 
+def test_unique_keys_are_not_hot_however_many_tasks_there_are(spark, monkeypatch):
+    monkeypatch.setattr("bidloom.operators.skew.task_count", lambda _spark: 16_000)
+    assert measure_layout(spark.range(20_000), key="id").hot_keys == {}
+
+
 def test_only_a_table_of_checked_size_is_broadcast(plain_shuffles):
     rows = plain_shuffles.range(10)
     assert "Broadcast" in physical_plan(rows.join(broadcast_if_small(rows, 10), "id"))
