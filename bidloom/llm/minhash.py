@@ -22,15 +22,15 @@ class JoinSettings:
     Two texts are candidates if all `band_size` MinHash values of one of the `bands` agree. Their
     values are compared `step` at a time, until the chance that they reach the `threshold` is below
     `tolerance`. With the defaults, a pair exactly at the threshold is lost less than once in
-    100,000 times, and more similar pairs far less often.
+    five million times, and more similar pairs far less often.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 32
+    bands: int = 40
     band_size: int = 5
     step: int = 32
-    tolerance: float = 1e-6
+    tolerance: float = 1e-9
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or not 0 < self.tolerance < 1:

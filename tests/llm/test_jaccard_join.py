@@ -86,7 +86,7 @@ def test_pairs_are_dropped_just_where_the_posterior_falls_below_the_tolerance():
         return density[similarity >= 0.8].sum() / density.sum()
 
     for compared, least in JoinSettings().least_matches().items():
-        assert posterior(least - 1, compared) < 1e-6 <= posterior(least, compared)
+        assert posterior(least - 1, compared) < 1e-9 <= posterior(least, compared)
 
 
 def test_pruning_keeps_similar_texts_and_drops_those_that_share_only_half():
