@@ -1,43 +1,47 @@
 """Removing every long string of bytes that an earlier document also has, exactly.
 
-One suffix array over a whole corpus fits no machine, and shuffling every suffix would move many times
-the corpus. But only equal windows have to meet, and those have equal anchors (see `snippets`). So:
+One suffix array over a whole corpus fits no machine, and shuffling every suffix would move many
+times the corpus. But only equal windows have to meet, and those have equal anchors (see
+`snippets`). So:
 
-1. Documents are stored in packs of a few megabytes, and each pack reports its anchors to be counted.
+1. Documents are stored in packs of a few megabytes, and each pack reports its anchors to be
+   counted.
 2. Packs send the snippets whose anchor occurs more than once to that anchor's bucket.
-3. Each bucket suffix-sorts its snippets, which brings equal windows side by side, and tells the packs
-   which of their windows a smaller id has too.
+3. Each bucket suffix-sorts its snippets, which brings equal windows side by side, and tells the
+   packs which of their windows a smaller id has too.
 4. Packs cut those windows out.
 
 A pack sends equal snippets once, and the snippets of a very frequent anchor are dealt out window by
 window. However common a passage is, a bucket therefore gets at most one copy of a window from each
-pack. All that one pack has for one bucket travels as a single compressed row, and the other way round.
+pack. Anchors, snippets and verdicts travel in compressed bundles (see `mail`).
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bidloom.llm.arrays import (
     byte_slices,
     flat_bytes,
+    index_groups,
     lists_by_owner,
     offsets_of,
     owners_of,
+    picked,
     ranges,
     run_starts,
     split_bytes,
 )
 from bidloom.llm.columns import LAST_ID
+from bidloom.llm.mail import MESSAGES, Post, opened
 from bidloom.llm.snippets import (
     MAX_WINDOW_BYTES,
     cut_snippets,
@@ -64,7 +68,6 @@ _PACKS = pa.schema(
         "data": pa.binary(),
     }
 )
-_MESSAGES = pa.schema({"to": pa.int64(), "sender": pa.int64(), "body": pa.binary()})
 _RESULTS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -84,12 +87,12 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut from each text every string of `min_bytes` that a document with a smaller id has too.
 
-    Returns a row for each document: `doc_id`, `n_bytes`, the maximal `removed` spans of its UTF-8 bytes,
-    and the `kept` bytes. A cut can fall inside a character, so `kept` is binary. Strings are judged on
-    the input and never cross documents, and what a document repeats of itself stays.
+    Returns a row for each document: `doc_id`, `n_bytes`, the maximal `removed` spans of its UTF-8
+    bytes, and the `kept` bytes. A cut can fall inside a character, so `kept` is binary. Strings are
+    judged on the input and never cross documents, and what a document repeats of itself stays.
 
-    A null text is empty. Rows with equal ids, repeated rows among them, take nothing from each other,
-    and a null id counts as the largest. Other columns are ignored.
+    A null text is empty. Rows with equal ids, repeated rows among them, take nothing from each
+    other, and a null id counts as the largest. Other columns are ignored.
     """
     if not 8 <= min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must be from 8 to {MAX_WINDOW_BYTES}")
@@ -97,26 +100,24 @@ def remove_repeats(
     corpus_bytes = packs.agg(F.sum("size")).first()[0] or 0
     tasks = task_count(docs.sparkSession)
     buckets = max(math.ceil(corpus_bytes / CORPUS_BYTES_PER_BUCKET), tasks)
-    steps = _Steps(min_bytes, buckets, HOT_SNIPPETS)
-
-    def by(key: str, rows: DataFrame) -> GroupedData:
-        # Compressed rows are small for their work, so their partitions must not be coalesced.
-        return rows.repartition(tasks, key).groupBy(key)
+    post = Post.serving(buckets, tasks)
+    steps = _Steps(min_bytes, buckets, HOT_SNIPPETS, post)
 
     def at_buckets(step: Callable, messages: DataFrame) -> DataFrame:
-        return by("to", messages).applyInArrow(lambda mail: step(mail), from_arrow_schema(_MESSAGES))
+        delivered = post.deliver(messages)
+        return delivered.applyInArrow(lambda mail: step(mail), from_arrow_schema(MESSAGES))
 
     def at_packs(step: Callable, messages: DataFrame, schema: pa.Schema) -> DataFrame:
-        delivered = by("pack", packs).cogroup(by("to", messages))
-        return delivered.applyInArrow(lambda pack, mail: step(pack, mail), from_arrow_schema(schema))
+        both = packs.repartition(tasks, "pack").groupBy("pack").cogroup(post.deliver(messages))
+        return both.applyInArrow(lambda pack, mail: step(pack, mail), from_arrow_schema(schema))
 
-    anchors = packs.mapInArrow(steps.report_anchors, from_arrow_schema(_MESSAGES))
-    snippets = at_packs(steps.send_snippets, at_buckets(steps.count_anchors, anchors), _MESSAGES)
+    anchors = packs.mapInArrow(steps.report_anchors, from_arrow_schema(MESSAGES))
+    snippets = at_packs(steps.send_snippets, at_buckets(steps.count_anchors, anchors), MESSAGES)
     return at_packs(steps.cut_repeats, at_buckets(steps.judge_snippets, snippets), _RESULTS)
 
 
 def _stored_packs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Writing the packs fixes their numbers, and the offsets by which all later steps refer to them."""
+    """Writing the packs fixes their numbers, and the offsets to which all later steps refer."""
     pack_bytes = PACK_BYTES
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,11 +125,13 @@ def _stored_packs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             doc_ids, texts = batch.columns
             for part in byte_slices(texts, pack_bytes):
                 data, offsets = flat_bytes(texts[part])
-                row = doc_ids[part].to_pylist(), np.diff(offsets), len(data), zstandard.compress(data)
+                compressed = zstandard.compress(data)
+                row = doc_ids[part].to_pylist(), np.diff(offsets), len(data), compressed
                 yield pa.record_batch([[value] for value in row], _PACKS)
 
     as_bytes = F.coalesce(F.col(text), F.lit("")).cast("binary").alias("bytes")
-    packs = docs.select(F.col(doc_id).cast("long"), as_bytes).mapInArrow(pack, from_arrow_schema(_PACKS))
+    texts = docs.select(F.col(doc_id).cast("long"), as_bytes)
+    packs = texts.mapInArrow(pack, from_arrow_schema(_PACKS))
     return staged(packs.withColumn("pack", F.monotonically_increasing_id()))
 
 
@@ -152,6 +155,7 @@ class _Steps:
     window: int
     buckets: int
     hot_snippets: int
+    post: Post
 
     def report_anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,21 +164,21 @@ class _Steps:
                 snippets = cut_snippets(pack.data, pack.offsets, self.window)
                 anchors, counts = np.unique(self._short_anchors(snippets), return_counts=True)
                 counted = self._counted(anchors, counts)
-                yield from _messages(pack.number, anchors >> 32, counted).to_batches()
+                yield from self.post.send(pack.number, anchors >> 32, counted).to_batches()
 
     def count_anchors(self, messages: pa.Table) -> pa.Table:
-        reported, senders = _received(messages, _ANCHOR_COUNT)
+        reported, _, senders = opened(messages, _ANCHOR_COUNT)
         which = pa.array(reported["anchor"]).dictionary_encode().indices.to_numpy()
         totals = np.bincount(which, reported["count"])[which]
         shared = self._counted(reported["anchor"], totals)[totals > 1]
-        return _messages(messages["to"][0].as_py(), senders[totals > 1], shared)
+        return self.post.send(messages["to"][0].as_py(), senders[totals > 1], shared)
 
     def send_snippets(self, packs: pa.Table, messages: pa.Table) -> pa.Table:
-        pack, (shared, _) = _Pack(packs), _received(messages, _ANCHOR_COUNT)
+        pack, shared = _Pack(packs), opened(messages, _ANCHOR_COUNT).items
         padded = np.pad(pack.data, (0, longest_snippet(self.window) + 8))
         snippets = cut_snippets(pack.data, pack.offsets, self.window)
         is_hot = shared["count"] > self.hot_snippets
-        sent = [_MESSAGES.empty_table()]
+        sent = [MESSAGES.empty_table()]
         ordinary = self._anchored_by(snippets, shared["anchor"][~is_hot])
         for some in _in_steps(ordinary, _SNIPPETS_PER_STEP):
             sent += self._distinct_snippets(pack, padded, some)
@@ -186,22 +190,23 @@ class _Steps:
     def judge_snippets(self, messages: pa.Table) -> pa.Table:
         bucket = messages["to"][0].as_py()
         if bucket < 0:
-            return pa.table([messages["sender"], messages["to"], messages["body"]], schema=_MESSAGES)
-        snippets, senders = _received(messages, self._sent_type())
+            settled, _, senders = opened(messages, _VERDICT)
+            return self.post.send(bucket, senders, settled)
+        snippets, _, senders = opened(messages, self._sent_type())
         sorts = math.ceil(len(snippets) / _SNIPPETS_PER_SORT)
         owners, starts = [], []
-        for _, members in _groups(snippets["anchor"].astype(np.int64) % sorts):
+        for _, members in index_groups(snippets["anchor"].astype(np.int64) % sorts):
             members = members[np.argsort(snippets["id"][members], kind="stable")]
-            which, offsets = np.nonzero(self._repeated_windows(_picked(snippets, members)))
+            which, offsets = np.nonzero(self._repeated_windows(picked(snippets, members)))
             owners.append(senders[members][which])
             starts.append(snippets["start"][members][which] + offsets)
         owners, starts = np.concatenate(owners), np.concatenate(starts)
         runs = np.flatnonzero(run_starts(owners, starts - np.arange(len(starts))))
         fields = starts[runs], np.diff(runs, append=len(starts)), np.full(len(runs), _REPEATED)
-        return _messages(bucket, owners[runs], np.rec.fromarrays(fields, _VERDICT))
+        return self.post.send(bucket, owners[runs], np.rec.fromarrays(fields, _VERDICT))
 
     def cut_repeats(self, packs: pa.Table, messages: pa.Table) -> pa.Table:
-        pack, (verdicts, _) = _Pack(packs), _received(messages, _VERDICT)
+        pack, verdicts = _Pack(packs), opened(messages, _VERDICT).items
         is_repeat = np.zeros(len(pack.data), bool)
         is_direct = verdicts["source"] == _REPEATED
         for direct in _in_steps(verdicts[is_direct], _SNIPPETS_PER_STEP):
@@ -225,11 +230,13 @@ class _Steps:
         return pa.table([pack.doc_ids, np.diff(pack.offsets), removed, kept], schema=_RESULTS)
 
     def _short_anchors(self, snippets: np.ndarray) -> np.ndarray:
-        """The bucket above 32 bits of hash. A collision only sends a snippet that needn't be sent."""
+        """The bucket above 32 bits of hash. A collision only sends a snippet needlessly."""
         return (snippets["anchor"] >> 32) % self.buckets << 32 | snippets["anchor"] & 0xFFFFFFFF
 
     def _counted(self, anchors: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return np.rec.fromarrays([anchors, np.minimum(counts, self.hot_snippets + 1)], _ANCHOR_COUNT)
+        return np.rec.fromarrays(
+            [anchors, np.minimum(counts, self.hot_snippets + 1)], _ANCHOR_COUNT
+        )
 
     def _anchored_by(self, snippets: np.ndarray, short_anchors: np.ndarray) -> np.ndarray:
         found = pc.is_in(self._short_anchors(snippets), pa.array(short_anchors))
@@ -238,12 +245,15 @@ class _Steps:
     def _sent_type(self) -> np.dtype:
         """A snippet on its way. One byte of its anchor is enough to divide a bucket into sorts."""
         text = ("bytes", "u1", longest_snippet(self.window))
-        return np.dtype([text, ("id", "<i8"), ("start", "<i4"), ("windows", "<i2"), ("anchor", "u1")])
+        return np.dtype(
+            [text, ("id", "<i8"), ("start", "<i4"), ("windows", "<i2"), ("anchor", "u1")]
+        )
 
     def _distinct_snippets(self, pack: _Pack, padded: np.ndarray, snippets: np.ndarray) -> list:
         """Send one of each set of equal snippets, that with the smallest id.
 
-        The verdicts on the others follow from it. They go to a negative address, which returns them.
+        The verdicts on the others follow from it. They go to a negative address, which returns
+        them.
         """
         snippets = snippets[np.argsort(pack.ids_at(snippets["start"]), kind="stable")]
         starts, windows = snippets["start"], snippets["windows"]
@@ -252,12 +262,16 @@ class _Steps:
         first = _first_equal(texts, windows)
         is_first = first == np.arange(len(first))
 
-        sent = np.rec.fromarrays([texts, ids, starts, windows, snippets["anchor"]], self._sent_type())
+        sent = np.rec.fromarrays(
+            [texts, ids, starts, windows, snippets["anchor"]], self._sent_type()
+        )
         sources = np.where(ids > ids[first], _REPEATED, starts[first])
         settled = np.rec.fromarrays([starts, windows, sources], _VERDICT)[~is_first]
         return [
-            _messages(pack.number, self._short_anchors(snippets)[is_first] >> 32, sent[is_first]),
-            _messages(pack.number, np.full(len(settled), -1 - pack.number), settled),
+            self.post.send(
+                pack.number, self._short_anchors(snippets)[is_first] >> 32, sent[is_first]
+            ),
+            self.post.send(pack.number, np.full(len(settled), -1 - pack.number), settled),
         ]
 
     def _repeated_windows(self, snippets: np.ndarray) -> np.ndarray:
@@ -285,35 +299,9 @@ def _in_steps(items: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (items[start : start + size] for start in range(0, len(items), size))
 
 
-def _picked(items: np.ndarray, indices: np.ndarray) -> np.ndarray:
-    """`items[indices]`, copying whole records, which NumPy would do field by field."""
-    return np.asarray(items).view((np.void, items.itemsize)).take(indices).view(items.dtype)
-
-
 def _first_equal(texts: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """For each snippet, the index of the first that has the same bytes."""
     rows = np.hstack([texts, windows.copy().view(np.uint8).reshape(len(windows), -1)])
     values = split_bytes(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
     codes = values.dictionary_encode().indices.to_numpy()
     return np.unique(codes, return_index=True)[1][codes]
-
-
-def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key with the indices at which it stands."""
-    order = np.argsort(keys, kind="stable")
-    for low, high in pairwise([*np.flatnonzero(run_starts(keys[order])), len(keys)]):
-        yield int(keys[order[low]]), order[low:high]
-
-
-def _messages(sender: int, addresses: np.ndarray, items: np.ndarray) -> pa.Table:
-    """One message for each address, holding the items that go there."""
-    compressor = zstandard.ZstdCompressor()
-    bodies = {to: compressor.compress(_picked(items, at).tobytes()) for to, at in _groups(addresses)}
-    return pa.table([list(bodies), [sender] * len(bodies), list(bodies.values())], schema=_MESSAGES)
-
-
-def _received(messages: pa.Table, item_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The items of all messages, and each one's sender."""
-    bodies = list(map(zstandard.ZstdDecompressor().decompress, messages["body"].to_pylist()))
-    counts = np.array([len(body) // item_type.itemsize for body in bodies], np.int64)
-    return np.frombuffer(b"".join(bodies), item_type), np.repeat(messages["sender"].to_numpy(), counts)

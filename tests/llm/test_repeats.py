@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bidloom.llm import repeats, suffix_sort
+from bidloom.llm import mail, repeats, suffix_sort
 from bidloom.llm.arrays import eight_byte_grams
 from bidloom.llm.queries import corpus_table, repeated_passage_report
 from bidloom.llm.repeats import remove_repeats
@@ -71,11 +71,16 @@ def test_snippets_hold_each_window_once_and_equal_windows_share_an_anchor():
     ("length", "pack_bytes", "hot_snippets"),
     [(50, 2 << 20, 2000), (50, 2000, 3), (13, 900, 5), (8, 9000, 1)],
 )
-def test_the_result_does_not_depend_on_packs_or_hot_anchors(
-    corpus, monkeypatch, length, pack_bytes, hot_snippets
+@pytest.mark.parametrize("relayed", [False, True])
+def test_the_result_does_not_depend_on_packs_hot_anchors_or_relays(
+    corpus, monkeypatch, length, pack_bytes, hot_snippets, relayed
 ):
     monkeypatch.setattr(repeats, "PACK_BYTES", pack_bytes)
     monkeypatch.setattr(repeats, "HOT_SNIPPETS", hot_snippets)
+    if relayed:
+        monkeypatch.setattr(repeats, "CORPUS_BYTES_PER_BUCKET", 1000)
+        monkeypatch.setattr(mail, "MAX_DIRECT_ADDRESSES", 1)
+        monkeypatch.setattr(mail, "_RELAYED_BYTES_PER_STEP", 3000)
     chance = random.Random(length)
     passages = [prose(seed, 25) for seed in range(8)] + ["a" * 150, "é\0" * 60]
 
