@@ -106,7 +106,7 @@ def run_scoring(
         kept = [name for name in (IMPRESSION_ID, LABEL) if name in kept]
         rows = drop_copies(rows, *kept[1:], *map(named, model.signature))
     run_id = F.lit(model.run_id).alias("run_id")
-    scores = predict_proba(model, rows).select(*kept, run_id, "proba", "predicted")
+    scores = predict_proba(model, rows).select(*map(named, kept), run_id, "proba", "predicted")
     return write_table(scores, output_path, protect=[impressions_path, *registry.table_paths])
 
 
