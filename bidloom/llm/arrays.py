@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Tasks work on this much text at a time, which bounds their memory whatever the size of a batch.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 _ROW_OVERHEAD_BYTES = 64
 _ROWS_PER_CONVERSION = 256
 
@@ -23,6 +23,8 @@ def byte_slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slic
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop
+    # Workers outlive their tasks, and would otherwise each keep the most memory they ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -30,6 +32,7 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_PER_CONVERSION):
             yield from batch.slice(start, _ROWS_PER_CONVERSION).to_pylist()
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -50,7 +50,7 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` makes from Arrow arrays of the `inputs`.
 
-    It is given a few megabytes of the first input at a time. Other columns never leave the JVM.
+    It is given a small slice of the first input at a time. Other columns never leave the JVM.
     """
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
