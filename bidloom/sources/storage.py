@@ -8,6 +8,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidloom.functions.numeric import named
 from bidloom.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -104,4 +105,4 @@ def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_workspace(spark, "staged")
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*map(named, rows.columns))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bidloom.functions.numeric import named
 from bidloom.sources.schemas import TABLES
 from bidloom.sources.storage import child, exists, list_names, overlaps, path_safe
 
@@ -49,14 +50,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     if schema is None:
         return found
     require_columns(found, schema.names, path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*map(named, schema.names))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that a job keeps for itself, and that has no rows before its first write."""
     if not exists(spark, path):
         return from_records(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*map(named, schema.names))
 
 
 def from_records(
