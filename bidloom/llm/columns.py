@@ -12,6 +12,8 @@ from bidloom.llm.arrays import byte_slices
 
 # Stands for a null id wherever documents are ordered, so that those without an id come last.
 LAST_ID = 2**63 - 1
+# The JVM and the worker each hold a batch several times over, all outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def whole_text(name: str) -> Column:
@@ -51,7 +53,10 @@ def with_computed(
     """Add the columns of `schema`, which `compute` makes from Arrow arrays of the `inputs`.
 
     It is given a small slice of the first input at a time. Other columns never leave the JVM.
+    A session that has set no size for Arrow batches is given one that suits long texts.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
