@@ -21,7 +21,7 @@ from bidloom.functions.intent import (
 )
 from bidloom.functions.numeric import flag
 from bidloom.functions.times import day_of, epoch_micros
-from bidloom.operators.skew import salted_left_join
+from bidloom.operators.skew import measure_layout, salted_left_join, task_count
 from bidloom.operators.timelines import Timelines
 
 # Per category, the columns that hold a count of requests and the score to count from.
@@ -164,14 +164,23 @@ def saturation_points(requests: DataFrame, request_id: str = "request_id") -> Da
 
     `first_ts` is when the intent first came up, and `later_requests` how often it did after the
     cap. The constant bound on the rank lets Spark keep only each group's first rows before the
-    shuffle, which is what makes a hot user harmless.
+    shuffle. A hot user has such rows in every input file, so theirs are first thinned out by salt.
     """
     needed = {c: math.ceil((SCORE_CAP - START_SCORE) / step) for c, step in SCORE_STEPS.items()}
     capping_rank = F.coalesce(*(F.when(F.col("intent") == c, n) for c, n in needed.items()))
-    in_order = Window.partitionBy("uid", "intent").orderBy("ts", request_id)
+
+    def first_rows(rows: DataFrame, *keys: str) -> DataFrame:
+        in_order = Window.partitionBy("uid", "intent", *keys).orderBy("ts", request_id)
+        ranked = rows.withColumn("_rank", F.row_number().over(in_order))
+        return ranked.where(F.col("_rank") <= max(needed.values()))
+
+    candidates, layout = requests, measure_layout(requests, key="uid")
+    if layout.hot_keys:
+        salt = F.pmod(F.hash(request_id), F.lit(task_count(requests.sparkSession)))
+        thinned = first_rows(requests.where(layout.is_hot()).withColumn("_salt", salt), "_salt")
+        candidates = requests.where(~layout.is_hot()).union(thinned.select(requests.columns))
     capping = (
-        requests.withColumn("_rank", F.row_number().over(in_order))
-        .where(F.col("_rank") <= max(needed.values()))
+        first_rows(candidates)
         .where(F.col("_rank") == capping_rank)
         .select("uid", "intent", request_id, "ts")
     )

@@ -51,6 +51,7 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
 def test_saturation_keeps_only_each_groups_first_rows_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(profiles.profile_saturation(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan)
+    assert re.search(r"hashpartitioning\(uid#\d+, intent#\d+, _salt", plan)
 
 
 @pytest.mark.parametrize(
