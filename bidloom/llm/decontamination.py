@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.llm.columns import document_key, unused_name, whole_text
+from bidloom.llm.columns import document_key, let, unused_name, whole_text
 from bidloom.llm.groups import MAX_BROADCAST_KEYS, key_table
 from bidloom.operators.skew import salted_left_join
 from bidloom.sources.storage import staged
@@ -56,7 +56,7 @@ def find_contamination(
     by_document = _occurrences(docs, benchmark, window, doc_id, text).groupBy("document")
     found = by_document.agg(
         F.struct(
-            _merged(F.sort_array(F.collect_set("span"))).alias("spans"),
+            _merged(F.collect_set("span")).alias("spans"),
             F.sort_array(F.collect_set("item_id")).alias("items"),
         )
     )
@@ -184,13 +184,20 @@ def _joined(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def _merged(spans: Column) -> Column:
-    """The union of sorted spans, as spans that neither overlap nor touch."""
+    """The union of short spans, as sorted spans that neither overlap nor touch.
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        grown = last.withField("end", F.greatest(last["end"], span["end"]))
-        with_grown = F.array_append(F.slice(merged, 1, F.size(merged) - 1), grown)
-        joins_last = span["start"] <= last["end"]
-        return F.when(joins_last, with_grown).otherwise(F.array_append(merged, span))
+    It is read off the covered positions, since a fold would copy its result once for every span.
+    """
+
+    def runs(covered: Column) -> Column:
+        def without_neighbour(step: int) -> Column:
+            return F.filter(covered, lambda at, i: ~F.get(covered, i + step).eqNullSafe(at + step))
+
+        return F.zip_with(
+            without_neighbour(-1),
+            without_neighbour(1),
+            lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")),
+        )
 
-    return F.aggregate(spans, F.array().cast("array<struct<start int, end int>>"), add)
+    positions = F.flatten(F.transform(spans, lambda s: F.sequence(s["start"], s["end"] - 1)))
+    return let(F.sort_array(F.array_distinct(positions)), runs)

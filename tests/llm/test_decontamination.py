@@ -77,6 +77,12 @@ def test_nine_shared_words_are_not_enough(corpus, frame):
     assert [row.doc_id for row in kept.collect()] == [9]
 
 
+def test_a_long_text_can_have_very_many_separate_hits(corpus, frame):
+    hits = 100_000
+    (row,) = find_contamination(corpus([(1, "a b " * hits)]), frame(ITEM, [(1, "b")])).collect()
+    assert row.hit_spans == [(at, at + 1) for at in range(1, 2 * hits, 2)]
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs, frame):
     items = [
         (1, None),
