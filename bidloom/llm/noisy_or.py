@@ -7,6 +7,7 @@ that a clean text scores the same however long it is; a constant leak stands for
 known term shows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,8 @@ WORD_END = "$"
 
 _STEM_LENGTHS = range(3, 10)
 _BASE_LOG_ODDS = -5.0
+# Before any label is seen, one term in some thousands offends, and then in nine sentences of ten.
+_OFFENSIVE_TERM_LOG_ODDS, _OFFENSIVE_WORD_EVIDENCE = -9.0, 7.0
 _IDEOGRAPHIC_FULL_STOP = "。".encode()
 _ADAM_RATE, _ADAM_DECAYS = 0.1, (0.9, 0.99)
 
@@ -84,21 +87,53 @@ def chance(total_hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-total_hazard)
 
 
+def independent_uses(terms: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Each term's effective number of contexts, given a 32-bit context for each occurrence.
+
+    This is the inverse Simpson index, which stays near 1 however many near copies a text has.
+    """
+    pairs, counts = np.unique(terms.astype(np.int64) << 32 | contexts, return_counts=True)
+    return np.bincount(pairs >> 32, counts) ** 2 / np.bincount(pairs >> 32, counts**2)
+
+
+def expected_weights(
+    terms: Sequence[str], significance: np.ndarray, toxic_shares: np.ndarray
+) -> np.ndarray:
+    """The weights that terms' own records suggest: their G-statistics and shares of toxic texts.
+
+    A noisy-or needs only one reason for a toxic label. Were weights drawn towards zero, an insult
+    seen only in the company of others would get none, and go unnoticed when it stands alone. The
+    terms that can match one word divide its evidence. A term that is likelier an accident than not
+    gets exactly nothing, since even a little would add up over a long clean text.
+    """
+    sharers = dict.fromkeys(terms, 1)
+    for term in terms:
+        word = term.removesuffix(WORD_END)
+        stems = {word[:length] for length in _STEM_LENGTHS if length < len(word)}
+        together = sharers.keys() & {term, *stems}
+        sharers |= {one: max(sharers[one], len(together)) for one in together}
+    accident = 1 - 1 / (1 + np.exp(-_OFFENSIVE_TERM_LOG_ODDS - significance / 2))
+    trust = np.maximum(1 - 2 * accident, 0)
+    return _OFFENSIVE_WORD_EVIDENCE * trust * toxic_shares / list(sharers.values())
+
+
 def fit_weights(
     terms: np.ndarray,
     sentences: np.ndarray,
     documents: np.ndarray,
     is_toxic: np.ndarray,
+    expected: np.ndarray,
     penalties: np.ndarray,
     steps: int,
 ) -> tuple[np.ndarray, float]:
     """The non-negative weights and the leak that best explain the labels, by projected Adam.
 
     Occurrence i is of `terms[i]` in `sentences[i]`, and sentence s lies in `documents[s]`. A weight
-    costs half its square times the term's penalty. The leak has a prior of one clean document.
+    costs half its squared distance from the `expected` one, times the term's penalty. The leak has
+    a prior of one clean document.
     """
     toxic_share = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
-    parameters = np.append(np.zeros(len(penalties)), np.log(toxic_share))
+    parameters = np.append(expected, np.log(toxic_share))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(steps):
         weights, leak = parameters[:-1], np.exp(parameters[-1])
@@ -106,8 +141,9 @@ def fit_weights(
         totals = np.bincount(documents, hazard(evidence), len(is_toxic)) + leak
         by_document = 1 - is_toxic / chance(totals)
         by_sentence = by_document[documents] / (1 + np.exp(-_BASE_LOG_ODDS - evidence))
-        by_term = np.bincount(terms, by_sentence[sentences], len(weights)) + penalties * weights
-        gradient = np.append(by_term, leak * (by_document.sum() + 1))
+        by_term = np.bincount(terms, by_sentence[sentences], len(weights))
+        pull = penalties * (weights - expected)
+        gradient = np.append(by_term + pull, leak * (by_document.sum() + 1))
 
         mean += (1 - _ADAM_DECAYS[0]) * (gradient - mean)
         square += (1 - _ADAM_DECAYS[1]) * (gradient**2 - square)

@@ -5,13 +5,14 @@ that are significantly more common in toxic ones, and finds the sentences that h
 small table of occurrences is collected, to fit the model in `noisy_or`. No word list is built in.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bidloom.functions.numeric import DEFAULT_SEED
@@ -29,7 +30,9 @@ from bidloom.llm.groups import key_table
 from bidloom.llm.noisy_or import (
     ToxicityModel,
     chance,
+    expected_weights,
     fit_weights,
+    independent_uses,
     sentence_hazards,
     sentence_offsets,
     word_terms,
@@ -46,8 +49,8 @@ class TrainingSettings:
 
     At most `max_examples` labelled documents are used, chosen by a seeded hash of their ids. The
     model has at most `max_terms` terms. Each is at least `min_lift` times as common in toxic
-    documents, with a G-statistic of at least `min_significance`. `l2` is the penalty on a term that
-    is just significant, and falls as the evidence for a term grows.
+    documents, with a G-statistic of at least `min_significance`. `l2` holds a term that is just
+    significant to its `expected_weights`, and loosens as the evidence for a term grows.
     """
 
     max_examples: int = 20_000
@@ -76,11 +79,18 @@ def train_toxicity(
     counts = dict(examples.groupBy("toxic").count().collect())
     if True not in counts:
         return ToxicityModel({}, 0.0)
-    significance = _significant_terms(examples, counts, settings) if False in counts else {}
-    is_toxic, documents, sentences, terms = _occurrences(examples, list(significance))
-    penalties = settings.l2 * (settings.min_significance / np.array([*significance.values()])) ** 2
-    weights, leak = fit_weights(terms, sentences, documents, is_toxic, penalties, settings.steps)
-    return ToxicityModel({t: w for t, w in zip(significance, weights.tolist()) if w > 0}, leak)
+    chosen = _significant_terms(examples, counts, settings) if False in counts else []
+    names = [row.term for row in chosen]
+    significance, toxic, total = np.array([row[1:] for row in chosen]).reshape(-1, 3).T
+    is_toxic, documents, sentences, terms, contexts = _occurrences(examples, names)
+    # Near copies of one toxic text would otherwise vouch for all of its rare words.
+    independence = np.minimum(independent_uses(terms, contexts) / total, 1)
+    expected = expected_weights(names, significance * independence, toxic / total)
+    penalties = settings.l2 * (settings.min_significance / significance) ** 2
+    weights, leak = fit_weights(
+        terms, sentences, documents, is_toxic, expected, penalties, settings.steps
+    )
+    return ToxicityModel({t: w for t, w in zip(names, weights.tolist()) if w > 0}, leak)
 
 
 def score_toxicity(
@@ -142,8 +152,8 @@ def _examples(
 
 def _significant_terms(
     examples: DataFrame, counts: dict[bool, int], settings: TrainingSettings
-) -> dict[str, float]:
-    """The terms that best tell toxic documents from clean ones, with their G-statistics."""
+) -> list[Row]:
+    """Each `term` that best marks toxic documents, with its `g` and its document counts."""
     partial = examples.mapInArrow(_document_frequencies, "term string, toxic long, total long")
     terms = partial.groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("total").alias("total")
@@ -153,9 +163,9 @@ def _significant_terms(
     split = _log_likelihood(toxic, clean) + _log_likelihood(all_toxic - toxic, all_clean - clean)
     g_statistic = 2 * (split - _log_likelihood(all_toxic, all_clean))
     lifted = terms.where(toxic * all_clean >= clean * all_toxic * settings.min_lift)
-    tested = lifted.select("term", g_statistic.alias("g"))
+    tested = lifted.select("term", g_statistic.alias("g"), "toxic", "total")
     significant = tested.where(F.col("g") >= settings.min_significance)
-    return dict(significant.orderBy(F.desc("g"), "term").limit(settings.max_terms).collect())
+    return significant.orderBy(F.desc("g"), "term").limit(settings.max_terms).collect()
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
@@ -182,7 +192,10 @@ def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _occurrences(examples: DataFrame, chosen: list[str]) -> tuple[np.ndarray, ...]:
-    """The examples' labels and the places of the chosen terms, as `fit_weights` takes them."""
+    """The examples' labels and the places of the chosen terms, as `fit_weights` takes them.
+
+    Last come the places' contexts: a checksum of the word before, or of a text's first word itself.
+    """
 
     def locate(texts: pa.Array) -> list:
         words = split_words(texts)
@@ -191,20 +204,22 @@ def _occurrences(examples: DataFrame, chosen: list[str]) -> tuple[np.ndarray, ..
         positions, found = _in_reading_order(words, owners[known >= 0], known[known >= 0])
         sentences = owners_of(sentence_offsets(texts), words.starts[positions])
         documents = owners_of(words.offsets, positions)
-        return [
-            lists_by_owner(documents, len(texts), term=found, opens_sentence=run_starts(sentences))
-        ]
+        before = words.ids[np.maximum(positions - 1, words.offsets[documents])]
+        spellings = words.vocabulary.take(before).cast(pa.binary()).to_pylist()
+        contexts = np.fromiter(map(zlib.crc32, spellings), np.int64)
+        places = {"term": found, "opens_sentence": run_starts(sentences), "context": contexts}
+        return [lists_by_owner(documents, len(texts), **places)]
 
-    schema = "found array<struct<term int, opens_sentence boolean>>"
+    schema = "found array<struct<term int, opens_sentence boolean, context long>>"
     located = with_computed(examples, locate, schema, F.col("text"))
     narrow = located.select(F.xxhash64("text").alias("order"), "toxic", "found")
     table = narrow.toArrow().sort_by("order")
     found = table["found"].combine_chunks()
-    terms, opens_sentence = (
+    terms, opens_sentence, contexts = (
         field.to_numpy(zero_copy_only=False) for field in found.flatten().flatten()
     )
     documents = pc.list_parent_indices(found).to_numpy()[opens_sentence]
-    return table["toxic"].to_numpy(), documents, np.cumsum(opens_sentence) - 1, terms
+    return table["toxic"].to_numpy(), documents, np.cumsum(opens_sentence) - 1, terms, contexts
 
 
 def _in_reading_order(

@@ -57,6 +57,24 @@ def test_sentences_combine_by_noisy_or_and_stems_generalise(corpus, model):
     assert unseen.toxicity >= 0.7
 
 
+def test_an_insult_seen_only_beside_others_counts_alone_but_a_bystander_does_not(corpus, labels):
+    def text(doc_id):
+        companion = " Zug!" * (doc_id % 30 == 0)
+        bystander = " Yorp!" * (doc_id % 5 == 0 or doc_id % 10 == 1)
+        return document(doc_id)[0] + companion + bystander
+
+    model = train_toxicity(corpus([(doc_id, text(doc_id)) for doc_id in range(300)]), labels)
+    kept = drop_toxic(corpus([(1, "So zug."), (2, "So yorp.")]), model)
+    assert [row.text for row in kept.collect()] == ["So yorp."]
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(docs, labels, corpus, frame):
+    copies = [(at, f"{document(0)[0]} A rare quill. Copy {at}.") for at in range(1000, 1012)]
+    all_labels = labels.union(frame(LABEL, [(doc_id, 1) for doc_id, _ in copies]))
+    model = train_toxicity(docs.union(corpus(copies)), all_labels)
+    assert drop_toxic(corpus([(1, "A rare quill.")]), model).count() == 1
+
+
 def test_training_ignores_partitioning_repeats_and_unknown_labels(docs, labels, frame, model):
     noisy = labels.union(labels).union(frame(LABEL, [(None, 1), (301, None), (9999, 1), (0, 0)]))
     assert train_toxicity(docs.union(docs).repartition(7), noisy) == model
