@@ -38,12 +38,17 @@ class _Path(NamedTuple):
 
 
 class _Branch(NamedTuple):
-    """The paths that start with `prefix`, less one that was already `taken`. `unit` comes next."""
+    """The paths that start with `prefix`, less one that was already `taken`. `unit` comes next.
 
-    prefix: tuple[int, ...]
+    A prefix is a view of an earlier path. A branch that leaves that path goes on with the edge
+    `turn`, which `log_prefix` includes.
+    """
+
+    prefix: np.ndarray
     log_prefix: float
     unit: int
-    taken: _Path | None
+    taken: _Path | None = None
+    turn: int | None = None
 
     def log_mass(self) -> float:
         if self.taken is None:
@@ -61,12 +66,13 @@ def sample_distinct(lattice: Lattice, text: int, walks: Sequence[Walk], seed: in
         if score > -math.inf:
             heapq.heappush(agenda, (-score, next(arrival), branch))
 
-    push(_gumbel(random), _Branch((), 0.0, first_unit, None))
+    push(_gumbel(random), _Branch(np.zeros(0, np.int64), 0.0, first_unit))
     while agenda and len(paths) < len(walks):
         cost, _, branch = heapq.heappop(agenda)
         if branch.taken is None:
             paths.append(_dive(lattice, branch, walks[len(paths)], end_unit, random))
-            others = branch._replace(taken=paths[-1])
+            prefix = paths[-1].edges[: len(branch.prefix) + (branch.turn is not None)]
+            others = _Branch(prefix, branch.log_prefix, branch.unit, paths[-1])
             push(_below(others.log_mass() + _gumbel(random), -cost), others)
         else:
             children = _children(lattice, branch)
@@ -84,34 +90,39 @@ def sample_distinct(lattice: Lattice, text: int, walks: Sequence[Walk], seed: in
 
 def _dive(lattice: Lattice, branch: _Branch, walk: Walk, end_unit: int, random: Random) -> _Path:
     """Finish the unit in which the branch stands, and follow the walk through the later ones."""
-    head = list(branch.prefix)
+    head = [] if branch.turn is None else [branch.turn]
     while head and (edge := lattice.following[head[-1]]) != UNIT_END:
         draw = random.getrandbits(DRAW_BITS)
         while draw > lattice.limit[edge]:
             edge += 1
         head.append(edge)
     rest = walk.edges[walk.offsets[branch.unit] : walk.offsets[end_unit]]
-    edges = np.concatenate([np.array(head, np.int64), rest])
+    edges = np.concatenate([branch.prefix, np.array(head, np.int64), rest])
     log_tail = np.zeros(len(edges) + 1)
     np.cumsum(lattice.log_prob.take(edges)[::-1], out=log_tail[::-1][1:])
     return _Path(edges, log_tail)
 
 
 def _children(lattice: Lattice, branch: _Branch) -> list[_Branch]:
-    prefix, log_prefix, unit, taken = branch
-    node = lattice.following[prefix[-1]] if prefix else UNIT_END
+    prefix, log_prefix, unit, taken, _ = branch
+    depth = len(prefix)
+    node = lattice.following[prefix[-1]] if depth else UNIT_END
     if node == UNIT_END:
         node, unit = lattice.unit_nodes[unit], unit + 1
-    taken_edge = taken.edges[len(prefix)]
-    return [
-        _Branch(
-            (*prefix, edge),
-            log_prefix + lattice.log_prob.item(edge),
-            unit,
-            taken if edge == taken_edge else None,
-        )
-        for edge in lattice.edges_of(int(node))
-    ]
+    edges = lattice.edges_of(int(node))
+    if len(edges) == 1:
+        # Digits and ideographs leave no choice for pages on end, so go straight to the next fork.
+        fork = taken.log_tail.searchsorted(taken.log_tail[depth + 1], "right") - 1
+        unit += np.count_nonzero(lattice.following.take(taken.edges[depth : fork - 1]) == UNIT_END)
+        return [_Branch(taken.edges[:fork], log_prefix, unit, taken)]
+
+    def child(edge: int) -> _Branch:
+        log_longer = log_prefix + lattice.log_prob.item(edge)
+        if edge == taken.edges.item(depth):
+            return _Branch(taken.edges[: depth + 1], log_longer, unit, taken)
+        return _Branch(prefix, log_longer, unit, turn=edge)
+
+    return [child(edge) for edge in edges]
 
 
 def _gumbel(random: Random) -> float:

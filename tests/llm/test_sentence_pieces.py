@@ -1,6 +1,7 @@
 """Sampled segmentations against a full enumeration, and their round trip through SentencePiece."""
 
 import math
+import time
 from collections import Counter
 
 import numpy as np
@@ -46,9 +47,10 @@ def all_segmentations(model, text, alpha):
     return {path: weight / sum(weights) for path, weight in zip(paths, weights)}
 
 
-def test_asking_for_enough_samples_gives_every_segmentation_once(piece_model, draw):
-    expected = all_segmentations(piece_model, "thé  in", 0.3)
-    (samples,) = draw(["thé  in"], len(expected) + 5, 0.3)
+@pytest.mark.parametrize("text", ["thé  in", "123 in 4567the89", "a1in22 at"])
+def test_asking_for_enough_samples_gives_every_segmentation_once(piece_model, draw, text):
+    expected = all_segmentations(piece_model, text, 0.3)
+    (samples,) = draw([text], len(expected) + 5, 0.3)
     assert len(samples) == len(expected)
     assert {tuple(s.ids): math.exp(s.log_prob) for s in samples} == pytest.approx(expected)
     assert {sample.log_inclusion for sample in samples} == {0}
@@ -84,6 +86,16 @@ def test_any_text_is_spelled_exactly_and_regardless_of_its_neighbours(piece_mode
     assert [(list(s.ids), *s[1:]) for s in alone] == [(list(s.ids), *s[1:]) for s in drawn[0]]
 
 
+def test_long_stretches_without_a_choice_take_linear_time(piece_model, draw):
+    text = " in ".join(["1234567890" * 20_000] * 3)
+    began = time.process_time()
+    (samples,) = draw([text], 3, 0.5)
+    assert time.process_time() - began < 10
+    assert len({tuple(sample.ids) for sample in samples}) == 3
+    spelled = {b"".join(piece_model.surfaces[piece] for piece in s.ids) for s in samples}
+    assert spelled == {f" {text}".encode()}
+
+
 def test_the_seed_and_the_key_decide_the_draw(corpus, piece_model):
     def drawn(docs, seed):
         rows = sample_segmentations(docs, piece_model, seed=seed).collect()
