@@ -8,6 +8,10 @@
 No pair is ever shuffled. A large group is cut into blocks, and a task takes a tile of two blocks at
 a time. For verification each node has one block, shared with its likely partners, so each pair lies
 in one tile and is counted once. A tile returns link counts and a spanning forest.
+
+Tiles grow with the square of a group, which a page repeated with a million different dates would
+make unaffordable. So the nodes of crowded buckets are first held against their crowd's consensus.
+Those close to it are a clique: all their pairs are links, which are counted and never visited.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,7 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,7 +28,14 @@ from pyspark.sql.types import StructType
 from bidloom.llm.arrays import records
 from bidloom.llm.columns import document_key, id_of, unused_name, whole_text, with_computed
 from bidloom.llm.groups import connected_components, key_table
-from bidloom.llm.minhash import VALUE_TYPE, JoinSettings, ShingleSets, promising_pairs, sign
+from bidloom.llm.minhash import (
+    VALUE_TYPE,
+    JoinSettings,
+    ShingleSets,
+    clique_of,
+    promising_pairs,
+    sign,
+)
 from bidloom.operators.skew import salted_left_join, task_count
 from bidloom.sources.storage import staged
 
@@ -34,6 +45,8 @@ BLOCK_SHINGLES = 1 << 18
 
 _KEY = "struct<id long, text_hash long>"
 _ROWS_PER_BATCH = 4096
+# So many of a crowd's texts vote on its consensus. A poor vote costs time, but changes no result.
+_WITNESSES = 15
 _TileWork = Callable[[list[dict], int | None], Iterable[dict]]
 
 
@@ -79,7 +92,9 @@ def similar_pairs(
                 yield {"one": rows[one]["key"], "other": rows[other]["key"], "jaccard": similarity}
 
     texts = _keyed_texts(docs, doc_id, text)
-    tiles = _verification_tiles(texts, _nodes(_signed(texts, settings)), settings)
+    nodes = _nodes(_signed(texts, settings))
+    members = _bucket_members(nodes, settings)
+    tiles = _verification_tiles(texts, nodes, members, _no_cliques(nodes), settings)
     return _map_tiles(tiles, pairs, f"one {_KEY}, other {_KEY}, jaccard double").select(
         id_of(F.least("one", "other")).alias("left_id"),
         id_of(F.greatest("one", "other")).alias("right_id"),
@@ -112,7 +127,10 @@ def _classified(docs: DataFrame, settings: JoinSettings, doc_id: str, text: str)
     texts = _keyed_texts(docs, doc_id, text)
     signed = _signed(texts, settings)
     nodes = _nodes(signed)
-    forests = staged(_forests(_verification_tiles(texts, nodes, settings), settings))
+    members = _bucket_members(nodes, settings)
+    cliques = _cliques(texts, nodes, members, settings)
+    tiles = _verification_tiles(texts, nodes, members, cliques, settings)
+    forests = staged(_forests(tiles, settings).unionByName(_clique_stars(cliques)))
     link_counts = forests.groupBy("key").agg(F.sum("links").alias("links"))
     edges = forests.where("key != root").withColumnRenamed("key", "node")
     roots = connected_components(edges).withColumnRenamed("node", "key")
@@ -167,8 +185,75 @@ def _with_blocks(nodes: DataFrame, members: DataFrame) -> DataFrame:
     homed = staged(members.groupBy("node").agg(F.min("leader").alias("home")).join(nodes, "node"))
     load = F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_NODES))
     homes = homed.groupBy("home").agg(F.ceil(F.sum(load)).alias("parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
-    return salted_left_join(homed, homes, "home", "node").withColumn("block", block)
+    part = F.pmod(F.xxhash64("node"), "parts")
+    placed = {"part": part, "block": F.xxhash64("home", part)}
+    return salted_left_join(homed, homes, "home", "node").withColumns(placed)
+
+
+def _no_cliques(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", "key", "copies", F.col("node").alias("clique")).limit(0)
+
+
+def _cliques(
+    texts: DataFrame, nodes: DataFrame, members: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """The nodes of crowded buckets that are sure to be linked to all others of their `clique`."""
+    crowded = members.where(F.col("size") > BLOCK_NODES)
+    if crowded.isEmpty():
+        return _no_cliques(nodes)
+
+    def close_nodes(rows: list[dict], witnesses: int) -> Iterator[dict]:
+        name, close = clique_of([row["text"] for row in rows], witnesses, settings)
+        for at in close:
+            yield {field: rows[at][field] for field in ("node", "key", "copies")} | {"clique": name}
+
+    crowds = _with_blocks(nodes.drop("digest", "signature"), crowded)
+    draw = F.row_number().over(Window.partitionBy("home").orderBy(F.xxhash64("key"), "node"))
+    drawn = crowds.withColumn("draw", draw).where(F.col("draw") <= _WITNESSES).drop("draw")
+    guests = drawn.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tile = F.struct("home", F.lit(-1).alias("low"), F.col("part").alias("high")).alias("tile")
+    first, second = (
+        side.select(tile, F.lit(is_second).alias("is_second"), "node", "key", "copies")
+        for side, is_second in ((guests, False), (crowds, True))
+    )
+    tiles = _texts_of(texts, crowds).join(first.union(second), "key")
+    schema = f"node long, key {_KEY}, copies long, clique long"
+    return staged(_map_tiles(tiles, close_nodes, schema))
+
+
+def _clique_stars(cliques: DataFrame) -> DataFrame:
+    """What `_forests` would find inside the cliques."""
+    totals = cliques.groupBy("clique").agg(F.min("key").alias("root"), F.sum("copies").alias("all"))
+    joined = salted_left_join(cliques, totals, "clique", "node")
+    return joined.select("key", "root", (F.col("all") - F.col("copies")).alias("links"))
+
+
+def _with_cliques(members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Add how many of a crowded bucket are `settled` in its largest clique, and if a node is."""
+    is_crowded = F.col("size") > BLOCK_NODES
+    unsettled = {"settled": F.lit(0), "is_settled": F.lit(False)}
+    if cliques.isEmpty():
+        return members.withColumns(unsettled)
+    named = cliques.select("node", "clique")
+    crowded = staged(members.where(is_crowded).join(named, "node", "left"))
+    sizes = crowded.groupBy("bucket", "clique").agg(F.count("clique").alias("settled"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("settled", "clique")).alias("largest"))
+    marked = salted_left_join(crowded, largest, "bucket", "node").selectExpr(
+        *members.columns, "largest.settled", "(clique = largest.clique) IS TRUE AS is_settled"
+    )
+    return marked.unionByName(members.where(~is_crowded).withColumns(unsettled))
+
+
+def _pruning_tiles(members: DataFrame) -> DataFrame:
+    """Each member, once for every tile of its bucket that it is in. No two settled parts meet."""
+    is_settled, draw = F.col("is_settled"), F.xxhash64("node")
+    loose = F.ceil((F.col("size") - F.col("settled")) / BLOCK_NODES)
+    settled = F.ceil(F.col("settled") / BLOCK_NODES)
+    own = F.when(is_settled, loose + F.pmod(draw, settled)).otherwise(F.pmod(draw, loose))
+    met = F.when(is_settled, loose).otherwise(loose + settled)
+    paired = members.withColumn("other", F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))))
+    place = _tile_columns(own, F.col("other"), F.col("bucket"))
+    return paired.select(*place, "node", "block", "clique", "signature")
 
 
 def _partner_blocks(members: DataFrame, blocked: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -178,31 +263,41 @@ def _partner_blocks(members: DataFrame, blocked: DataFrame, settings: JoinSettin
     def prune(rows: list[dict], first_side: int | None) -> Iterator[dict]:
         blocks, block_of = np.unique([row["block"] for row in rows], return_inverse=True)
         meets = np.zeros((len(rows), len(blocks)), bool)
-        signatures = [row["signature"] for row in rows]
-        for one, others in promising_pairs(signatures, first_side, least_matches):
+        for one, others in _promising(rows, first_side, least_matches):
             meets[one, block_of[others]] = meets[others, block_of[one]] = True
         for at in np.flatnonzero(meets.any(axis=1)):
             yield {"node": rows[at]["node"], "partners": blocks[meets[at]]}
 
-    parts = F.ceil(F.col("size") / BLOCK_NODES)
-    signed = members.join(blocked.select("node", "block", "signature"), "node")
-    paired = signed.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    place = _tile_columns(F.pmod(F.xxhash64("node"), parts), F.col("other"), F.col("bucket"))
-    tiles = paired.select(*place, "node", "block", "signature")
+    tiles = _pruning_tiles(members.join(blocked.drop("key", "copies"), "node"))
     by_node = _map_tiles(tiles, prune, "node long, partners array<long>").groupBy("node")
     return by_node.agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
 
 
-def _verification_tiles(texts: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `key` and `text` of each of some nodes."""
+    keyed, keys = texts.withColumnRenamed("document", "key"), key_table(nodes.select("key"))
+    return keyed.join(keys, "key", "left_semi").dropDuplicates(["key"])
+
+
+def _verification_tiles(
+    texts: DataFrame,
+    nodes: DataFrame,
+    members: DataFrame,
+    cliques: DataFrame,
+    settings: JoinSettings,
+) -> DataFrame:
     """The text of each node that pruning has left, once for each block that holds a partner."""
-    members = _bucket_members(nodes, settings)
-    blocked = _with_blocks(nodes, members).select("node", "key", "copies", "signature", "block")
-    wanted = staged(blocked.join(_partner_blocks(members, blocked, settings), "node"))
-    keyed, keys = texts.withColumnRenamed("document", "key"), key_table(wanted.select("key"))
-    fetched = keyed.join(keys, "key", "left_semi").dropDuplicates(["key"])
-    paired = fetched.join(wanted, "key").withColumn("other", F.explode("partners"))
+    named = cliques.select("node", "clique")
+    # A clique has blocks to itself, so that its few outside partners lie in few blocks too.
+    leaders = members.join(named, "node", "left_anti").select("node", "leader").union(named)
+    blocked = _with_blocks(nodes.join(named, "node", "left"), leaders).select(
+        "node", "key", "copies", "clique", "signature", "block"
+    )
+    partners = _partner_blocks(_with_cliques(members, cliques), blocked, settings)
+    wanted = staged(blocked.join(partners, "node"))
+    paired = _texts_of(texts, wanted).join(wanted, "key").withColumn("other", F.explode("partners"))
     place = _tile_columns(F.col("block"), F.col("other"))
-    return paired.select(*place, "key", "copies", "signature", "text")
+    return paired.select(*place, "node", "key", "copies", "clique", "signature", "text")
 
 
 def _forests(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -230,13 +325,20 @@ def _links(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Rows of a tile, each with the later ones linked to it and their exact similarities."""
     shingles = ShingleSets([row["text"] for row in rows], settings.shingle_words)
-    signatures = [row["signature"] for row in rows]
-    for one, others in promising_pairs(signatures, first_side, least_matches):
+    for one, others in _promising(rows, first_side, least_matches):
         similarities = shingles.jaccard(one, others)
         is_link = similarities >= settings.threshold
         yield one, others[is_link], similarities[is_link]
 
 
+def _promising(
+    rows: list[dict], first_side: int | None, least_matches: dict[int, int]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The `promising_pairs` of a tile. A node outside all cliques is one by itself."""
+    cliques = np.array([row["node"] if row["clique"] is None else row["clique"] for row in rows])
+    return promising_pairs([row["signature"] for row in rows], first_side, least_matches, cliques)
+
+
 def _tile_columns(own: Column, other: Column, *group: Column) -> list[Column]:
     """The `tile` in which a row of one block meets another, and whether it `is_second` there."""
     tile = F.struct(*group, F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))

@@ -13,6 +13,7 @@ from bidloom.llm.arrays import mixed, offsets_of, ranges
 from bidloom.llm.words import Words, split_words
 
 VALUE_TYPE = np.dtype("<u2")
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,8 @@ class JoinSettings:
         return least
 
 
-def sign(texts: pa.Array, settings: JoinSettings) -> list:
-    """Each text's digest, which equal words share, its shingle count and its signature."""
+def _shingle_hashes(texts: pa.Array, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' shingles in reading order, and each text's offsets among them."""
     words = split_words(texts)
     spellings = words.vocabulary.cast(pa.binary()).to_pylist()
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
@@ -65,7 +66,12 @@ def sign(texts: pa.Array, settings: JoinSettings) -> list:
         hashes = mixed(hashes + column)
     for wordless in np.flatnonzero(np.diff(words.offsets) == 0):
         hashes[offsets[wordless]] = xxhash.xxh3_64_intdigest(texts[wordless].as_py().encode())
+    return hashes, offsets
+
 
+def sign(texts: pa.Array, settings: JoinSettings) -> list:
+    """Each text's digest, which equal words share, its shingle count and its signature."""
+    hashes, offsets = _shingle_hashes(texts, settings)
     # The hashes are random already, so multiplying by an odd number is enough to reorder them.
     short = (hashes >> 32).astype(np.uint32)
     multipliers = mixed(np.arange(1, settings.values + 1, dtype=np.uint64)).astype(np.uint32) | 1
@@ -75,16 +81,42 @@ def sign(texts: pa.Array, settings: JoinSettings) -> list:
     return [digests, np.diff(offsets), [signature.tobytes() for signature in signatures]]
 
 
+def clique_of(texts: list[str], witnesses: int, settings: JoinSettings) -> tuple[int, list[int]]:
+    """A clique's name, and which of the texts after the first `witnesses` belong to it.
+
+    Its centre is the shingles that most witnesses have, and gives it its name. Jaccard distance is
+    a metric, so any two texts within half the allowed distance of one centre are linked.
+    """
+    hashes, offsets = _shingle_hashes(pa.array(texts, pa.large_string()), settings)
+    sets = [np.unique(hashes[start:end]) for start, end in pairwise(offsets)]
+    seen, votes = np.unique(np.concatenate(sets[:witnesses]), return_counts=True)
+    centre = seen[2 * votes > witnesses]
+    least = (1 + settings.threshold) / 2 + _ROUNDING_MARGIN
+
+    def is_close(shingles: np.ndarray) -> bool:
+        shared = len(np.intersect1d(shingles, centre, assume_unique=True))
+        return shared >= least * (len(shingles) + len(centre) - shared)
+
+    name = int.from_bytes(xxhash.xxh3_64_digest(centre), "big", signed=True)
+    return name, [at for at in range(witnesses, len(sets)) if is_close(sets[at])]
+
+
 def promising_pairs(
-    signatures: list[bytes], first_side: int | None, least_matches: dict[int, int]
+    signatures: list[bytes],
+    first_side: int | None,
+    least_matches: dict[int, int],
+    cliques: np.ndarray | None = None,
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each text that has any, with the later ones that may still reach the threshold with it.
 
     With `first_side`, the first so many texts are held against the rest; otherwise all against all.
+    Texts with equal `cliques` are known to be linked, and aren't compared.
     """
     values = np.frombuffer(b"".join(signatures), VALUE_TYPE).reshape(len(signatures), -1)
     for one in range(len(values) - 1 if first_side is None else first_side):
         others = np.arange(one + 1 if first_side is None else first_side, len(values))
+        if cliques is not None:
+            others = others[cliques[others] != cliques[one]]
         matches, compared = np.zeros(len(others), np.int64), 0
         for upto, least in least_matches.items():
             matches += (values[others, compared:upto] == values[one, compared:upto]).sum(axis=1)

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from bidloom.llm import groups, jaccard_join
 from bidloom.llm.groups import connected_components
 from bidloom.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
-from bidloom.llm.minhash import JoinSettings, promising_pairs, sign
+from bidloom.llm.minhash import JoinSettings, clique_of, promising_pairs, sign
 from bidloom.llm.queries import corpus_table, near_duplicate_classes
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, id_order, prose
 
@@ -71,6 +72,37 @@ def test_classes_and_link_counts_do_not_depend_on_the_blocks(corpus, monkeypatch
     ) == expected_classes(docs)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_visiting_its_pairs(corpus, monkeypatch):
+    page = prose(7, 100)
+    crowd = [f"{page} printed {day}" for day in range(400)]
+    stragglers = [f"{page} {prose(words, words)}" for words in (15, 22, 23, 60)]
+    docs = list(enumerate([*stragglers, *crowd, *crowd[:5]]))
+    tile_rows, map_tiles = [], jaccard_join._map_tiles
+
+    def counting(tiles, *arguments):
+        tile_rows.append(tiles.groupBy("node").count().selectExpr("median(count)").first()[0])
+        return map_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 4)
+    monkeypatch.setattr(jaccard_join, "_map_tiles", counting)
+    found = Counter(row[:3] for row in similarity_classes(corpus(docs)).collect())
+    assert found == expected_classes(docs)
+    # Tiles of all pairs would hold each node a hundred times in every band.
+    assert max(tile_rows) <= JoinSettings().bands
+
+
+def test_all_members_of_a_clique_are_linked_whoever_the_witnesses_are():
+    texts = [text for _, text in families()]
+    links, sizes = all_links(list(enumerate(texts))), []
+    family = [text for text in texts if shingles(text) & shingles(prose(3, 120))]
+    for seed, voters in enumerate([texts, family] * 10):
+        witnesses = random.Random(seed).sample(voters, seed + 1)
+        _, close = clique_of(witnesses + texts, len(witnesses), JoinSettings())
+        assert set(combinations([at - len(witnesses) for at in close], 2)) <= links.keys()
+        sizes.append(len({(witnesses + texts)[at] for at in close}))
+    assert max(sizes) > 10
+
+
 def test_pairs_have_their_exact_similarity_even_at_the_threshold(corpus):
     docs = list(enumerate({text.lower(): None for _, text in families()}))
     found, links = similar_pairs(corpus(docs)).collect(), all_links(docs)
