@@ -1,5 +1,6 @@
 """Numbering the ranges between cut points."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -32,13 +33,21 @@ def with_bins(rows: DataFrame, bins: Mapping[str, tuple[ColumnLike, Sequence[flo
     searched = [name for name, (_, cuts) in bins.items() if cuts]
     rows = rows.withColumns(values)
     if searched:
-        rows = Bucketizer(
-            splitsArray=[[-math.inf, *bins[name][1], math.inf] for name in searched],
-            inputCols=searched,
-            outputCols=[f"{name}_found" for name in searched],
-        ).transform(rows)
+        rows = _bucketizer({name: bins[name][1] for name in searched}).transform(rows)
     numbers = {
         name: F.expr(f"int(`{name}_found`)" if cuts else f"if(`{name}` is null, null, 0)")
         for name, (_, cuts) in bins.items()
     }
     return rows.withColumns(numbers).drop(*(f"{name}_found" for name in searched))
+
+
+def _bucketizer(cuts: Mapping[str, Sequence[float]]) -> Bucketizer:
+    """Gives each column NAME its bin as NAME_found.
+
+    PySpark would hand the cuts to the JVM with several calls for each, so they go as one JSON text.
+    """
+    bucketizer = Bucketizer(inputCols=list(cuts), outputCols=[f"{name}_found" for name in cuts])
+    splits = json.dumps([["-Inf", *map(float, inner), "Inf"] for inner in cuts.values()])
+    in_jvm = bucketizer._java_obj
+    in_jvm.setSplitsArray(in_jvm.splitsArray().jsonDecode(splits))
+    return bucketizer
