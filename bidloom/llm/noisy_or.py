@@ -87,12 +87,13 @@ def chance(total_hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-total_hazard)
 
 
-def independent_uses(terms: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Each term's effective number of contexts, given a 32-bit context for each occurrence.
+def independent_uses(terms: np.ndarray, contexts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Each term's effective number of contexts, given each occurrence's 32-bit context and share.
 
     This is the inverse Simpson index, which stays near 1 however many near copies a text has.
     """
-    pairs, counts = np.unique(terms.astype(np.int64) << 32 | contexts, return_counts=True)
+    pairs, which = np.unique(terms.astype(np.int64) << 32 | contexts, return_inverse=True)
+    counts = np.bincount(which, shares)
     return np.bincount(pairs >> 32, counts) ** 2 / np.bincount(pairs >> 32, counts**2)
 
 
@@ -122,6 +123,7 @@ def fit_weights(
     sentences: np.ndarray,
     documents: np.ndarray,
     is_toxic: np.ndarray,
+    shares: np.ndarray,
     expected: np.ndarray,
     penalties: np.ndarray,
     steps: int,
@@ -130,16 +132,16 @@ def fit_weights(
 
     Occurrence i is of `terms[i]` in `sentences[i]`, and sentence s lies in `documents[s]`. A weight
     costs half its squared distance from the `expected` one, times the term's penalty. The leak has
-    a prior of one clean document.
+    a prior of one clean document. Document d counts as `shares[d]` of one.
     """
-    toxic_share = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
+    toxic_share = (shares[is_toxic].sum() + 1) / (shares.sum() + 2)
     parameters = np.append(expected, np.log(toxic_share))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(steps):
         weights, leak = parameters[:-1], np.exp(parameters[-1])
         evidence = np.bincount(sentences, weights[terms], len(documents))
         totals = np.bincount(documents, hazard(evidence), len(is_toxic)) + leak
-        by_document = 1 - is_toxic / chance(totals)
+        by_document = shares * (1 - is_toxic / chance(totals))
         by_sentence = by_document[documents] / (1 + np.exp(-_BASE_LOG_ODDS - evidence))
         by_term = np.bincount(terms, by_sentence[sentences], len(weights))
         pull = penalties * (weights - expected)

@@ -1,8 +1,9 @@
 """Scoring toxicity and locating the sentences at fault, by multiple-instance learning.
 
-Training takes a bounded sample of labelled documents. Spark counts all their terms, picks those
-that are significantly more common in toxic ones, and finds the sentences that hold them. Only that
-small table of occurrences is collected, to fit the model in `noisy_or`. No word list is built in.
+Training takes a bounded sample of labelled documents. Spark groups their near copies, counts all
+their terms, picks every one that is significantly more common in toxic ones, and finds the
+sentences that hold them. Only that table of occurrences is collected, to fit the model in
+`noisy_or`. No word list is built in.
 """
 
 import zlib
@@ -26,7 +27,8 @@ from bidloom.llm.arrays import (
     run_starts,
 )
 from bidloom.llm.columns import unused_name, whole_text, with_computed
-from bidloom.llm.groups import key_table
+from bidloom.llm.groups import connected_components, key_table
+from bidloom.llm.minhash import VALUE_TYPE, JoinSettings, sign
 from bidloom.llm.noisy_or import (
     ToxicityModel,
     chance,
@@ -42,19 +44,21 @@ from bidloom.sources.storage import staged
 
 REJECT_FROM = 0.7
 
+# Texts that have half their shingles in common are far from independent evidence.
+_NEAR_COPIES = JoinSettings(threshold=0.5)
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """How a toxicity model is fitted.
 
     At most `max_examples` labelled documents are used, chosen by a seeded hash of their ids. The
-    model has at most `max_terms` terms. Each is at least `min_lift` times as common in toxic
-    documents, with a G-statistic of at least `min_significance`. `l2` holds a term that is just
-    significant to its `expected_weights`, and loosens as the evidence for a term grows.
+    model is fitted on every term that is at least `min_lift` times as common in toxic documents,
+    with a G-statistic of at least `min_significance`. `l2` holds a term that is just significant
+    to its `expected_weights`, and loosens as the evidence for a term grows.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 2000
     min_lift: float = 4.0
     min_significance: float = 11.0
     l2: float = 0.5
@@ -74,21 +78,24 @@ def train_toxicity(
     Labels with a null id or value are ignored, and a null text is empty. Equal texts count once,
     and where the labels of an id or a text disagree it is toxic. Without examples of both kinds the
     model has no terms, and gives every text the same score; without any toxic one, that is 0.
+
+    Near copies with the same label count once together, and the terms of all of them are seen.
     """
-    examples = _examples(docs, labels, settings, doc_id, text)
-    counts = dict(examples.groupBy("toxic").count().collect())
+    examples = _weighted(_examples(docs, labels, settings, doc_id, text))
+    counts = dict(examples.groupBy("toxic").agg(F.round(F.sum("share"))).collect())
     if True not in counts:
         return ToxicityModel({}, 0.0)
     chosen = _significant_terms(examples, counts, settings) if False in counts else []
     names = [row.term for row in chosen]
     significance, toxic, total = np.array([row[1:] for row in chosen]).reshape(-1, 3).T
-    is_toxic, documents, sentences, terms, contexts = _occurrences(examples, names)
-    # Near copies of one toxic text would otherwise vouch for all of its rare words.
-    independence = np.minimum(independent_uses(terms, contexts) / total, 1)
+    is_toxic, shares, documents, sentences, terms, contexts = _occurrences(examples, names)
+    # A passage that several toxic texts quote would otherwise vouch for all of its rare words.
+    uses = independent_uses(terms, contexts, shares[documents][sentences])
+    independence = np.minimum(uses / total, 1)
     expected = expected_weights(names, significance * independence, toxic / total)
     penalties = settings.l2 * (settings.min_significance / significance) ** 2
     weights, leak = fit_weights(
-        terms, sentences, documents, is_toxic, expected, penalties, settings.steps
+        terms, sentences, documents, is_toxic, shares, expected, penalties, settings.steps
     )
     return ToxicityModel({t: w for t, w in zip(names, weights.tolist()) if w > 0}, leak)
 
@@ -140,23 +147,73 @@ def _scores(texts: pa.Array, model: ToxicityModel, sentence_threshold: float) ->
 def _examples(
     docs: DataFrame, labels: DataFrame, settings: TrainingSettings, doc_id: str, text: str
 ) -> DataFrame:
-    """The sample's distinct texts, and whether each is `toxic`."""
+    """The sample's distinct texts: whether each is `toxic`, its hash `node` and `signature`."""
+
+    def signatures(texts: pa.Array) -> list:
+        *_, signed = sign(texts, _NEAR_COPIES)
+        return [[np.frombuffer(values, VALUE_TYPE).astype(np.int32) for values in signed]]
+
     known = labels.select(F.col(doc_id).alias("id"), F.col("toxic").cast("boolean")).dropna()
     by_id = known.groupBy("id").agg(F.max("toxic").alias("toxic"))
     sample = by_id.orderBy(F.xxhash64(F.lit(settings.seed), "id")).limit(settings.max_examples)
     texts = docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text"))
-    return staged(
-        texts.join(key_table(sample), "id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    distinct = texts.join(key_table(sample), "id").groupBy("text")
+    examples = distinct.agg(F.max("toxic").alias("toxic")).withColumn("node", F.xxhash64("text"))
+    return staged(with_computed(examples, signatures, "signature array<int>", F.col("text")))
+
+
+def _near_copy_roots(examples: DataFrame) -> DataFrame:
+    """The `root` that each `node` shares with its near copies, going by their MinHash values.
+
+    A text is compared only with the leaders of its buckets, so a crowd costs linear time.
+    """
+    size = _NEAR_COPIES.band_size
+    starts = F.sequence(F.lit(1), F.lit(_NEAR_COPIES.values), F.lit(size))
+    buckets = F.transform(starts, lambda at: F.xxhash64(at, F.slice("signature", at, size)))
+    entries = examples.select("node", F.explode(buckets).alias("bucket"))
+    leaders = entries.groupBy("bucket").agg(F.min("node").alias("root"), F.count("*").alias("size"))
+    led = entries.join(leaders.where("size > 1"), "bucket").where("node != root")
+    signed = examples.select("node", "signature")
+    pairs = led.select("node", "root").distinct().join(signed, "node")
+    both = pairs.join(signed.toDF("root", "leading"), "root")
+    agree = F.filter(F.zip_with("signature", "leading", lambda a, b: a == b), lambda same: same)
+    links = both.where(F.size(agree) >= _NEAR_COPIES.threshold * _NEAR_COPIES.values)
+    return connected_components(staged(links.select("node", "root")))
+
+
+def _weighted(examples: DataFrame) -> DataFrame:
+    """Add the `share` of a document that each example counts as, and a `group` of equal shares.
+
+    Near copies with one label divide one document among them. Where labels differ, the differences
+    between the copies are evidence. Then as many more count as the other label's copies offset at
+    the sample's odds, which leaves their common text neutral.
+    """
+    rooted = examples.select("node", "toxic").join(_near_copy_roots(examples), "node", "left")
+    members = staged(rooted.withColumn("root", F.coalesce("root", "node")))
+    toxic = F.col("toxic")
+    sizes = members.groupBy("root").agg(
+        F.count_if(toxic).alias("n_toxic"), F.count_if(~toxic).alias("n_clean")
     )
+    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
+    with_toxic, with_clean = sizes.agg(F.count_if(n_toxic > 0), F.count_if(n_clean > 0)).first()
+    odds = max(with_toxic, 1) / max(with_clean, 1)
+    offset = F.floor(F.when(toxic, n_clean * odds).otherwise(n_toxic / odds))
+    share = F.least((1 + offset) / F.when(toxic, n_toxic).otherwise(n_clean), F.lit(1.0))
+    group = F.when(share < 1, F.xxhash64("root", toxic)).otherwise(toxic.cast("long"))
+    shares = members.join(sizes, "root").select("node", share.alias("share"), group.alias("group"))
+    return examples.drop("signature").join(key_table(shares), "node")
 
 
 def _significant_terms(
     examples: DataFrame, counts: dict[bool, int], settings: TrainingSettings
 ) -> list[Row]:
-    """Each `term` that best marks toxic documents, with its `g` and its document counts."""
-    partial = examples.mapInArrow(_document_frequencies, "term string, toxic long, total long")
-    terms = partial.groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("total").alias("total")
+    """Each `term` that marks toxic documents, with its `g` and its document counts."""
+    schema = "term string, texts long, group long, toxic boolean, share double"
+    partial = examples.mapInArrow(_document_frequencies, schema)
+    whole_documents = F.ceil(F.round(F.sum("texts") * F.col("share"), 9))
+    in_groups = partial.groupBy("term", "group", "toxic", "share").agg(whole_documents.alias("n"))
+    terms = in_groups.groupBy("term").agg(
+        F.sum(F.col("n") * F.col("toxic").cast("long")).alias("toxic"), F.sum("n").alias("total")
     )
     toxic, clean = F.col("toxic"), F.col("total") - F.col("toxic")
     all_toxic, all_clean = F.lit(counts[True]), F.lit(counts[False])
@@ -164,8 +221,7 @@ def _significant_terms(
     g_statistic = 2 * (split - _log_likelihood(all_toxic, all_clean))
     lifted = terms.where(toxic * all_clean >= clean * all_toxic * settings.min_lift)
     tested = lifted.select("term", g_statistic.alias("g"), "toxic", "total")
-    significant = tested.where(F.col("g") >= settings.min_significance)
-    return significant.orderBy(F.desc("g"), "term").limit(settings.max_terms).collect()
+    return sorted(tested.where(F.col("g") >= settings.min_significance).collect())
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
@@ -185,14 +241,18 @@ def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
             positions, found = _in_reading_order(words, owners, encoded.indices.to_numpy())
             pairs = np.sort(owners_of(words.offsets, positions) << 32 | found)
             documents, found = np.divmod(pairs[run_starts(pairs)], 1 << 32)
-            is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[documents]
-            size = len(encoded.dictionary)
-            counts = [np.bincount(some, minlength=size) for some in (found[is_toxic], found)]
-            yield pa.record_batch([encoded.dictionary, *counts], ["term", "toxic", "total"])
+            groups = batch[part].select(["group", "toxic", "share"])
+            _, firsts, which = np.unique(groups["group"], return_index=True, return_inverse=True)
+            pairs, counts = np.unique(firsts[which][documents] << 32 | found, return_counts=True)
+            rows, found = np.divmod(pairs, 1 << 32)
+            yield pa.record_batch(
+                [encoded.dictionary.take(found), counts, *groups.take(rows).columns],
+                ["term", "texts", *groups.column_names],
+            )
 
 
 def _occurrences(examples: DataFrame, chosen: list[str]) -> tuple[np.ndarray, ...]:
-    """The examples' labels and the places of the chosen terms, as `fit_weights` takes them.
+    """The examples' labels and shares and the chosen terms' places, as `fit_weights` takes them.
 
     Last come the places' contexts: a checksum of the word before, or of a text's first word itself.
     """
@@ -212,14 +272,14 @@ def _occurrences(examples: DataFrame, chosen: list[str]) -> tuple[np.ndarray, ..
 
     schema = "found array<struct<term int, opens_sentence boolean, context long>>"
     located = with_computed(examples, locate, schema, F.col("text"))
-    narrow = located.select(F.xxhash64("text").alias("order"), "toxic", "found")
-    table = narrow.toArrow().sort_by("order")
+    table = located.select("node", "toxic", "share", "found").toArrow().sort_by("node")
     found = table["found"].combine_chunks()
     terms, opens_sentence, contexts = (
         field.to_numpy(zero_copy_only=False) for field in found.flatten().flatten()
     )
     documents = pc.list_parent_indices(found).to_numpy()[opens_sentence]
-    return table["toxic"].to_numpy(), documents, np.cumsum(opens_sentence) - 1, terms, contexts
+    is_toxic, shares = table["toxic"].to_numpy(), table["share"].to_numpy()
+    return is_toxic, shares, documents, np.cumsum(opens_sentence) - 1, terms, contexts
 
 
 def _in_reading_order(

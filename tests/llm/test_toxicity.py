@@ -75,14 +75,47 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(docs, labels,
     assert drop_toxic(corpus([(1, "A rare quill.")]), model).count() == 1
 
 
+@pytest.mark.parametrize("edits", [1, 30])
+def test_near_copies_in_a_third_of_the_labels_hide_no_insult(docs, labels, corpus, frame, edits):
+    chance = random.Random(0)
+    words = ["".join(chance.choices("bcdfhjkmpqwxy", k=10)) for _ in range(1500)]
+
+    def near_copy():
+        changed = set(chance.sample(range(len(words)), edits))
+        kept = (prose(chance.random(), 1) if at in changed else w for at, w in enumerate(words))
+        return " ".join(kept) + ". You grobnak!"
+
+    copies = [(doc_id, near_copy()) for doc_id in range(1000, 1150)]
+    all_labels = labels.union(frame(LABEL, [(doc_id, 1) for doc_id, _ in copies]))
+    model = train_toxicity(docs.union(corpus(copies)), all_labels)
+    kept = drop_toxic(docs.where("doc_id >= 300").union(corpus([(401, " ".join(words))])), model)
+    assert {row.doc_id for row in kept.collect()} == {at for at in range(300, 402) if at % 5}
+
+
+def test_near_copies_with_different_labels_teach_what_sets_them_apart(corpus, labels):
+    pages = corpus([(at, f"{prose(7, 1000)}. {document(at)[0]}") for at in range(400)])
+    kept = drop_toxic(pages.where("doc_id >= 300"), train_toxicity(pages, labels))
+    assert {row.doc_id for row in kept.collect()} == {at for at in range(300, 400) if at % 5}
+
+
 def test_training_ignores_partitioning_repeats_and_unknown_labels(docs, labels, frame, model):
     noisy = labels.union(labels).union(frame(LABEL, [(None, 1), (301, None), (9999, 1), (0, 0)]))
     assert train_toxicity(docs.union(docs).repartition(7), noisy) == model
 
 
-def test_the_sample_and_the_model_are_bounded(docs, labels):
+def test_the_sample_is_bounded(docs, labels):
     assert train_toxicity(docs, labels, TrainingSettings(max_examples=4)).weights == {}
-    assert len(train_toxicity(docs, labels, TrainingSettings(max_terms=2)).weights) == 2
+
+
+def test_every_significant_term_gets_a_weight(corpus, labels):
+    insults = [f"{chr(0x4E00 + at)}x" for at in range(2500)]
+
+    def text(doc_id):
+        some = random.Random(doc_id).sample(insults, 0 if doc_id % 5 else 1250)
+        return ". ".join([prose(doc_id, 20), *some])
+
+    model = train_toxicity(corpus([(doc_id, text(doc_id)) for doc_id in range(300)]), labels)
+    assert sum(f"{insult}$" in model.weights for insult in insults) == len(insults)
 
 
 @pytest.mark.parametrize("known", [[], [(1, 0), (2, 0)], [(5, 1)], [(1, 1), (6, 0)]])
