@@ -1,137 +1,82 @@
-"""Upserts on plain Parquet: one folder per write, of which readers see only the finished ones."""
+"""Upserts on plain Parquet: one folder per version, of which readers see the last finished one."""
 
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from typing import NamedTuple
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidloom.sources.storage import child, create_marker, exists, last_names, path_safe
-from bidloom.sources.tables import from_records
-
-_FINISHED, _BATCHES = "_finished", "_batches"
-# Markers are filed on shelves of this many, so that finding the newest never lists them all.
-_MARKERS_PER_SHELF = 256
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-
-
-class _Write(NamedTuple):
-    folder: str
-    number: int
-    kind: str
-    batch: str
+from bidloom.sources.storage import any_match, child, exists, last_names, path_safe, staged
+from bidloom.sources.tables import from_records, write_once
 
 
 class KeyedTable:
     """A table with one row per key, for one writer at a time and any number of readers.
 
-    An upsert writes only the changed rows, so its cost follows the batch and not the table. Once
-    `max_changes` upserts have piled up, they are folded into a full snapshot, which keeps reads
-    short. Nothing is changed in place: a write counts once its marker exists, so a stopped job
-    leaves the earlier content readable. A write can name its batch, and a batch that has been
-    written is skipped, which makes retries harmless.
+    Each write is a Spark job that puts the whole table into a new folder, so its cost follows the
+    table. Nothing is changed in place: a version counts once Spark has marked it with `_SUCCESS`,
+    so a stopped job leaves the earlier content readable. A write can name its batch, and a batch
+    that has been written is skipped, which makes retries harmless.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        max_changes: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+        if exists(spark, child(path, "_finished")):
+            raise ValueError(f"{path} holds a layered store; seed a new one from an export of it")
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self.max_changes = max_changes
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return any(self._writes())
+        return self._newest() is not None
 
     def has_batch(self, batch: int | str) -> bool:
         """Whether a batch of this name has been written."""
-        if batch == "":
-            return False
-        return self._newest().batch == str(batch) or exists(self.spark, self._index_entry(batch))
+        finished = child(self._folder("?" * 10, "?" * 8, batch), "_SUCCESS")
+        return batch != "" and any_match(self.spark, finished)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't affect the DataFrame."""
-        return self._merge(self._layers())
+        newest = self._newest()
+        if newest is None:
+            return from_records(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(child(self.path, newest))
 
     def seed(self, rows: DataFrame) -> None:
         """Start a new table as a copy of `rows`, with nulls for absent columns; else do nothing."""
         if not self.exists():
-            self._write(self.read().unionByName(rows, allowMissingColumns=True), _SNAPSHOT, "")
+            self._write(self.read().unionByName(rows, allowMissingColumns=True), "")
 
     def replace(self, rows: DataFrame, batch: int | str) -> None:
         """Make `rows` the whole content, unless the batch has been written."""
         if not self.has_batch(batch):
-            self._write(rows, _SNAPSHOT, batch)
+            self._write(rows, batch)
 
     def upsert(self, changes: DataFrame, batch: int | str = "") -> None:
         """Insert or replace the given rows, one per key, unless the batch has been written."""
         if self.has_batch(batch):
             return
-        self._write(changes, _CHANGES, batch)
-        if len(self._live_writes()) > self.max_changes:
-            self._write(self.read(), _SNAPSHOT, "")
-
-    def _writes(self) -> Iterator[_Write]:
-        """The finished writes, newest first."""
-        for shelf in last_names(self.spark, child(self.path, _FINISHED)):
-            for folder in last_names(self.spark, child(self.path, _FINISHED, shelf)):
-                number, kind, _attempt, batch = folder.split("-", 3)
-                yield _Write(folder, int(number), kind, unquote(batch))
-
-    def _newest(self) -> _Write:
-        return next(self._writes(), _Write("", 0, _SNAPSHOT, ""))
-
-    def _index_entry(self, batch: int | str) -> str:
-        return child(self.path, _BATCHES, f"batch={path_safe(batch)}")
-
-    def _live_writes(self) -> list[_Write]:
-        """The newest snapshot and the writes after it, oldest first."""
-        live = []
-        for write in self._writes():
-            live.insert(0, write)
-            if write.kind == _SNAPSHOT:
-                break
-        return live
-
-    def _layers(self) -> list[DataFrame]:
-        reader = self.spark.read.schema(self.schema)
-        return [reader.parquet(child(self.path, write.folder)) for write in self._live_writes()]
-
-    def _merge(self, layers: list[DataFrame]) -> DataFrame:
-        """Each key's row from the last layer that has it. Only the small layers are ranked."""
-        if not layers:
-            return from_records(self.spark, [], self.schema)
-        base, *later = layers
-        if not later:
-            return base
-        changes = reduce(
-            DataFrame.unionByName,
-            (layer.withColumn("_layer", F.lit(at)) for at, layer in enumerate(later)),
-        )
-        changed = changes.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
+        # The changes are read twice, and Spark can fail to plan a union with a stream's own batch.
+        rows = staged(changes.to(self.schema))
+        changed = rows.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
         same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
-        newest = changes.withColumn("_age", age).where("_age = 1").select(*self.schema.names)
-        return base.join(changed, same_key, "left_anti").unionByName(newest)
-
-    def _write(self, rows: DataFrame, kind: str, batch: int | str) -> None:
-        """Each write first indexes the one before it by name, so only the newest has no entry."""
-        previous = self._newest()
-        if previous.batch and not exists(self.spark, self._index_entry(previous.batch)):
-            create_marker(self.spark, self._index_entry(previous.batch))
-        number = previous.number + 1
-        folder = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{path_safe(batch)}"
-        rows.to(self.schema).write.parquet(child(self.path, folder))
-        shelf = f"{number // _MARKERS_PER_SHELF:08d}"
-        create_marker(self.spark, child(self.path, _FINISHED, shelf, folder))
+        self._write(self.read().join(changed, same_key, "left_anti").unionByName(rows), batch)
+
+    def _newest(self) -> str | None:
+        for name in last_names(self.spark, self.path):
+            marker = child(self.path, name, "_SUCCESS")
+            if name.startswith("version-") and exists(self.spark, marker):
+                return name
+        return None
+
+    def _folder(self, number: str, attempt: str, batch: int | str) -> str:
+        return child(self.path, f"version-{number}-{attempt}-{path_safe(batch)}")
+
+    def _write(self, rows: DataFrame, batch: int | str) -> None:
+        """Each attempt takes a new folder, so what a stopped one left is never overwritten."""
+        newest = self._newest()
+        number = int(newest.split("-")[1]) + 1 if newest else 1
+        folder = self._folder(f"{number:010d}", uuid.uuid4().hex[:8], batch)
+        write_once(rows.to(self.schema), folder)

@@ -28,7 +28,7 @@ def files_in(folder):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), columns(key=TEXT, n=LONG), ["key"], max_changes=3)
+    return KeyedTable(spark, str(tmp_path), columns(key=TEXT, n=LONG), ["key"])
 
 
 @pytest.fixture
@@ -72,8 +72,7 @@ def test_a_fingerprint_follows_the_rows_and_not_their_order(spark):
     assert fingerprint(rows) == fingerprint(rows.repartition(3)) != fingerprint(spark.range(1, 101))
 
 
-def test_upserts_behave_like_a_dictionary_across_snapshots(keyed, frame, monkeypatch):
-    monkeypatch.setattr("bidloom.sources.keyed_table._MARKERS_PER_SHELF", 3)
+def test_upserts_behave_like_a_dictionary_across_versions(keyed, frame):
     expected = {}
     assert keyed.read().collect() == []
     for batch in range(7):
@@ -81,10 +80,26 @@ def test_upserts_behave_like_a_dictionary_across_snapshots(keyed, frame, monkeyp
         keyed.upsert(frame(PAIRS, changes.items()), batch)
         expected |= changes
         assert_same_rows(keyed.read().collect(), expected.items())
-    assert len({Path(file).parent for file in keyed.read().inputFiles()}) <= 3
+    assert len({Path(file).parent for file in keyed.read().inputFiles()}) == 1
     assert [batch for batch in range(9) if keyed.has_batch(batch)] == list(range(7))
 
 
+def test_a_version_is_a_whole_parquet_table_that_counts_once_marked(spark, keyed, frame):
+    keyed.upsert(frame(PAIRS, [("a", 1), ("b", 1)]), "load-1")
+    keyed.upsert(frame(PAIRS, [("b", 2)]), "load-2")
+    _, newest = sorted(Path(keyed.path).iterdir())
+    assert dict(spark.read.parquet(str(newest)).collect()) == {"a": 1, "b": 2}
+    (newest / "_SUCCESS").unlink()
+    assert dict(keyed.read().collect()) == {"a": 1, "b": 1}
+    assert list(filter(keyed.has_batch, ["load-1", "load-2", "load-*", 1])) == ["load-1"]
+
+
+def test_a_layered_store_is_not_taken_for_an_empty_one(spark, keyed):
+    Path(keyed.path, "_finished").mkdir()
+    with pytest.raises(ValueError, match="layered"):
+        KeyedTable(spark, keyed.path, keyed.schema, keyed.keys)
+
+
 def test_a_batch_is_applied_and_a_table_seeded_only_once(keyed, frame):
     for n in (1, 2):
         keyed.seed(frame("key string", [(f"seeded{n}",)]))
