@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
@@ -43,6 +44,15 @@ class TrainingSettings:
         return split | asdict(self.boosting)
 
 
+@dataclass(frozen=True)
+class Fit:
+    """A measured model that isn't registered yet."""
+
+    model: TreeModel
+    metrics: Mapping[str, float | None]
+    input_example: str
+
+
 def training_examples(table: DataFrame, settings: TrainingSettings) -> DataFrame:
     """The labelled rows of impressions or of a feature table, cut down to what training needs.
 
@@ -80,6 +90,23 @@ def input_example(rows: DataFrame, inputs: Sequence[str]) -> str:
     return json.dumps({"columns": list(inputs), "data": sample})
 
 
+def fit_and_measure(examples: DataFrame, settings: TrainingSettings, refit: bool = False) -> Fit:
+    """Fit on the training examples and measure on the held-out ones, reading both several times.
+
+    With `refit`, the model given back is a twin that learns from the held-out examples too.
+    """
+
+    def fit(rows: DataFrame) -> TreeModel:
+        return train_ctr_model(rows, settings.inputs, settings.label, settings.boosting)
+
+    train, test = split_examples(examples, settings)
+    if refit and train.isEmpty():
+        train, test = test, train
+    models = map_concurrently(examples.sparkSession, fit, [train, examples][: 1 + refit])
+    (metrics,) = run_metrics(models[:1], test, settings.label)
+    return Fit(models[-1], metrics, input_example(train, settings.inputs))
+
+
 def train_and_evaluate(
     examples: DataFrame,
     registry: Registry,
@@ -87,27 +114,26 @@ def train_and_evaluate(
     name: str = "holdout",
     refit: bool = False,
     require_auc: bool = False,
+    under_way: Future[Fit] | None = None,
 ) -> Run:
     """Fit on the training examples, measure on the held-out ones, and register the model.
 
     With `refit`, the registered model is a twin that learns from the held-out examples too. With
-    `require_auc`, the run fails unless they have both labels, so that its AUC is known.
+    `require_auc`, the run fails unless they have both labels, so that its AUC is known. If
+    `fit_and_measure` is already `under_way` with the same arguments, the run waits for that.
     """
     fills = {f"fill.{column}": value for column, value in recorded_fills(examples).items()}
     params = settings.params() | fills | {"refit": refit}
-
-    def fit(rows: DataFrame) -> TreeModel:
-        return train_ctr_model(rows, settings.inputs, settings.label, settings.boosting)
-
-    with registry.start_runs(settings.experiment, {name: params}) as (run,), cached(examples):
-        train, test = split_examples(examples, settings)
-        if refit and train.isEmpty():
-            train, test = test, train
-        models = map_concurrently(examples.sparkSession, fit, [train, examples][: 1 + refit])
-        (run.metrics,) = run_metrics(models[:1], test, settings.label)
+    with registry.start_runs(settings.experiment, {name: params}) as (run,):
+        if under_way:
+            fit = under_way.result()
+        else:
+            with cached(examples):
+                fit = fit_and_measure(examples, settings, refit)
+        run.metrics = fit.metrics
         if require_auc and run.metrics.get("roc_auc") is None:
             raise ValueError("The held-out rows lack a label, so the model can't be measured")
-        run.model, run.input_example = models[-1], input_example(train, settings.inputs)
+        run.model, run.input_example = fit.model, fit.input_example
     return run
 
 

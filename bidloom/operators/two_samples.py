@@ -9,12 +9,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.functions.numeric import ColumnLike, as_column, is_finite
-from bidloom.operators.distributions import VALUE, VARIANCE, coarsen, cumulate, stack, sum_weights
-from bidloom.operators.skew import Layout, measure_layout
+from bidloom.operators.distributions import (
+    MAX_UNCUT_VALUES,
+    VALUE,
+    VARIANCE,
+    coarsen,
+    cumulate,
+    stack,
+    sum_weights,
+)
+from bidloom.operators.skew import Layout, broadcast_if_small, measure_layout, range_cuts
+from bidloom.sources.storage import checkpointed, staged
 
 BASELINE, CURRENT = SIDES = ("baseline", "current")
 # A nearly constant baseline would otherwise make any distance huge.
 MIN_SPREAD = 0.001
+# So fine that a step holds a smaller share of a sample than chance puts between two large samples.
+_STEPS_PER_DOUBLING = 4096
+# Every double but zero is further from zero than 2 to the minus this.
+_DOUBLINGS_BELOW_ONE = 1075
 
 
 def side_weights(is_baseline: Column, weight: ColumnLike | None = None) -> dict[str, Column]:
@@ -72,12 +85,43 @@ def compare_samples(
 
 
 def greatest_ks(paired: DataFrame, keys: Sequence[str], known: float | None) -> float | None:
-    """The greater of a `known` statistic and any group's `ks`, looking only where it might lie."""
-    layout = measure_layout(paired, ordered=[VALUE])
+    """The greater of a `known` statistic and any group's `ks`, looking only where it might lie.
+
+    One scan counts the rows on a fine scale, which gives the exact gap at the end of every step. A
+    second fetches the single values of the steps inside which it could be greater, if any.
+    """
+    stepped = paired.withColumn("_step", _step_of(VALUE))
+    ends = F.min(VALUE).alias(VALUE), F.max(VALUE).alias("_highest")
+    counts = stepped.groupBy(*keys, "_step").agg(*ends, *(F.sum(s).alias(s) for s in SIDES))
+    steps = checkpointed(_cumulated(checkpointed(counts), keys))
+    reached = _greatest_gap(steps, known)
+
     least, most = _lead_bounds()
-    to_beat = F.greatest(F.max(cdf_gap()).over(Window.partitionBy(*keys)), F.lit(known or 0.0))
-    reduced = coarsen(paired, keys, SIDES, layout, F.greatest(most, -least) >= to_beat)
-    cumulated = cumulate(sum_weights(reduced, keys, SIDES), keys, SIDES, layout.cuts)
+    may_peak = (F.col(VALUE) < F.col("_highest")) & (F.greatest(most, -least) > F.lit(reached))
+    picked = steps.where(may_peak)
+    count, lowest, highest = picked.agg(F.count("*"), F.min(VALUE), F.max("_highest")).first()
+    if not count:
+        return reached
+    numbers = broadcast_if_small(picked.select("_step"), count)
+    inside = stepped.where(F.col(VALUE).between(lowest, highest)).join(numbers, "_step", "semi")
+    outside = steps.join(numbers, "_step", "anti").select(*keys, VALUE, *SIDES)
+    refined = staged(sum_weights(inside, keys, SIDES).unionByName(outside))
+    return _greatest_gap(_cumulated(refined, keys), reached)
+
+
+def _step_of(value: str) -> Column:
+    """A finite value's step on a logarithmic scale. A greater value never has a lower one."""
+    from_zero = F.floor((F.log2(F.abs(value)) + _DOUBLINGS_BELOW_ONE) * _STEPS_PER_DOUBLING)
+    return F.coalesce(F.signum(value).cast("long") * from_zero, F.lit(0))
+
+
+def _cumulated(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`cumulate` for stored value counts, which are sliced if they are too many for one task."""
+    cuts = range_cuts(counts, VALUE) if counts.count() > MAX_UNCUT_VALUES else []
+    return cumulate(counts, keys, SIDES, cuts)
+
+
+def _greatest_gap(cumulated: DataFrame, known: float | None) -> float | None:
     return cumulated.agg(F.greatest(F.max(cdf_gap()), F.lit(known))).first()[0]
 
 

@@ -1,7 +1,7 @@
 """Spark sessions, and helpers for jobs that run several actions."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -70,3 +70,16 @@ def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Itera
 def run_concurrently(spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
     """`map_concurrently` for actions that take no argument."""
     return map_concurrently(spark, lambda action: action(), actions)
+
+
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives a function that starts a Spark action on its arguments while the block goes on.
+
+    When the block is left, actions that haven't begun are dropped and the others are waited for.
+    """
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    try:
+        yield lambda action, *given: pool.submit(inheritable_thread_target(spark)(action), *given)
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bidloom.operators import distributions
+from bidloom.operators import distributions, two_samples
 from bidloom.operators.distributions import coarsen
 from bidloom.operators.drift import largest_ks, numeric_drift
 from bidloom.operators.skew import measure_layout
@@ -57,3 +57,36 @@ def test_only_picked_slices_keep_their_rows_unless_they_are_too_many(spark, monk
     assert count < 2000 and weight == 10_000
     monkeypatch.setattr(distributions, "MAX_BROADCAST_ROWS", 0)
     assert coarsen(rows, [], ["n"], layout, is_first) is rows
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        [-1.7e308, -1.00001, -1.0, -5e-324, -0.0, 0.0, 5e-324, 1e-323, 1.0, 1.00001, 1.7e308],
+        1e9 + np.arange(2000) / 7,
+        -np.linspace(0.999, 1.001, 2000),
+    ],
+    ids=["extreme", "crowded", "negative"],
+)
+def test_the_largest_gap_is_exact_however_close_the_values_lie(frame, monkeypatch, values):
+    monkeypatch.setattr(two_samples, "MAX_UNCUT_VALUES", 5)
+    before, after = np.random.default_rng(3).choice(values, size=(2, 1500))
+    sides = [frame("x double", zip(side.tolist())) for side in (before, after)]
+    assert largest_ks(*sides, ["x"]) == ks_and_area(before, after)[0]
+
+
+@pytest.mark.parametrize("known, scans", [(None, 2), (0.5, 1)])
+def test_the_largest_gap_takes_a_second_scan_only_if_it_could_matter(spark, frame, known, scans):
+    before, after = np.random.default_rng(5).uniform(1, 1.01, size=(2, 2000))
+    rows = [(x, 1, 0) for x in before.tolist()] + [(x, 0, 1) for x in after.tolist()]
+    paired = frame("value double, baseline int, current int", rows)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    found = two_samples.greatest_ks(paired.mapInArrow(counting, paired.schema), [], known)
+    assert found == (known or ks_and_area(before, after)[0])
+    assert rows_read.value == scans * len(rows)

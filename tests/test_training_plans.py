@@ -3,6 +3,7 @@
 import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from bidloom.jobs.training import (
     run_training_on_all_columns,
     run_tuning,
 )
+from bidloom.models import boosting
 from bidloom.models.boosting import BoostingSettings
 from bidloom.models.registry import Registry
 from bidloom.models.training import TrainingSettings
@@ -239,6 +241,50 @@ def test_retraining_continues_after_the_last_finished_week(spark, tmp_path, monk
     assert len(runs) == 2 and all(None not in run.metrics for run in runs)
 
 
+def test_weeks_are_fitted_side_by_side_but_recorded_in_order(spark, tmp_path, monkeypatch):
+    def ads(price, **fields):
+        rows = ({"historical_user_ctr": n / 60, "is_clicked": n % 2} for n in range(60))
+        return [{"ad_spend_cpm": price, **row, **fields} for row in rows]
+
+    prices = {MONDAY + timedelta(weeks=n): price for n, price in enumerate([5.0, 9.0, 9.0])}
+    data_dir = write_tables(
+        tmp_path / "data",
+        impression_archive=ads(1.0),
+        impressions=[ad for at, price in prices.items() for ad in ads(price, event_timestamp=at)],
+    )
+    inputs = [table_path(data_dir, name) for name in ("impression_archive", "impressions")]
+    paths = [*inputs, str(tmp_path / "registry"), str(tmp_path / "report")]
+    boost, three_models_and_their_twins = boosting.boost, Barrier(6, timeout=120)
+
+    def boost_together(*arguments):
+        three_models_and_their_twins.wait()
+        return boost(*arguments)
+
+    monkeypatch.setattr(boosting, "boost", boost_together)
+    monkeypatch.setattr(retraining, "OPEN_WEEKS", 2)
+    report = sorted(retraining.run_drift_retraining(spark, *paths, settings=QUICK).collect())
+    first, second, third = (week.date() for week in prices)
+    expected = [(first, None, 1.0, True), (second, first, 1.0, True), (third, second, 0.0, False)]
+    assert [row[:4] for row in report] == expected
+    runs = Registry(spark, paths[2]).finished_runs().orderBy("start_time").collect()
+    sources = ("the baseline", first, second)
+    assert [run.run_name for run in runs] == [f"learned from {source}" for source in sources]
+    assert [row.run_id for row in report] == [runs[at].run_id for at in (1, 2, 2)]
+
+
+def test_a_failed_fit_is_recorded_and_no_later_week_is(spark, tmp_path):
+    ads = [{"ad_spend_cpm": 9.0, "is_clicked": n % 2, "event_timestamp": MONDAY} for n in range(9)]
+    data_dir = write_tables(
+        tmp_path / "data", impression_archive=[{"is_clicked": None}], impressions=ads
+    )
+    inputs = [table_path(data_dir, name) for name in ("impression_archive", "impressions")]
+    paths = [*inputs, str(tmp_path / "registry"), str(tmp_path / "report")]
+    with pytest.raises(ValueError, match="no labelled rows"):
+        retraining.run_drift_retraining(spark, *paths, settings=QUICK)
+    assert [run.status for run in Registry(spark, paths[2]).runs().collect()] == ["FAILED"]
+    assert not (tmp_path / "report").exists()
+
+
 def test_the_logistic_scorer_is_the_minimum_of_its_penalised_loss(spark, data_dir):
     terms = dict(training.fit_logistic_scorer(spark, data_dir).collect())
     rows = labelled(data_dir)[[*MODEL_INPUTS, "is_clicked"]].to_numpy(dtype=float)
