@@ -27,7 +27,7 @@ from bidloom.sources.schemas import (
     TIME,
     columns,
 )
-from bidloom.sources.storage import child, create_marker, list_names
+from bidloom.sources.storage import checkpointed, child, create_marker, list_names
 from bidloom.sources.tables import append_once, batch_path, read_or_empty, read_table
 
 _ARRIVAL = columns(source=TEXT, arrival_id=LONG, ts=TIME)
@@ -39,6 +39,11 @@ SHARED_REJECTS = StructType(
 )
 
 
+def _tag_arrivals(checked: DataFrame, arrival_id: str, source: str) -> DataFrame:
+    arrived = checked.withColumnRenamed(arrival_id, "arrival_id")
+    return tag_or_keep(arrived.withColumn("source", F.lit(source)))
+
+
 class SharedBidder:
     """Decides named batches of requests, one after another, each exactly once.
 
@@ -73,10 +78,13 @@ class SharedBidder:
 
     def decide(self, checked: DataFrame, arrival_id: str, source: str, batch: str) -> None:
         """Apply checked or parsed requests in order of id, unless the batch is finished."""
+        self.decide_tagged(_tag_arrivals(checked, arrival_id, source), batch)
+
+    def decide_tagged(self, tagged: DataFrame, batch: str) -> None:
+        """`decide` for tagged rows with a `source` and an `arrival_id`, which may be cached."""
         if self.store.has_batch(batch):
             return
-        arrived = checked.withColumnRenamed(arrival_id, "arrival_id")
-        with cached(tag_or_keep(arrived.withColumn("source", F.lit(source)))) as tagged:
+        with cached(tagged):
             rejects = tagged.where(F.col(ORIGINAL).isNotNull()).select(f"{ORIGINAL}.*")
             append_once(rejects.to(SHARED_REJECTS), quarantine_beside(self.output_path), batch)
             append_once(
@@ -89,7 +97,8 @@ class SharedBidder:
 
     def _decided(self, requests: DataFrame) -> DataFrame:
         users = broadcast_if_small(requests.select("uid").distinct(), requests.count())
-        opening = as_starts(self.store.read().join(users, "uid", "left_semi"))
+        # Timelines with a hot user read their opening rows twice, which would repeat the join.
+        opening = checkpointed(as_starts(self.store.read().join(users, "uid", "left_semi")))
         profiled = with_serving_features(
             with_running_profile(requests, "arrival_id", None, opening)
         )
@@ -119,21 +128,21 @@ def run_shared_bidding(
     bidder = SharedBidder(registry, store_path, output_path, seed_path, experiment, policy)
 
     def between(after: int | None, until: int | None) -> DataFrame:
-        later = requests if after is None else requests.where(request_id > after)
+        later = requests.where(request_id.isNotNull() if after is None else request_id > after)
         return later if until is None else later.where(request_id <= until)
 
-    def decide(after: int | None, until: int) -> None:
-        batch = f"requests-until-{until}"
-        if not bidder.store.has_batch(batch) and between(until - 1, until).isEmpty():
-            raise ValueError(f"The run up to request {until} stopped, and needs its requests again")
-        bidder.decide(check_requests(between(after, until)), "request_id", "batch", batch)
+    def arrivals(after: int | None, until: int | None) -> DataFrame:
+        return _tag_arrivals(check_requests(between(after, until)), "request_id", "batch")
 
-    runs_path = child(store_path, "_runs")
+    runs_path, batch_until = child(store_path, "_runs"), "requests-until-{}".format
     ends = [None, *sorted(map(int, list_names(spark, runs_path)))]
-    for last_run in pairwise(ends[-2:]):
-        decide(*last_run)
-    end = between(ends[-1], until_id).agg(F.max(request_id)).first()[0]
-    if end is not None:
-        create_marker(spark, child(runs_path, str(end)))
-        decide(ends[-1], end)
+    for after, until in pairwise(ends[-2:]):
+        if not bidder.store.has_batch(batch_until(until)) and between(until - 1, until).isEmpty():
+            raise ValueError(f"The run up to request {until} stopped, and needs its requests again")
+        bidder.decide_tagged(arrivals(after, until), batch_until(until))
+    with cached(arrivals(ends[-1], until_id)) as tagged:
+        end = tagged.agg(F.max("arrival_id")).first()[0]
+        if end is not None:
+            create_marker(spark, child(runs_path, str(end)))
+            bidder.decide_tagged(tagged, batch_until(end))
     return bidder.decisions()

@@ -2,6 +2,7 @@
 
 import pytest
 
+from bidloom.jobs import shared_bidding
 from bidloom.jobs.shared_bidding import SHARED_REJECTS, run_shared_bidding
 from bidloom.jobs.stores import profile_store
 from bidloom.models.registry import ModelNotFoundError
@@ -79,3 +80,54 @@ def test_without_a_model_the_store_is_left_alone(spark, paths, log, tmp_path):
     with pytest.raises(ModelNotFoundError):
         run_shared_bidding(spark, log(1), **paths | {"registry_path": str(tmp_path / "none")})
     assert not (tmp_path / "store").exists()
+
+
+def counted(rows, rows_read):
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema)
+
+
+def test_a_run_with_a_hot_user_reads_its_requests_and_their_scores_once(
+    spark, paths, log, monkeypatch
+):
+    requests_path, read_store = log(*range(1, 301)), KeyedTable.read
+    requests_read, profiles_read = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def read_input(spark, path, schema):
+        rows = read_table(spark, path, schema)
+        return counted(rows, requests_read) if path == requests_path else rows
+
+    monkeypatch.setattr(shared_bidding, "read_table", read_input)
+    monkeypatch.setattr(KeyedTable, "read", lambda store: counted(read_store(store), profiles_read))
+    caches = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert run_shared_bidding(spark, requests_path, **paths).count() == 299
+    # The store's two rows are read once for the opening scores and once for its next version.
+    assert (requests_read.value, profiles_read.value) == (300, 4)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= caches
+
+
+def test_odd_requests_in_a_run(spark, frame, paths, tmp_path):
+    requests_path = str(tmp_path / "requests")
+    rows = [
+        (None, MONDAY, ANN, "car", 1.0),
+        (None, MONDAY, ANN, None, 1.0),
+        *[(1, MONDAY, ANN, "car", 1.0)] * 2,
+        (2, None, "", "", None),
+        (3, MONDAY, None, "car", 1.0),
+    ]
+    ddl = "request_id long, ts timestamp_ntz, email string, query string, floor_price double"
+    frame(ddl, rows).write.parquet(requests_path)
+    assert run_shared_bidding(spark, requests_path, until_id=0, **paths).isEmpty()
+    decisions = run_shared_bidding(spark, requests_path, **paths)
+    assert sorted(decisions.select("arrival_id", "automotive", "general").collect()) == [
+        (1, 0.3, 0.3),
+        (1, 0.5, 0.3),
+        (2, 0.005, 0.015),
+    ]
+    rejects = read_table(spark, paths["output_path"] + "_rejected", SHARED_REJECTS)
+    assert rejects.select("arrival_id", "error").collect() == [(3, "bad_email")]
+    assert profile_store(spark, paths["store_path"]).has_batch("requests-until-3")
