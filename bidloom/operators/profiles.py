@@ -80,6 +80,7 @@ def with_running_profile(
     request_id: str = "request_id",
     time: str | None = "ts",
     opening: DataFrame | None = None,
+    has_totals: bool = False,
 ) -> DataFrame:
     """Add the user's counts, scores and top `category` just after each request.
 
@@ -89,17 +90,27 @@ def with_running_profile(
         time: The column by which requests apply, or None for their order of arrival.
         opening: One row per known user, with the `COUNTS` of their earlier requests, or with saved
             scores (see `as_starts`). These rows open the timelines, which avoids a skewed join.
+        has_totals: Whether `requests` also has one row per user, without an id, that holds their
+            `COUNTS` after their last request. A request's counts are then those totals less the
+            later requests, so the timelines run backwards. Only for the order of arrival.
     """
+    if has_totals and (time or opening is not None):
+        raise ValueError("Counting back from totals takes neither a time nor opening rows")
     steps = {count: flag(F.col("intent") == c).cast("long") for c, count in COUNTS.items()}
     position = epoch_micros(time) if time else F.col(request_id)
+    if has_totals:
+        # Unlike negation, the complement reverses the order of all longs without overflow.
+        position = F.bitwise_not(position)
+        steps = {count: F.coalesce(count, -step) for count, step in steps.items()}
+    is_request = F.col(request_id).isNotNull()
     timed = requests.withColumns({"_at": position, **steps})
     timeline = timed if opening is None else timed.unionByName(opening, allowMissingColumns=True)
     starts = [name for name in STARTS.values() if name in timeline.columns]
     folds = dict.fromkeys(steps, F.sum) | dict.fromkeys(starts, F.max)
     return (
-        Timelines.of(timed, "uid", "_at", request_id)
-        .running(timeline, folds)
-        .where(F.col(request_id).isNotNull())
+        Timelines.of(timed.where(is_request) if has_totals else timed, "uid", "_at", request_id)
+        .running(timeline, folds, skip_current=has_totals)
+        .where(is_request)
         .withColumns(_continued_scores() if starts else _scores())
         .withColumn("category", dominant_category())
         .drop("_at", *starts)

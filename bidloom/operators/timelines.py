@@ -62,6 +62,7 @@ class Timelines:
         folds: Mapping[str, Fold],
         strictly_before: bool = False,
         drop_copies: bool = False,
+        skip_current: bool = False,
     ) -> DataFrame:
         """Replace each column named in `folds` by its aggregate over the key's rows so far.
 
@@ -73,6 +74,7 @@ class Timelines:
                 all rows up to and including the current one.
             drop_copies: Keep one of each set of equal rows. The window's sort puts copies side by
                 side, so this needs a shuffle of its own only for a crowd of them.
+            skip_current: Aggregate only the rows before the current one, ties included.
         """
         if drop_copies and self.has_crowd_of_copies:
             rows, drop_copies = rows.dropDuplicates([self.key, self.tiebreak]), False
@@ -99,7 +101,7 @@ class Timelines:
         if drop_copies:
             is_copy = F.lag(self.tiebreak).over(within.orderBy(*order)) == F.col(self.tiebreak)
             timeline = timeline.withColumn("_copy", holds(is_copy)).where("NOT _copy")
-        folded = fold(timeline, within, order, last=Window.currentRow)
+        folded = fold(timeline, within, order, last=-1 if skip_current else Window.currentRow)
         return folded.where("NOT _carried").select(*rows.columns)
 
     def _slice_hot_keys(self, rows: DataFrame) -> DataFrame:

@@ -43,19 +43,18 @@ def start_with_profiles(
     `intent`, and its number.
 
     A batch holds the requests themselves and one row of new totals per active user. Those totals
-    less the user's requests in the batch are the counts from which the batch goes on.
+    less the user's later requests in the batch are a request's counts.
     """
     is_request = F.col(request_id).isNotNull()
     is_valid = F.col("uid").isNotNull() & F.col("intent").isNotNull()
-    earlier = [(F.max(n) - F.count_if(F.col("intent") == c)).alias(n) for c, n in COUNTS.items()]
 
     def split_batch(batch: DataFrame, number: int) -> None:
         with cached(batch):
             drain(batch)
-            opening = batch.where(is_valid | ~is_request).groupBy("uid").agg(*earlier)
-            requests = batch.where(is_request).select(*tagged.columns)
-            profiled = with_running_profile(requests.where(is_valid), request_id, None, opening)
-            write_batch(profiled, requests.where(~is_valid), number)
+            counted = batch.where(is_valid | ~is_request)
+            profiled = with_running_profile(counted, request_id, None, has_totals=True)
+            invalid = batch.where(is_request & ~is_valid).select(*tagged.columns)
+            write_batch(profiled, invalid, number)
 
     totals = intent_counts(tagged.where(is_valid)).select("uid", *COUNTS.values())
     both = tagged.unionByName(totals, allowMissingColumns=True)

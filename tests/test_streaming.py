@@ -1,5 +1,7 @@
 """Streams neither lose nor repeat rows when they crash, and pick up new models when they start."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,13 +22,15 @@ from bidloom.streaming.bidding import (
     start_newest_decisions,
 )
 from bidloom.streaming.impressions import hourly_ctr, start_hourly_ctr
+from bidloom.streaming.profiles import start_profile_history
 from bidloom.streaming.runner import Pace
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.statements import STATEMENTS
 from tests.tables import DAY, MONDAY
 
 STREAMS = [query for query in STATEMENTS if query.__module__ == streams.__name__]
 PAYLOADS = "payload_id long, ts timestamp_ntz, body string, floor_price double"
+REQUESTS = "request_id long, email string, query string"
 
 
 @pytest.fixture
@@ -66,6 +70,38 @@ def test_a_replayed_batch_changes_nothing(spark, odd_dir, crashes, query):
     assert crashes
 
 
+def profile_history(spark, frame, paths, *batches):
+    for batch in batches:
+        rows = frame(REQUESTS, batch)
+        deliver(rows, paths["source_path"], lambda: start_profile_history(spark, **paths))
+    history = read_table(spark, paths["output_path"])
+    return history.select("request_id", "automotive", "general").collect()
+
+
+def test_a_batch_of_profiles_is_not_grouped_by_user_again(spark, frame, paths, written_plans):
+    # Made-up requests of one hot user.
+    rows = [(n, "a@example.com", "rain boots") for n in range(1, 100)]
+    history = profile_history(spark, frame, paths, rows[:9], rows[9:])
+    assert_same_rows(history, [(n, 0.005, 0.005 + n * 0.01) for n in range(1, 100)])
+    plan = written_plans[-1]
+    assert "_slice" in plan and plan.count("InMemoryTableScan") == 2
+    assert not re.search(r"HashAggregate\(keys=\[uid#\d+\]", plan)
+
+
+def test_odd_requests_on_the_profile_stream(spark, frame, paths):
+    # Made-up requests with extreme, repeated and missing ids, and with missing and empty texts.
+    ann, lowest, highest = "ann@example.com", -(2**63), 2**63 - 1
+    first = [(lowest, ann, "car"), (1, ann, "car"), (1, ann, "car"), (None, ann, ""), (2, "", "")]
+    invalid = [(3, None, "car"), (4, ann, None)]
+    assert sorted(profile_history(spark, frame, paths, first, invalid, [(highest, ann, "")])) == [
+        (lowest, 0.205, 0.005),
+        (1, 0.405, 0.005),
+        (1, 0.605, 0.005),
+        (2, 0.005, 0.015),
+        (highest, 0.605, 0.025),
+    ]
+
+
 def test_bidding_does_not_start_without_a_model(spark, paths, tmp_path):
     with pytest.raises(ModelNotFoundError):
         start_bidding(spark, registry_path=str(tmp_path / "registry"), **paths)
