restart_with_newer_model: validate requests without hashing them again

Symptom: The bidding stream hashed and classified every request a third time, only to learn whether it was valid.
Evidence: The plan had sha2 and the keyword tests in both the filter and the projection below the streaming aggregation; on 700,000 requests those stages took 4.6 and 3.2 CPU s in two runs.
Fix: Filter on the outcome of validation instead of on the user hash and intent, and skip the filter where all requests are already accepted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 798 -> 635 s, shuffle 0.70 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 3.09 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1538 -> 1124 s, shuffle 4.14 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 24.40 -> 18.53 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 744 -> 738 s, shuffle 0.68 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.02 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -80,7 +80,8 @@ def start_bidding(
         append_once(decided.select(request_id, *DECISION_COLUMNS, "run_id"), output_path, number)
 
     tagged = tag_or_keep(validate(read_stream(spark, source_path, schema, pace)))
-    return start_with_profiles(tagged, request_id, write_batch, checkpoint_path, pace)
+    is_valid = F.col(ORIGINAL).isNull()
+    return start_with_profiles(tagged, request_id, write_batch, checkpoint_path, pace, is_valid)
 
 
 def start_shared_bidding(

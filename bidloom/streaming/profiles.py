@@ -7,7 +7,7 @@ Python. Requests apply on arrival, however late, and profiles never expire.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -36,17 +36,20 @@ def start_with_profiles(
     write_batch: Callable[[DataFrame, DataFrame, int], None],
     checkpoint_path: str,
     pace: Pace,
+    is_valid: Column | None = None,
 ) -> StreamingQuery:
     """Start a stream of tagged requests that gives each the profile just after it.
 
     `write_batch` gets a batch's profiled requests, its invalid ones, which lack a `uid` or an
-    `intent`, and its number.
+    `intent`, and its number. `is_valid` can tell them apart without those two columns, a filter on
+    which makes Spark hash and classify every text once more.
 
     A batch holds the requests themselves and one row of new totals per active user. Those totals
     less the user's later requests in the batch are a request's counts.
     """
     is_request = F.col(request_id).isNotNull()
-    is_valid = F.col("uid").isNotNull() & F.col("intent").isNotNull()
+    if is_valid is None:
+        is_valid = F.col("uid").isNotNull() & F.col("intent").isNotNull()
 
     def split_batch(batch: DataFrame, number: int) -> None:
         with cached(batch):
@@ -74,7 +77,9 @@ def start_profile_history(
         append_once(profiled.select(*PROFILE_HISTORY.names), output_path, number)
 
     requests = tag_requests(accepted(read_stream(spark, source_path, BID_REQUESTS, pace)))
-    return start_with_profiles(requests, "request_id", write_batch, checkpoint_path, pace)
+    return start_with_profiles(
+        requests, "request_id", write_batch, checkpoint_path, pace, is_valid=F.lit(True)
+    )
 
 
 def current_profiles(spark: SparkSession, path: str) -> KeyedTable:

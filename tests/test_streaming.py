@@ -102,6 +102,24 @@ def test_odd_requests_on_the_profile_stream(spark, frame, paths):
     ]
 
 
+def test_bidding_does_not_tag_requests_again_to_validate_them(spark, frame, odd_dir, paths):
+    # Made-up requests; 2 to 4 lack a text.
+    ann = "ann@example.com"
+    first = [(1, ann, "car"), (2, None, "phone"), (3, ann, None), (4, "bob@example.com", None)]
+    for batch in (first, [(5, ann, ""), (6, "", ""), (6, "", "")]):
+        frame(REQUESTS, batch).write.mode("append").parquet(paths["source_path"])
+        stream = start_bidding(spark, registry_path=odd_dir, raw_bodies=False, **paths)
+        stream.awaitTermination()
+    plan = stream._jsq.explainInternal(False)
+    assert "sha2(" in plan and not re.search(r"Filter.*(sha2|lower)\(", plan)
+    assert "ReadSchema: struct<email:string,query:string>" in plan
+    decisions = read_table(spark, paths["output_path"]).select("request_id", "category")
+    expected = [(1, "automotive"), (5, "automotive"), (6, "general"), (6, "general")]
+    assert sorted(decisions.collect()) == expected
+    quarantine = read_table(spark, paths["output_path"] + "_rejected").select("request_id", "error")
+    assert sorted(quarantine.collect()) == [(2, "bad_email"), (3, "bad_query"), (4, "bad_query")]
+
+
 def test_bidding_does_not_start_without_a_model(spark, paths, tmp_path):
     with pytest.raises(ModelNotFoundError):
         start_bidding(spark, registry_path=str(tmp_path / "registry"), **paths)
